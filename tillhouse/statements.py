@@ -1,0 +1,15 @@
+"""The SQL statements that spell out what each exact query returns.
+
+They are written for DuckDB over views named after the input tables, share no code with the Spark jobs, and live in
+the ``sql`` folder of the query's package. The tests compare every query with its statement.
+"""
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+
+def statement_of(query: Callable) -> str | None:
+    """The statement for a query function, or None if its result is estimated or learned."""
+    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    return path.read_text(encoding="utf-8") if path.exists() else None
