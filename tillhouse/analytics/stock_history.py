@@ -100,15 +100,22 @@ def stockout_spells(readings: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def stock_at_sale(lines: DataFrame, orders: DataFrame, readings: DataFrame) -> DataFrame:
-    """Every order line with the last stock reading before the sale, and whether it sold more than that showed."""
+def with_stock_at_sale(lines: DataFrame, orders: DataFrame, readings: DataFrame) -> DataFrame:
+    """Every line with its order's store and time, and the last complete reading of its shelf at or before that."""
     placed = skew_join(lines, orders.select("order_id", "store_id", "order_timestamp"), "order_id", "left")
-    sales = placed.select("order_item_id", *SHELF, "order_timestamp", "quantity")
     levels = complete_readings(readings).select(*SHELF, *READING_ORDER, "stock_level")
     sale_order = ("order_timestamp", "order_item_id")
+    return asof_join(placed.drop("order_id"), levels, by=SHELF, row_order=sale_order, event_order=READING_ORDER)
+
+
+def stock_at_sale(lines: DataFrame, orders: DataFrame, readings: DataFrame) -> DataFrame:
+    """Every order line with the last known stock level, and whether it sold more than that."""
     level = F.col("stock_level")
-    return asof_join(sales, levels, by=SHELF, row_order=sale_order, event_order=READING_ORDER).select(
-        *sales.columns,
+    return with_stock_at_sale(lines.select("order_item_id", "order_id", "product_id", "quantity"), orders, readings).select(
+        "order_item_id",
+        *SHELF,
+        "order_timestamp",
+        "quantity",
         level,
         F.col("inventory_date").alias("reading_time"),
         F.when(level.isNotNull(), F.col("quantity") > F.greatest(level, F.lit(0))).alias("oversold"),

@@ -32,9 +32,9 @@ def customer_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def customers_segmentation(sales: DataFrame, as_of: date, tiers: ValueTiers = VALUE_TIERS) -> DataFrame:
-    """:func:`customer_sales` with the days since the last order and the value tier."""
-    return customer_sales(sales).withColumns(
+def with_segments(totals: DataFrame, as_of: date, tiers: ValueTiers = VALUE_TIERS) -> DataFrame:
+    """Add the days since the last order and the value tier to :func:`customer_sales`."""
+    return totals.withColumns(
         {
             "days_since_last_order": days_until(as_of, "last_order_date"),
             "customer_segment": tiers.segment(F.col("total_spend")),
@@ -42,6 +42,11 @@ def customers_segmentation(sales: DataFrame, as_of: date, tiers: ValueTiers = VA
     )
 
 
+def customers_segmentation(sales: DataFrame, as_of: date, tiers: ValueTiers = VALUE_TIERS) -> DataFrame:
+    """Lifetime orders, spend, recency and value tier of every customer with a sales row."""
+    return with_segments(customer_sales(sales), as_of, tiers)
+
+
 def customers_rfm(segmentation: DataFrame, buckets: int = 5, best_high: bool = False) -> DataFrame:
     """The stored segmentation mart with three equal-count scores and ``rfm``, their mean rounded down.
 

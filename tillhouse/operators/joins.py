@@ -1,4 +1,4 @@
-"""An equi-join that survives hot keys."""
+"""Equi-joins that survive hot keys."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,3 +34,14 @@ def skew_join(
     if where is not None:
         conditions.append(where)
     return left.join(right.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
+
+
+def unseen(rows: DataFrame, stored: DataFrame, key: Names) -> DataFrame:
+    """The ``rows`` whose key, null included, is not in ``stored``.
+
+    An anti-join can only broadcast its right side. Cutting ``stored`` down to the keys of ``rows`` first means that
+    a small batch is checked against a large table without shuffling the table.
+    """
+    keys = as_list(key)
+    known = skew_join(stored.select(*keys), rows.select(*keys), keys, "semi", null_safe=True)
+    return skew_join(rows, known, keys, "anti", null_safe=True)

@@ -125,7 +125,8 @@ class _Build:
                 return inventory.inventory_health(self._source.read(INVENTORY), *inputs, self._as_of)
             case _:
                 query = calendar_sql(self._as_of) if name == DIM_TIME else _STAR[name].view_sql(self._source)
-                return self._warehouse.publish_view(f"stg_{name}", query, STAGING_SCHEMA)
+                self._warehouse.publish_view(f"stg_{name}", query, STAGING_SCHEMA)
+                return self._warehouse.spark.sql(query)
 
     def _star(self, table: StarTable) -> DataFrame:
         if table.name in self._attempt.tables:

@@ -50,7 +50,7 @@ class KeyedTable:
     def stored_for(self, rows: DataFrame) -> DataFrame:
         """The current rows that an upsert of ``rows`` would replace."""
         stored = self.changes.read_or_empty(rows.withColumn(_CHANGE, F.lit(0)))
-        wanted = skew_join(stored, rows.select(*self._key), self._key, "semi", null_safe=True)
+        wanted = skew_join(stored, rows.select(*self._key).distinct(), self._key, "semi", null_safe=True)
         return newest(wanted, self._key, _CHANGE).drop(_CHANGE)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:

@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tillhouse.defaults import MART_SCHEMA
 from tillhouse.storage import catalog
@@ -43,11 +43,9 @@ class Warehouse:
         found = (path.split("/") for path in self._folder.find(f"*/*/{VERSIONS}"))
         return [table for schema, name, _ in found if (table := self.table(name, schema)).exists()]
 
-    def publish_view(self, name: str, query: str, schema: str | None = None) -> DataFrame:
-        """Offer a query to SQL users by name, storing no rows, and return what they see."""
-        qualified = f"{self.schema(schema)}.{catalog.identifier(name)}"
-        catalog.publish_view(self.spark, qualified, query)
-        return self.spark.table(qualified)
+    def publish_view(self, name: str, query: str, schema: str | None = None) -> None:
+        """Offer a query to SQL users by name, storing no rows."""
+        catalog.publish_view(self.spark, f"{self.schema(schema)}.{catalog.identifier(name)}", query)
 
     def attach(self) -> None:
         """Enter the stored tables in this session's catalog, for sessions without a lasting metastore."""
