@@ -1,13 +1,11 @@
 """Building small inputs, and comparing results with DuckDB."""
 
-import inspect
 import math
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -26,16 +24,6 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def queries_of(*modules: ModuleType) -> list[Callable]:
-    """The public functions that the modules define."""
-    return [
-        function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    ]
-
-
 def arrow_rows(schema: StructType, rows: Iterable[dict]) -> pa.Table:
     """Rows in a schema. Columns left out are null, and amounts, dates and times may be given as text."""
 

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import midnight
 from tillhouse.functions.money import total
-from tillhouse.models.staging import DIM_CUSTOMERS, FACT_SALES
+from tillhouse.models.staging import FACT_SALES
 from tillhouse.operators.frames import one_row
-from tillhouse.operators.versions import newest
 from tillhouse.plans.build import build_warehouse
-from tillhouse.plans.snapshot import history_table, snapshot_customers
+from tillhouse.plans.snapshot import history_table, snapshot_dimension
 from tillhouse.quality.data_tests import run_data_tests
 from tillhouse.sources.raw import RawSource
-from tillhouse.sources.schemas import LOADED_AT
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -26,8 +24,7 @@ def run_night(source: RawSource, warehouse: Warehouse, as_of: date) -> DataFrame
     """
     build_warehouse(source, warehouse, as_of)
     report = run_data_tests(source, warehouse)
-    customers = newest(warehouse.table(DIM_CUSTOMERS.name).read(), "customer_id", LOADED_AT)
-    snapshot_customers(warehouse, customers, midnight(as_of + timedelta(days=1)))
+    snapshot_dimension(warehouse, midnight(as_of + timedelta(days=1)))
 
     sales, history = warehouse.table(FACT_SALES.name).read(), history_table(warehouse).read()
     summary = one_row(

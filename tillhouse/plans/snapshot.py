@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import AUDIT_SCHEMA, SNAPSHOT_SCHEMA
 from tillhouse.functions.dates import wall_clock
 from tillhouse.models.customers import CUSTOMER_HISTORY
+from tillhouse.models.staging import DIM_CUSTOMERS
 from tillhouse.operators.history import EXTRACTED_AT
+from tillhouse.operators.versions import newest
+from tillhouse.sources.schemas import LOADED_AT
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Batch, Table
 from tillhouse.storage.warehouse import Warehouse
@@ -37,6 +40,11 @@ def snapshot_customers(warehouse: Warehouse, customers: DataFrame, run_at: datet
     merge_extracts(warehouse, customers.withColumn(EXTRACTED_AT, wall_clock(run_at)))
 
 
+def snapshot_dimension(warehouse: Warehouse, run_at: datetime) -> None:
+    """Record each customer's newest row in the stored customer dimension."""
+    snapshot_customers(warehouse, newest(warehouse.table(DIM_CUSTOMERS.name).read(), "customer_id", LOADED_AT), run_at)
+
+
 def merge_extracts(warehouse: Warehouse, extracts: DataFrame, batch: Batch | None = None) -> None:
     """Merge one or more whole extracts into the stored history, with the same result as merging them one by one.
 

@@ -18,11 +18,11 @@ class Warehouse:
     ``dwh.fact_sales`` point at the warehouse that wrote or attached them last.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None, default_schema: str = MART_SCHEMA):
+    def __init__(self, spark: SparkSession, location: str | None = None, default_schema: str | None = None):
         self.spark = spark
         self._folder = Folder(spark, location or f"{shared_folder(spark)}/warehouse-{uuid4().hex}")
         self.location = self._folder.location
-        self.default_schema = catalog.identifier(default_schema)
+        self.default_schema = MART_SCHEMA if default_schema is None else catalog.identifier(default_schema)
         self._created_schemas: set[str] = set()
 
     def schema(self, name: str | None = None) -> str:
