@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import or_zero, total_or_zero
 from tillhouse.models.customers import CUSTOMER_HISTORY
 from tillhouse.operators.history import EXTRACTED_AT
+from tillhouse.operators.ordered import with_preceding
 
 
 def customer_as_of_order(orders: DataFrame, history: DataFrame) -> DataFrame:
@@ -49,7 +50,6 @@ def run_summary(extracts: DataFrame) -> DataFrame:
             *(F.count_if(outcome == kind).alias(f"{kind}_customers") for kind in ("new", "changed", "unchanged")),
         )
     )
-    # There is one row per extract by now, so a window over all of them is small.
-    earlier_runs = Window.orderBy(EXTRACTED_AT).rowsBetween(Window.unboundedPreceding, -1)
-    known = or_zero(F.sum("new_customers").over(earlier_runs))
-    return runs.withColumn("missing_customers", known - F.col("changed_customers") - F.col("unchanged_customers"))
+    counted = with_preceding(runs, "sum", {"known": F.col("new_customers")}, order=[EXTRACTED_AT])
+    missing = F.col("known") - F.col("changed_customers") - F.col("unchanged_customers")
+    return counted.select(*runs.columns, missing.alias("missing_customers"))

@@ -1,4 +1,4 @@
-"""The reports, each run on a folder of raw tables."""
+"""The reports, each run on a folder of raw tables or any other raw source."""
 
 from datetime import date
 
@@ -21,7 +21,7 @@ from tillhouse.functions.dates import add_months, month_ends
 from tillhouse.models.customers import CUSTOMER_HISTORY, RFM_MEASURES, customers_rfm, customers_segmentation
 from tillhouse.models.staging import FACT_SALES, calendar
 from tillhouse.operators.frames import stack
-from tillhouse.sources.raw import FolderSource
+from tillhouse.sources.raw import Source, open_source
 from tillhouse.sources.schemas import (
     CUSTOMER_EXTRACTS,
     CUSTOMERS,
@@ -37,250 +37,250 @@ from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 
-def _every(spark: SparkSession, source_dir: str, table: InputTable) -> DataFrame:
-    return FolderSource(spark, source_dir).read(table)
+def _every(spark: SparkSession, source: Source, table: InputTable) -> DataFrame:
+    return open_source(spark, source).read(table)
 
 
-def _current(spark: SparkSession, source_dir: str, *tables: InputTable) -> list[DataFrame]:
-    return [FolderSource(spark, source_dir).current(table) for table in tables]
+def _current(spark: SparkSession, source: Source, *tables: InputTable) -> list[DataFrame]:
+    return [open_source(spark, source).current(table) for table in tables]
 
 
-def _every_sale(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FACT_SALES.stage(_every(spark, source_dir, ORDERS))
+def _every_sale(spark: SparkSession, source: Source) -> DataFrame:
+    return FACT_SALES.stage(_every(spark, source, ORDERS))
 
 
-def _current_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FACT_SALES.stage(*_current(spark, source_dir, ORDERS))
+def _current_sales(spark: SparkSession, source: Source) -> DataFrame:
+    return FACT_SALES.stage(*_current(spark, source, ORDERS))
 
 
-def _history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return CUSTOMER_HISTORY.replay(_every(spark, source_dir, CUSTOMER_EXTRACTS))
+def _history(spark: SparkSession, source: Source) -> DataFrame:
+    return CUSTOMER_HISTORY.replay(_every(spark, source, CUSTOMER_EXTRACTS))
 
 
-def _members(spark: SparkSession, source_dir: str) -> DataFrame:
-    return baskets.basket_members(*_current(spark, source_dir, ORDER_ITEMS))
+def _members(spark: SparkSession, source: Source) -> DataFrame:
+    return baskets.basket_members(*_current(spark, source, ORDER_ITEMS))
 
 
 # Star-schema slices
 
 
-def sales_star_slice(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def sales_star_slice(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Orders and revenue by customer region, store country and quarter."""
-    dimensions = _current(spark, source_dir, CUSTOMERS, STORES)
-    return slices.sales_slice(_every(spark, source_dir, ORDERS), *dimensions, calendar(spark, as_of))
+    dimensions = _current(spark, source, CUSTOMERS, STORES)
+    return slices.sales_slice(_every(spark, source, ORDERS), *dimensions, calendar(spark, as_of))
 
 
-def product_star_slice(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def product_star_slice(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Units, net revenue and margin by product category, brand, customer region and year."""
-    dimensions = _current(spark, source_dir, ORDERS, PRODUCTS, CUSTOMERS)
-    return slices.product_slice(_every(spark, source_dir, ORDER_ITEMS), *dimensions, calendar(spark, as_of))
+    dimensions = _current(spark, source, ORDERS, PRODUCTS, CUSTOMERS)
+    return slices.product_slice(_every(spark, source, ORDER_ITEMS), *dimensions, calendar(spark, as_of))
 
 
-def inventory_star_slice(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def inventory_star_slice(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Stock readings and empty shelves by product category, store city and quarter."""
-    dimensions = _current(spark, source_dir, PRODUCTS, STORES)
-    return slices.inventory_slice(_every(spark, source_dir, INVENTORY), *dimensions, calendar(spark, as_of))
+    dimensions = _current(spark, source, PRODUCTS, STORES)
+    return slices.inventory_slice(_every(spark, source, INVENTORY), *dimensions, calendar(spark, as_of))
 
 
 # Customers
 
 
-def customer_spend_deciles(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_spend_deciles(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's lifetime spend, scored from 10 (the top tenth) down to 1."""
-    return customers.spend_scores(_every_sale(spark, source_dir), buckets=10)
+    return customers.spend_scores(_every_sale(spark, source), buckets=10)
 
 
-def rfm_cell_summary(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def rfm_cell_summary(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The size and revenue share of each combination of RFM scores, for planning campaigns."""
-    segmentation = materialize(customers_segmentation(_every_sale(spark, source_dir), as_of))
+    segmentation = materialize(customers_segmentation(_every_sale(spark, source), as_of))
     return customers.rfm_cells(customers_rfm(segmentation))
 
 
-def churn_watchlist(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def churn_watchlist(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """High-value customers who have not ordered for over 90 days, ranked by spend within their region."""
-    return customers.churn_watchlist(_every_sale(spark, source_dir), *_current(spark, source_dir, CUSTOMERS), as_of)
+    return customers.churn_watchlist(_every_sale(spark, source), *_current(spark, source, CUSTOMERS), as_of)
 
 
-def segment_migration(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def segment_migration(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """How customers moved between value tiers in the year up to ``as_of``."""
-    return customers.segment_migration(_every_sale(spark, source_dir), add_months(as_of, -12), as_of)
+    return customers.segment_migration(_every_sale(spark, source), add_months(as_of, -12), as_of)
 
 
-def cohort_retention(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """How many of each month's first-time buyers return in later months, and what they spend."""
-    return customers.cohort_retention(_current_sales(spark, source_dir), as_of)
+    return customers.cohort_retention(_current_sales(spark, source), as_of)
 
 
-def repeat_purchase_gaps(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def repeat_purchase_gaps(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Each repeat customer's buying rhythm, flagging those who have never been away this long."""
-    return customers.purchase_gaps(_current_sales(spark, source_dir), as_of)
+    return customers.purchase_gaps(_current_sales(spark, source), as_of)
 
 
-def customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's spend, usual store and favourite category."""
-    return customers.customer_profile(*_current(spark, source_dir, CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS))
+    return customers.customer_profile(*_current(spark, source, CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS))
 
 
-def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Accounts grouped by chains of shared email addresses, past or present, so that a person is valued once."""
-    return identity.identity_clusters(stack(_every(spark, source_dir, raw) for raw in (CUSTOMERS, CUSTOMER_EXTRACTS)))
+    return identity.identity_clusters(stack(_every(spark, source, raw) for raw in (CUSTOMERS, CUSTOMER_EXTRACTS)))
 
 
 # Customer history
 
 
-def customer_as_of_order(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_as_of_order(spark: SparkSession, source: Source) -> DataFrame:
     """Every order row with the customer version that was in force when it was placed."""
-    return history.customer_as_of_order(_every(spark, source_dir, ORDERS), _history(spark, source_dir))
+    return history.customer_as_of_order(_every(spark, source, ORDERS), _history(spark, source))
 
 
-def region_revenue_then_and_now(spark: SparkSession, source_dir: str) -> DataFrame:
+def region_revenue_then_and_now(spark: SparkSession, source: Source) -> DataFrame:
     """Yearly revenue by where the customer lived when ordering and where they live now."""
-    return history.region_revenue_then_and_now(*_current(spark, source_dir, ORDERS), _history(spark, source_dir))
+    return history.region_revenue_then_and_now(*_current(spark, source, ORDERS), _history(spark, source))
 
 
-def snapshot_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def snapshot_run_summary(spark: SparkSession, source: Source) -> DataFrame:
     """For each customer extract, how many customers were new, changed, unchanged, missing or rejected."""
-    return history.run_summary(_every(spark, source_dir, CUSTOMER_EXTRACTS))
+    return history.run_summary(_every(spark, source, CUSTOMER_EXTRACTS))
 
 
 # Sales and products
 
 
-def monthly_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_sales_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Each store's monthly revenue with its growth on the month and on the year, and the year to date."""
-    return sales.monthly_growth(_every_sale(spark, source_dir))
+    return sales.monthly_growth(_every_sale(spark, source))
 
 
-def daily_store_sales_rolling(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def daily_store_sales_rolling(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """A gap-free daily series per store, with trailing 7-day and 28-day revenue."""
-    return sales.rolling_store_sales(_current_sales(spark, source_dir), as_of)
+    return sales.rolling_store_sales(_current_sales(spark, source), as_of)
 
 
-def daily_sales_anomalies(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def daily_sales_anomalies(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Store days whose revenue is far above or below what that weekday usually brings."""
-    return sales.sales_anomalies(_current_sales(spark, source_dir), as_of)
+    return sales.sales_anomalies(_current_sales(spark, source), as_of)
 
 
-def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, buyers and revenue for every combination of year, store, status and payment method."""
-    return sales.sales_cube(_every_sale(spark, source_dir))
+    return sales.sales_cube(_every_sale(spark, source))
 
 
-def store_staff_productivity(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def store_staff_productivity(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Each store's revenue over the last twelve months against its headcount and payroll."""
-    stores, employees = _current(spark, source_dir, STORES, EMPLOYEES)
-    return sales.staff_productivity(stores, employees, _current_sales(spark, source_dir), as_of)
+    stores, employees = _current(spark, source, STORES, EMPLOYEES)
+    return sales.staff_productivity(stores, employees, _current_sales(spark, source), as_of)
 
 
-def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
     """The catalogue ranked by net revenue and split into the products that make 80%, the next 15% and the rest."""
-    return products.abc_classes(*_current(spark, source_dir, ORDER_ITEMS))
+    return products.abc_classes(*_current(spark, source, ORDER_ITEMS))
 
 
-def store_monthly_bestsellers(spark: SparkSession, source_dir: str) -> DataFrame:
+def store_monthly_bestsellers(spark: SparkSession, source: Source) -> DataFrame:
     """The three best-selling products for each store, month and category."""
-    return products.bestsellers(*_current(spark, source_dir, ORDER_ITEMS, ORDERS, PRODUCTS))
+    return products.bestsellers(*_current(spark, source, ORDER_ITEMS, ORDERS, PRODUCTS))
 
 
 # Baskets
 
 
-def basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+def basket_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Products bought together in at least five orders, with confidence and lift, for cross-selling."""
-    return baskets.product_pairs(_members(spark, source_dir))
+    return baskets.product_pairs(_members(spark, source))
 
 
-def frequent_product_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, source: Source) -> DataFrame:
     """Sets of two to four products bought together in at least ten orders, as candidates for bundles."""
-    return baskets.product_sets(_members(spark, source_dir))
+    return baskets.product_sets(_members(spark, source))
 
 
-def product_families(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_families(spark: SparkSession, source: Source) -> DataFrame:
     """Families of products that sell together, for shelf layout and joint replenishment."""
-    return baskets.product_families(_members(spark, source_dir))
+    return baskets.product_families(_members(spark, source))
 
 
-def product_copurchase_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_copurchase_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Products by how central they are to baskets, to find those that must never run out."""
-    return baskets.copurchase_rank(_members(spark, source_dir))
+    return baskets.copurchase_rank(_members(spark, source))
 
 
 # Stock
 
 
-def dead_stock_capital(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def dead_stock_capital(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Stock that has stopped selling and the money tied up in it, as candidates for clearance."""
-    return replenishment.dead_stock(*_current(spark, source_dir, INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS), as_of)
+    return replenishment.dead_stock(*_current(spark, source, INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS), as_of)
 
 
-def reorder_list(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def reorder_list(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Purchase quantities that bring shelves with under a week of supply back to thirty days."""
-    position = replenishment.stock_position(*_current(spark, source_dir, INVENTORY, ORDER_ITEMS, ORDERS), as_of)
-    return replenishment.reorder_list(position, *_current(spark, source_dir, PRODUCTS))
+    position = replenishment.stock_position(*_current(spark, source, INVENTORY, ORDER_ITEMS, ORDERS), as_of)
+    return replenishment.reorder_list(position, *_current(spark, source, PRODUCTS))
 
 
-def stock_transfer_plan(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def stock_transfer_plan(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Moves of surplus stock to the stores that are short of the same product."""
-    position = replenishment.stock_position(*_current(spark, source_dir, INVENTORY, ORDER_ITEMS, ORDERS), as_of)
+    position = replenishment.stock_position(*_current(spark, source, INVENTORY, ORDER_ITEMS, ORDERS), as_of)
     return replenishment.transfer_plan(position)
 
 
-def month_end_stock_value(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def month_end_stock_value(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The stock of every store and category at cost, for the last twelve month ends."""
-    return stock_history.stock_value(*_current(spark, source_dir, INVENTORY, PRODUCTS), month_ends(as_of, 12))
+    return stock_history.stock_value(*_current(spark, source, INVENTORY, PRODUCTS), month_ends(as_of, 12))
 
 
-def inventory_health_history(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def inventory_health_history(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """How many products of each store were in each stock status at the last twelve month ends."""
-    inputs = _current(spark, source_dir, INVENTORY, ORDER_ITEMS, ORDERS)
+    inputs = _current(spark, source, INVENTORY, ORDER_ITEMS, ORDERS)
     return stock_history.health_history(*inputs, month_ends(as_of, 12))
 
 
-def stockout_spells(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def stockout_spells(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Every period in which a product was out of stock in a store, and how long it lasted."""
-    return stock_history.stockout_spells(*_current(spark, source_dir, INVENTORY), as_of)
+    return stock_history.stockout_spells(*_current(spark, source, INVENTORY), as_of)
 
 
-def stock_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+def stock_at_sale(spark: SparkSession, source: Source) -> DataFrame:
     """Every order line with the last known stock in its store, exposing sales that the records cannot explain."""
-    return stock_history.stock_at_sale(*_current(spark, source_dir, ORDER_ITEMS, ORDERS, INVENTORY))
+    return stock_history.stock_at_sale(*_current(spark, source, ORDER_ITEMS, ORDERS, INVENTORY))
 
 
 # Estimates
 
 
-def approx_monthly_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_monthly_buyers(spark: SparkSession, source: Source) -> DataFrame:
     """Store a sketch of the buyers of each store and month, and estimate all totals from the stored sketches."""
     table = Warehouse(spark).table("buyer_sketches")
-    table.replace(sketches.buyer_sketches(_every_sale(spark, source_dir)))
+    table.replace(sketches.buyer_sketches(_every_sale(spark, source)))
     return sketches.buyer_totals(table.read())
 
 
-def approx_active_customers(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def approx_active_customers(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """For every day, about how many customers ordered in the trailing 90 days."""
-    return sketches.active_customers(_every_sale(spark, source_dir), as_of)
+    return sketches.active_customers(_every_sale(spark, source), as_of)
 
 
-def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The approximate median and upper percentiles of order value per store and year."""
-    return sketches.order_value_quantiles(_every_sale(spark, source_dir))
+    return sketches.order_value_quantiles(_every_sale(spark, source))
 
 
-def approx_customers_rfm(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def approx_customers_rfm(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """RFM scores from quintile thresholds, which are stored for reuse and give equal customers equal scores."""
-    complete = _every_sale(spark, source_dir).dropna(subset=["customer_id", "order_date", "total_order_amount"])
+    complete = _every_sale(spark, source).dropna(subset=["customer_id", "order_date", "total_order_amount"])
     measures = materialize(customers_segmentation(complete, as_of).drop("last_order_date", "customer_segment"))
     table = Warehouse(spark).table("rfm_thresholds")
     table.replace(sketches.score_thresholds(measures, RFM_MEASURES))
     return sketches.with_threshold_scores(measures, table.read(), RFM_MEASURES)
 
 
-def approx_heavy_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_heavy_products(spark: SparkSession, source: Source) -> DataFrame:
     """The products that dominate each month's incoming order lines."""
-    return sketches.heavy_products(_every(spark, source_dir, ORDER_ITEMS))
+    return sketches.heavy_products(_every(spark, source, ORDER_ITEMS))
 
 
-def approx_store_customer_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_store_customer_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """About how many customers each two stores share, to see which compete for the same people."""
-    return sketches.store_overlap(_every_sale(spark, source_dir))
+    return sketches.store_overlap(_every_sale(spark, source))

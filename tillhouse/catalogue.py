@@ -1,4 +1,4 @@
-"""The ready-made queries: every public function of a package's ``queries`` module, called as (spark, source_dir)."""
+"""The ready-made queries: every public function of a package's ``queries`` module, called as (spark, folder)."""
 
 import inspect
 from collections.abc import Callable
@@ -37,4 +37,6 @@ def statement_of(query: Query) -> str | None:
     return path.read_text(encoding="utf-8") if path.exists() else None
 
 
-QUERIES = queries_of(models, plans, quality, analytics, learning, streaming)
+# Reports also accept a ``RawSource`` in place of the folder.
+REPORTS = queries_of(models, quality, analytics, learning)
+QUERIES = queries_of(plans, streaming) | REPORTS

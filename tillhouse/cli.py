@@ -3,11 +3,12 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from tillhouse.catalogue import QUERIES
+from tillhouse.catalogue import QUERIES, REPORTS
+from tillhouse.defaults import REPORT_SCHEMA
 from tillhouse.functions.dates import midnight
 from tillhouse.models.staging import FACT_SALES
 from tillhouse.plans.build import ALL_TABLES, build_warehouse, resume_build
@@ -20,7 +21,7 @@ from tillhouse.plans.updates import apply_corrections
 from tillhouse.quality.data_tests import DATA_TESTS, run_data_tests
 from tillhouse.session import start_session
 from tillhouse.sources import schemas
-from tillhouse.sources.raw import FolderSource, RawLayerSource, RawSource
+from tillhouse.sources.raw import FolderSource, RawLayerSource, RawSource, Source
 from tillhouse.sources.synthetic import SyntheticChain
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import customers, matching, sales, stock
@@ -136,21 +137,32 @@ def _stream(options: Namespace) -> None:
 
 
 def _query(options: Namespace) -> None:
-    """Run a ready-made query, and show its result or write it to a new Parquet folder."""
-    query = QUERIES[options.name]
-    result = query(start_session(), options.source, **_accepted(query, as_of=options.as_of, cutoff=options.as_of))
+    """Run a ready-made query on a source folder, and show its result or write it to a new Parquet folder."""
+    result = _answer(options.name, options.source, options.as_of)
     if options.output:
         result.write.parquet(options.output)
     else:
         _show(result)
 
 
+def _report(options: Namespace) -> None:
+    """Store the results of reports, audits and forecasts as tables of the reports schema."""
+    source, warehouse = _raw(options).for_many_reports(), _warehouse(options)
+    for name in options.names:
+        warehouse.table(name, REPORT_SCHEMA).replace(_answer(name, source, options.as_of))
+
+
 def _list(options: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in QUERIES.items():
         print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _answer(name: str, source: Source, as_of: date) -> DataFrame:
+    query = QUERIES[name]
+    return query(start_session(), source, **_accepted(query, as_of=as_of, cutoff=as_of + timedelta(days=1)))
+
+
 def _accepted(function: Callable, **values: object) -> dict[str, object]:
     return {name: value for name, value in values.items() if name in inspect.signature(function).parameters}
 
@@ -196,5 +208,6 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, folder, dated)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--output", help="new folder for the result")
+    command("report", _report, raw, stored, dated).add_argument("names", nargs="+", choices=REPORTS, metavar="NAME")
     command("list", _list)
     return parser

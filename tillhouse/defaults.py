@@ -16,3 +16,4 @@ MART_SCHEMA = "dwh"
 SNAPSHOT_SCHEMA = "snapshots"
 AUDIT_SCHEMA = "audit"
 LIVE_SCHEMA = "live"
+REPORT_SCHEMA = "reports"

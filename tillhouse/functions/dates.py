@@ -71,6 +71,6 @@ def epoch_micros(timestamp: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", wall_clock(EPOCH), timestamp)
 
 
-def monthly(column: str) -> str:
-    """SQL for the monthly partition of a row, such as 202506; undated rows fall in partition 0."""
-    return f"coalesce(year({column}) * 100 + month({column}), 0)"
+def quarterly(day: str) -> str:
+    """SQL for the quarter in which a date falls, such as 20252, for use as a partition; 0 if there is no date."""
+    return f"coalesce(year({day}) * 10 + quarter({day}), 0)"

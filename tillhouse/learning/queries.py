@@ -1,4 +1,4 @@
-"""The learned estimates, each run on a folder of raw tables.
+"""The learned estimates, each run on a folder of raw tables or any other raw source.
 
 The default cut-offs hold back the latest half-year, month or four weeks, so each estimate can be read against what
 really happened. Pass tomorrow as the cut-off to look into the future instead.
@@ -15,7 +15,7 @@ from tillhouse.learning.lost_sales import lost_sales
 from tillhouse.learning.offers import recommend
 from tillhouse.learning.stockouts import predict_stockouts
 from tillhouse.models.staging import FACT_SALES
-from tillhouse.sources.raw import FolderSource
+from tillhouse.sources.raw import Source, open_source
 from tillhouse.sources.schemas import INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS
 
 HALF_YEAR_AGO = add_months(AS_OF + timedelta(days=1), -6)
@@ -23,55 +23,55 @@ MONTH_AGO = add_months(AS_OF + timedelta(days=1), -1)
 FOUR_MONDAYS_AGO = AS_OF - timedelta(weeks=4, days=AS_OF.weekday())
 
 
-def _current_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FACT_SALES.stage(FolderSource(spark, source_dir).current(ORDERS))
+def _current_sales(spark: SparkSession, source: Source) -> DataFrame:
+    return FACT_SALES.stage(open_source(spark, source).current(ORDERS))
 
 
-def churn_prediction(spark: SparkSession, source_dir: str, cutoff: date = HALF_YEAR_AGO) -> DataFrame:
+def churn_prediction(spark: SparkSession, source: Source, cutoff: date = HALF_YEAR_AGO) -> DataFrame:
     """How likely each customer of the year before the cut-off is to order nothing in the six months after it."""
-    return customers.predict_churn(_current_sales(spark, source_dir), cutoff)
+    return customers.predict_churn(_current_sales(spark, source), cutoff)
 
 
-def customer_value_forecast(spark: SparkSession, source_dir: str, cutoff: date = HALF_YEAR_AGO) -> DataFrame:
+def customer_value_forecast(spark: SparkSession, source: Source, cutoff: date = HALF_YEAR_AGO) -> DataFrame:
     """How much each customer of the year before the cut-off will spend in the six months after it."""
-    return customers.forecast_spend(_current_sales(spark, source_dir), cutoff)
+    return customers.forecast_spend(_current_sales(spark, source), cutoff)
 
 
-def rfm_clusters(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def rfm_clusters(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Five customer segments learned from recency, frequency and spend instead of fixed thresholds."""
-    return customers.behaviour_clusters(_current_sales(spark, source_dir), as_of)
+    return customers.behaviour_clusters(_current_sales(spark, source), as_of)
 
 
-def product_demand_forecast(spark: SparkSession, source_dir: str, cutoff: date = FOUR_MONDAYS_AGO) -> DataFrame:
+def product_demand_forecast(spark: SparkSession, source: Source, cutoff: date = FOUR_MONDAYS_AGO) -> DataFrame:
     """Each product's weekly units for the four weeks from the cut-off."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, source)
     return demand.forecast_demand(source.current(ORDER_ITEMS), source.current(ORDERS), cutoff)
 
 
-def store_revenue_forecast(spark: SparkSession, source_dir: str, cutoff: date = MONTH_AGO) -> DataFrame:
+def store_revenue_forecast(spark: SparkSession, source: Source, cutoff: date = MONTH_AGO) -> DataFrame:
     """Each store's daily revenue for the month from the cut-off."""
     last = add_months(cutoff, 1) - timedelta(days=1)
-    return demand.forecast_store_revenue(_current_sales(spark, source_dir), cutoff, last)
+    return demand.forecast_store_revenue(_current_sales(spark, source), cutoff, last)
 
 
-def discount_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
+def discount_elasticity(spark: SparkSession, source: Source) -> DataFrame:
     """How strongly the quantity on a line responds to its discount, per category."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, source)
     return demand.discount_elasticity(source.current(ORDER_ITEMS), source.current(PRODUCTS))
 
 
-def stockout_prediction(spark: SparkSession, source_dir: str, cutoff: date = MONTH_AGO) -> DataFrame:
+def stockout_prediction(spark: SparkSession, source: Source, cutoff: date = MONTH_AGO) -> DataFrame:
     """How likely each product is to be found out of stock in each store in the month from the cut-off."""
-    return predict_stockouts(FolderSource(spark, source_dir).current(INVENTORY), cutoff)
+    return predict_stockouts(open_source(spark, source).current(INVENTORY), cutoff)
 
 
-def product_recommendations(spark: SparkSession, source_dir: str, cutoff: date = HALF_YEAR_AGO) -> DataFrame:
+def product_recommendations(spark: SparkSession, source: Source, cutoff: date = HALF_YEAR_AGO) -> DataFrame:
     """Ten products to offer each customer that they had not bought by the cut-off."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, source)
     return recommend(source.current(ORDER_ITEMS), source.current(ORDERS), cutoff)
 
 
-def stockout_lost_sales(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def stockout_lost_sales(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The units and revenue that each store lost to empty shelves, allowing for season and substitutes."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, source)
     return lost_sales(*(source.current(table) for table in (INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS)), as_of)

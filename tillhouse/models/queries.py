@@ -6,72 +6,72 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import AS_OF
 from tillhouse.models import customers, inventory, sales, staging
-from tillhouse.sources.raw import FolderSource
+from tillhouse.sources.raw import Source, open_source
 from tillhouse.sources.schemas import INVENTORY
 
 
-def stg_dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def stg_dim_customers(spark: SparkSession, source: Source) -> DataFrame:
     """The staged customers; the only staging view that keeps the load time."""
-    return staging.DIM_CUSTOMERS.read(FolderSource(spark, source_dir))
+    return staging.DIM_CUSTOMERS.read(open_source(spark, source))
 
 
-def stg_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def stg_dim_products(spark: SparkSession, source: Source) -> DataFrame:
     """The staged catalogue, discontinued products included."""
-    return staging.DIM_PRODUCTS.read(FolderSource(spark, source_dir))
+    return staging.DIM_PRODUCTS.read(open_source(spark, source))
 
 
-def stg_dim_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+def stg_dim_stores(spark: SparkSession, source: Source) -> DataFrame:
     """The staged store list."""
-    return staging.DIM_STORES.read(FolderSource(spark, source_dir))
+    return staging.DIM_STORES.read(open_source(spark, source))
 
 
-def stg_dim_employees(spark: SparkSession, source_dir: str) -> DataFrame:
+def stg_dim_employees(spark: SparkSession, source: Source) -> DataFrame:
     """The staged staff list."""
-    return staging.DIM_EMPLOYEES.read(FolderSource(spark, source_dir))
+    return staging.DIM_EMPLOYEES.read(open_source(spark, source))
 
 
-def stg_dim_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+def stg_dim_order_items(spark: SparkSession, source: Source) -> DataFrame:
     """The staged order lines."""
-    return staging.DIM_ORDER_ITEMS.read(FolderSource(spark, source_dir))
+    return staging.DIM_ORDER_ITEMS.read(open_source(spark, source))
 
 
-def stg_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def stg_fact_sales(spark: SparkSession, source: Source) -> DataFrame:
     """The staged orders, with the order date split from the timestamp."""
-    return staging.FACT_SALES.read(FolderSource(spark, source_dir))
+    return staging.FACT_SALES.read(open_source(spark, source))
 
 
-def stg_fact_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+def stg_fact_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """The staged stock readings, with both their date and their timestamp."""
-    return staging.FACT_INVENTORY.read(FolderSource(spark, source_dir))
+    return staging.FACT_INVENTORY.read(open_source(spark, source))
 
 
-def customer_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Lifetime orders, spend and last order date per customer."""
-    return customers.customer_sales(stg_fact_sales(spark, source_dir))
+    return customers.customer_sales(stg_fact_sales(spark, source))
 
 
-def product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Units sold and summed unit prices per product and category."""
-    return sales.product_sales(stg_dim_products(spark, source_dir), stg_dim_order_items(spark, source_dir))
+    return sales.product_sales(stg_dim_products(spark, source), stg_dim_order_items(spark, source))
 
 
-def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_totals(spark: SparkSession, source: Source) -> DataFrame:
     """The order lines rolled up to one net total per order."""
-    return sales.order_totals(stg_dim_order_items(spark, source_dir))
+    return sales.order_totals(stg_dim_order_items(spark, source))
 
 
-def latest_stock(spark: SparkSession, source_dir: str) -> DataFrame:
+def latest_stock(spark: SparkSession, source: Source) -> DataFrame:
     """The latest stock reading of every product in every store."""
-    return inventory.latest_stock(FolderSource(spark, source_dir).read(INVENTORY))
+    return inventory.latest_stock(open_source(spark, source).read(INVENTORY))
 
 
-def sales_velocity(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def sales_velocity(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Units sold per product and store since 90 days before ``as_of``, in total and per day."""
-    recent = inventory.recent_orders(stg_fact_sales(spark, source_dir), as_of)
-    return inventory.sales_velocity(stg_dim_order_items(spark, source_dir), recent)
+    recent = inventory.recent_orders(stg_fact_sales(spark, source), as_of)
+    return inventory.sales_velocity(stg_dim_order_items(spark, source), recent)
 
 
-def days_of_supply(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def days_of_supply(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """How many days the stock of every product in every store lasts at its recent pace."""
-    velocity = sales_velocity(spark, source_dir, as_of)
-    return inventory.days_of_supply(latest_stock(spark, source_dir), velocity, stg_dim_products(spark, source_dir))
+    velocity = sales_velocity(spark, source, as_of)
+    return inventory.days_of_supply(latest_stock(spark, source), velocity, stg_dim_products(spark, source))

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import CALENDAR_DAYS
-from tillhouse.functions.dates import monthly
+from tillhouse.functions.dates import quarterly
 from tillhouse.sources import schemas
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.schemas import LOADED_AT, InputTable
@@ -65,7 +65,7 @@ FACT_SALES = StarTable(
         "total_order_amount",
         "source_system",
     ),
-    partition_by=monthly("order_date"),
+    partition_by=quarterly("order_date"),
 )
 FACT_INVENTORY = StarTable(
     "fact_inventory",
@@ -80,7 +80,7 @@ FACT_INVENTORY = StarTable(
         "inventory_movement",
         "source_system",
     ),
-    partition_by=monthly("inventory_date"),
+    partition_by=quarterly("inventory_date"),
 )
 STAR_TABLES = (DIM_CUSTOMERS, DIM_PRODUCTS, DIM_STORES, DIM_EMPLOYEES, DIM_ORDER_ITEMS, FACT_SALES, FACT_INVENTORY)
 

@@ -1,6 +1,6 @@
 """Weighted PageRank on the graph in which two items are linked once for every basket that holds both."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets, companion_counts
@@ -69,11 +69,18 @@ def pagerank(graph: BasketGraph, damping: float = 0.85, tolerance: float = 1e-8,
         }
     )
     kept = [F.max(name).alias(name) for name in state.columns if name != "item"]
+    measures = [
+        F.sum(residual * scaled).alias("norm"),
+        F.sum(image * scaled).alias("curve"),
+        F.max(F.abs(residual)).alias("worst"),
+    ]
     last_norm = step = None
     for _ in range(max_steps):
         inflows = graph.inflows(state.select("item", scaled.alias("value")))
-        state = materialize(stack([state, inflows]).groupBy("item").agg(*kept, F.sum("inflow").alias("inflow")))
-        norm, curve, worst = state.agg(F.sum(residual * scaled), F.sum(image * scaled), F.max(F.abs(residual))).first()
+        sums = Observation()
+        summed = stack([state, inflows]).groupBy("item").agg(*kept, F.sum("inflow").alias("inflow"))
+        state = materialize(summed.observe(sums, *measures))
+        norm, curve, worst = sums.get["norm"], sums.get["curve"], sums.get["worst"]
         if worst <= tolerance * teleport:
             return state.select(*nodes.columns, (F.col("x") * strength).alias("score"))
 

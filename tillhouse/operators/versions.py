@@ -1,25 +1,27 @@
-"""Picking one row per key. Both operators are aggregates, so copies collapse before the shuffle."""
+"""Picking one row per key. Each task keeps only its own best row of a key, so copies collapse before the shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import Names, as_list
 
 
 def newest(rows: DataFrame, key: Names, version: str) -> DataFrame:
-    """The row with the greatest ``version`` of each key.
+    """The row with the greatest ``version`` of each key. Rows that tie on it must be copies.
 
-    ``version`` is never null, and rows that tie on it must be copies. That allows one aggregate per column, which
-    lets Spark prune unused columns down to the scan and hash rather than sort.
+    Spark turns the filter on the row number into a per-group limit on both sides of the shuffle. Where most keys
+    have a single row, that is about twice as fast as an aggregate.
     """
-    keys = as_list(key)
-    picks = [F.max_by(name, version).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picks).select(*rows.columns)
+    age = F.row_number().over(Window.partitionBy(*as_list(key)).orderBy(F.desc(version)))
+    return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
 def last_by(rows: DataFrame, key: Names, order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The key, ``order`` and ``values`` columns of each key's last row, sorting by ``order`` with nulls first."""
+    """The key, ``order`` and ``values`` columns of each key's last row, sorting by ``order`` with nulls first.
+
+    This is an aggregate, so it works on streams too.
+    """
     keys = as_list(key)
     return rows.groupBy(*keys).agg(F.max(F.struct(*order, *values)).alias("last")).select(*keys, "last.*")

@@ -1,4 +1,4 @@
-"""Keeping sales tables current load by load, touching only the months that a load concerns."""
+"""Keeping sales tables current load by load, touching only the periods that a load concerns."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ _MONTH = ["year", "month"]
 
 
 def current_sales_table(warehouse: Warehouse) -> Table:
-    """``fact_sales_current``: the newest row of every order, partitioned by order month."""
+    """``fact_sales_current``: the newest row of every order, partitioned by order quarter."""
     return warehouse.table("fact_sales_current", partition_by=FACT_SALES.partition_by)
 
 
@@ -29,7 +29,7 @@ def applied_loads(table: Table) -> list[str]:
 def upsert_orders(table: Table, raw_orders: DataFrame, load: str) -> None:
     """Merge a named load of raw orders: unseen orders are inserted and newer versions replace older ones whole.
 
-    Only months that lose a row are rewritten; all other changes are appended. Loads may come in any order, and one
+    Only quarters that lose a row are rewritten; all other changes are appended. Loads may come in any order, and one
     that is already recorded is skipped.
     """
     applied = applied_loads(table)
@@ -47,10 +47,10 @@ def upsert_orders(table: Table, raw_orders: DataFrame, load: str) -> None:
     superseded = (F.col("offered_at") > F.col(LOADED_AT)).alias("superseded")
     known = materialize(table.read().join(offers, "order_id").select("order_id", "order_date", superseded))
     losers = known.where("superseded")
-    months = table.partitions_of(losers)
-    survivors = table.read(months).join(losers, "order_id", "anti")
+    quarters = table.partitions_of(losers)
+    survivors = table.read(quarters).join(losers, "order_id", "anti")
     winners = arriving.join(known.where(~F.col("superseded")), "order_id", "anti")
-    table.replace(survivors.unionByName(winners), months, notes=notes)
+    table.replace(survivors.unionByName(winners), quarters, notes=notes)
 
 
 def restate_months(mart: Table, sales: DataFrame, arrived: DataFrame) -> DataFrame:

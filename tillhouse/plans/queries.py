@@ -25,7 +25,7 @@ from tillhouse.plans.incremental import current_sales_table, restate_months, ups
 from tillhouse.plans.load import load_order_files, load_raw_layer
 from tillhouse.plans.nightly import run_night
 from tillhouse.plans.publish import publish_sales
-from tillhouse.plans.snapshot import history_table, merge_extracts, snapshot_customers
+from tillhouse.plans.snapshot import history_table, merge_extracts, run_times, snapshot_customers
 from tillhouse.plans.updates import apply_corrections
 from tillhouse.quality.data_tests import run_data_tests
 from tillhouse.sources.raw import FolderSource, RawLayerSource
@@ -100,12 +100,12 @@ def dim_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage the raw orders and store them by month as the sales fact."""
+    """Stage the raw orders and store them by quarter as the sales fact."""
     return _built(spark, source_dir, "fact_sales")
 
 
 def fact_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage the raw stock readings and store them by month as the inventory fact."""
+    """Stage the raw stock readings and store them by quarter as the inventory fact."""
     return _built(spark, source_dir, "fact_inventory")
 
 
@@ -219,11 +219,11 @@ def fact_sales_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_customer_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run one snapshot per customer extract, oldest first, and return the stored history."""
     extracts, warehouse = FolderSource(spark, source_dir).read(CUSTOMER_EXTRACTS), Warehouse(spark)
-    run_times = sorted(row[0] for row in extracts.select(EXTRACTED_AT).distinct().collect())
-    for run_at in run_times:
+    runs = run_times(extracts)
+    for run_at in runs:
         extract = extracts.where(F.col(EXTRACTED_AT) == wall_clock(run_at))
         snapshot_customers(warehouse, extract.drop(EXTRACTED_AT), run_at)
-    if not run_times:
+    if not runs:
         merge_extracts(warehouse, extracts)
     return history_table(warehouse).read()
 

@@ -1,12 +1,12 @@
 """The customer snapshot: Type 2 history, and the only table that cannot be rebuilt from raw."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import AUDIT_SCHEMA, SNAPSHOT_SCHEMA
-from tillhouse.functions.dates import wall_clock
+from tillhouse.functions.dates import EPOCH, wall_clock
 from tillhouse.models.customers import CUSTOMER_HISTORY
 from tillhouse.models.staging import DIM_CUSTOMERS
 from tillhouse.operators.history import EXTRACTED_AT
@@ -31,13 +31,22 @@ def history_table(warehouse: Warehouse) -> Table:
 
 def rejects_table(warehouse: Warehouse) -> Table:
     """The extract rows that no run could use, with their ``reject_reason``; one partition per run."""
-    run = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {EXTRACTED_AT})"
+    run = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '{EPOCH.isoformat()}', {EXTRACTED_AT})"
     return warehouse.table("dim_customer_snapshot_rejects", AUDIT_SCHEMA, partition_by=run)
 
 
+def run_times(extracts: DataFrame) -> list[datetime]:
+    """When the extracts were taken, oldest first."""
+    return sorted(row[0] for row in extracts.select(EXTRACTED_AT).distinct().collect())
+
+
 def snapshot_customers(warehouse: Warehouse, customers: DataFrame, run_at: datetime) -> None:
-    """Record the customer list as it stands at ``run_at``. Repeating the latest run changes nothing."""
-    merge_extracts(warehouse, customers.withColumn(EXTRACTED_AT, wall_clock(run_at)))
+    """Record the customer list as it stands at ``run_at``. Repeating the latest run changes nothing.
+
+    New customers open a version, and a changed name, email or region closes one and opens the next. Customers that
+    are absent, or whose rows contradict each other, keep their open version.
+    """
+    _merge(warehouse, customers.withColumn(EXTRACTED_AT, wall_clock(run_at)), [run_at])
 
 
 def snapshot_dimension(warehouse: Warehouse, run_at: datetime) -> None:
@@ -46,35 +55,38 @@ def snapshot_dimension(warehouse: Warehouse, run_at: datetime) -> None:
 
 
 def merge_extracts(warehouse: Warehouse, extracts: DataFrame, batch: Batch | None = None) -> None:
-    """Merge one or more whole extracts into the stored history, with the same result as merging them one by one.
+    """Record any number of whole extracts in one pass, with the same result as a snapshot of each in turn."""
+    _merge(warehouse, extracts, run_times(extracts), batch)
 
-    New customers open a version, and a changed name, email or region closes one and opens the next. Customers that
-    are absent, or whose rows contradict each other, keep their open version.
-    """
-    history, rejects = history_table(warehouse), rejects_table(warehouse)
+
+def _merge(warehouse: Warehouse, extracts: DataFrame, runs: list[datetime], batch: Batch | None = None) -> None:
+    history = history_table(warehouse)
     if history.has_taken(batch):
         history.register()
         return
+    stamps = [run.isoformat() for run in runs]
+    latest_run = history.current().notes.get("latest_run", "")
+
     screened = materialize(CUSTOMER_HISTORY.screen(extracts))
     candidates = CUSTOMER_HISTORY.accepted(screened)
-    if history.exists():
-        open_versions = history.read([_OPEN]).drop("valid_to")
-        candidates = open_versions.unionByName(_later_than(open_versions, candidates))
-    rejects.replace(CUSTOMER_HISTORY.rejected(extracts, screened), rejects.partitions_of(screened))
-    history.replace(CUSTOMER_HISTORY.versions(candidates), [_OPEN], batch=batch)
+    open_versions = history.read_or_empty(candidates, [_OPEN]).drop("valid_to")
+    if any(stamp <= latest_run for stamp in stamps):
+        candidates = _later_than(open_versions, candidates)
+
+    run_partitions = {str((run - EPOCH) // timedelta(microseconds=1)) for run in runs}
+    rejects_table(warehouse).replace(CUSTOMER_HISTORY.rejected(extracts, screened), run_partitions)
+    versions = CUSTOMER_HISTORY.versions(open_versions.unionByName(candidates))
+    history.replace(versions, [_OPEN], batch=batch, notes={"latest_run": max([latest_run, *stamps])})
 
 
 def _later_than(open_versions: DataFrame, candidates: DataFrame) -> DataFrame:
     """Drop the candidates that only repeat what a version as recent already says; refuse any that contradict it."""
     key, tracked = CUSTOMER_HISTORY.key, F.struct(*CUSTOMER_HISTORY.tracked)
-    as_recent = open_versions.where(F.col("valid_from") >= candidates.agg(F.min("valid_from")).scalar())
-    if as_recent.isEmpty():
-        return candidates
-    stored = as_recent.select(key, F.col("valid_from").alias("_opened"), tracked.alias("_stored"))
+    stored = open_versions.select(key, F.col("valid_from").alias("opened"), tracked.alias("stored"))
     compared = candidates.join(stored, key, "left")
-    backdated = F.coalesce(F.col("valid_from") <= F.col("_opened"), F.lit(False))
-    if example := compared.where(backdated & (tracked != F.col("_stored"))).first():
+    backdated = F.coalesce(F.col("valid_from") <= F.col("opened"), F.lit(False))
+    if example := compared.where(backdated & (tracked != F.col("stored"))).first():
         raise BackdatedChangeError(
-            f"{key} {example[key]} changes at {example.valid_from}, but has a version from {example['_opened']}"
+            f"{key} {example[key]} changes at {example.valid_from}, but has a version from {example.opened}"
         )
     return compared.where(~backdated).select(*candidates.columns)

@@ -1,4 +1,4 @@
-"""The data tests and audits, each run on a folder of raw tables."""
+"""The data tests and audits, each run on a folder of raw tables or any other raw source."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,24 +6,24 @@ from pyspark.sql import functions as F
 from tillhouse.models.staging import FACT_SALES
 from tillhouse.operators.frames import stack
 from tillhouse.quality import audits, data_tests
-from tillhouse.sources.raw import FolderSource
+from tillhouse.sources.raw import Source, open_source
 from tillhouse.sources.schemas import ORDER_ITEMS, ORDERS, RAW_TABLES
 
 
-def negative_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def negative_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The sales rows with a negative amount, repeats included. No rows means that the test passes."""
-    return data_tests.negative_orders(FACT_SALES.read(FolderSource(spark, source_dir))).offenders
+    return data_tests.negative_orders(FACT_SALES.read(open_source(spark, source))).offenders
 
 
-def row_count_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def row_count_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Rows, distinct ids, repeats, superseded versions and the latest load time of each raw table."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, source)
     return stack(_headed(audits.row_counts(source.read(raw), raw.key), table_name=raw.name) for raw in RAW_TABLES)
 
 
-def orphan_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def orphan_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """For every foreign key of the star schema, how many rows have none or an unknown one."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, source)
     rows = {raw: source.read(raw) for raw in RAW_TABLES}
     return stack(
         _headed(audits.orphans(rows[child], rows[parent], parent.key), table_name=child.name, column_name=parent.key)
@@ -31,15 +31,15 @@ def orphan_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def order_amount_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_amount_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """The orders whose header amount is not the net total of their lines, or that lack a header or lines."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, source)
     return audits.amount_mismatches(source.current(ORDERS), source.current(ORDER_ITEMS))
 
 
-def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def raw_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, distinct values, skew, blanks and text length for every column of every raw table."""
-    source = FolderSource(spark, source_dir)
+    source = open_source(spark, source)
     return stack(_headed(audits.column_profile(source.read(raw)), table_name=raw.name) for raw in RAW_TABLES)
 
 

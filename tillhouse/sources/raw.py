@@ -22,6 +22,7 @@ class RawSource(ABC):
     """A set of raw tables."""
 
     loaded_before: datetime | None = None
+    _stored_current: dict[tuple[InputTable, datetime | None], DataFrame] | None = None
 
     @abstractmethod
     def _scan(self, table: InputTable) -> DataFrame:
@@ -37,6 +38,15 @@ class RawSource(ABC):
         limited.loaded_before = moment
         return limited
 
+    def for_many_reports(self) -> Self:
+        """This source, storing each table's :meth:`current` rows on first use.
+
+        Finding them is the largest shuffle of most reports, so a run of several should pay for it once.
+        """
+        shared = copy.copy(self)
+        shared._stored_current = {}
+        return shared
+
     def read(self, table: InputTable) -> DataFrame:
         """Every row, with repeats and resent versions."""
         rows = self._scan(table)
@@ -44,13 +54,20 @@ class RawSource(ABC):
 
     def current(self, table: InputTable) -> DataFrame:
         """The newest row of every id, once."""
-        return newest(self.read(table), table.key, LOADED_AT)
+        if self._stored_current is None:
+            return self._newest(table)
+        if (table, self.loaded_before) not in self._stored_current:
+            self._stored_current[table, self.loaded_before] = materialize(self._newest(table))
+        return self._stored_current[table, self.loaded_before]
 
     def select_sql(self, table: InputTable, columns: str) -> str:
         """A SELECT over the rows of :meth:`read`, for views that must see later loads too."""
         query = f"SELECT {columns} FROM {self._relation(table)}"
         return query if self.loaded_before is None else f"{query} WHERE {self._visible()}"
 
+    def _newest(self, table: InputTable) -> DataFrame:
+        return newest(self.read(table), table.key, LOADED_AT)
+
     def _visible(self) -> str:
         return f"{LOADED_AT} < TIMESTAMP_NTZ '{self.loaded_before.isoformat()}'"
 
@@ -104,3 +121,11 @@ class RawLayerSource(RawSource):
         stored = self.warehouse.table(table.name, RAW_SCHEMA)
         stored.register()
         return stored.name
+
+
+Source = str | RawSource
+
+
+def open_source(spark: SparkSession, source: Source) -> RawSource:
+    """A source as given, or the :class:`FolderSource` of a path."""
+    return source if isinstance(source, RawSource) else FolderSource(spark, source)

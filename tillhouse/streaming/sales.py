@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import AUDIT_SCHEMA, LIVE_SCHEMA
-from tillhouse.functions.dates import EPOCH, day_of, epoch_micros, hours, monthly, wall_clock
+from tillhouse.functions.dates import EPOCH, day_of, epoch_micros, hours, quarterly, wall_clock
 from tillhouse.functions.money import total, total_or_zero
 from tillhouse.models.sales import order_month, with_average_basket
 from tillhouse.models.staging import FACT_SALES
@@ -21,16 +21,18 @@ from tillhouse.streaming.runner import Sink, append_sink, run_streams, upsert_si
 def keep_sales_fact(orders: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
     """Append every version of every order to ``live.fact_sales`` once, however late its repeats arrive.
 
-    A repeat has the load time of its original. The table is partitioned by load month, so a batch is checked against
-    the stored rows of its own loads only, and no state has to be kept beside the table.
+    A repeat has the load time of its original, and the table is partitioned by load time. So a batch is checked
+    against the stored rows of its own loads only, and no state has to be kept beside the table.
     """
-    table = warehouse.table(FACT_SALES.name, LIVE_SCHEMA, partition_by=monthly(LOADED_AT))
+    table = warehouse.table(FACT_SALES.name, LIVE_SCHEMA, partition_by=quarterly(LOADED_AT))
 
     def store(rows: DataFrame, batch: Batch) -> None:
         versions = FACT_SALES.stage(rows.distinct(), keep_load_time=True)
         if table.exists():
             versions = materialize(versions)
-            versions = unseen(versions, table.read(table.partitions_of(versions)), ["order_id", LOADED_AT])
+            loads = [wall_clock(moment or EPOCH) for moment in versions.agg(F.min(LOADED_AT), F.max(LOADED_AT)).first()]
+            same_loads = table.read(table.partitions_of(versions)).where(F.col(LOADED_AT).between(*loads))
+            versions = unseen(versions, same_loads, ["order_id", LOADED_AT])
         table.append(versions, batch=batch)
 
     run_streams(warehouse, Sink("fact_sales", orders, store), interval=interval)
@@ -41,10 +43,10 @@ def keep_monthly_sales(orders: DataFrame, warehouse: Warehouse, interval: str |
     """Add arriving orders to ``live.monthly_sales``, reopening a month however old it is.
 
     Amounts simply add up. To count an order once per month, the ids already counted are kept in a table partitioned
-    by month, of which a batch reads only the months that it touches.
+    by quarter, of which a batch reads only the quarters that it touches.
     """
     mart = warehouse.table("monthly_sales", LIVE_SCHEMA)
-    counted = warehouse.table("monthly_sales_orders", LIVE_SCHEMA, partition_by="coalesce(year * 100 + month, 0)")
+    counted = warehouse.table("monthly_sales_orders", LIVE_SCHEMA, partition_by=quarterly("make_date(year, month, 1)"))
 
     def absorb(rows: DataFrame, batch: Batch) -> None:
         per_order = FACT_SALES.stage(rows).groupBy(*order_month(), "order_id")
