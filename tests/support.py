@@ -2,19 +2,25 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, StructType, TimestampNTZType
 
-from tillhouse.sources.schemas import INPUT_TABLES, LOADED_AT, InputTable
+from tillhouse.sources.schemas import INPUT_TABLES, LOADED_AT, RAW_TABLES, InputTable
+from tillhouse.storage.tables import Table
 
 _PARSERS = {DecimalType: Decimal, DateType: date.fromisoformat, TimestampNTZType: datetime.fromisoformat}
 
@@ -60,13 +66,57 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in (rows.select(*columns) if columns else rows).collect()), key=_nulls_first)
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stopped_before_publishing(table_name: str) -> AbstractContextManager:
+    """Expect the enclosed job to die once it has written that table's files, before readers are switched to them."""
+    return _stopped_in("publish", table_name)
+
+
+def stopped_after_publishing(table_name: str) -> AbstractContextManager:
+    """Expect the enclosed job to die right after its write to that table has taken effect."""
+    return _stopped_in("register", table_name)
+
+
+@contextmanager
+def _stopped_in(step: str, table_name: str) -> Iterator[None]:
+    proceed = getattr(Table, step)
+
+    def proceed_or_stop(table: Table, *arguments) -> None:
+        if table.name == table_name:
+            raise Stopped(f"stopped at {table_name}")
+        proceed(table, *arguments)
+
+    failure = pytest.raises((Stopped, StreamingQueryException), match=f"stopped at {table_name}")
+    with mock.patch.object(Table, step, proceed_or_stop), failure:
+        yield
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and describe the plan that adaptive execution ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def fetch(folder: str, statement: str) -> pd.DataFrame:
+    """The result of a DuckDB statement over the tables in a folder."""
+    with connect(folder) as connection:
+        return connection.sql(statement).df()
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB session with a view for each input table in a folder."""
+    """A DuckDB session with a view for each input table, and its newest rows under the name without ``_raw``."""
     connection = duckdb.connect()
     for table in INPUT_TABLES:
         path = Path(folder) / f"{table.name}.parquet"
         if path.exists():
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+    for table in RAW_TABLES:
+        if (Path(folder) / f"{table.name}.parquet").exists():
+            newest = f"row_number() OVER (PARTITION BY {table.key} ORDER BY {LOADED_AT} DESC) = 1"
+            connection.sql(f"CREATE VIEW {table.name.removesuffix('_raw')} AS FROM {table.name} QUALIFY {newest}")
     return connection
 
 
