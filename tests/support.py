@@ -100,9 +100,11 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-def fetch(folder: str, statement: str) -> pd.DataFrame:
-    """The result of a DuckDB statement over the tables in a folder."""
+def fetch(folder: str, statement: str, result: DataFrame | None = None) -> pd.DataFrame:
+    """The answer to a DuckDB statement over the tables in a folder and, if given, over the view ``result``."""
     with connect(folder) as connection:
+        if result is not None:
+            connection.from_arrow(result.toArrow()).create_view("result")
         return connection.sql(statement).df()
 
 

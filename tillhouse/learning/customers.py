@@ -53,16 +53,19 @@ def predict_churn(sales: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
 def forecast_spend(sales: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
     """What each recently active customer will spend in the ``months`` from the cut-off.
 
-    A log-linear fit gives the coming spend per order of the past year. Scaling by those orders keeps the walk-in
+    A least-squares fit gives the coming spend per order of the past year. Scaling by those orders keeps the walk-in
     account, which is thousands of times larger than any other, on the same footing as everyone else.
     """
     outlooks = customer_outlooks(sales, cutoff, months)
     size, zero = F.col("orders_in_year"), F.lit(0)
     features = {**_habits(), "order_value": F.log1p(F.greatest("spend", zero) / F.col("orders"))}
     outcome = F.greatest("next_spend", zero) / size
-    per_order = fit_linear(outlooks.where(F.col("origin") < cutoff), features, outcome, "poisson", weight=size)
-    now = outlooks.where(F.col("origin") == cutoff)
-    return now.select("customer_id", F.col("next_spend").alias("actual_spend"), (per_order * size).alias("predicted_spend"))
+    per_order = fit_linear(outlooks.where(F.col("origin") < cutoff), features, outcome, "gaussian", weight=size)
+    return outlooks.where(F.col("origin") == cutoff).select(
+        "customer_id",
+        F.col("next_spend").alias("actual_spend"),
+        (F.greatest(per_order, zero) * size).alias("predicted_spend"),
+    )
 
 
 def behaviour_clusters(sales: DataFrame, as_of: date, clusters: int = 5, seed: int = 1) -> DataFrame:

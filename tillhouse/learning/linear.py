@@ -11,18 +11,12 @@ from pyspark.sql import functions as F
 # A slight ridge penalty keeps the fit defined when features are collinear or separate the outcomes.
 _RIDGE = 1e-4
 
-_INVERSE_LINKS = {
-    "gaussian": lambda score: score,
-    "binomial": lambda score: 1 / (1 + F.exp(-score)),
-    "poisson": F.exp,
-}
-
 
 def fit_linear(
     examples: DataFrame,
     features: Mapping[str, Column],
     outcome: Column,
-    family: Literal["gaussian", "binomial", "poisson"],
+    family: Literal["gaussian", "binomial"],
     weight: Column | None = None,
 ) -> Column:
     """Fit ``outcome`` on ``features`` and return the expression that predicts it from the same columns.
@@ -43,5 +37,6 @@ def fit_linear(
 
     regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE)
     model = regression.fit(VectorAssembler(inputCols=varying, outputCol="features").transform(table))
-    terms = (features[name].cast("double") * float(slope) for name, slope in zip(varying, model.coefficients, strict=True))
-    return _INVERSE_LINKS[family](sum(terms, F.lit(model.intercept)))
+    slopes = zip(varying, model.coefficients.tolist(), strict=True)
+    score = sum((features[name].cast("double") * slope for name, slope in slopes), F.lit(model.intercept))
+    return score if family == "gaussian" else 1 / (1 + F.exp(-score))
