@@ -8,7 +8,7 @@ from tests.support import assert_matches_statement, stopped_before_publishing, t
 from tillhouse import FolderSource, Warehouse
 from tillhouse.catalogue import QUERIES, statement_of
 from tillhouse.defaults import AS_OF
-from tillhouse.plans.build import ALL_TABLES, STAGES, build_warehouse, resume_build
+from tillhouse.plans.build import ALL_TABLES, STAR_SCHEMA, build_warehouse, resume_build
 from tillhouse.plans.nightly import run_night
 from tillhouse.plans.publish import Verdict, publish_sales
 from tillhouse.quality.data_tests import run_data_tests
@@ -31,14 +31,14 @@ def test_a_resumed_build_keeps_finished_tables_and_ends_like_an_unbroken_one(spa
     with stopped_before_publishing("dwh.customers_segmentation"):
         build_warehouse(source, warehouse, AS_OF)
     assert not warehouse.table("customers_segmentation").exists()
-    finished = {name: warehouse.table(name).current() for name in STAGES[0]}
+    finished = {name: warehouse.table(name).current() for name in STAR_SCHEMA}
 
     report = resume_build(source, Warehouse(spark, warehouse.location))
     assert tuples(report.where("attempt = 2"), "table_name") == [("customers_rfm",), ("customers_segmentation",)]
-    assert finished == {name: warehouse.table(name).current() for name in STAGES[0]}
+    assert finished == {name: warehouse.table(name).current() for name in STAR_SCHEMA}
     for name in set(ALL_TABLES) & set(QUERIES):
         assert_matches_statement(spark.table(f"dwh.{name}"), statement_of(QUERIES[name]), hostile_folder)
-    assert all(spark.table(f"staging.stg_{name}").count() == spark.table(f"dwh.{name}").count() for name in STAGES[0])
+    assert all(spark.table(f"staging.stg_{name}").count() == spark.table(f"dwh.{name}").count() for name in STAR_SCHEMA)
 
 
 def test_a_restart_keeps_the_first_attempts_business_day_and_cut_off(source, warehouse):

@@ -20,7 +20,9 @@ BASKETS += [list(range(20, 27))] * 4 + [list(range(10, 30)), [40], [41, 42]]
 
 
 def members_of(spark, baskets):
-    return frame(spark, "basket long, item long", [(place, item) for place, items in enumerate(baskets) for item in items])
+    """The rows of the baskets, in which every first item is listed twice."""
+    rows = [(place, item) for place, items in enumerate(baskets) for item in [items[0], *items]]
+    return frame(spark, "basket long, item long", rows)
 
 
 def assert_is_pagerank(found, baskets):
@@ -39,7 +41,7 @@ def assert_is_pagerank(found, baskets):
 @pytest.mark.parametrize("narrow_limit", [1, 4, 100])
 def test_frequent_sets_equal_brute_force(spark, narrow_limit):
     counts = Counter(items for basket in BASKETS for size in (2, 3, 4) for items in combinations(basket, size))
-    found = frequent_sets(members_of(spark, BASKETS), 4, 4, narrow_limit).collect()
+    found = frequent_sets(Baskets.of(members_of(spark, BASKETS), narrow_limit), 4, 4, narrow_limit).collect()
     assert sorted((tuple(items), count) for items, count in found) == sorted(
         (items, count) for items, count in counts.items() if count >= 4
     )
@@ -47,7 +49,7 @@ def test_frequent_sets_equal_brute_force(spark, narrow_limit):
 
 @pytest.mark.parametrize("narrow_limit", [1, 4])
 def test_pagerank_solves_its_equations(spark, narrow_limit):
-    graph = BasketGraph(Baskets(members_of(spark, BASKETS), narrow_limit=narrow_limit))
+    graph = BasketGraph(Baskets.of(members_of(spark, BASKETS), narrow_limit))
     assert_is_pagerank(tuples(pagerank(graph)), BASKETS)
 
 
@@ -60,9 +62,10 @@ def test_copurchase_rank_of_the_sample_tables(spark):
 def test_giant_baskets_are_counted_without_listing_their_pairs(spark):
     size = 200_000
     giants = spark.range(2 * size).select((F.col("id") % 2 - 2).alias("basket"), F.expr("id div 2").alias("item"))
-    members = giants.unionByName(members_of(spark, [[1, 2]] * 3 + [[3, 4]] * 2 + [[1, -1]]))
-    assert tuples(Baskets(members, min_baskets=5).frequent_pairs(), "a", "b", "baskets") == [(1, 2, 5)]
-    degrees = BasketGraph(Baskets(members)).degrees()
+    baskets = Baskets.of(giants.unionByName(members_of(spark, [[1, 2]] * 3 + [[3, 4]] * 2 + [[1, -1]])))
+    assert baskets.count() == 8
+    assert tuples(baskets.with_supports(baskets.frequent_pairs(min_baskets=5))) == [(1, 2, 5, 6, 5)]
+    degrees = BasketGraph(baskets).degrees()
     assert tuples(degrees.groupBy("neighbours").count()) == [(1, 1), (size - 1, size - 1), (size, 1)]
 
 

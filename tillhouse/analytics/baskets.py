@@ -10,51 +10,46 @@ from tillhouse.operators.components import connected_components
 from tillhouse.storage.scratch import materialize
 
 
-def basket_members(lines: DataFrame) -> DataFrame:
-    """The distinct ``basket`` and ``item`` rows of the current order lines, stored for the functions below."""
+def order_baskets(lines: DataFrame) -> Baskets:
+    """The baskets of the current order lines, stored once for any of the functions below."""
     bought = lines.where(F.col("quantity") > 0).select("order_id", "product_id").dropna()
-    return materialize(bought.toDF("basket", "item").distinct())
+    return Baskets.of(bought.toDF("basket", "item"))
 
 
-def product_pairs(members: DataFrame, min_baskets: int = 5) -> DataFrame:
+def product_pairs(baskets: Baskets, min_baskets: int = 5) -> DataFrame:
     """Pairs of products that share at least ``min_baskets``, with the confidence in each direction and the lift."""
     together, with_a, with_b = F.col("baskets"), F.col("support_a"), F.col("support_b")
-    all_baskets = members.agg(F.count_distinct("basket")).scalar()
-    return (
-        Baskets(members, min_baskets)
-        .frequent_pairs()
-        .select(
-            F.col("a").alias("product_a"),
-            F.col("b").alias("product_b"),
-            together,
-            share(together, with_a).alias("confidence_a_to_b"),
-            share(together, with_b).alias("confidence_b_to_a"),
-            (share(together, with_a) * share(all_baskets, with_b)).alias("lift"),
-        )
+    return baskets.with_supports(baskets.frequent_pairs(min_baskets)).select(
+        F.col("a").alias("product_a"),
+        F.col("b").alias("product_b"),
+        together,
+        share(together, with_a).alias("confidence_a_to_b"),
+        share(together, with_b).alias("confidence_b_to_a"),
+        (share(together, with_a) * share(F.lit(baskets.count()), with_b)).alias("lift"),
     )
 
 
-def product_sets(members: DataFrame, min_baskets: int = 10, max_size: int = 4) -> DataFrame:
+def product_sets(baskets: Baskets, min_baskets: int = 10, max_size: int = 4) -> DataFrame:
     """Bundle candidates: every set of 2 to ``max_size`` products that at least ``min_baskets`` hold in full."""
     places = [F.get("items", place).alias(f"product_{place + 1}") for place in range(max_size)]
-    found = frequent_sets(members, min_baskets, max_size)
+    found = frequent_sets(baskets, min_baskets, max_size)
     return found.select(*places, F.size("items").cast("long").alias("set_size"), "baskets")
 
 
-def product_families(members: DataFrame, min_baskets: int = 5, one_in: int = 20) -> DataFrame:
+def product_families(baskets: Baskets, min_baskets: int = 5, one_in: int = 20) -> DataFrame:
     """Every product with the family that chains of links put it in.
 
     Two products are linked if they share ``min_baskets``, and at least one in ``one_in`` of the baskets with either.
     """
-    baskets = Baskets(members, min_baskets)
+    pairs = baskets.with_supports(baskets.frequent_pairs(min_baskets))
     either = F.col("support_a") + F.col("support_b") - F.col("baskets")
-    links = materialize(baskets.frequent_pairs().where(F.col("baskets") * one_in >= either).select("a", "b"))
+    links = materialize(pairs.where(F.col("baskets") * one_in >= either).select("a", "b"))
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-    families = connected_components(baskets.supports.select(F.col("item").alias("node")), links)
+    families = connected_components(baskets.supports().select(F.col("item").alias("node")), links)
     counted = families.join(degrees, "node", "left").withColumn("count", or_zero("count"))
     return counted.toDF("product_id", "family_id", "family_size", "links")
 
 
-def copurchase_rank(members: DataFrame, damping: float = 0.85) -> DataFrame:
+def copurchase_rank(baskets: Baskets, damping: float = 0.85) -> DataFrame:
     """How central each product is to the baskets: its PageRank among products weighted by shared baskets."""
-    return pagerank(BasketGraph(Baskets(members)), damping).withColumnRenamed("item", "product_id")
+    return pagerank(BasketGraph(baskets), damping).withColumnRenamed("item", "product_id")

@@ -20,7 +20,9 @@ from tillhouse.defaults import AS_OF
 from tillhouse.functions.dates import add_months, month_ends
 from tillhouse.models.customers import CUSTOMER_HISTORY, RFM_MEASURES, customers_rfm, customers_segmentation
 from tillhouse.models.staging import FACT_SALES, calendar
+from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.frames import stack
+from tillhouse.session import side_by_side
 from tillhouse.sources.raw import Source, open_source
 from tillhouse.sources.schemas import (
     CUSTOMER_EXTRACTS,
@@ -42,7 +44,7 @@ def _every(spark: SparkSession, source: Source, table: InputTable) -> DataFrame:
 
 
 def _current(spark: SparkSession, source: Source, *tables: InputTable) -> list[DataFrame]:
-    return [open_source(spark, source).current(table) for table in tables]
+    return side_by_side(spark, open_source(spark, source).current, tables)
 
 
 def _every_sale(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,8 +59,8 @@ def _history(spark: SparkSession, source: Source) -> DataFrame:
     return CUSTOMER_HISTORY.replay(_every(spark, source, CUSTOMER_EXTRACTS))
 
 
-def _members(spark: SparkSession, source: Source) -> DataFrame:
-    return baskets.basket_members(*_current(spark, source, ORDER_ITEMS))
+def _baskets(spark: SparkSession, source: Source) -> Baskets:
+    return baskets.order_baskets(*_current(spark, source, ORDER_ITEMS))
 
 
 # Star-schema slices
@@ -188,22 +190,22 @@ def store_monthly_bestsellers(spark: SparkSession, source: Source) -> DataFrame:
 
 def basket_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Products bought together in at least five orders, with confidence and lift, for cross-selling."""
-    return baskets.product_pairs(_members(spark, source))
+    return baskets.product_pairs(_baskets(spark, source))
 
 
 def frequent_product_sets(spark: SparkSession, source: Source) -> DataFrame:
     """Sets of two to four products bought together in at least ten orders, as candidates for bundles."""
-    return baskets.product_sets(_members(spark, source))
+    return baskets.product_sets(_baskets(spark, source))
 
 
 def product_families(spark: SparkSession, source: Source) -> DataFrame:
     """Families of products that sell together, for shelf layout and joint replenishment."""
-    return baskets.product_families(_members(spark, source))
+    return baskets.product_families(_baskets(spark, source))
 
 
 def product_copurchase_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Products by how central they are to baskets, to find those that must never run out."""
-    return baskets.copurchase_rank(_members(spark, source))
+    return baskets.copurchase_rank(_baskets(spark, source))
 
 
 # Stock
@@ -250,9 +252,9 @@ def stock_at_sale(spark: SparkSession, source: Source) -> DataFrame:
 # Estimates
 
 
-def approx_monthly_buyers(spark: SparkSession, source: Source) -> DataFrame:
+def approx_monthly_buyers(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Store a sketch of the buyers of each store and month, and estimate all totals from the stored sketches."""
-    table = Warehouse(spark).table("buyer_sketches")
+    table = (warehouse or Warehouse(spark)).table("buyer_sketches")
     table.replace(sketches.buyer_sketches(_every_sale(spark, source)))
     return sketches.buyer_totals(table.read())
 
@@ -267,11 +269,13 @@ def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFra
     return sketches.order_value_quantiles(_every_sale(spark, source))
 
 
-def approx_customers_rfm(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def approx_customers_rfm(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """RFM scores from quintile thresholds, which are stored for reuse and give equal customers equal scores."""
     complete = _every_sale(spark, source).dropna(subset=["customer_id", "order_date", "total_order_amount"])
     measures = materialize(customers_segmentation(complete, as_of).drop("last_order_date", "customer_segment"))
-    table = Warehouse(spark).table("rfm_thresholds")
+    table = (warehouse or Warehouse(spark)).table("rfm_thresholds")
     table.replace(sketches.score_thresholds(measures, RFM_MEASURES))
     return sketches.with_threshold_scores(measures, table.read(), RFM_MEASURES)
 

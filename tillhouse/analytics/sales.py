@@ -11,7 +11,7 @@ from tillhouse.functions.dates import add_months, each_day, first_of_days
 from tillhouse.functions.money import MONEY, or_zero, share, total_or_zero
 from tillhouse.models.sales import order_month
 from tillhouse.operators.cube import cube_distinct
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import over_all_cores, stack
 from tillhouse.storage.scratch import materialize
 
 
@@ -34,7 +34,7 @@ def store_days(sales: DataFrame, first: date, last: date, stores: DataFrame | No
         .agg(F.count("*").alias("order_count"), F.sum("total_order_amount").alias("revenue"))
     )
     stores = days.select("store_id").distinct() if stores is None else stores
-    grid = stores.select("store_id", each_day(first, last).alias("sales_date"))
+    grid = over_all_cores(stores, "store_id").select("store_id", each_day(first, last).alias("sales_date"))
     return _zero_filled(grid.join(days, ["store_id", "sales_date"], "left"))
 
 

@@ -3,13 +3,14 @@
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import TRADING_DAYS
 from tillhouse.functions.dates import first_of_days, month_of
 from tillhouse.functions.money import or_zero
 from tillhouse.models.staging import calendar
+from tillhouse.operators.frames import over_all_cores, stack
 from tillhouse.operators.ordered import with_rank
 from tillhouse.operators.scoring import Measure
 from tillhouse.sources.schemas import LOADED_AT
@@ -41,23 +42,37 @@ def buyer_totals(sketches: DataFrame) -> DataFrame:
 def active_customers(sales: DataFrame, as_of: date, days: int = TRADING_DAYS, window_days: int = 90) -> DataFrame:
     """For each of the ``days`` up to ``as_of``, the customers who ordered on it or in the ``window_days`` before.
 
-    Orders are sketched once per day. Only the daily sketches, whose number the calendar fixes, fan out to windows.
+    Orders are sketched once per day. The calendar is cut into blocks as long as a window, so every window is the
+    end of one block and the start of the next, and running unions within the blocks give all of those.
     """
-    first = first_of_days(as_of, days)
-    daily = (
+    length, first = window_days + 1, first_of_days(as_of, days)
+    earliest = first - timedelta(days=window_days)
+    ordered = (
         sales.dropna(subset="customer_id")
-        .where(F.col("order_date").between(first - timedelta(days=window_days), as_of))
-        .groupBy("order_date")
+        .where(F.col("order_date").between(earliest, as_of))
+        .groupBy(F.col("order_date").alias("date_id"))
         .agg(F.count("*").alias("order_rows"), F.hll_sketch_agg("customer_id", HLL_BITS).alias("buyers"))
     )
-    windows = (
-        daily.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(window_days))))
-        .groupBy(F.date_add("order_date", "days_later").alias("date_id"))
-        .agg(F.sum("order_rows").alias("order_rows"), _distinct_buyers().alias("approx_customers"))
+    daily = calendar(sales.sparkSession, as_of, days + window_days).join(ordered, "date_id", "left")
+
+    day, number = F.col("date_id"), F.datediff("date_id", F.lit(earliest))
+    block = Window.partitionBy(F.floor(number / length))
+
+    def running(window_end: Column, direction: Column) -> DataFrame:
+        so_far = block.orderBy(direction)
+        order_rows = F.sum("order_rows").over(so_far)
+        # The union of no sketches has the default size, and could not be merged with the others.
+        buyers = F.when(order_rows > 0, F.hll_union_agg("buyers").over(so_far))
+        return daily.withColumns({"activity_date": window_end, "order_rows": order_rows, "buyers": buyers})
+
+    # A window that opens a block also closes it, and so has only one part.
+    parts = [running(day, day.asc()), running(day + window_days, day.desc()).where(number % length > 0)]
+    return (
+        stack(parts)
+        .where(F.col("activity_date").between(first, as_of))
+        .groupBy("activity_date")
+        .agg(or_zero(F.sum("order_rows")).alias("order_rows"), _distinct_buyers().alias("approx_customers"))
     )
-    counts = [or_zero(name).alias(name) for name in ("order_rows", "approx_customers")]
-    every_day = calendar(sales.sparkSession, as_of, days).join(windows, "date_id", "left")
-    return every_day.select(F.col("date_id").alias("activity_date"), *counts)
 
 
 def order_value_quantiles(sales: DataFrame) -> DataFrame:
@@ -139,7 +154,8 @@ def store_overlap(sales: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg("customer_id", THETA_BITS).alias("customers"))
     )
     stores = with_rank(sketches, "place", order=["store_id"])
-    seconds = stores.where(F.col("place") > 1).withColumn("place", F.explode(F.sequence(F.lit(1), F.col("place") - 1)))
+    earlier_places = F.explode(F.sequence(F.lit(1), F.col("place") - 1))
+    seconds = over_all_cores(stores.where(F.col("place") > 1), "place").withColumn("place", earlier_places)
     pairs = stores.toDF("store_a", "of_a", "place").join(seconds.toDF("store_b", "of_b", "place"), "place")
     estimated = pairs.select(
         "store_a",

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.baskets import basket_members
+from tillhouse.analytics.baskets import order_baskets
 from tillhouse.functions.money import or_zero
 from tillhouse.models.sales import sold_lines
 from tillhouse.operators.baskets import Baskets
@@ -42,7 +42,7 @@ def recommend(lines: DataFrame, orders: DataFrame, cutoff: date, offers: int = 1
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     popular = materialize(with_rank(buyers, "place", order=[F.desc("buyers"), "product_id"]))
 
-    by_rule = skew_join(owned, _rules(basket_members(purchases)), "product_id").select(
+    by_rule = skew_join(owned, _rules(order_baskets(purchases)), "product_id").select(
         "customer_id", F.col("suggests").alias("product_id"), "uplift"
     )
     by_popularity = skew_join(_leading_places(shoppers, offers), popular, "place").select("customer_id", "product_id")
@@ -64,12 +64,12 @@ def recommend(lines: DataFrame, orders: DataFrame, cutoff: date, offers: int = 1
     )
 
 
-def _rules(members: DataFrame) -> DataFrame:
+def _rules(baskets: Baskets) -> DataFrame:
     """How much likelier a basket with ``product_id`` is than any basket to hold what it ``suggests``.
 
     The ``uplift`` is a decimal, so that its sums, and with them the ranking, do not depend on the order of rows.
     """
-    all_baskets = members.agg(F.count_distinct("basket")).first()[0]
+    all_baskets = baskets.count()
     directions = [
         F.struct(
             F.col(given).alias("product_id"),
@@ -80,7 +80,7 @@ def _rules(members: DataFrame) -> DataFrame:
         )
         for given, other in ("ab", "ba")
     ]
-    pairs = Baskets(members, _MIN_BASKETS).frequent_pairs()
+    pairs = baskets.with_supports(baskets.frequent_pairs(_MIN_BASKETS))
     return pairs.select(F.inline(F.array(*directions))).where(F.col("uplift") >= _MIN_UPLIFT)
 
 

@@ -5,9 +5,10 @@ input row. *Wide* baskets stay as rows. They are asked whether they hold a pair
 propose candidates of their own only where a pair could be frequent through wide baskets alone.
 """
 
-from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
@@ -19,86 +20,101 @@ from tillhouse.storage.scratch import materialize
 NARROW_LIMIT = 256
 
 
+@dataclass(frozen=True)
 class Baskets:
-    """Distinct ``basket`` and ``item`` rows, prepared for counting.
+    """Stored baskets, prepared for counting.
 
-    Items in fewer than ``min_baskets`` baskets can be in no frequent pair and are left out at once. ``scope`` names
-    further columns that split the rows into independent collections, which are all counted together.
-    ``members`` is read more than once, so pass a stored table.
+    ``narrow`` has one row per ``basket``, with its sorted ``items``. ``wide`` has one row per ``basket`` and ``item``,
+    with the basket's ``size``, and is None if no basket is wide. ``scope`` names further columns that split the
+    baskets into independent collections, which are all counted together.
     """
 
-    def __init__(
-        self, members: DataFrame, min_baskets: int = 1, scope: Sequence[str] = (), narrow_limit: int = NARROW_LIMIT
-    ):
-        self._min_baskets = min_baskets
-        self._scope = list(scope)
-        basket, item = [*scope, "basket"], [*scope, "item"]
-
-        self.supports = members.groupBy(*item).agg(F.count("*").alias("support"))
-        sizes = members.groupBy(*basket).agg(F.count("*").alias("size"))
-        wide_sizes = materialize(sizes.where(F.col("size") > narrow_limit))
-        if min_baskets > 1:
-            self.supports = materialize(self.supports)
-            members = skew_join(members, self.supports.where(F.col("support") >= min_baskets), item, "semi")
-
-        self.wide: DataFrame | None = None
-        if not wide_sizes.isEmpty():
-            self.wide = materialize(skew_join(members, wide_sizes, basket))
-            members = skew_join(members, wide_sizes, basket, "anti")
-        self._narrow = members.groupBy(*basket).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    narrow: DataFrame
+    wide: DataFrame | None = None
+    scope: tuple[str, ...] = ()
+
+    @classmethod
+    def of(cls, members: DataFrame, narrow_limit: int | None = NARROW_LIMIT, scope: tuple[str, ...] = ()) -> Self:
+        """Gather rows of ``basket`` and ``item``, which may repeat. A limit of None vouches that none is wide."""
+        basket, wide = [*scope, "basket"], None
+        if narrow_limit is not None:
+            members = materialize(members)
+            # Rows are cheaper to count than distinct items, and clear nearly every basket.
+            suspects = materialize(skew_join(members, _over(narrow_limit, members, basket), basket, "semi").distinct())
+            sizes = _over(narrow_limit, suspects, basket)
+            if not sizes.isEmpty():
+                wide = materialize(skew_join(suspects, sizes, basket))
+                members = skew_join(members, sizes, basket, "anti")
+        narrow = members.groupBy(*basket).agg(F.sort_array(F.collect_set("item")).alias("items"))
+        return cls(materialize(narrow), wide, scope)
+
+    def count(self) -> int:
+        """How many baskets there are."""
+        wide = 0 if self.wide is None else self.wide.select(*self.scope, "basket").distinct().count()
+        return self.narrow.count() + wide
+
+    def supports(self) -> DataFrame:
+        """Every ``item`` with its ``support``, the number of baskets that hold it."""
+        members = self.narrow.select(*self.scope, F.explode("items").alias("item"))
+        if self.wide is not None:
+            members = stack([members, self.wide])
+        return members.groupBy(*self.scope, "item").agg(F.count("*").alias("support"))
+
+    def with_supports(self, pairs: DataFrame) -> DataFrame:
+        """Add ``support_a`` and ``support_b`` to pairs of items."""
+        return self._with_both(pairs, self.supports(), "support")
 
     def narrow_pair_counts(self) -> DataFrame:
         """Items ``a`` < ``b`` with the number of narrow ``baskets`` that hold both."""
-        return self._narrow_pairs().groupBy(*self._scope, "a", "b").agg(F.count("*").alias("baskets"))
+        return self._narrow_pairs().groupBy(*self.scope, "a", "b").agg(F.count("*").alias("baskets"))
 
-    def frequent_pairs(self) -> DataFrame:
-        """Items ``a`` < ``b`` that share at least ``min_baskets``: ``baskets``, ``support_a`` and ``support_b``."""
-        pair = [*self._scope, "a", "b"]
+    def frequent_pairs(self, min_baskets: int) -> DataFrame:
+        """Items ``a`` < ``b`` with the number of ``baskets`` that hold both, if that is at least ``min_baskets``."""
+        pair = [*self.scope, "a", "b"]
         counts = self.narrow_pair_counts()
         if self.wide is not None:
-            proposed = stack([counts, self._wide_candidates()])
+            proposed = stack([counts, self._wide_candidates(min_baskets)])
             candidates = materialize(proposed.groupBy(*pair).agg(F.sum("baskets").alias("baskets")))
             hits = self.wide_holders(candidates).select(*pair, F.lit(1).alias("baskets"))
             counts = stack([candidates, hits]).groupBy(*pair).agg(F.sum("baskets").alias("baskets"))
-        return self._with_both(counts.where(F.col("baskets") >= self._min_baskets), self.supports, "support")
+        return counts.where(F.col("baskets") >= min_baskets)
 
     def holders(self, pairs: DataFrame) -> DataFrame:
         """Each row of ``pairs`` once for every ``basket`` that holds both its items."""
-        pair = [*self._scope, "a", "b"]
         held = self._narrow_pairs()
         if self.wide is not None:
             held = stack([held, self.wide_holders(pairs)])
-        return skew_join(held, pairs, pair)
+        return skew_join(held, pairs, [*self.scope, "a", "b"])
 
     def wide_holders(self, pairs: DataFrame) -> DataFrame:
         """The ``basket``, ``a`` and ``b`` of every wide basket that holds one of ``pairs``.
 
         Only the wide baskets of the pair's rarer item are visited.
         """
-        item = [*self._scope, "item"]
+        item = [*self.scope, "item"]
         members = self.wide.drop("size")
         spread = members.groupBy(*item).agg(F.count("*").alias("spread"))
-        a_is_rarer = F.col("spread_a") <= F.col("spread_b")
-        probes = self._with_both(pairs.select(*self._scope, "a", "b"), spread, "spread")
-        visits = skew_join(probes.withColumn("item", F.when(a_is_rarer, F.col("a")).otherwise(F.col("b"))), members, item)
-        checks = visits.withColumn("item", F.when(a_is_rarer, F.col("b")).otherwise(F.col("a")))
-        return skew_join(checks, members, [*item, "basket"], "semi").select(*self._scope, "basket", "a", "b")
+        rarer, commoner = _rarer_first("spread")
+        probes = self._with_both(pairs.select(*self.scope, "a", "b"), spread, "spread")
+        visits = skew_join(probes.withColumn("item", rarer), members, item)
+        found = skew_join(visits.withColumn("item", commoner), members, [*item, "basket"], "semi")
+        return found.select(*self.scope, "basket", "a", "b")
 
     def _narrow_pairs(self) -> DataFrame:
-        firsts = self._narrow.select("*", F.posexplode("items").alias("position", "a"))
+        firsts = self.narrow.select("*", F.posexplode("items").alias("position", "a"))
         later = F.slice("items", F.col("position") + 2, F.size("items"))
-        return firsts.select(*self._scope, "basket", "a", F.explode(later).alias("b"))
+        return firsts.select(*self.scope, "basket", "a", F.explode(later).alias("b"))
 
-    def _wide_candidates(self) -> DataFrame:
+    def _wide_candidates(self, min_baskets: int) -> DataFrame:
         """Pairs that might share ``min_baskets`` wide baskets, by prefix filtering.
 
         The smallest basket that such a pair shares is not among the ``min_baskets`` - 1 largest of either item. So
         each item skips those, and a few giant baskets propose nothing at all.
         """
-        item, basket = [*self._scope, "item"], [*self._scope, "basket"]
+        item, basket = [*self.scope, "item"], [*self.scope, "basket"]
         # Spark applies the limit on this rank before the shuffle too, so a ubiquitous item is no hot group.
         place = F.row_number().over(Window.partitionBy(*item).orderBy(F.desc("size"), "basket"))
-        largest = self.wide.withColumn("place", place).where(F.col("place") < self._min_baskets)
+        largest = self.wide.withColumn("place", place).where(F.col("place") < min_baskets)
         rest = self.wide.join(largest, [*item, "basket"], "anti")
         firsts, seconds = (rest.select(*basket, F.col("item").alias(side)) for side in "ab")
         return skew_join(firsts, seconds, basket, where=F.col("a") < F.col("b")).drop("basket")
@@ -106,30 +122,30 @@ class Baskets:
     def _with_both(self, pairs: DataFrame, per_item: DataFrame, column: str) -> DataFrame:
         for side in "ab":
             renamed = per_item.withColumnsRenamed({"item": side, column: f"{column}_{side}"})
-            pairs = skew_join(pairs, renamed, [*self._scope, side])
+            pairs = skew_join(pairs, renamed, [*self.scope, side])
         return pairs
 
 
-def frequent_sets(members: DataFrame, min_baskets: int, max_size: int, narrow_limit: int = NARROW_LIMIT) -> DataFrame:
+def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int, narrow_limit: int = NARROW_LIMIT) -> DataFrame:
     """Every set of 2 to ``max_size`` ``items`` (ascending) that at least ``min_baskets`` ``baskets`` hold in full.
 
     This is pattern growth, one level at a time. A frequent pair is filed under its rarer item; the frequent pairs
     among the items filed under one prefix are the sets that are one larger. Filing under the rarer item keeps
     a best-seller from heading a collection as large as the catalogue.
     """
-    prefix: list[str] = []
     levels = []
     for size in range(2, max_size + 1):
-        baskets = Baskets(members, min_baskets, prefix, narrow_limit)
-        pairs = materialize(baskets.frequent_pairs())
+        prefix, is_last = baskets.scope, size == max_size
+        pairs = baskets.frequent_pairs(min_baskets)
+        if not is_last:
+            pairs = materialize(baskets.with_supports(pairs))
         levels.append(pairs.select(F.sort_array(F.array(*prefix, "a", "b")).alias("items"), "baskets"))
-        if size == max_size or pairs.isEmpty():
+        if is_last:
             break
-        a_is_rarer = F.col("support_a") <= F.col("support_b")
-        head = F.when(a_is_rarer, F.col("a")).otherwise(F.col("b")).alias(f"prefix_{size}")
-        tail = F.when(a_is_rarer, F.col("b")).otherwise(F.col("a")).alias("item")
-        members = materialize(baskets.holders(pairs).select(*prefix, head, "basket", tail))
-        prefix = [*prefix, f"prefix_{size}"]
+        rarer, commoner = _rarer_first("support")
+        filed = baskets.holders(pairs).select(*prefix, rarer.alias(f"prefix_{size}"), "basket", commoner.alias("item"))
+        # Baskets only shrink from one level to the next.
+        baskets = Baskets.of(filed, None if baskets.wide is None else narrow_limit, (*prefix, f"prefix_{size}"))
     return stack(levels)
 
 
@@ -152,3 +168,14 @@ def companion_counts(wide: DataFrame) -> DataFrame:
     further = skew_join(met, at_home, ["home", "item"], "anti").groupBy("kind").agg(F.sum("weight").alias("further"))
     neighbours = F.col("largest.size") - 1 + or_zero("further")
     return skew_join(items, further, "kind", "left").select("item", neighbours.alias("neighbours"))
+
+
+def _over(limit: int, members: DataFrame, basket: list[str]) -> DataFrame:
+    """The baskets whose ``size`` in rows is above the limit."""
+    return members.groupBy(*basket).agg(F.count("*").alias("size")).where(F.col("size") > limit)
+
+
+def _rarer_first(count: str) -> tuple[Column, Column]:
+    """The two items of a pair, starting with the one that has the smaller ``<count>_a`` or ``<count>_b``."""
+    a, b, a_is_rarer = F.col("a"), F.col("b"), F.col(f"{count}_a") <= F.col(f"{count}_b")
+    return F.when(a_is_rarer, a).otherwise(b), F.when(a_is_rarer, b).otherwise(a)

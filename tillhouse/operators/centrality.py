@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets, companion_counts
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import both_ways, stack
 from tillhouse.operators.joins import skew_join
 from tillhouse.storage.scratch import materialize
 
@@ -33,8 +33,7 @@ class BasketGraph:
 
     def inflows(self, values: DataFrame) -> DataFrame:
         """Rows of ``item`` and ``inflow`` that add up, per item, to the weighted sum of its neighbours' ``value``."""
-        directions = [F.struct(F.col(one).alias("item"), F.col(other).alias("target")) for one, other in ("ab", "ba")]
-        sent = skew_join(self._edges.select(F.inline(F.array(*directions)), "baskets"), values, "item")
+        sent = skew_join(self._edges.select(both_ways("item", "target"), "baskets"), values, "item")
         parts = [sent.select(F.col("target").alias("item"), (F.col("baskets") * F.col("value")).alias("inflow"))]
         if self._baskets.wide is not None:
             members = skew_join(self._baskets.wide, values, "item")

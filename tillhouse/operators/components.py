@@ -3,9 +3,10 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import both_ways
 from tillhouse.operators.joins import skew_join
 from tillhouse.storage.scratch import materialize
 
@@ -13,7 +14,7 @@ from tillhouse.storage.scratch import materialize
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to ``nodes`` its ``component``, named after the smallest ``node`` in it, and the ``component_size``.
 
-    ``edges`` links nodes ``a`` and ``b`` in both directions. In each pass every node merges into the neighbour that
+    ``edges`` links nodes ``a`` and ``b`` in both directions. In each pass every node merges into a nearby one that
     a hash picks, so even a long chain needs only about log2(length) passes, and finished components drop out at
     once. A hub's neighbours are aggregated and joined, never gathered.
     """
@@ -44,10 +45,19 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each linked node, whichever of it and its neighbours has the smallest hash."""
-    lower_end = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("leader"))
-    return offers.groupBy("node").agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader"))
+    """For each linked node, its choice or its choice's choice, whichever has the smaller hash.
+
+    A node chooses the neighbour with the smallest hash. Looking one step further gives two nodes that choose each
+    other the same leader, and likewise a hub and all its spokes.
+    """
+
+    def hashed(column: str) -> Column:
+        return F.xxhash64(F.lit(seed), column)
+
+    offers = edges.select(both_ways("node", "choice"))
+    choices = offers.groupBy("node").agg(F.min_by("choice", hashed("choice")).alias("choice"))
+    leader = F.when(hashed("choice") < hashed("onward"), F.col("choice")).otherwise(F.col("onward"))
+    return skew_join(choices, choices.toDF("choice", "onward"), "choice").select("node", leader.alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Names = str | Sequence[str]
@@ -23,3 +23,14 @@ def one_row(*totals: DataFrame) -> DataFrame:
     """Single-row aggregates with different columns, merged into one row without a join."""
     stacked = stack(totals)
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+
+
+def both_ways(start: str, end: str) -> Column:
+    """Generator: a link between columns ``a`` and ``b`` as two rows of ``start`` and ``end``, one per direction."""
+    directions = [F.struct(F.col(one).alias(start), F.col(other).alias(end)) for one, other in ("ab", "ba")]
+    return F.inline(F.array(*directions))
+
+
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread few rows that are about to become many. Adaptive execution would go by their size and use one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -5,10 +5,12 @@ first cut into consecutive slices of similar size. Windows then run within a sli
 earlier slices is handed their aggregate.
 """
 
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
@@ -35,6 +37,27 @@ def sliced(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
+class SortedRows:
+    """Rows sorted across the cluster and stored, from which a few can then be fetched by their position."""
+
+    def __init__(self, rows: DataFrame, order: Order):
+        # Serial numbers are consecutive within a slice, so one count per slice turns a position into a serial number.
+        numbering = {SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+        self._rows = materialize(rows.orderBy(*order).withColumns(numbering))
+        slices = sorted(self._rows.groupBy(SLICE).agg(F.min("_serial"), F.count("*")).collect())
+        self._first_serials = [first for _, first, _ in slices]
+        self._starts = [0, *accumulate(size for _, _, size in slices)]
+        self.count = self._starts[-1]
+
+    def at(self, positions: Sequence[int]) -> list[Row]:
+        """The rows at these positions, counted from 0, in no particular order."""
+        return self._rows.where(F.col("_serial").isin([self._serial(position) for position in positions])).collect()
+
+    def _serial(self, position: int) -> int:
+        holder = bisect_right(self._starts, position) - 1
+        return self._first_serials[holder] + position - self._starts[holder]
+
+
 def with_preceding(
     rows: DataFrame,
     kind: Literal["sum", "max", "min"],

@@ -1,15 +1,13 @@
 """Equal-count scores over a whole table: the result of ``ntile`` without its single partition."""
 
-from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ordered import SLICE, sliced
+from tillhouse.operators.ordered import SortedRows
 
 
 @dataclass(frozen=True)
@@ -60,25 +58,10 @@ def _bucket_openers(rows: DataFrame, key: str, measures: Sequence[Measure], buck
     order.append(F.asc_nulls_last("key"))
 
     per_measure = rows.withColumn("measure", F.explode(F.lit(list(range(len(measures))))))
-    slices = sliced(per_measure.select("measure", *values, F.col(key).alias("key")), order)
-    sizes = sorted(slices.groupBy(SLICE).count().collect())
-    starts = [0, *accumulate(size for _, size in sizes)]
-    row_count = starts[-1] // len(measures)
-
-    wanted = []
-    for index in range(len(measures)):
-        for start in _bucket_starts(row_count, buckets):
-            position = index * row_count + start
-            holder = bisect_right(starts, position) - 1
-            wanted.append((sizes[holder][SLICE], position - starts[holder] + 1))
-
-    place = F.concat_ws(":", SLICE, F.row_number().over(Window.partitionBy(SLICE).orderBy(*order)))
-    return (
-        slices.where(F.col(SLICE).isin([number for number, _ in wanted]))
-        .withColumn("place", place)
-        .where(F.col("place").isin([f"{number}:{offset}" for number, offset in wanted]))
-        .collect()
-    )
+    ordered = SortedRows(per_measure.select("measure", *values, F.col(key).alias("key")), order)
+    row_count = ordered.count // len(measures)
+    starts = _bucket_starts(row_count, buckets)
+    return ordered.at([index * row_count + start for index in range(len(measures)) for start in starts])
 
 
 def _bucket_starts(row_count: int, buckets: int) -> list[int]:

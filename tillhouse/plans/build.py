@@ -1,6 +1,6 @@
 """The full rebuild: eight staging views, eight star-schema tables and five marts."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime
 from uuid import uuid4
@@ -23,18 +23,20 @@ from tillhouse.operators.frames import stack
 from tillhouse.session import side_by_side
 from tillhouse.sources.raw import RawSource
 from tillhouse.sources.schemas import INVENTORY
+from tillhouse.storage.scratch import scratch_scope
 from tillhouse.storage.warehouse import Warehouse
 
 _JOB = "build"
 _STAR = {table.name: table for table in STAR_TABLES}
 
-# The tables of a stage read only raw and earlier stages, so they are built side by side.
-STAGES = (
-    (*_STAR, DIM_TIME),
-    ("customers_segmentation", "monthly_sales", "top_products_per_cat", "inventory_health"),
-    ("customers_rfm",),
+STAR_SCHEMA = (*_STAR, DIM_TIME)
+
+# The stages follow each other. Within one, the chains are built side by side, each in the order given.
+_STAGES = (
+    [(name,) for name in STAR_SCHEMA],
+    [("customers_segmentation", "customers_rfm"), ("monthly_sales",), ("top_products_per_cat",), ("inventory_health",)],
 )
-ALL_TABLES = tuple(name for stage in STAGES for name in stage)
+ALL_TABLES = tuple(name for stage in _STAGES for chain in stage for name in chain)
 
 
 @dataclass(frozen=True)
@@ -92,14 +94,17 @@ class _Build:
         self._as_of = date.fromisoformat(attempt.as_of)
 
     def run(self) -> DataFrame:
-        self._warehouse.job_folder(_JOB).add_record(self._attempt.number, asdict(self._attempt))
-        counts = []
-        for stage in STAGES:
-            names = [name for name in stage if name in self._attempt.tables]
-            counts += side_by_side(self._warehouse.spark, self._store, names)
-        return stack(counts)
+        self._warehouse.job_folder(_JOB).add_record(asdict(self._attempt))
+        spark = self._warehouse.spark
+        built = [chain for stage in _STAGES for chain in side_by_side(spark, self._store_chain, stage)]
+        return stack(count for chain in built for count in chain)
+
+    def _store_chain(self, names: Sequence[str]) -> list[DataFrame]:
+        return [self._store(name) for name in names if name in self._attempt.tables]
 
+    @scratch_scope()
     def _store(self, name: str) -> DataFrame:
+        """Store a table unless an earlier attempt at this build has, and return its row of the report."""
         table = self._warehouse.table(name, partition_by=_STAR[name].partition_by if name in _STAR else None)
         notes = table.current().notes
         if notes.get("build_id") == self._attempt.build_id:
@@ -125,8 +130,7 @@ class _Build:
                 return inventory.inventory_health(self._source.read(INVENTORY), *inputs, self._as_of)
             case _:
                 query = calendar_sql(self._as_of) if name == DIM_TIME else _STAR[name].view_sql(self._source)
-                self._warehouse.publish_view(f"stg_{name}", query, STAGING_SCHEMA)
-                return self._warehouse.spark.sql(query)
+                return self._warehouse.publish_view(f"stg_{name}", query, STAGING_SCHEMA)
 
     def _star(self, table: StarTable) -> DataFrame:
         if table.name in self._attempt.tables:

@@ -14,7 +14,7 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.order_files import parse_order_lines
 from tillhouse.sources.raw import FolderSource
 from tillhouse.sources.schemas import LOADED_AT, ORDERS, RAW_TABLES, InputTable
-from tillhouse.storage.tables import Batch, Table
+from tillhouse.storage.tables import Batch, Table, Write, write_together
 from tillhouse.storage.warehouse import Warehouse
 
 _DELIVERIES = "deliveries"
@@ -39,8 +39,11 @@ def load_rows(
     typed = stamped.select(*(F.col(column.name).cast(column.dataType) for column in table.schema))
     offending = F.coalesce(*(F.when(F.length(column) > width, column) for column, width in table.widths.items()))
     rejected = typed.where(offending.isNotNull()).withColumn("offending_column", offending)
-    rejects_table(warehouse, table).append(rejected, batch=batch)
-    warehouse.table(table.name, RAW_SCHEMA).append(typed.where(offending.isNull()), batch=batch)
+    write_together(
+        Write(rejects_table(warehouse, table), rejected),
+        Write(warehouse.table(table.name, RAW_SCHEMA), typed.where(offending.isNull())),
+        batch=batch,
+    )
 
 
 def load_raw_layer(
@@ -77,16 +80,18 @@ def load_order_files(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     raw order table, the quarantine and the list of loaded files are then each fed from there exactly once, so
     a run that stopped anywhere in between is completed by the next.
     """
-    journal = warehouse.table("order_file_lines", AUDIT_SCHEMA, partition_by="load_number")
+    journal = warehouse.table("order_file_lines", AUDIT_SCHEMA, partition_by="load_number", rebalance=False)
     loaded_files = warehouse.table("order_files_loaded", AUDIT_SCHEMA)
 
     def distribute(number: int) -> None:
-        parsed, batch = journal.read([str(number)]), Batch(_ORDER_FILES, number)
-        accepted = F.col("reject_reason").isNull()
+        parsed, accepted = journal.read([str(number)]), F.col("reject_reason").isNull()
         rejected = parsed.where(~accepted).select("line_id", "file_name", "line_text", "reject_reason")
-        warehouse.table(ORDERS.name, RAW_SCHEMA).append(parsed.where(accepted).select(*ORDERS.columns), batch=batch)
-        warehouse.table("order_file_quarantine", AUDIT_SCHEMA).append(rejected, batch=batch)
-        loaded_files.append(parsed.select("file_name", "load_number").distinct(), batch=batch)
+        write_together(
+            Write(warehouse.table(ORDERS.name, RAW_SCHEMA), parsed.where(accepted).select(*ORDERS.columns)),
+            Write(warehouse.table("order_file_quarantine", AUDIT_SCHEMA), rejected),
+            Write(loaded_files, parsed.select("file_name", "load_number").distinct()),
+            batch=Batch(_ORDER_FILES, number),
+        )
 
     last = journal.current().batches.get(_ORDER_FILES, 0)
     if last:

@@ -12,8 +12,8 @@ from tillhouse.models.staging import DIM_CUSTOMERS
 from tillhouse.operators.history import EXTRACTED_AT
 from tillhouse.operators.versions import newest
 from tillhouse.sources.schemas import LOADED_AT
-from tillhouse.storage.scratch import materialize
-from tillhouse.storage.tables import Batch, Table
+from tillhouse.storage.scratch import materialize, scratch_scope
+from tillhouse.storage.tables import Batch, Table, Write, write_together
 from tillhouse.storage.warehouse import Warehouse
 
 _OPEN = "open"
@@ -26,13 +26,13 @@ class BackdatedChangeError(ValueError):
 def history_table(warehouse: Warehouse) -> Table:
     """``snapshots.dim_customer_snapshot``. A run rewrites its open versions and only ever adds closed ones."""
     state = f"CASE WHEN valid_to IS NULL THEN '{_OPEN}' ELSE 'closed' END"
-    return warehouse.table("dim_customer_snapshot", SNAPSHOT_SCHEMA, partition_by=state)
+    return warehouse.table("dim_customer_snapshot", SNAPSHOT_SCHEMA, partition_by=state, rebalance=False)
 
 
 def rejects_table(warehouse: Warehouse) -> Table:
     """The extract rows that no run could use, with their ``reject_reason``; one partition per run."""
     run = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '{EPOCH.isoformat()}', {EXTRACTED_AT})"
-    return warehouse.table("dim_customer_snapshot_rejects", AUDIT_SCHEMA, partition_by=run)
+    return warehouse.table("dim_customer_snapshot_rejects", AUDIT_SCHEMA, partition_by=run, rebalance=False)
 
 
 def run_times(extracts: DataFrame) -> list[datetime]:
@@ -59,6 +59,7 @@ def merge_extracts(warehouse: Warehouse, extracts: DataFrame, batch: Batch | Non
     _merge(warehouse, extracts, run_times(extracts), batch)
 
 
+@scratch_scope()
 def _merge(warehouse: Warehouse, extracts: DataFrame, runs: list[datetime], batch: Batch | None = None) -> None:
     history = history_table(warehouse)
     if history.has_taken(batch):
@@ -74,9 +75,12 @@ def _merge(warehouse: Warehouse, extracts: DataFrame, runs: list[datetime], batc
         candidates = _later_than(open_versions, candidates)
 
     run_partitions = {str((run - EPOCH) // timedelta(microseconds=1)) for run in runs}
-    rejects_table(warehouse).replace(CUSTOMER_HISTORY.rejected(extracts, screened), run_partitions)
     versions = CUSTOMER_HISTORY.versions(open_versions.unionByName(candidates))
-    history.replace(versions, [_OPEN], batch=batch, notes={"latest_run": max([latest_run, *stamps])})
+    write_together(
+        Write(rejects_table(warehouse), CUSTOMER_HISTORY.rejected(extracts, screened), replaces=run_partitions),
+        Write(history, versions, replaces=[_OPEN], notes={"latest_run": max([latest_run, *stamps])}),
+        batch=batch,
+    )
 
 
 def _later_than(open_versions: DataFrame, candidates: DataFrame) -> DataFrame:

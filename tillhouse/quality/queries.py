@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillhouse.models.staging import FACT_SALES
 from tillhouse.operators.frames import stack
 from tillhouse.quality import audits, data_tests
+from tillhouse.session import side_by_side
 from tillhouse.sources.raw import Source, open_source
-from tillhouse.sources.schemas import ORDER_ITEMS, ORDERS, RAW_TABLES
+from tillhouse.sources.schemas import ORDER_ITEMS, ORDERS, RAW_TABLES, InputTable
 
 
 def negative_orders(spark: SparkSession, source: Source) -> DataFrame:
@@ -17,14 +18,13 @@ def negative_orders(spark: SparkSession, source: Source) -> DataFrame:
 
 def row_count_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Rows, distinct ids, repeats, superseded versions and the latest load time of each raw table."""
-    source = open_source(spark, source)
-    return stack(_headed(audits.row_counts(source.read(raw), raw.key), table_name=raw.name) for raw in RAW_TABLES)
+    tables = _raw_tables(spark, source)
+    return stack(_headed(audits.row_counts(rows, raw.key), table_name=raw.name) for raw, rows in tables.items())
 
 
 def orphan_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """For every foreign key of the star schema, how many rows have none or an unknown one."""
-    source = open_source(spark, source)
-    rows = {raw: source.read(raw) for raw in RAW_TABLES}
+    rows = _raw_tables(spark, source)
     return stack(
         _headed(audits.orphans(rows[child], rows[parent], parent.key), table_name=child.name, column_name=parent.key)
         for child, parent in audits.FOREIGN_KEYS
@@ -39,8 +39,12 @@ def order_amount_mismatches(spark: SparkSession, source: Source) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, distinct values, skew, blanks and text length for every column of every raw table."""
-    source = open_source(spark, source)
-    return stack(_headed(audits.column_profile(source.read(raw)), table_name=raw.name) for raw in RAW_TABLES)
+    tables = _raw_tables(spark, source)
+    return stack(_headed(audits.column_profile(rows), table_name=raw.name) for raw, rows in tables.items())
+
+
+def _raw_tables(spark: SparkSession, source: Source) -> dict[InputTable, DataFrame]:
+    return dict(zip(RAW_TABLES, side_by_side(spark, open_source(spark, source).read, RAW_TABLES), strict=True))
 
 
 def _headed(rows: DataFrame, **labels: str) -> DataFrame:

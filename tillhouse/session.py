@@ -1,6 +1,6 @@
 """Starting Spark, and running independent jobs on one session side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -28,11 +28,13 @@ def start_session(app_name: str = "tillhouse") -> SparkSession:
     return running or SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Run ``job`` for every item at once, so that small tables use the cores that large ones leave idle.
 
     All jobs have ended by the time this returns or raises the first failure.
     """
-    with ThreadPoolExecutor() as pool:
+    if len(items) <= 1:
+        return [job(item) for item in items]
+    with ThreadPoolExecutor(len(items)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]

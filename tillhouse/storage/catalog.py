@@ -1,9 +1,13 @@
 """Names in the Spark catalog, through which SQL users reach the warehouse."""
 
 import re
+from contextlib import AbstractContextManager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
+_view_locks: dict[str, AbstractContextManager] = {}
+
 
 def identifier(name: str) -> str:
     """A schema or table name without outer spaces, checked to be safe in both SQL and paths."""
@@ -26,5 +30,11 @@ def create_schema(spark: SparkSession, name: str, location: str) -> None:
 
 def publish_view(spark: SparkSession, name: str, query: str) -> None:
     """Make ``name`` stand for a query. An existing view is altered, as replacing it would drop it for a moment."""
-    verb = "ALTER VIEW" if spark.catalog.tableExists(name) else "CREATE VIEW IF NOT EXISTS"
-    spark.sql(f"{verb} {name} AS {query}")
+    with view_lock(name):
+        verb = "ALTER VIEW" if spark.catalog.tableExists(name) else "CREATE VIEW"
+        spark.sql(f"{verb} {name} AS {query}")
+
+
+def view_lock(name: str) -> AbstractContextManager:
+    """Keeps the other threads of this application from redefining a view while it is held."""
+    return _view_locks.setdefault(name, RLock())

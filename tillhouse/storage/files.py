@@ -43,8 +43,9 @@ class Folder:
         finally:
             stream.close()
 
-    def add_record(self, number: int, record: dict) -> None:
-        """Write a numbered JSON record. It appears whole or not at all, and never replaces another."""
+    def add_record(self, record: dict) -> None:
+        """Write a JSON record under its ``number``. It appears whole or not at all, and never replaces another."""
+        number = record["number"]
         draft, final = self._path(f"_{uuid4().hex}.draft"), self._path(f"{number:010d}.json")
         stream = self._fs.create(draft, False)
         try:
@@ -54,9 +55,17 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise ConcurrentWriteError(f"record {number} of {self.location} was written by another run")
 
-    def temporary_subfolder(self) -> str:
-        """Make a new, uniquely named folder in this one. It alone is removed when the application ends."""
-        path = self._path(f"step-{uuid4().hex}")
-        self._fs.mkdirs(path)
-        self._fs.deleteOnExit(path)
-        return path.toString()
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside ``parent``. It alone is removed, at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/step-{uuid4().hex}")
+        self._made = self._path_class(self.location)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.cancelDeleteOnExit(self._made)
+        self._fs.delete(self._made, True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.versions import newest
-from tillhouse.storage.tables import Batch
+from tillhouse.storage.tables import Batch, Write, write_together
 from tillhouse.storage.warehouse import Warehouse
 
 _CHANGE = "change_number"
@@ -37,6 +37,7 @@ class KeyedTable:
         self._schema = schema
         self._visible = visible
         self._compact_every = compact_every
+        self._published = False
         self.changes = warehouse.table(f"{name}_changes", schema)
 
     def read(self) -> DataFrame:
@@ -53,17 +54,21 @@ class KeyedTable:
         wanted = skew_join(stored, rows.select(*self._key).distinct(), self._key, "semi", null_safe=True)
         return newest(wanted, self._key, _CHANGE).drop(_CHANGE)
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Insert or replace ``rows``, which hold each key at most once."""
+    def upsert(self, rows: DataFrame, batch: Batch | None = None, after: Sequence[Write] = ()) -> None:
+        """Insert or replace ``rows``, which hold each key at most once. The writes in ``after`` take effect first."""
         version = self.changes.current()
         numbered = rows.withColumn(_CHANGE, F.lit(version.number + 1))
         if len(version.folders) < self._compact_every:
-            self.changes.append(numbered, batch=batch)
+            write = Write(self.changes, numbered)
         else:
-            self.changes.replace(newest(self.changes.read().unionByName(numbered), self._key, _CHANGE), batch=batch)
-        self._publish(rows.columns)
+            folded = newest(self.changes.read().unionByName(numbered), self._key, _CHANGE)
+            write = Write(self.changes, folded, replaces=None)
+        write_together(*after, write, batch=batch)
+        if not self._published:
+            self._publish(rows.columns)
 
     def _publish(self, columns: Sequence[str]) -> None:
         values = [name if name in self._key else f"max_by({name}, {_CHANGE}) AS {name}" for name in columns]
         latest = f"SELECT {', '.join(values)} FROM {self.changes.name} GROUP BY {', '.join(self._key)}"
         self._warehouse.publish_view(self._name, f"SELECT * FROM ({latest}) WHERE {self._visible}", self._schema)
+        self._published = True

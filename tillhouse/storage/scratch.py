@@ -1,13 +1,18 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.storage.files import Folder
+from tillhouse.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This library's corner of the folder named by ``spark.checkpoint.dir``.
@@ -28,9 +33,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage like ``checkpoint()``, and Parquet adds column pruning, filter pushdown and a true size
-    for the planner. The table lasts until the application ends.
+    for the planner. The table lasts until the enclosing :func:`scratch_scope` ends, or else the application.
     """
     spark = rows.sparkSession
-    location = f"{Folder(spark, shared_folder(spark)).temporary_subfolder()}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    rows.write.parquet(f"{folder.location}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the space of the scratch tables that this thread makes inside the block, as soon as it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -6,6 +6,7 @@ never named and so never seen. Nothing is deleted: a DataFrame keeps showing the
 A table has one writer at a time.
 """
 
+from collections import Counter
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -14,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import side_by_side
 from tillhouse.storage.catalog import parquet_relation, publish_view
 from tillhouse.storage.files import Folder
 
@@ -52,14 +54,18 @@ class Table:
     """A stored table, which SQL users find in the catalog under ``name``.
 
     ``partition_by`` is a SQL expression with few distinct values, such as a month. Partitions can be read and
-    replaced one by one. It is remembered, so only the first write has to give it.
+    replaced one by one. It is remembered, so only the first write has to give it. ``rebalance`` shuffles the rows
+    by partition before they are written, which is not worth it if a write only ever reaches one or two.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, name: str, location: str, partition_by: str | None = None, rebalance: bool = True
+    ):
         self.spark = spark
         self.name = name
         self.location = location
         self._partition_by = partition_by
+        self._rebalance = rebalance
         self._versions = Folder(spark, f"{location}/{VERSIONS}")
 
     def current(self) -> Version:
@@ -70,10 +76,6 @@ class Table:
         """Whether any write has finished."""
         return self.current().number > 0
 
-    def partitions(self) -> set[str]:
-        """The partitions that hold rows."""
-        return {_partition_of(folder) for folder in self.current().folders}
-
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong to. An unpartitioned table has a single, nameless one."""
         partition = F.expr(self._partition_by or self.current().partition_by or "''").cast("string")
@@ -119,10 +121,7 @@ class Table:
         ``notes`` are JSON values saved in the same step, so a job's record of its progress cannot disagree with
         the data.
         """
-        if self.has_taken(batch):
-            self.register()
-        else:
-            self.publish(self.stage(rows, partitions, batch=batch, notes=notes))
+        write_together(Write(self, rows, partitions, notes), batch=batch)
 
     def stage(
         self,
@@ -144,7 +143,7 @@ class Table:
 
     def publish(self, staged: Version) -> None:
         """Switch readers to a staged version."""
-        self._versions.add_record(staged.number, asdict(staged))
+        self._versions.add_record(asdict(staged))
         self.register()
 
     def register(self) -> None:
@@ -153,9 +152,11 @@ class Table:
         files = parquet_relation(_glob(self.location, version.folders))
         publish_view(self.spark, self.name, f"SELECT * FROM {files}" if version.folders else _no_rows(version.columns))
 
-    def compact(self) -> None:
-        """Rewrite a table that many small appends have scattered over many folders."""
-        self.replace(self.read())
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite the partitions that appends have scattered over more than ``max_folders`` folders."""
+        folders = Counter(_partition_of(name) for name in self.current().folders)
+        if scattered := {partition for partition, count in folders.items() if count > max_folders}:
+            self.replace(self.read(scattered), scattered)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and unfinished writes, for the retention policy of the file system to expire."""
@@ -170,12 +171,41 @@ class Table:
         if partition_by is None:
             rows.write.parquet(target)
             return [name]
-        # Rebalancing gathers small partitions into few files and spreads a hot one over many tasks.
-        labelled = rows.withColumn(_PARTITION, F.expr(partition_by)).hint("rebalance", _PARTITION)
+        labelled = rows.withColumn(_PARTITION, F.expr(partition_by))
+        if self._rebalance:
+            # This gathers small partitions into few files and spreads a hot one over many tasks.
+            labelled = labelled.hint("rebalance", _PARTITION)
         labelled.write.partitionBy(_PARTITION).parquet(target)
         return Folder(self.spark, self.location).find(f"{name}/{_PARTITION}=*")
 
 
+class Write(NamedTuple):
+    """Rows to add to a table, the partitions that they replace (None for all), and notes to save with them."""
+
+    table: Table
+    rows: DataFrame
+    replaces: Collection[str] | None = ()
+    notes: dict | None = None
+
+
+def write_together(*writes: Write, batch: Batch | None = None) -> None:
+    """Write the files of several tables side by side, and then switch their readers over in the order given.
+
+    Tables that have taken the ``batch`` already are left as they are.
+    """
+
+    def stage(write: Write) -> Version | None:
+        if write.table.has_taken(batch):
+            return None
+        return write.table.stage(write.rows, write.replaces, batch=batch, notes=write.notes)
+
+    for write, staged in zip(writes, side_by_side(writes[0].table.spark, stage, writes), strict=True):
+        if staged is None:
+            write.table.register()
+        else:
+            write.table.publish(staged)
+
+
 def _columns_of(rows: DataFrame) -> str:
     return ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in rows.schema)
 

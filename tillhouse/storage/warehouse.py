@@ -2,14 +2,17 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import MART_SCHEMA
+from tillhouse.session import side_by_side
 from tillhouse.storage import catalog
 from tillhouse.storage.files import Folder
 from tillhouse.storage.scratch import shared_folder
 from tillhouse.storage.tables import VERSIONS, Table
 
+_VIEWS = "_views"
+
 
 class Warehouse:
     """The tables under ``location``, or under a new folder in the cluster's shared space if that is None.
@@ -33,25 +36,41 @@ class Warehouse:
             self._created_schemas.add(name)
         return name
 
-    def table(self, name: str, schema: str | None = None, partition_by: str | None = None) -> Table:
-        """A table of this warehouse, written yet or not."""
+    def table(
+        self, name: str, schema: str | None = None, partition_by: str | None = None, rebalance: bool = True
+    ) -> Table:
+        """A :class:`Table` of this warehouse, written yet or not."""
         schema, name = self.schema(schema), catalog.identifier(name)
-        return Table(self.spark, f"{schema}.{name}", f"{self.location}/{schema}/{name}", partition_by)
+        return Table(self.spark, f"{schema}.{name}", f"{self.location}/{schema}/{name}", partition_by, rebalance)
 
     def tables(self) -> list[Table]:
         """Every table that has been written."""
         found = (path.split("/") for path in self._folder.find(f"*/*/{VERSIONS}"))
         return [table for schema, name, _ in found if (table := self.table(name, schema)).exists()]
 
-    def publish_view(self, name: str, query: str, schema: str | None = None) -> None:
-        """Offer a query to SQL users by name, storing no rows."""
-        catalog.publish_view(self.spark, f"{self.schema(schema)}.{catalog.identifier(name)}", query)
+    def publish_view(self, name: str, query: str, schema: str | None = None) -> DataFrame:
+        """Offer a query to SQL users by name, storing only its definition, and return the rows of that view."""
+        view = f"{self.schema(schema)}.{catalog.identifier(name)}"
+        definitions = self._definitions(view)
+        with catalog.view_lock(view):
+            catalog.publish_view(self.spark, view, query)
+            last = definitions.latest_record() or {"number": 0, "query": None}
+            if query != last["query"]:
+                definitions.add_record({"number": last["number"] + 1, "query": query})
+            return self.spark.table(view)
 
     def attach(self) -> None:
-        """Enter the stored tables in this session's catalog, for sessions without a lasting metastore."""
-        for table in self.tables():
-            table.register()
+        """Enter the stored tables and views in this session's catalog, for sessions without a lasting metastore."""
+        side_by_side(self.spark, Table.register, self.tables())
+        for path in self._folder.find(f"{_VIEWS}/*"):
+            view = path.removeprefix(f"{_VIEWS}/")
+            if definition := self._definitions(view).latest_record():
+                self.schema(view.partition(".")[0])
+                catalog.publish_view(self.spark, view, definition["query"])
 
     def job_folder(self, job: str) -> Folder:
         """Where a job keeps what it needs to resume."""
         return Folder(self.spark, f"{self.location}/_jobs/{catalog.identifier(job)}")
+
+    def _definitions(self, view: str) -> Folder:
+        return Folder(self.spark, f"{self.location}/{_VIEWS}/{view}")

@@ -16,7 +16,7 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import skew_join
 from tillhouse.sources.schemas import LOADED_AT
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.tables import Batch
+from tillhouse.storage.tables import Batch, Write, write_together
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import OutOfOrderError, Sink, run_streams
 
@@ -35,7 +35,8 @@ def match_lines_to_headers(
     still come, and those rows alone are rewritten by the next batch; all others are final. Each stream must bring
     its loads in order, but one may lag behind the other.
     """
-    matches = warehouse.table("order_line_matches", LIVE_SCHEMA, partition_by=f"if(waiting, '{_WAITING}', 'final')")
+    state = f"if(waiting, '{_WAITING}', 'final')"
+    matches = warehouse.table("order_line_matches", LIVE_SCHEMA, partition_by=state, rebalance=False)
     buffer = warehouse.table("order_line_matches_buffer", LIVE_SCHEMA)
     is_line = F.isnotnull("order_item_id")
     both = stack(
@@ -62,11 +63,13 @@ def match_lines_to_headers(
         open_since = wall_clock(reached) - hours(within_hours)
         paired = _new_pairs(pool.where(is_line), pool.where(~is_line), within_hours)
         waiting = F.isnull("header_ingested_at") & (F.col("line_ingested_at") >= open_since)
-        matches.replace(paired.withColumn("waiting", waiting), [_WAITING], batch=batch)
-
         # Headers stay as long as any buffered line can match them, which is how that line is known to be matched.
         needed = F.col(LOADED_AT) >= F.when(is_line, open_since).otherwise(open_since - hours(within_hours))
-        buffer.replace(pool.where(needed).drop("new"), batch=batch, notes={"reached": reached.isoformat()})
+        write_together(
+            Write(matches, paired.withColumn("waiting", waiting), replaces=[_WAITING]),
+            Write(buffer, pool.where(needed).drop("new"), replaces=None, notes={"reached": reached.isoformat()}),
+            batch=batch,
+        )
 
     run_streams(warehouse, Sink("order_line_matches", both, absorb), interval=interval)
     return matches.read()

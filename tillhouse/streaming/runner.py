@@ -1,8 +1,8 @@
 """Running streams into warehouse tables exactly once.
 
 After a stop Spark offers the last micro-batch again, with the same number and rows. Every table write carries that
-number, and a table ignores a number that it already holds. A job that also reads a table of its own writes that
-table last, so a repeated batch finds the state that it found the first time.
+number, and a table ignores a number that it already holds. A job that also reads a table of its own publishes
+that table last, so a repeated batch finds the state that it found the first time.
 """
 
 from collections.abc import Callable
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.storage.keyed import KeyedTable
+from tillhouse.storage.scratch import scratch_scope
 from tillhouse.storage.tables import Batch, Table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -66,10 +67,14 @@ def run_streams(warehouse: Warehouse, *sinks: Sink, interval: str | None = None)
 
 
 def _start(warehouse: Warehouse, sink: Sink, interval: str | None) -> StreamingQuery:
+    def write(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            sink.write(rows, Batch(sink.name, number))
+
     writer = (
         sink.rows.writeStream.outputMode(sink.output_mode)
         .option("checkpointLocation", warehouse.job_folder(f"stream_{sink.name}").location)
-        .foreachBatch(lambda rows, number: sink.write(rows, Batch(sink.name, number)))
+        .foreachBatch(write)
     )
     return (writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)).start()
 

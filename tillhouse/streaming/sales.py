@@ -13,7 +13,7 @@ from tillhouse.operators.joins import unseen
 from tillhouse.sources.schemas import LOADED_AT
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.tables import Batch
+from tillhouse.storage.tables import Batch, Write, write_together
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import Sink, append_sink, run_streams, upsert_sink
 
@@ -60,8 +60,7 @@ def keep_monthly_sales(orders: DataFrame, warehouse: Warehouse, interval: str |
             .groupBy("year", "month")
             .agg(total("total_sales").alias("total_sales"), F.sum("total_transactions").alias("total_transactions"))
         )
-        mart.replace(with_average_basket(months), batch=batch)
-        counted.append(first_seen, batch=batch)
+        write_together(Write(mart, with_average_basket(months), replaces=None), Write(counted, first_seen), batch=batch)
 
     run_streams(warehouse, Sink("monthly_sales", orders, absorb), interval=interval)
     return mart.read()

@@ -21,7 +21,7 @@ from tillhouse.operators.versions import last_by
 from tillhouse.sources.schemas import LOADED_AT
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.tables import Batch
+from tillhouse.storage.tables import Batch, Write
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import Sink, run_streams, upsert_sink
 
@@ -78,8 +78,7 @@ def raise_stockout_alerts(readings: DataFrame, warehouse: Warehouse, interval: s
             "stock_level",
             F.when(is_out, "out").otherwise("restocked").alias("alert_type"),
         )
-        alerts.append(raised, batch=batch)
-        accepted.upsert(last_by(compared, SHELF, recency, ["stock_level"]), batch)
+        accepted.upsert(last_by(compared, SHELF, recency, ["stock_level"]), batch, after=[Write(alerts, raised)])
 
     run_streams(warehouse, Sink("stockout_alerts", readings, absorb), interval=interval)
     return alerts.read()
