@@ -6,20 +6,22 @@ from pyspark.sql import SparkSession
 from tests.hostile import hostile_tables
 from tests.support import write_tables
 from tillhouse import Warehouse
+from tillhouse.session import RECOMMENDED_SETTINGS
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a time zone that skips hours and once skipped a whole day, which no result may notice."""
     folder = tmp_path_factory.mktemp("spark")
-    settings = {
+    settings = RECOMMENDED_SETTINGS | {
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.sql.session.timeZone": "Pacific/Apia",
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()

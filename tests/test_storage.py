@@ -11,7 +11,7 @@ from tests.support import frame, tuples
 from tillhouse import Warehouse
 from tillhouse.storage.files import ConcurrentWriteError
 from tillhouse.storage.keyed import KeyedTable
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.tables import Batch, MissingTableError
 
 
@@ -90,10 +90,14 @@ def test_schema_names_are_trimmed_unprefixed_and_checked(spark, tmp_path):
 
 def test_attach_restores_catalog_names_from_the_folder(spark, tmp_path):
     location = str(tmp_path / "year's end")
-    Warehouse(spark, location).table("numbers", "finance").replace(spark.range(2))
-    spark.sql("DROP VIEW finance.numbers")
+    earlier = Warehouse(spark, location, default_schema="finance")
+    earlier.table("numbers").replace(spark.range(2))
+    earlier.publish_view("doubled", "SELECT 2 * id AS even FROM finance.numbers")
+    for name in ("numbers", "doubled"):
+        spark.sql(f"DROP VIEW finance.{name}")
     Warehouse(spark, location).attach()
     assert spark.table("finance.numbers").count() == 2
+    assert tuples(spark.table("finance.doubled")) == [(0,), (2,)]
 
 
 def test_a_keyed_table_shows_the_last_row_of_each_key_across_compactions(spark, warehouse):
@@ -107,7 +111,25 @@ def test_a_keyed_table_shows_the_last_row_of_each_key_across_compactions(spark,
         assert len(table.changes.current().folders) <= 2
 
 
+def test_merging_the_files_of_a_keyed_table_brings_no_old_row_back(spark, warehouse):
+    table = KeyedTable(warehouse, "stock", ["sku"])
+    for units in (5, 6):
+        table.upsert(frame(spark, "sku long, units int", [(1, units)]))
+    table.changes.compact()
+    assert tuples(table.read()) == [(1, 6)]
+
+
 def test_scratch_tables_lie_in_the_configured_checkpoint_folder(spark):
     files = materialize(spark.range(5)).inputFiles()
     assert files
     assert all(Path(urlparse(file).path).is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files)
+
+
+def test_a_scratch_scope_removes_the_tables_made_inside_it_and_no_others(spark):
+    def new_file():
+        return Path(urlparse(materialize(spark.range(5)).inputFiles()[0]).path)
+
+    before = new_file()
+    with scratch_scope():
+        inside = new_file()
+    assert (before.exists(), inside.exists(), new_file().exists()) == (True, False, True)

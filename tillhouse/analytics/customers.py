@@ -87,6 +87,30 @@ def cohort_retention(sales: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def monthly_flows(sales: DataFrame, as_of: date) -> DataFrame:
+    """Why the number of buyers in the current sales moved from month to month.
+
+    A month's buyers are new, retained from the month before, or returning after a pause. Those of the month before
+    who did not buy have lapsed.
+    """
+    month, timeline = F.col("sales_month"), Window.partitionBy("customer_id").orderBy("sales_month")
+    previous, following, next_month = F.lag(month).over(timeline), F.lead(month).over(timeline), F.add_months(month, 1)
+    arrival = F.when(previous.isNull(), "new").when(F.add_months(previous, 1) == month, "retained")
+    visits = (
+        _dated_purchases(sales, as_of)
+        .select("customer_id", F.trunc("order_date", "month").alias("sales_month"))
+        .distinct()
+        .select(month, arrival.otherwise("returning").alias("flow"), following.eqNullSafe(next_month).alias("stays"))
+    )
+    departure = F.struct(next_month.alias("sales_month"), F.when(~F.col("stays"), "lapsed").alias("flow"))
+    flows = visits.select(F.inline(F.array(F.struct(month, "flow"), departure))).where(month <= as_of)
+    flow, arrivals = F.col("flow"), ["new", "retained", "returning"]
+    return flows.groupBy(month).agg(
+        F.count_if(flow.isin(arrivals)).alias("active_customers"),
+        *(F.count_if(flow == kind).alias(f"{kind}_customers") for kind in (*arrivals, "lapsed")),
+    )
+
+
 def purchase_gaps(sales: DataFrame, as_of: date) -> DataFrame:
     """The days between a repeat customer's purchase days in the current sales, and whether they are overdue."""
     previous = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))

@@ -1,9 +1,12 @@
 """Which products earn the money, and which sell best where. All inputs are current rows."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import line_net, share, total
+from tillhouse.functions.dates import add_months
+from tillhouse.functions.money import line_net, or_zero, rounded_ratio, share, total, total_or_zero
 from tillhouse.models.sales import sold_lines
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordered import with_preceding
@@ -45,3 +48,32 @@ def bestsellers(lines: DataFrame, orders: DataFrame, products: DataFrame, top: i
         .where(F.col("product_rank") <= top)
         .select(*group, F.col("product_rank").cast("long"), "product_id", "units")
     )
+
+
+def revenue_bridge(lines: DataFrame, orders: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
+    """What took each category from its net revenue of a year earlier to that of the twelve months to ``as_of``.
+
+    For a product with positive net units in both years, the change in units at the earlier average price is the
+    ``volume_effect``, and the rest the ``price_effect``. All other products make the ``assortment_effect``. The three
+    add up to the change, to the cent.
+    """
+    year_start = add_months(as_of + timedelta(days=1), -12)
+    sold = sold_lines(lines.where(line_net().isNotNull()), orders, first=add_months(year_start, -12), last=as_of)
+    years = {"before": F.col("order_date") < year_start, "after": F.col("order_date") >= year_start}
+    per_product = sold.groupBy("product_id").agg(
+        *(or_zero(F.sum(F.when(during, F.col("quantity")))).alias(f"units_{year}") for year, during in years.items()),
+        *(total_or_zero(F.when(during, line_net())).alias(f"revenue_{year}") for year, during in years.items()),
+    )
+    units_before, units_after = F.col("units_before"), F.col("units_after")
+    continued, change = (units_before > 0) & (units_after > 0), F.col("revenue_after") - F.col("revenue_before")
+    price_before = rounded_ratio(F.col("revenue_before"), units_before, 2)
+    volume = F.when(continued, (units_after - units_before) * price_before)
+    figures = {
+        "revenue_before": F.col("revenue_before"),
+        "volume_effect": volume,
+        "price_effect": change - volume,
+        "assortment_effect": F.when(~continued, change),
+        "revenue_after": F.col("revenue_after"),
+    }
+    categorised = per_product.join(products.select("product_id", "category"), "product_id", "left")
+    return categorised.groupBy("category").agg(*(total_or_zero(value).alias(name) for name, value in figures.items()))

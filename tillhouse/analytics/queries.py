@@ -113,6 +113,11 @@ def cohort_retention(spark: SparkSession, source: Source, as_of: date = AS_OF) -
     return customers.cohort_retention(_current_sales(spark, source), as_of)
 
 
+def monthly_customer_flows(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+    """Each month's buyers as new, retained or returning, and how many of the month before have lapsed."""
+    return customers.monthly_flows(_current_sales(spark, source), as_of)
+
+
 def repeat_purchase_gaps(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Each repeat customer's buying rhythm, flagging those who have never been away this long."""
     return customers.purchase_gaps(_current_sales(spark, source), as_of)
@@ -180,6 +185,11 @@ def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
     return products.abc_classes(*_current(spark, source, ORDER_ITEMS))
 
 
+def category_revenue_bridge(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+    """How much of each category's yearly change in revenue came from volume, from prices and from the assortment."""
+    return products.revenue_bridge(*_current(spark, source, ORDER_ITEMS, ORDERS, PRODUCTS), as_of)
+
+
 def store_monthly_bestsellers(spark: SparkSession, source: Source) -> DataFrame:
     """The three best-selling products for each store, month and category."""
     return products.bestsellers(*_current(spark, source, ORDER_ITEMS, ORDERS, PRODUCTS))
@@ -233,6 +243,12 @@ def month_end_stock_value(spark: SparkSession, source: Source, as_of: date = AS_
     return stock_history.stock_value(*_current(spark, source, INVENTORY, PRODUCTS), month_ends(as_of, 12))
 
 
+def inventory_turnover(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+    """How often the stock of every store and category turned over in twelve months, and what margin it earned."""
+    inputs = _current(spark, source, INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS)
+    return stock_history.turnover(*inputs, month_ends(as_of, 12))
+
+
 def inventory_health_history(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """How many products of each store were in each stock status at the last twelve month ends."""
     inputs = _current(spark, source, INVENTORY, ORDER_ITEMS, ORDERS)

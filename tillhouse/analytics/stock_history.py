@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
-from tillhouse.functions.money import or_zero, total_or_zero
+from tillhouse.functions.money import line_net, or_zero, rounded_ratio, share, total_or_zero
 from tillhouse.functions.rules import STOCK_POLICY, StockPolicy
 from tillhouse.models.inventory import READING_ORDER, SHELF, complete_readings
 from tillhouse.models.sales import sold_lines
@@ -49,6 +49,39 @@ def stock_value(readings: DataFrame, products: DataFrame, month_ends: Sequence[d
     )
 
 
+def turnover(
+    readings: DataFrame, lines: DataFrame, orders: DataFrame, products: DataFrame, month_ends: Sequence[date]
+) -> DataFrame:
+    """How hard the stock of each store and category worked in the months that the ``month_ends`` close.
+
+    ``turns`` is the cost of the goods sold over the average month-end stock at cost, and ``return_on_stock`` the
+    gross margin over that same stock. Sales count only where their stock does: on shelves with a reading, of
+    products with a cost.
+    """
+    cost, priced = F.col("cost"), lines.where(line_net().isNotNull())
+    held = (
+        month_end_stock(complete_readings(readings), month_ends)
+        .groupBy(*SHELF)
+        .agg(F.sum(F.greatest("stock_level", F.lit(0)).cast("long") * F.size("month_ends")).alias("unit_months"))
+    )
+    sold = (
+        sold_lines(priced, orders, first=month_ends[0].replace(day=1), last=month_ends[-1])
+        .groupBy(*SHELF)
+        .agg(F.sum("quantity").alias("units"), F.sum(line_net()).alias("net"))
+    )
+    shelves = skew_join(held.join(sold, SHELF, "left"), products.where(cost.isNotNull()), "product_id")
+    cost_of_sales = total_or_zero(F.col("units") * cost)
+    margin = total_or_zero("net") - cost_of_sales
+    stock = rounded_ratio(F.sum(F.col("unit_months") * cost), F.lit(len(month_ends)), 2)
+    return shelves.groupBy("store_id", "category").agg(
+        stock.alias("avg_stock_value"),
+        cost_of_sales.alias("cost_of_sales"),
+        margin.alias("gross_margin"),
+        share(cost_of_sales, stock).alias("turns"),
+        share(margin, stock).alias("return_on_stock"),
+    )
+
+
 def health_history(
     readings: DataFrame,
     lines: DataFrame,

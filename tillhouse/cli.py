@@ -6,22 +6,24 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.catalogue import QUERIES, REPORTS
 from tillhouse.defaults import REPORT_SCHEMA
 from tillhouse.functions.dates import midnight
 from tillhouse.models.staging import FACT_SALES
 from tillhouse.plans.build import ALL_TABLES, build_warehouse, resume_build
-from tillhouse.plans.incremental import current_sales_table, upsert_orders
+from tillhouse.plans.incremental import current_sales_table, restate_months, upsert_orders
 from tillhouse.plans.load import load_order_files, load_raw_layer
 from tillhouse.plans.nightly import run_night
 from tillhouse.plans.publish import publish_sales
-from tillhouse.plans.snapshot import snapshot_dimension
-from tillhouse.plans.updates import apply_corrections
+from tillhouse.plans.snapshot import customer_versions, snapshot_dimension
+from tillhouse.plans.updates import apply_corrections, update_table
 from tillhouse.quality.data_tests import DATA_TESTS, run_data_tests
 from tillhouse.session import start_session
 from tillhouse.sources import schemas
-from tillhouse.sources.raw import FolderSource, RawLayerSource, RawSource, Source
+from tillhouse.sources.order_files import read_order_files
+from tillhouse.sources.raw import FolderSource, RawLayerSource, RawSource, Source, loaded_between
 from tillhouse.sources.synthetic import SyntheticChain
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import customers, matching, sales, stock
@@ -62,8 +64,11 @@ def _raw(options: Namespace) -> RawSource:
     return source.before(options.loaded_before)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(_SHOWN_ROWS, truncate=False)
 
 
 def _generate(options: Namespace) -> None:
@@ -78,8 +83,11 @@ def _load(options: Namespace) -> None:
 
 def _load_files(options: Namespace) -> None:
     """Append the order files that have not been loaded yet to the raw layer."""
-    verdicts = load_order_files(_folder(options).read(schemas.ORDER_EXPORT_LINES), _warehouse(options))
-    _show(verdicts.groupBy("reject_reason").count())
+    if options.files:
+        lines = read_order_files(start_session(), options.files)
+    else:
+        lines = _folder(options).read(schemas.ORDER_EXPORT_LINES)
+    _show(load_order_files(lines, _warehouse(options)).groupBy("reject_reason").count())
 
 
 def _build(options: Namespace) -> None:
@@ -104,6 +112,11 @@ def _snapshot(options: Namespace) -> None:
     snapshot_dimension(_warehouse(options), options.at)
 
 
+def _history(options: Namespace) -> None:
+    """Show every stored version of one customer."""
+    _show(customer_versions(_warehouse(options), options.customer_id).orderBy("valid_from"))
+
+
 def _nightly(options: Namespace) -> None:
     """Rebuild, test and snapshot."""
     _show(run_night(_raw(options), _warehouse(options), options.as_of))
@@ -121,6 +134,19 @@ def _upsert(options: Namespace) -> None:
     upsert_orders(current_sales_table(_warehouse(options)), _folder(options).read(schemas.ORDERS), options.load)
 
 
+def _restate(options: Namespace) -> None:
+    """Recompute the months of the monthly mart that have received orders since it was built."""
+    orders = _raw(options).read(schemas.ORDERS)
+    arrived = FACT_SALES.stage(loaded_between(orders, options.since, None))
+    _show(restate_months(_warehouse(options).table("monthly_sales"), FACT_SALES.stage(orders), arrived))
+
+
+def _update(options: Namespace) -> None:
+    """Set columns on the matching rows of a stored table."""
+    values = {column: F.expr(value) for column, value in options.set}
+    update_table(_warehouse(options).table(options.table), F.expr(options.where), values)
+
+
 def _correct(options: Namespace) -> None:
     """Apply the queued order corrections to the stored sales fact."""
     apply_corrections(_warehouse(options), _folder(options).read(schemas.ORDER_CORRECTIONS))
@@ -138,18 +164,28 @@ def _stream(options: Namespace) -> None:
 
 def _query(options: Namespace) -> None:
     """Run a ready-made query on a source folder, and show its result or write it to a new Parquet folder."""
-    result = _answer(options.name, options.source, options.as_of)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _show(_answer(options.name, options.source, options.as_of), options.output)
+
+
+def _sql(options: Namespace) -> None:
+    """Run SQL on the warehouse's tables and views, and show its result or write it to a new Parquet folder."""
+    _warehouse(options).attach()
+    _show(start_session().sql(options.statement), options.output)
 
 
 def _report(options: Namespace) -> None:
     """Store the results of reports, audits and forecasts as tables of the reports schema."""
     source, warehouse = _raw(options).for_many_reports(), _warehouse(options)
     for name in options.names:
-        warehouse.table(name, REPORT_SCHEMA).replace(_answer(name, source, options.as_of))
+        warehouse.table(name, REPORT_SCHEMA).replace(_answer(name, source, options.as_of, warehouse))
+
+
+def _compact(options: Namespace) -> None:
+    """Merge the files of partitions that many appends have scattered, and list the folders that no table needs."""
+    for table in _warehouse(options).tables():
+        table.compact(options.max_folders)
+        for folder in table.unused_folders():
+            print(folder)
 
 
 def _list(options: Namespace) -> None:
@@ -158,9 +194,9 @@ def _list(options: Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _answer(name: str, source: Source, as_of: date) -> DataFrame:
-    query = QUERIES[name]
-    return query(start_session(), source, **_accepted(query, as_of=as_of, cutoff=as_of + timedelta(days=1)))
+def _answer(name: str, source: Source, as_of: date, warehouse: Warehouse | None = None) -> DataFrame:
+    query, tomorrow = QUERIES[name], as_of + timedelta(days=1)
+    return query(start_session(), source, **_accepted(query, as_of=as_of, cutoff=tomorrow, warehouse=warehouse))
 
 
 def _accepted(function: Callable, **values: object) -> dict[str, object]:
@@ -168,13 +204,14 @@ def _accepted(function: Callable, **values: object) -> dict[str, object]:
 
 
 def _parser() -> ArgumentParser:
-    folder, raw, stored, dated = (ArgumentParser(add_help=False) for _ in range(4))
+    folder, raw, stored, dated, shown = (ArgumentParser(add_help=False) for _ in range(5))
     folder.add_argument("--source", required=True, help="folder with one <table>.parquet per input table")
     raw.add_argument("--source", help="folder of raw tables (default: the warehouse's own raw layer)")
     raw.add_argument("--loaded-before", type=datetime.fromisoformat, help="ignore rows loaded from this time on")
     stored.add_argument("--warehouse", required=True, help="folder of the warehouse")
     stored.add_argument("--schema", help="schema of the star tables and marts (default: dwh)")
     dated.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="business day (default: today)")
+    shown.add_argument("--output", help="new folder for the whole result (default: show its first rows)")
 
     parser = ArgumentParser(prog="tillhouse", description="A retail analytics warehouse on PySpark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -188,26 +225,36 @@ def _parser() -> ArgumentParser:
     generate.add_argument("--scale", type=float, default=1.0, help="1 gives a million order lines")
     generate.add_argument("--seed", type=int, default=0)
     load = command("load", _load, folder, stored)
-    load.add_argument("--delivery", type=int, required=True, help="ascending number; repeat it to finish a stopped load")
-    command("load-files", _load_files, folder, stored)
+    load.add_argument("--delivery", type=int, required=True, help="ascending; repeat it to finish a stopped load")
+    lines = command("load-files", _load_files, stored).add_mutually_exclusive_group(required=True)
+    lines.add_argument("--files", help="folder of delimited order files")
+    lines.add_argument("--source", help="folder with their lines as order_export_lines.parquet")
     build = command("build", _build, raw, stored, dated)
     build.add_argument("--only", nargs="+", choices=ALL_TABLES, default=ALL_TABLES, metavar="TABLE")
     command("resume", _resume, raw, stored)
     command("test", _test, raw, stored).add_argument("--only", nargs="+", choices=DATA_TESTS)
     snapshot = command("snapshot", _snapshot, stored)
     snapshot.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="run time (default: now)")
+    command("history", _history, stored).add_argument("customer_id", type=int)
     command("nightly", _nightly, raw, stored, dated)
     publish = command("publish", _publish, raw, stored)
     publish.add_argument("--quarantine", action="store_true", help="set negative orders aside instead of failing")
     command("upsert", _upsert, folder, stored).add_argument("--load", required=True, help="unique name of the load")
+    restate = command("restate", _restate, raw, stored)
+    restate.add_argument("--since", type=datetime.fromisoformat, required=True, help="first load that the mart lacks")
+    update = command("update", _update, stored)
+    update.add_argument("table")
+    update.add_argument("--where", required=True, metavar="SQL")
+    update.add_argument("--set", required=True, nargs=2, action="append", metavar=("COLUMN", "SQL"))
     command("correct", _correct, folder, stored)
     stream = command("stream", _stream, folder, stored, dated)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--interval", help="time between batches, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int)
-    query = command("query", _query, folder, dated)
-    query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--output", help="new folder for the result")
+    command("query", _query, folder, dated, shown).add_argument("name", choices=QUERIES, metavar="NAME")
+    command("sql", _sql, stored, shown).add_argument("statement")
     command("report", _report, raw, stored, dated).add_argument("names", nargs="+", choices=REPORTS, metavar="NAME")
+    compact = command("compact", _compact, stored)
+    compact.add_argument("--max-folders", type=int, default=50, help="leave partitions with this many or fewer")
     command("list", _list)
     return parser

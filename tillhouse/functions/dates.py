@@ -71,6 +71,11 @@ def epoch_micros(timestamp: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", wall_clock(EPOCH), timestamp)
 
 
+def utc_wall_clock(instant: str) -> Column:
+    """What a clock in UTC shows at an instant, to the second."""
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), wall_clock(EPOCH))
+
+
 def quarterly(day: str) -> str:
     """SQL for the quarter in which a date falls, such as 20252, for use as a partition; 0 if there is no date."""
     return f"coalesce(year({day}) * 10 + quarter({day}), 0)"

@@ -25,10 +25,10 @@ from tillhouse.plans.incremental import current_sales_table, restate_months, ups
 from tillhouse.plans.load import load_order_files, load_raw_layer
 from tillhouse.plans.nightly import run_night
 from tillhouse.plans.publish import publish_sales
-from tillhouse.plans.snapshot import history_table, merge_extracts, run_times, snapshot_customers
+from tillhouse.plans.snapshot import customer_versions, history_table, merge_extracts, run_times, snapshot_customers
 from tillhouse.plans.updates import apply_corrections
 from tillhouse.quality.data_tests import run_data_tests
-from tillhouse.sources.raw import FolderSource, RawLayerSource
+from tillhouse.sources.raw import FolderSource, RawLayerSource, loaded_between
 from tillhouse.sources.schemas import (
     CUSTOMER_EXTRACTS,
     LOADED_AT,
@@ -174,9 +174,9 @@ def staging_view_freshness(spark: SparkSession, source_dir: str, built_at: datet
     """Show how far a sales fact built at ``built_at`` lags behind its staging view once later loads have arrived."""
     orders, warehouse = FolderSource(spark, source_dir).read(ORDERS), Warehouse(spark)
     raw = warehouse.table(ORDERS.name, RAW_SCHEMA)
-    raw.append(_loaded_between(orders, None, built_at))
+    raw.append(loaded_between(orders, None, built_at))
     build_warehouse(RawLayerSource(warehouse), warehouse, built_at.date(), only=[FACT_SALES.name])
-    raw.append(_loaded_between(orders, built_at, None))
+    raw.append(loaded_between(orders, built_at, None))
     return stack(
         spark.table(f"{schema}.{name}").agg(
             F.lit(name).alias("relation_name"),
@@ -195,7 +195,7 @@ def fact_sales_upsert(
     orders = FolderSource(spark, source_dir).read(ORDERS)
     table = current_sales_table(Warehouse(spark))
     for start, end in pairwise([None, *cuts, None]):
-        upsert_orders(table, _loaded_between(orders, start, end), load=f"{start or ''}..{end or ''}")
+        upsert_orders(table, loaded_between(orders, start, end), load=f"{start or ''}..{end or ''}")
     return table.read()
 
 
@@ -204,7 +204,7 @@ def monthly_sales_restatement(spark: SparkSession, source_dir: str, built_at: da
     source, warehouse = FolderSource(spark, source_dir), Warehouse(spark)
     build_warehouse(source.before(built_at), warehouse, built_at.date(), only=["monthly_sales"])
     orders = source.read(ORDERS)
-    arrived = FACT_SALES.stage(_loaded_between(orders, built_at, None))
+    arrived = FACT_SALES.stage(loaded_between(orders, built_at, None))
     return restate_months(warehouse.table("monthly_sales"), FACT_SALES.stage(orders), arrived)
 
 
@@ -232,10 +232,4 @@ def customer_version_lookup(spark: SparkSession, source_dir: str, customer_id: i
     """Backfill the stored history from all extracts at once, and fetch every version of one customer from it."""
     warehouse = Warehouse(spark)
     merge_extracts(warehouse, FolderSource(spark, source_dir).read(CUSTOMER_EXTRACTS))
-    return history_table(warehouse).read().where(F.col("customer_id") == customer_id)
-
-
-def _loaded_between(rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
-    if start is not None:
-        rows = rows.where(F.col(LOADED_AT) >= wall_clock(start))
-    return rows if end is None else rows.where(F.col(LOADED_AT) < wall_clock(end))
+    return customer_versions(warehouse, customer_id)

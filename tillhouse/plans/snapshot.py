@@ -35,6 +35,11 @@ def rejects_table(warehouse: Warehouse) -> Table:
     return warehouse.table("dim_customer_snapshot_rejects", AUDIT_SCHEMA, partition_by=run, rebalance=False)
 
 
+def customer_versions(warehouse: Warehouse, customer_id: int) -> DataFrame:
+    """Every stored version of one customer."""
+    return history_table(warehouse).read().where(F.col("customer_id") == customer_id)
+
+
 def run_times(extracts: DataFrame) -> list[datetime]:
     """When the extracts were taken, oldest first."""
     return sorted(row[0] for row in extracts.select(EXTRACTED_AT).distinct().collect())

@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, TimestampNTZType
 
-from tillhouse.functions.dates import epoch_micros
-from tillhouse.functions.money import MONEY, line_net, or_zero, total
+from tillhouse.functions.dates import epoch_micros, month_of
+from tillhouse.functions.money import MONEY, line_net, or_zero, share, total, total_or_zero
+from tillhouse.operators.frames import stack
+from tillhouse.operators.versions import newest
 from tillhouse.sources.schemas import CUSTOMERS, EMPLOYEES, INVENTORY, LOADED_AT, ORDER_ITEMS, ORDERS, PRODUCTS, STORES
+from tillhouse.storage.scratch import materialize
 
 # Each child table with a parent whose id it carries, under the same column name.
 FOREIGN_KEYS = (
@@ -76,6 +79,32 @@ def amount_mismatches(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def double_counted_sales(orders: DataFrame) -> DataFrame:
+    """Per month, the revenue of all raw order rows, split into exact repeats, superseded versions and current rows.
+
+    The marts count every row, so ``overstatement`` is how far above the current orders their revenue lies.
+    """
+    month, amount = month_of("order_timestamp").alias("sales_month"), F.col("total_order_amount")
+    rows = orders.select("order_id", LOADED_AT, month, amount)
+    versions = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+    amounts = [
+        versions.select("sales_month", (amount * F.col("copies")).alias("reported"), amount.alias("once")),
+        newest(versions, "order_id", LOADED_AT).select("sales_month", amount.alias("current")),
+    ]
+    reported, once, current = (total_or_zero(name) for name in ("reported", "once", "current"))
+    return (
+        stack(amounts)
+        .groupBy("sales_month")
+        .agg(
+            reported.alias("reported_sales"),
+            (reported - once).alias("repeated_sales"),
+            (once - current).alias("superseded_sales"),
+            current.alias("current_sales"),
+            share(reported - current, current).alias("overstatement"),
+        )
+    )
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """Nulls, distinct values, the most frequent value's count, blanks and longest text for every column.
 

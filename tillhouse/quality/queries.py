@@ -37,6 +37,11 @@ def order_amount_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     return audits.amount_mismatches(source.current(ORDERS), source.current(ORDER_ITEMS))
 
 
+def double_counted_sales(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of each month's revenue in the marts comes from repeated and superseded order rows."""
+    return audits.double_counted_sales(open_source(spark, source).read(ORDERS))
+
+
 def raw_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, distinct values, skew, blanks and text length for every column of every raw table."""
     tables = _raw_tables(spark, source)

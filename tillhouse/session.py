@@ -10,11 +10,12 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these settings. Adaptive execution splits hot join keys, and RocksDB keeps the state of
-# streaming aggregates off the heap.
+# No result depends on these settings. Adaptive execution splits hot join keys, the larger cache spares repeated
+# batches from compiling their plans again, and RocksDB keeps the state of streaming aggregates off the heap.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

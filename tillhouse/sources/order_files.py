@@ -7,10 +7,11 @@ against patterns before they are cast.
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, LongType, TimestampNTZType
 
+from tillhouse.functions.dates import utc_wall_clock
 from tillhouse.sources.schemas import LOADED_AT, ORDERS
 
 HEADER_START = f"{ORDERS.key}|"
@@ -23,6 +24,19 @@ _TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2
 _AMOUNT_PATTERN = r"\A-?[0-9]{1,10}(\.[0-9]{1,2})?\z"
 
 
+def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the text files in a folder, with the columns of ``order_export_lines``.
+
+    A file counts as received when it was last changed, in UTC. Line ids are unique within one reading.
+    """
+    return spark.read.text(folder).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("line_text"),
+        utc_wall_clock("_metadata.file_modification_time").alias("received_at"),
+    )
+
+
 def parse_order_lines(lines: DataFrame) -> DataFrame:
     """Each data line with either its typed order columns, or a ``reject_reason`` and its ``line_text``.
 

@@ -10,8 +10,10 @@ from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.defaults import RAW_SCHEMA
+from tillhouse.functions.dates import wall_clock
 from tillhouse.operators.versions import newest
 from tillhouse.sources.schemas import LOADED_AT, InputTable
 from tillhouse.storage.catalog import parquet_relation
@@ -50,8 +52,7 @@ class RawSource(ABC):
 
     def read(self, table: InputTable) -> DataFrame:
         """Every row, with repeats and resent versions."""
-        rows = self._scan(table)
-        return rows if self.loaded_before is None else rows.where(self._visible())
+        return loaded_between(self._scan(table), None, self.loaded_before)
 
     def current(self, table: InputTable) -> DataFrame:
         """The newest row of every id, once."""
@@ -64,14 +65,13 @@ class RawSource(ABC):
     def select_sql(self, table: InputTable, columns: str) -> str:
         """A SELECT over the rows of :meth:`read`, for views that must see later loads too."""
         query = f"SELECT {columns} FROM {self._relation(table)}"
-        return query if self.loaded_before is None else f"{query} WHERE {self._visible()}"
+        if self.loaded_before is None:
+            return query
+        return f"{query} WHERE {LOADED_AT} < TIMESTAMP_NTZ '{self.loaded_before.isoformat()}'"
 
     def _newest(self, table: InputTable) -> DataFrame:
         return newest(self.read(table), table.key, LOADED_AT)
 
-    def _visible(self) -> str:
-        return f"{LOADED_AT} < TIMESTAMP_NTZ '{self.loaded_before.isoformat()}'"
-
 
 class FolderSource(RawSource):
     """A folder that holds each table as ``<name>.parquet``, a file or a folder of files."""
@@ -124,6 +124,13 @@ class RawLayerSource(RawSource):
         return stored.name
 
 
+def loaded_between(rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    """The raw rows loaded from ``start`` until before ``end``; None leaves that side open."""
+    if start is not None:
+        rows = rows.where(F.col(LOADED_AT) >= wall_clock(start))
+    return rows if end is None else rows.where(F.col(LOADED_AT) < wall_clock(end))
+
+
 Source = str | RawSource
 
 

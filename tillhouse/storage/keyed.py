@@ -44,7 +44,7 @@ class KeyedTable:
         """The current row of every key."""
         version = self.changes.current()
         rows = self.changes.read(version=version)
-        if len(version.folders) > 1:
+        if version.number > 1:
             rows = newest(rows, self._key, _CHANGE)
         return rows.drop(_CHANGE).where(self._visible)
 

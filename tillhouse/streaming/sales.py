@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import AUDIT_SCHEMA, LIVE_SCHEMA
-from tillhouse.functions.dates import EPOCH, day_of, epoch_micros, hours, quarterly, wall_clock
+from tillhouse.functions.dates import EPOCH, day_of, epoch_micros, hours, quarterly, utc_wall_clock, wall_clock
 from tillhouse.functions.money import total, total_or_zero
 from tillhouse.models.sales import order_month, with_average_basket
 from tillhouse.models.staging import FACT_SALES
@@ -84,7 +84,8 @@ def keep_store_revenue_windows(
         .withWatermark("instant", f"{grace_hours} hours")
         .groupBy("store_id", F.window("instant", f"{days} days", "1 day"))
         .agg(F.count("*").alias("order_rows"), total_or_zero("total_order_amount").alias("revenue"))
-        .select("store_id", _window_edge("start"), _window_edge("end"), "order_rows", "revenue")
+        .withColumns({"window_start": utc_wall_clock("window.start"), "window_end": utc_wall_clock("window.end")})
+        .select("store_id", "window_start", "window_end", "order_rows", "revenue")
     )
     table = KeyedTable(warehouse, "store_revenue_windows", ["store_id", "window_start"], LIVE_SCHEMA)
     run_streams(
@@ -122,7 +123,3 @@ def monitor_order_quality(
         interval=interval,
     )
     return table.read()
-
-
-def _window_edge(edge: str) -> Column:
-    return F.timestamp_add("SECOND", F.unix_seconds(f"window.{edge}"), wall_clock(EPOCH)).alias(f"window_{edge}")
