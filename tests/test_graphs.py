@@ -69,6 +69,16 @@ def test_giant_baskets_are_counted_without_listing_their_pairs(spark):
     assert tuples(degrees.groupBy("neighbours").count()) == [(1, 1), (size - 1, size - 1), (size, 1)]
 
 
+def test_baskets_that_span_several_blocks_are_counted_exactly(spark):
+    chance = random.Random(6)
+    listed = [sorted(chance.sample(range(1500), size)) for size in (20, 200, 300, 400, 600, 800)]
+    counts = Counter(pair for basket in listed for pair in combinations(basket, 2))
+    baskets = Baskets.of(members_of(spark, listed))
+    assert tuples(baskets.frequent_pairs(3)) == sorted((*pair, count) for pair, count in counts.items() if count >= 3)
+    neighbours = Counter(item for pair in counts for item in pair)
+    assert dict(tuples(BasketGraph(baskets).degrees(), "item", "neighbours")) == neighbours
+
+
 def test_components_of_a_long_chain_a_hub_and_loners(spark):
     chain = random.Random(4).sample(range(300), 300)
     edges = [*zip(chain, chain[1:], strict=False), *((500, spoke) for spoke in range(400, 450)), (600, 600), (400, 500)]

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tests.support import frame, raw, tuples
-from tillhouse.functions.dates import add_months, month_ends
+from tillhouse.functions.dates import add_months, month_ends, quarterly, quarters_from
 from tillhouse.functions.rules import STOCK_POLICY, VALUE_TIERS
 from tillhouse.models.customers import customer_sales, customers_rfm
 from tillhouse.models.inventory import latest_stock, recent_orders, sales_velocity
@@ -103,6 +103,13 @@ def test_month_arithmetic():
     assert month_ends(AS_OF, 1) == [AS_OF]
 
 
+def test_the_quarters_from_a_day_on_hold_every_later_date(spark):
+    days = ["2024-12-31", "2025-03-31", "2025-04-01", "2099-12-31", "9999-12-31"]
+    labelled = frame(spark, "day date", [(day,) for day in days]).withColumn("part", F.expr(quarterly("day")))
+    kept = [str(day) for day, part in tuples(labelled) if str(part) in quarters_from(date(2025, 3, 31))]
+    assert kept == days[1:]
+
+
 def test_revenue_reconciliation_catches_a_cent_and_if_strict_an_empty_fact(spark):
     orders = raw(spark, ORDERS, {"order_id": 1, "total_order_amount": "10.00"})
     drifted = raw(spark, ORDERS, {"order_id": 1, "total_order_amount": "10.01"})

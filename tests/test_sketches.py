@@ -136,6 +136,13 @@ def test_shared_customers_of_every_two_stores(spark, folder):
     assert found.approx_shared.between(0, found.approx_either).all()
 
 
+def test_quantiles_hold_when_many_partial_sketches_are_merged(spark):
+    amounts = spark.range(1, 1_000_001, 1, 50).select((F.col("id") / 100).cast("decimal(12,2)"))
+    sales = amounts.toDF("total_order_amount").withColumns({"store_id": F.lit(1), "order_date": F.lit(AS_OF)})
+    (found,) = tuples(sketches.order_value_quantiles(sales), "p50", "p90", "p99")
+    assert [float(estimate) for estimate in found] == pytest.approx([5000, 9000, 9900], abs=20)
+
+
 def test_a_crowd_is_estimated_as_well_as_a_handful(crowd):
     totals = sketches.buyer_totals(sketches.buyer_sketches(crowd)).where("store_id IS NULL AND sales_month IS NULL")
     assert tuples(totals, "order_rows", "approx_buyers") == [(400_000, pytest.approx(301_000, rel=0.03))]

@@ -20,7 +20,10 @@ HLL_BITS = 14
 THETA_BITS = 14
 
 # A quantile's position is off by at most one part in this many rows.
-QUANTILE_ACCURACY = 10000
+QUANTILE_ACCURACY = 2000
+
+# Every reading task sends a sketch per store. This many tasks share the merging of one store's sketches.
+_MERGE_LANES = 128
 
 
 def buyer_sketches(sales: DataFrame) -> DataFrame:
@@ -150,8 +153,11 @@ def store_overlap(sales: DataFrame) -> DataFrame:
     """
     sketches = (
         sales.dropna(subset=["store_id", "customer_id"])
-        .groupBy("store_id")
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("store_id", "lane")
         .agg(F.theta_sketch_agg("customer_id", THETA_BITS).alias("customers"))
+        .groupBy("store_id")
+        .agg(F.theta_union_agg("customers", THETA_BITS).alias("customers"))
     )
     stores = with_rank(sketches, "place", order=["store_id"])
     earlier_places = F.explode(F.sequence(F.lit(1), F.col("place") - 1))

@@ -2,12 +2,15 @@
 
 import calendar
 from datetime import date, datetime, time, timedelta
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
 
+_PARTITIONED_YEARS = range(2000, 2100)
+
 
 def midnight(day: date) -> datetime:
     """The start of a day."""
@@ -77,5 +80,15 @@ def utc_wall_clock(instant: str) -> Column:
 
 
 def quarterly(day: str) -> str:
-    """SQL for the quarter in which a date falls, such as 20252, for use as a partition; 0 if there is no date."""
-    return f"coalesce(year({day}) * 10 + quarter({day}), 0)"
+    """SQL for the quarter in which a date falls, such as 20252, for use as a partition.
+
+    Missing dates and those of other centuries share partition 0, so stray values cannot multiply the partitions.
+    """
+    in_range = f"year({day}) BETWEEN {_PARTITIONED_YEARS[0]} AND {_PARTITIONED_YEARS[-1]}"
+    return f"if({in_range}, year({day}) * 10 + quarter({day}), 0)"
+
+
+def quarters_from(first: date) -> set[str]:
+    """The :func:`quarterly` partitions that can hold ``first`` or any later day."""
+    quarters, start = product(_PARTITIONED_YEARS, (1, 2, 3, 4)), (first.year, first.month)
+    return {"0"} | {f"{year}{quarter}" for year, quarter in quarters if (year, 3 * quarter) >= start}

@@ -1,8 +1,9 @@
 """Exact co-occurrence of items in baskets of any size.
 
-Listing a basket's pairs is quadratic in its size, so only *narrow* baskets are expanded, which bounds the pairs per
-input row. *Wide* baskets stay as rows. They are asked whether they hold a pair that is already a candidate, and they
-propose candidates of their own only where a pair could be frequent through wide baskets alone.
+Listing a basket's pairs is quadratic in its size, so only *narrow* baskets are listed in full, which bounds the pairs
+per input row. *Wide* baskets stay as rows and go through prefix filtering: if a pair needs n baskets, each item
+skips its n - 1 largest. A frequent pair is then still listed at least once, and a few giant baskets list nothing.
+What was skipped is made up by asking at most n - 1 baskets about each listed pair.
 """
 
 from dataclasses import dataclass
@@ -66,58 +67,61 @@ class Baskets:
 
     def narrow_pair_counts(self) -> DataFrame:
         """Items ``a`` < ``b`` with the number of narrow ``baskets`` that hold both."""
-        return self._narrow_pairs().groupBy(*self.scope, "a", "b").agg(F.count("*").alias("baskets"))
+        return self._counted(self._narrow_pairs())
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """Items ``a`` < ``b`` with the number of ``baskets`` that hold both, if that is at least ``min_baskets``."""
-        pair = [*self.scope, "a", "b"]
-        counts = self.narrow_pair_counts()
+        counts = self._counted(self._listed_pairs(min_baskets))
         if self.wide is not None:
-            proposed = stack([counts, self._wide_candidates(min_baskets)])
-            candidates = materialize(proposed.groupBy(*pair).agg(F.sum("baskets").alias("baskets")))
-            hits = self.wide_holders(candidates).select(*pair, F.lit(1).alias("baskets"))
-            counts = stack([candidates, hits]).groupBy(*pair).agg(F.sum("baskets").alias("baskets"))
+            listed = materialize(counts)
+            both = stack([listed, self._counted(self._skipped_pairs(listed, min_baskets))])
+            counts = both.groupBy(*self.scope, "a", "b").agg(F.sum("baskets").alias("baskets"))
         return counts.where(F.col("baskets") >= min_baskets)
 
-    def holders(self, pairs: DataFrame) -> DataFrame:
-        """Each row of ``pairs`` once for every ``basket`` that holds both its items."""
-        held = self._narrow_pairs()
+    def holders(self, pairs: DataFrame, min_baskets: int) -> DataFrame:
+        """Each of the :meth:`frequent_pairs` once for every ``basket`` that holds it."""
+        held = self._listed_pairs(min_baskets)
         if self.wide is not None:
-            held = stack([held, self.wide_holders(pairs)])
+            held = stack([held, self._skipped_pairs(pairs, min_baskets)])
         return skew_join(held, pairs, [*self.scope, "a", "b"])
 
-    def wide_holders(self, pairs: DataFrame) -> DataFrame:
-        """The ``basket``, ``a`` and ``b`` of every wide basket that holds one of ``pairs``.
-
-        Only the wide baskets of the pair's rarer item are visited.
-        """
-        item = [*self.scope, "item"]
-        members = self.wide.drop("size")
-        spread = members.groupBy(*item).agg(F.count("*").alias("spread"))
-        rarer, commoner = _rarer_first("spread")
-        probes = self._with_both(pairs.select(*self.scope, "a", "b"), spread, "spread")
-        visits = skew_join(probes.withColumn("item", rarer), members, item)
-        found = skew_join(visits.withColumn("item", commoner), members, [*item, "basket"], "semi")
-        return found.select(*self.scope, "basket", "a", "b")
-
     def _narrow_pairs(self) -> DataFrame:
         firsts = self.narrow.select("*", F.posexplode("items").alias("position", "a"))
         later = F.slice("items", F.col("position") + 2, F.size("items"))
         return firsts.select(*self.scope, "basket", "a", F.explode(later).alias("b"))
 
-    def _wide_candidates(self, min_baskets: int) -> DataFrame:
-        """Pairs that might share ``min_baskets`` wide baskets, by prefix filtering.
-
-        The smallest basket that such a pair shares is not among the ``min_baskets`` - 1 largest of either item. So
-        each item skips those, and a few giant baskets propose nothing at all.
-        """
-        item, basket = [*self.scope, "item"], [*self.scope, "basket"]
+    def _skipped(self, min_baskets: int) -> DataFrame:
+        """The rows of each item's ``min_baskets`` - 1 largest wide baskets, with the ``turn`` that orders them."""
         # Spark applies the limit on this rank before the shuffle too, so a ubiquitous item is no hot group.
-        place = F.row_number().over(Window.partitionBy(*item).orderBy(F.desc("size"), "basket"))
-        largest = self.wide.withColumn("place", place).where(F.col("place") < min_baskets)
-        rest = self.wide.join(largest, [*item, "basket"], "anti")
-        firsts, seconds = (rest.select(*basket, F.col("item").alias(side)) for side in "ab")
-        return skew_join(firsts, seconds, basket, where=F.col("a") < F.col("b")).drop("basket")
+        place = F.row_number().over(Window.partitionBy(*self.scope, "item").orderBy("turn"))
+        ordered = self.wide.withColumn("turn", F.struct(-F.col("size"), "basket"))
+        return ordered.withColumn("place", place).where(F.col("place") < min_baskets)
+
+    def _listed_pairs(self, min_baskets: int) -> DataFrame:
+        """Items ``a`` < ``b`` with every ``basket`` that holds both and that neither skips."""
+        if self.wide is None:
+            return self._narrow_pairs()
+        basket = [*self.scope, "basket"]
+        rest = self.wide.join(self._skipped(min_baskets), [*basket, "item"], "anti")
+        firsts, seconds = (rest.withColumnRenamed("item", side) for side in "ab")
+        paired = join_in_blocks(firsts, seconds, basket).where(F.col("a") < F.col("b"))
+        return stack([self._narrow_pairs(), paired.drop("size")])
+
+    def _skipped_pairs(self, pairs: DataFrame, min_baskets: int) -> DataFrame:
+        """The given pairs with every ``basket`` that holds both items and that either skips.
+
+        All items skip baskets in the same order, so the item that got further has skipped every one of these.
+        """
+        item, skipped = [*self.scope, "item"], self._skipped(min_baskets)
+        reach = skipped.groupBy(*item).agg(F.max("turn").alias("reach"))
+        nearer, further = _smaller_first("reach")
+        probes = self._with_both(pairs.select(*self.scope, "a", "b"), reach, "reach")
+        visits = skew_join(probes.withColumn("item", further), skipped.select(*item, "basket"), item)
+        found = skew_join(visits.withColumn("item", nearer), self.wide, [*item, "basket"], "semi")
+        return found.select(*self.scope, "basket", "a", "b")
+
+    def _counted(self, pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy(*self.scope, "a", "b").agg(F.count("*").alias("baskets"))
 
     def _with_both(self, pairs: DataFrame, per_item: DataFrame, column: str) -> DataFrame:
         for side in "ab":
@@ -142,32 +146,23 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int, narrow_limi
         levels.append(pairs.select(F.sort_array(F.array(*prefix, "a", "b")).alias("items"), "baskets"))
         if is_last:
             break
-        rarer, commoner = _rarer_first("support")
-        filed = baskets.holders(pairs).select(*prefix, rarer.alias(f"prefix_{size}"), "basket", commoner.alias("item"))
+        head, (rarer, commoner) = f"prefix_{size}", _smaller_first("support")
+        filed = baskets.holders(pairs, min_baskets).select(*prefix, rarer.alias(head), "basket", commoner.alias("item"))
         # Baskets only shrink from one level to the next.
-        baskets = Baskets.of(filed, None if baskets.wide is None else narrow_limit, (*prefix, f"prefix_{size}"))
+        baskets = Baskets.of(filed, None if baskets.wide is None else narrow_limit, (*prefix, head))
     return stack(levels)
 
 
-def companion_counts(wide: DataFrame) -> DataFrame:
-    """For each ``item`` of the wide baskets, how many other items (``neighbours``) share at least one of them.
+def join_in_blocks(left: DataFrame, right: DataFrame, basket: list[str]) -> DataFrame:
+    """Join rows of the same wide basket; both sides carry its ``size``.
 
-    An item's largest basket is counted by its size and never opened. Items that lie in exactly the same baskets,
-    going by a 128-bit fingerprint, are represented by one of them when the others are searched.
+    The right side of a basket is cut into narrow blocks, and the left side is sent to each. The work of one basket
+    is thus spread over as many tasks as it needs.
     """
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low")))
-    items = wide.groupBy("item").agg(fingerprint.alias("kind"), F.max(F.struct("size", "basket")).alias("largest"))
-    kinds = items.groupBy("kind", F.col("largest.basket").alias("home")).agg(
-        F.min("item").alias("item"), F.count("*").alias("weight")
-    )
-    stand_ins = materialize(skew_join(wide.drop("size"), kinds, "item"))
-
-    away = stand_ins.where(F.col("basket") != F.col("home")).select("basket", "kind", "home")
-    met = skew_join(away, stand_ins.select("basket", "item", "weight"), "basket").drop("basket").distinct()
-    at_home = stand_ins.select(F.col("basket").alias("home"), "item")
-    further = skew_join(met, at_home, ["home", "item"], "anti").groupBy("kind").agg(F.sum("weight").alias("further"))
-    neighbours = F.col("largest.size") - 1 + or_zero("further")
-    return skew_join(items, further, "kind", "left").select("item", neighbours.alias("neighbours"))
+    blocks = F.ceil(F.col("size") / NARROW_LIMIT)
+    everywhere = left.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    placed = right.withColumn("_block", F.pmod(F.xxhash64(*right.columns), blocks)).drop("size")
+    return skew_join(everywhere, placed, [*basket, "_block"]).drop("_block")
 
 
 def _over(limit: int, members: DataFrame, basket: list[str]) -> DataFrame:
@@ -175,7 +170,7 @@ def _over(limit: int, members: DataFrame, basket: list[str]) -> DataFrame:
     return members.groupBy(*basket).agg(F.count("*").alias("size")).where(F.col("size") > limit)
 
 
-def _rarer_first(count: str) -> tuple[Column, Column]:
-    """The two items of a pair, starting with the one that has the smaller ``<count>_a`` or ``<count>_b``."""
-    a, b, a_is_rarer = F.col("a"), F.col("b"), F.col(f"{count}_a") <= F.col(f"{count}_b")
-    return F.when(a_is_rarer, a).otherwise(b), F.when(a_is_rarer, b).otherwise(a)
+def _smaller_first(measure: str) -> tuple[Column, Column]:
+    """The two items of a pair, starting with the one that has the smaller of ``<measure>_a`` and ``<measure>_b``."""
+    a, b, in_order = F.col("a"), F.col("b"), F.col(f"{measure}_a") <= F.col(f"{measure}_b")
+    return F.when(in_order, a).otherwise(b), F.when(in_order, b).otherwise(a)

@@ -1,9 +1,9 @@
 """Weighted PageRank on the graph in which two items are linked once for every basket that holds both."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.operators.baskets import Baskets, companion_counts
+from tillhouse.operators.baskets import Baskets, join_in_blocks
 from tillhouse.operators.frames import both_ways, stack
 from tillhouse.operators.joins import skew_join
 from tillhouse.storage.scratch import materialize
@@ -13,21 +13,14 @@ class BasketGraph:
     """Narrow baskets become weighted edges. A wide basket stays a list of members that all pass to each other."""
 
     def __init__(self, baskets: Baskets):
-        self._baskets = baskets
+        self._wide = baskets.wide
         self._edges = materialize(baskets.narrow_pair_counts())
 
     def degrees(self) -> DataFrame:
         """Each linked ``item`` with its number of ``neighbours`` and its ``strength``, the sum of its weights."""
-        end = F.explode(F.array("a", "b")).alias("item")
-        wide = self._baskets.wide
-        parts = [self._edges.select(end, F.lit(1).alias("neighbours"), F.col("baskets").alias("strength"))]
-        if wide is not None:
-            counted_twice = self._baskets.wide_holders(self._edges).select("a", "b").distinct()
-            parts += [
-                wide.select("item", (F.col("size") - 1).alias("strength")),
-                companion_counts(wide),
-                counted_twice.select(end, F.lit(-1).alias("neighbours")),
-            ]
+        parts = [self._edges.select(_either_end(), F.lit(1).alias("neighbours"), F.col("baskets").alias("strength"))]
+        if self._wide is not None:
+            parts += [self._wide.select("item", (F.col("size") - 1).alias("strength")), self._wide_neighbours()]
         totals = [F.sum(name).alias(name) for name in ("neighbours", "strength")]
         return stack(parts).groupBy("item").agg(*totals)
 
@@ -35,12 +28,47 @@ class BasketGraph:
         """Rows of ``item`` and ``inflow`` that add up, per item, to the weighted sum of its neighbours' ``value``."""
         sent = skew_join(self._edges.select(both_ways("item", "target"), "baskets"), values, "item")
         parts = [sent.select(F.col("target").alias("item"), (F.col("baskets") * F.col("value")).alias("inflow"))]
-        if self._baskets.wide is not None:
-            members = skew_join(self._baskets.wide, values, "item")
+        if self._wide is not None:
+            members = skew_join(self._wide, values, "item")
             pooled = skew_join(members, members.groupBy("basket").agg(F.sum("value").alias("pool")), "basket")
             parts.append(pooled.select("item", (F.col("pool") - F.col("value")).alias("inflow")))
         return stack(parts)
 
+    def _wide_neighbours(self) -> DataFrame:
+        """Rows that add up, per ``item``, to the ``neighbours`` that it has through wide baskets alone.
+
+        An item's largest basket, its *home*, is counted by its size and never opened. Items that lie in exactly the
+        same baskets, going by a 128-bit fingerprint, are of one *kind* and search their other baskets together.
+        """
+        halves = [F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low")]
+        largest = F.max(F.struct(F.col("size").alias("home_size"), F.col("basket").alias("home")))
+        described = self._wide.groupBy("item").agg(F.struct(*halves).alias("kind"), largest.alias("largest"))
+        items = materialize(described.select("item", "kind", "largest.*"))
+        kinds = materialize(skew_join(self._wide, items, "item").groupBy("basket", "size", "kind", "home").count())
+
+        others = kinds.select("basket", "size", F.col("kind").alias("other"), "count")
+        at_home = others.select(F.col("basket").alias("home"), "other")
+        away = kinds.where(F.col("basket") != F.col("home")).drop("count")
+        met = join_in_blocks(away, others, ["basket"]).drop("basket", "size").distinct()
+        only_away = materialize(skew_join(met, at_home, ["home", "other"], "anti"))
+
+        edges = skew_join(self._edges, items.withColumnRenamed("item", "a"), "a")
+        edges = skew_join(edges, items.select(F.col("item").alias("b"), F.col("kind").alias("other")), "b")
+        also_narrow = [
+            skew_join(edges, at_home, ["home", "other"], "semi"),
+            skew_join(edges, only_away, ["kind", "other"], "semi"),
+        ]
+        parts = [
+            items.withColumn("neighbours", F.col("home_size") - 1),
+            skew_join(items, only_away.groupBy("kind").agg(F.sum("count").alias("neighbours")), "kind"),
+            stack(also_narrow).select(_either_end(), F.lit(-1).alias("neighbours")),
+        ]
+        return stack(parts).select("item", "neighbours")
+
+
+def _either_end() -> Column:
+    return F.explode(F.array("a", "b")).alias("item")
+
 
 def pagerank(graph: BasketGraph, damping: float = 0.85, tolerance: float = 1e-8, max_steps: int = 200) -> DataFrame:
     """The graph's degrees plus a ``score`` whose relative error is at most ``tolerance`` for every item.

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import STAGING_SCHEMA
+from tillhouse.functions.dates import quarters_from
+from tillhouse.functions.rules import STOCK_POLICY
 from tillhouse.models import customers, inventory, sales
 from tillhouse.models.staging import (
     DIM_ORDER_ITEMS,
@@ -126,13 +128,14 @@ class _Build:
             case "top_products_per_cat":
                 return sales.top_products_per_cat(self._star(DIM_PRODUCTS), self._star(DIM_ORDER_ITEMS))
             case "inventory_health":
-                inputs = [self._star(table) for table in (DIM_ORDER_ITEMS, FACT_SALES, DIM_PRODUCTS)]
+                recent_sales = self._star(FACT_SALES, quarters_from(STOCK_POLICY.pace_start(self._as_of)))
+                inputs = [self._star(DIM_ORDER_ITEMS), recent_sales, self._star(DIM_PRODUCTS)]
                 return inventory.inventory_health(self._source.read(INVENTORY), *inputs, self._as_of)
             case _:
                 query = calendar_sql(self._as_of) if name == DIM_TIME else _STAR[name].view_sql(self._source)
                 return self._warehouse.publish_view(f"stg_{name}", query, STAGING_SCHEMA)
 
-    def _star(self, table: StarTable) -> DataFrame:
+    def _star(self, table: StarTable, partitions: Collection[str] | None = None) -> DataFrame:
         if table.name in self._attempt.tables:
-            return self._warehouse.table(table.name).read()
+            return self._warehouse.table(table.name).read(partitions)
         return table.read(self._source)
