@@ -44,12 +44,14 @@ def arrow_rows(schema: StructType, rows: Iterable[dict]) -> pa.Table:
 def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of tuples, with columns declared as in SQL."""
     schema = StructType.fromDDL(columns)
-    return spark.createDataFrame(arrow_rows(schema, (dict(zip(schema.names, row, strict=True)) for row in rows)), schema)
+    named = (dict(zip(schema.names, row, strict=True)) for row in rows)
+    return spark.createDataFrame(arrow_rows(schema, named), schema)
 
 
 def raw(spark: SparkSession, table: InputTable, *rows: dict) -> DataFrame:
     """Rows of an input table, loaded at the start of 2025 unless they say otherwise."""
-    return spark.createDataFrame(arrow_rows(table.schema, ({LOADED_AT: "2025-01-01"} | row for row in rows)), table.schema)
+    loaded = ({LOADED_AT: "2025-01-01"} | row for row in rows)
+    return spark.createDataFrame(arrow_rows(table.schema, loaded), table.schema)
 
 
 def write_tables(folder: Path, tables: dict[InputTable, list[dict]]) -> str:

@@ -45,7 +45,8 @@ def test_a_restart_keeps_the_first_attempts_business_day_and_cut_off(source, war
     with stopped_before_publishing("dwh.customers_segmentation"):
         build_warehouse(source.before(FEBRUARY), warehouse, date(2025, 1, 31), only=["customers_segmentation"])
     resume_build(source, warehouse)
-    assert tuples(warehouse.table("customers_segmentation").read(), "total_spend", "days_since_last_order") == [(10, 30)]
+    segmentation = warehouse.table("customers_segmentation").read()
+    assert tuples(segmentation, "total_spend", "days_since_last_order") == [(10, 30)]
 
 
 def test_a_night_can_be_rerun_whether_it_stopped_or_finished(source, warehouse):

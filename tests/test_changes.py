@@ -82,7 +82,8 @@ def test_upserts_give_the_same_table_in_any_order_and_after_a_stop(spark, wareho
 
 def test_a_restated_mart_equals_a_rebuilt_one_and_keeps_untouched_months(spark, warehouse):
     earlier = FACT_SALES.stage(raw(spark, ORDERS, order(1, "2024-01-05", 1), order(2, "2024-02-05", 2)))
-    arrived = FACT_SALES.stage(raw(spark, ORDERS, order(1, "2024-01-31", 5), order(3, "2024-03-01", 3), order(4, None, 4)))
+    late = raw(spark, ORDERS, order(1, "2024-01-31", 5), order(3, "2024-03-01", 3), order(4, None, 4))
+    arrived = FACT_SALES.stage(late)
     mart = warehouse.table("monthly_sales")
     mart.replace(monthly_sales(earlier))
     # February's sale is withheld, so its row can only come from the stored mart.
@@ -100,7 +101,8 @@ def test_an_update_changes_only_matching_rows_and_survives_a_stop(spark, warehou
 
     for _ in range(2):
         update_table(table, northern, values)
-    assert tuples(table.read(), "customer_id", "customer_name", "region") == [(1, "north", "Far North"), (2, None, None)]
+    updated = tuples(table.read(), "customer_id", "customer_name", "region")
+    assert updated == [(1, "north", "Far North"), (2, None, None)]
     assert table.current().number == 2
 
 

@@ -49,7 +49,8 @@ def test_from_generated_data_to_history_and_a_failing_test(run, warehouse, tmp_p
     run("build", "--only", "fact_sales", "--as-of", "2025-06-30")
     assert run("test") == 0
 
-    run("sql", "SELECT count(*) FROM staging.stg_fact_sales JOIN dwh.fact_sales USING (order_id)", "--output", tmp_path / "n")
+    statement = "SELECT count(*) FROM staging.stg_fact_sales JOIN dwh.fact_sales USING (order_id)"
+    run("sql", statement, "--output", tmp_path / "n")
     assert tuples(warehouse.spark.read.parquet(str(tmp_path / "n"))) == [(300,)]
 
 
@@ -81,7 +82,8 @@ def test_order_files_load_from_a_folder_as_they_land(run, warehouse, tmp_path, c
     folder.mkdir()
     for number in (1, 2):
         # Made-up files with a header, a good line and a damaged one.
-        (folder / f"{number}.txt").write_text(f"order_id|customer_id\n{number}|||2025-05-01 10:00:00|||||||\ncut|short\n")
+        lines = ["order_id|customer_id", f"{number}|||2025-05-01 10:00:00|||||||", "cut|short"]
+        (folder / f"{number}.txt").write_text("\n".join(lines))
         run("load-files", "--files", folder)
     run("compact", "--max-folders", 1)
 

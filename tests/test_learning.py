@@ -132,7 +132,8 @@ def test_a_forecast_ignores_what_happened_after_its_cutoff(answer, sample, tmp_p
         result = answer(forecast.query, folder)
         return [row[-1] for row in tuples(result.drop(result.columns[-2]))]
 
-    assert estimates(without_later_rows(sample, forecast.cutoff, tmp_path)) == pytest.approx(estimates(sample), rel=1e-9)
+    earlier = without_later_rows(sample, forecast.cutoff, tmp_path)
+    assert estimates(earlier) == pytest.approx(estimates(sample), rel=1e-9)
 
 
 def test_churn_is_ranked_well_and_calibrated(answer, sample):
@@ -208,15 +209,18 @@ def test_every_buyer_gets_ten_distinct_new_products_unless_they_run_out(answer,
         WITH owned AS (
             SELECT DISTINCT customer_id, product_id FROM ({PURCHASES})
             WHERE customer_id IS NOT NULL AND order_timestamp < '2025-01-01'
-        ), valid AS (FROM result SEMI JOIN owned USING (product_id) ANTI JOIN owned again USING (customer_id, product_id))
+        ), valid AS (
+            SELECT customer_id, count(DISTINCT product_id) AS products
+            FROM result SEMI JOIN owned USING (product_id) ANTI JOIN owned again USING (customer_id, product_id)
+            GROUP BY ALL
+        )
         SELECT due, coalesce(COLUMNS(['offers', 'ranks', 'last_rank', 'products']), 0) FROM (
             SELECT customer_id, least(10, (SELECT count(DISTINCT product_id) FROM owned) - count(*)) AS due
             FROM owned GROUP BY ALL
         ) FULL JOIN (
             SELECT customer_id, count(*) AS offers, count(DISTINCT offer_rank) AS ranks, max(offer_rank) AS last_rank
             FROM result GROUP BY ALL
-        ) USING (customer_id)
-        LEFT JOIN (SELECT customer_id, count(DISTINCT product_id) AS products FROM valid GROUP BY ALL) USING (customer_id)
+        ) USING (customer_id) LEFT JOIN valid USING (customer_id)
     """
     counts = fetch(folder, statement, answer(queries.product_recommendations, folder)).astype(float)
     assert counts.eq(counts.due, axis=0).all(axis=None)

@@ -14,7 +14,8 @@ LOAD_TIME = datetime(2025, 7, 1, 3)
 
 
 def test_a_delivery_gets_its_load_time_and_loses_only_overlong_rows(spark, warehouse, tmp_path):
-    rows = raw(spark, CUSTOMERS, {"customer_id": 1, "region": "\U0001f33f" * 50}, {"customer_id": 2, "region": " " * 51})
+    fitting, overlong = {"customer_id": 1, "region": "\U0001f33f" * 50}, {"customer_id": 2, "region": " " * 51}
+    rows = raw(spark, CUSTOMERS, fitting, overlong)
     rows.drop("ingestion_date").write.parquet(str(tmp_path / "customers_raw.parquet"))
     source = FolderSource(spark, tmp_path)
 

@@ -43,13 +43,15 @@ def test_asof_join_equals_a_search(scattered):
     chance = random.Random(2)
 
     def draw(count):
-        return [(number, chance.choice([1, 1, 1, 2, None]), chance.choice([None, *range(12)])) for number in range(count)]
+        shelves, times = [1, 1, 1, 2, None], [None, *range(12)]
+        return [(number, chance.choice(shelves), chance.choice(times)) for number in range(count)]
 
     sales, counts = draw(150), draw(12)
     expected = []
     for sale, shelf, sold_at in sales:
         known = [(at, count) for count, place, at in counts if None not in (shelf, sold_at, at) and place == shelf]
-        expected.append((sale, shelf, sold_at, *max((seen for seen in known if seen[0] <= sold_at), default=(None, None))))
+        latest = max((seen for seen in known if seen[0] <= sold_at), default=(None, None))
+        expected.append((sale, shelf, sold_at, *latest))
     found = asof_join(
         frame(scattered, "sale long, shelf long, sold_at long", sales),
         frame(scattered, "count long, shelf long, counted_at long", counts),

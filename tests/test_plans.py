@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_folder, executed_plan
+from tests.support import data_folder, executed_plan, frame, tuples
 from tillhouse import FolderSource
 from tillhouse.analytics.queries import store_monthly_bestsellers
 from tillhouse.models.queries import sales_velocity
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import hot_values, skew_join
 from tillhouse.sources.schemas import ORDERS
 
 
@@ -37,6 +37,22 @@ def test_a_hot_join_key_is_split_even_between_two_aggregates_on_that_key(straine
     assert "skew=true" in executed_plan(skew_join(skewed, dimension, "key", how).groupBy("key").max())
 
 
+def test_copies_of_one_row_are_salted_over_several_tasks(scattered):
+    copies = scattered.range(150_000).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("key"))
+    hot = hot_values(copies, "key")
+    joined = skew_join(copies, scattered.range(10).toDF("key"), "key", "left", hot=hot)
+    per_task = joined.withColumn("task", F.spark_partition_id()).where("key = 7").groupBy("task").count()
+    assert hot == [7]
+    assert per_task.count() > 1
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_salting_changes_no_result(scattered, how):
+    left = frame(scattered, "key long", [(key,) for key in (1, 2, 3, 4, None)] * 9)
+    right = frame(scattered, "key long, label string", [(1, "a"), (1, "b"), (3, "c"), (None, "d")])
+    assert tuples(skew_join(left, right, "key", how, hot=[1, 2, None])) == tuples(left.join(right, "key", how))
+
+
 def test_a_hot_partition_is_written_by_several_tasks(skewed, warehouse):
     table = warehouse.table("skewed", partition_by="key = 0")
     table.replace(skewed)

@@ -50,7 +50,7 @@ SET_ASIDE = {
     queries.stream_quality_monitor: ("negative_orders", "FROM orders_raw WHERE total_order_amount < 0"),
     queries.stream_store_revenue_windows: (
         "untimely_orders",
-        "FROM orders_raw WHERE (ingestion_date BETWEEN order_timestamp AND order_timestamp + INTERVAL 3 DAY) IS NOT true",
+        "FROM orders_raw WHERE (ingestion_date BETWEEN order_timestamp AND order_timestamp + to_days(3)) IS NOT true",
     ),
 }
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import or_zero, total_or_zero
 from tillhouse.models.customers import CUSTOMER_HISTORY
 from tillhouse.operators.history import EXTRACTED_AT
+from tillhouse.operators.joins import hot_values
 from tillhouse.operators.ordered import with_preceding
 
 
@@ -13,7 +14,8 @@ def customer_as_of_order(orders: DataFrame, history: DataFrame) -> DataFrame:
     """Every order row with the name, email and region that its customer had when it was placed."""
     placed = orders.select("order_id", "customer_id", "order_timestamp", "total_order_amount")
     versions = history.select("customer_id", *CUSTOMER_HISTORY.tracked, "valid_from", "valid_to")
-    return CUSTOMER_HISTORY.in_force(placed, versions, at="order_timestamp").drop("valid_to")
+    hot = hot_values(placed, "customer_id")
+    return CUSTOMER_HISTORY.in_force(placed, versions, at="order_timestamp", hot=hot).drop("valid_to")
 
 
 def region_revenue_then_and_now(orders: DataFrame, history: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import line_net, total
+from tillhouse.operators.joins import hot_values
 from tillhouse.operators.star import star_slice, with_dimensions
 
 
@@ -15,6 +16,7 @@ def sales_slice(orders: DataFrame, customers: DataFrame, stores: DataFrame, cale
         {"customer_id": customers, "store_id": stores, "date_id": calendar},
         by=["region", "country", "year", "quarter"],
         measures={"order_count": F.count_distinct("order_id"), "revenue": total("total_order_amount")},
+        hot=hot_values(orders, "customer_id"),
     )
 
 
@@ -37,6 +39,7 @@ def product_slice(
             "net": F.sum(line_net()),
             "priced_units": F.sum(F.when(line_net().isNotNull(), F.col("quantity"))),
         },
+        hot=hot_values(lines, "order_id"),
     )
     return star_slice(
         per_product,
@@ -62,4 +65,5 @@ def inventory_slice(readings: DataFrame, products: DataFrame, stores: DataFrame,
             "empty_readings": F.count_if(F.col("stock_level") <= 0),
             "avg_stock_level": F.avg("stock_level"),
         },
+        hot=hot_values(readings, "product_id"),
     )

@@ -90,7 +90,8 @@ def health_history(
     policy: StockPolicy = STOCK_POLICY,
 ) -> DataFrame:
     """How many products of each store were in each stock status at each month end."""
-    within_pace = F.filter(F.lit(list(month_ends)), lambda end: F.datediff(end, "order_date").between(0, policy.pace_days))
+    ends = F.lit(list(month_ends))
+    within_pace = F.filter(ends, lambda end: F.datediff(end, "order_date").between(0, policy.pace_days))
     pace = (
         sold_lines(lines, orders, first=policy.pace_start(month_ends[0]), last=month_ends[-1])
         .withColumn("month_end", F.explode(within_pace))
@@ -143,8 +144,8 @@ def with_stock_at_sale(lines: DataFrame, orders: DataFrame, readings: DataFrame)
 
 def stock_at_sale(lines: DataFrame, orders: DataFrame, readings: DataFrame) -> DataFrame:
     """Every order line with the last known stock level, and whether it sold more than that."""
-    level = F.col("stock_level")
-    return with_stock_at_sale(lines.select("order_item_id", "order_id", "product_id", "quantity"), orders, readings).select(
+    level, sold = F.col("stock_level"), lines.select("order_item_id", "order_id", "product_id", "quantity")
+    return with_stock_at_sale(sold, orders, readings).select(
         "order_item_id",
         *SHELF,
         "order_timestamp",

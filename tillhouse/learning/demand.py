@@ -42,7 +42,11 @@ def forecast_demand(lines: DataFrame, orders: DataFrame, cutoff: date, weeks: in
     outlooks = materialize(
         weekly.withColumn("origin", F.explode(F.lit([-weeks * back for back in range(periods + 1)])))
         .groupBy("product_id", "origin")
-        .agg(*(value.alias(name) for name, value in averages.items()), coming.alias("coming"), F.min(offset).alias("start"))
+        .agg(
+            *(value.alias(name) for name, value in averages.items()),
+            coming.alias("coming"),
+            F.min(offset).alias("start"),
+        )
         .where(F.col("start") < 0)
     ).select("*", F.posexplode("coming").alias("ahead", "actual_units"))
 
@@ -102,7 +106,8 @@ def discount_elasticity(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per category, the least-squares line of log quantity on the log of the share of the price that was paid."""
     quantity, price = F.col("quantity"), F.col("unit_price")
     usable = lines.where((quantity > 0) & (price > 0) & (F.col("discount_amount") >= 0) & (line_net() > 0))
-    points = usable.select("product_id", F.log(share(line_net(), quantity * price)).alias("x"), F.log(quantity).alias("y"))
+    paid = share(line_net(), quantity * price)
+    points = usable.select("product_id", F.log(paid).alias("x"), F.log(quantity).alias("y"))
     varies = F.var_pop("x") >= _MIN_DISCOUNT_VARIANCE
     return (
         skew_join(points, products.select("product_id", "category"), "product_id")

@@ -110,7 +110,9 @@ def _per_store(aisle_months: DataFrame, figures: tuple[str, ...]) -> DataFrame:
         return F.sum(one * other) - F.try_divide(F.sum(one * demand) * F.sum(other * demand), F.sum(demand * demand))
 
     aisles = aisle_months.groupBy(*_AISLE).agg(
-        *_sums(figures), beyond_season(shortfall, units).alias("response"), beyond_season(shortfall, shortfall).alias("spread")
+        *_sums(figures),
+        beyond_season(shortfall, units).alias("response"),
+        beyond_season(shortfall, shortfall).alias("spread"),
     )
     category = Window.partitionBy("category")
     slope = F.try_divide(-F.sum("response").over(category), F.sum("spread").over(category))

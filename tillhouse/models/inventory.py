@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.rules import STOCK_POLICY, StockPolicy
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import hot_values, skew_join
 from tillhouse.operators.versions import last_by
 from tillhouse.sources.schemas import LOADED_AT
 
@@ -58,7 +58,8 @@ def with_daily_pace(sold: DataFrame, policy: StockPolicy = STOCK_POLICY) -> Data
 def sales_velocity(lines: DataFrame, recent: DataFrame, policy: StockPolicy = STOCK_POLICY) -> DataFrame:
     """Units sold per product and store in the :func:`recent_orders`, in total and per day."""
     units = F.sum(F.col("quantity") * F.col("order_rows")).alias("units_sold_90d")
-    return with_daily_pace(skew_join(lines, recent, "order_id").groupBy(*SHELF).agg(units), policy)
+    sold = skew_join(lines, recent, "order_id", hot=hot_values(lines, "order_id"))
+    return with_daily_pace(sold.groupBy(*SHELF).agg(units), policy)
 
 
 def days_of_supply(

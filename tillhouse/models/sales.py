@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import MONEY, line_net, rounded_ratio, total
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import hot_values, skew_join
 from tillhouse.operators.ordered import with_rank
 
 
@@ -60,7 +60,7 @@ def order_totals(lines: DataFrame) -> DataFrame:
 def priced_from_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The order rows that have lines, with the lines' total as their amount; null if it does not fit the column."""
     amount = F.col("order_total").try_cast(orders.schema["total_order_amount"].dataType)
-    priced = skew_join(orders, order_totals(lines), "order_id")
+    priced = skew_join(orders, order_totals(lines), "order_id", hot=hot_values(orders, "order_id"))
     return priced.withColumn("total_order_amount", amount).select(*orders.columns)
 
 

@@ -12,8 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import or_zero
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import over_all_cores, stack
 from tillhouse.operators.joins import skew_join
 from tillhouse.storage.scratch import materialize
 
@@ -162,7 +161,7 @@ def join_in_blocks(left: DataFrame, right: DataFrame, basket: list[str]) -> Data
     blocks = F.ceil(F.col("size") / NARROW_LIMIT)
     everywhere = left.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     placed = right.withColumn("_block", F.pmod(F.xxhash64(*right.columns), blocks)).drop("size")
-    return skew_join(everywhere, placed, [*basket, "_block"]).drop("_block")
+    return over_all_cores(everywhere, *basket, "_block").join(placed, [*basket, "_block"]).drop("_block")
 
 
 def _over(limit: int, members: DataFrame, basket: list[str]) -> DataFrame:

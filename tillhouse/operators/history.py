@@ -57,14 +57,17 @@ class HistoryRule:
         """The history that applying the extracts one by one would give, in a single pass."""
         return self.versions(self.accepted(self.screen(extracts)))
 
-    def in_force(self, facts: DataFrame, history: DataFrame, at: str, or_earlier: Column | None = None) -> DataFrame:
+    def in_force(
+        self, facts: DataFrame, history: DataFrame, at: str, or_earlier: Column | None = None, hot: Sequence = ()
+    ) -> DataFrame:
         """Give every fact the version in force at its time, the newer one exactly at a change, or nulls.
 
-        A version that meets ``or_earlier`` also takes the facts that precede it or have no time.
+        A version that meets ``or_earlier`` also takes the facts that precede it or have no time. The join is salted
+        for the ``hot`` keys.
         """
         moment, valid_to = F.col(at), F.col("valid_to")
         during = F.when(F.col("valid_from") <= moment, valid_to.isNull() | (moment < valid_to)).otherwise(or_earlier)
-        return skew_join(facts, history, self.key, "left", where=during)
+        return skew_join(facts, history, self.key, "left", where=during, hot=hot)
 
     def _timeline(self, *within: str) -> WindowSpec:
         return Window.partitionBy(self.key, *within).orderBy("valid_from")

@@ -1,10 +1,23 @@
 """Equi-joins that survive hot keys."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import Names, as_list
 
+# A key counts as hot from about this many rows, as judged from this fraction of them.
+_HOT_ROWS = 20_000
+_SAMPLE_FRACTION = 0.001
+
+
+def hot_values(table: DataFrame, key: str, most: int = 100) -> list:
+    """The values of ``key``, null included, that hold the most rows. They steer a join but never change its result."""
+    counts = table.select(key).sample(_SAMPLE_FRACTION, seed=0).groupBy(key).count()
+    hottest = counts.where(F.col("count") >= _HOT_ROWS * _SAMPLE_FRACTION).orderBy(F.desc("count")).take(most)
+    return [row[key] for row in hottest]
+
 
 def skew_join(
     left: DataFrame,
@@ -14,18 +27,28 @@ def skew_join(
     *,
     where: Column | None = None,
     null_safe: bool = False,
+    hot: Sequence = (),
 ) -> DataFrame:
-    """Join on equally named keys, where one key may hold much of ``left``; ``where`` adds to the join condition.
+    """An inner, left, semi or anti join on equally named keys, of which one may hold much of ``left``.
 
     Adaptive execution broadcasts a side that it finds small, and otherwise splits oversized partitions over many
     tasks. But it does not split when a side is already partitioned by the key, as a deduplicated dimension is, or
     when a later aggregate would reuse the join's partitioning. Joining on the key's hash as well changes no result
     and gives the join a shuffle of its own, so the split is always allowed.
+
+    It also judges partitions by their compressed size, in which copies of one row hardly show. Where ``left`` can
+    hold copies, pass the :func:`hot_values` of its first key to have those salted. ``left`` must then come straight
+    from files, so that a task that runs again deals out its rows in the same way.
     """
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"a {how} join cannot be split")
     keys = as_list(on)
     for key in keys:
         if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
             raise TypeError(f"join key {key} has different types on the two sides")
+    if hot:
+        left, right = _salted(left, right, keys[0], hot)
+        keys.append("_salt")
     twins = {key: f"_right_{key}" for key in keys}
     conditions = [
         F.col(key).eqNullSafe(F.col(twin)) if null_safe else F.col(key) == F.col(twin) for key, twin in twins.items()
@@ -33,7 +56,7 @@ def skew_join(
     conditions.append(F.hash(*keys) == F.hash(*twins.values()))
     if where is not None:
         conditions.append(where)
-    return left.join(right.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
+    return left.join(right.withColumnsRenamed(twins), conditions, how).drop("_salt", *twins.values())
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: Names) -> DataFrame:
@@ -45,3 +68,15 @@ def unseen(rows: DataFrame, stored: DataFrame, key: Names) -> DataFrame:
     keys = as_list(key)
     known = skew_join(stored.select(*keys), rows.select(*keys), keys, "semi", null_safe=True)
     return skew_join(rows, known, keys, "anti", null_safe=True)
+
+
+def _salted(left: DataFrame, right: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
+    """Deal the left rows of hot values out over one salt per core, and repeat their right rows for every salt."""
+    is_hot = F.coalesce(F.col(key).isin([value for value in hot if value is not None]), F.lit(False))
+    if None in hot:
+        is_hot |= F.isnull(key)
+    salts = F.when(is_hot, left.sparkSession.sparkContext.defaultParallelism).otherwise(1).cast("long")
+    return (
+        left.withColumn("_salt", F.monotonically_increasing_id() % salts),
+        right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )

@@ -7,21 +7,26 @@ from pyspark.sql import Column, DataFrame
 from tillhouse.operators.joins import skew_join
 
 
-def with_dimensions(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def with_dimensions(fact: DataFrame, dimensions: Mapping[str, DataFrame], hot: Sequence = ()) -> DataFrame:
     """Look up each dimension by the key it is listed under; failed lookups give nulls and keep the row.
 
     Dimensions hold one row per key. A later one may be keyed by a column that an earlier one brought. Columns that
-    the fact already has, such as ``source_system``, keep the fact's value.
+    the fact already has, such as ``source_system``, keep the fact's value. List the largest dimension first: its
+    lookup is salted for the ``hot`` values of its key.
     """
-    for key, dimension in dimensions.items():
+    for position, (key, dimension) in enumerate(dimensions.items()):
         attributes = [name for name in dimension.columns if name not in fact.columns]
-        fact = skew_join(fact, dimension.select(key, *attributes), key, "left")
+        fact = skew_join(fact, dimension.select(key, *attributes), key, "left", hot=() if position else hot)
     return fact
 
 
 def star_slice(
-    fact: DataFrame, dimensions: Mapping[str, DataFrame], by: Sequence[str], measures: Mapping[str, Column]
+    fact: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    by: Sequence[str],
+    measures: Mapping[str, Column],
+    hot: Sequence = (),
 ) -> DataFrame:
     """The named aggregates for every combination of the ``by`` attributes. Each fact row counts exactly once."""
     aggregates = [measure.alias(name) for name, measure in measures.items()]
-    return with_dimensions(fact, dimensions).groupBy(*by).agg(*aggregates)
+    return with_dimensions(fact, dimensions, hot).groupBy(*by).agg(*aggregates)

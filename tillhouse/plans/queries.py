@@ -29,14 +29,7 @@ from tillhouse.plans.snapshot import customer_versions, history_table, merge_ext
 from tillhouse.plans.updates import apply_corrections
 from tillhouse.quality.data_tests import run_data_tests
 from tillhouse.sources.raw import FolderSource, RawLayerSource, loaded_between
-from tillhouse.sources.schemas import (
-    CUSTOMER_EXTRACTS,
-    LOADED_AT,
-    ORDER_CORRECTIONS,
-    ORDER_EXPORT_LINES,
-    ORDER_ITEMS,
-    ORDERS,
-)
+from tillhouse.sources.schemas import CUSTOMER_EXTRACTS, ORDER_CORRECTIONS, ORDER_EXPORT_LINES, ORDER_ITEMS, ORDERS
 from tillhouse.storage.warehouse import Warehouse
 
 # The incremental jobs take raw up to these load times first, and the rest afterwards.

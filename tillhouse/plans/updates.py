@@ -1,13 +1,13 @@
 """Changing stored rows in place. Only partitions with a matching row are rewritten, and raw is never touched."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import AUDIT_SCHEMA
 from tillhouse.models.staging import FACT_SALES
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import hot_values, skew_join
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Table
 from tillhouse.storage.warehouse import Warehouse
@@ -37,11 +37,14 @@ def final_corrections(corrections: DataFrame) -> DataFrame:
     return corrections.groupBy("order_id").agg(*latest)
 
 
-def with_corrections(sales: DataFrame, pending: DataFrame) -> DataFrame:
-    """The sales rows after their :func:`final_corrections`, and whether each one ``changed``."""
+def with_corrections(sales: DataFrame, pending: DataFrame, how: str = "left", hot: Sequence = ()) -> DataFrame:
+    """The sales rows after their :func:`final_corrections`, and whether each one ``changed``.
+
+    An inner join keeps only the rows that have corrections.
+    """
     corrected = {column: F.coalesce(new_value, column) for column, new_value in CORRECTABLE.items()}
     changed = F.struct(*(value.alias(column) for column, value in corrected.items())) != F.struct(*CORRECTABLE)
-    joined = skew_join(sales, pending, "order_id", "left")
+    joined = skew_join(sales, pending, "order_id", how, hot=hot)
     return joined.withColumns({**corrected, "changed": changed}).select(*sales.columns, "changed")
 
 
@@ -52,10 +55,10 @@ def apply_corrections(warehouse: Warehouse, corrections: DataFrame) -> DataFrame
     """
     fact = warehouse.table(FACT_SALES.name)
     sales = fact.read()
-    pending = materialize(final_corrections(corrections))
-    concerned = with_corrections(skew_join(sales, pending, "order_id", "semi"), pending)
+    pending, hot = materialize(final_corrections(corrections)), hot_values(sales, "order_id")
+    concerned = with_corrections(sales, pending, "inner", hot)
     matched = materialize(concerned.select("order_id", "order_date", "changed").distinct())
     warehouse.table("unmatched_corrections", AUDIT_SCHEMA).replace(skew_join(corrections, matched, "order_id", "anti"))
     if touched := fact.partitions_of(matched.where("changed")):
-        fact.replace(with_corrections(fact.read(touched), pending).drop("changed"), touched)
-    return with_corrections(sales, pending)
+        fact.replace(with_corrections(fact.read(touched), pending, hot=hot).drop("changed"), touched)
+    return with_corrections(sales, pending, hot=hot)

@@ -41,7 +41,8 @@ def keep_customer_segments(
     only those customers are counted again from their stored orders.
     """
     counted = KeyedTable(warehouse, "customers_segmentation_orders", ["order_id"], LIVE_SCHEMA)
-    customers = KeyedTable(warehouse, "customers_segmentation", ["customer_id"], LIVE_SCHEMA, visible="total_orders > 0")
+    has_orders = "total_orders > 0"
+    customers = KeyedTable(warehouse, "customers_segmentation", ["customer_id"], LIVE_SCHEMA, visible=has_orders)
 
     def absorb(rows: DataFrame, batch: Batch) -> None:
         changes = materialize(_newer_versions(rows, counted))

@@ -49,7 +49,8 @@ def match_lines_to_headers(
     def absorb(rows: DataFrame, batch: Batch) -> None:
         if buffer.has_taken(batch):
             return
-        marked = stack([rows.withColumn("new", F.lit(True)), buffer.read_or_empty(rows).withColumn("new", F.lit(False))])
+        buffered = buffer.read_or_empty(like=rows)
+        marked = stack([rows.withColumn("new", F.lit(True)), buffered.withColumn("new", F.lit(False))])
         pool = materialize(marked.groupBy(*rows.columns).agg(F.bool_and("new").alias("new")))
         oldest_new, *latest = pool.agg(
             F.min(F.when(F.col("new"), F.col(LOADED_AT))),

@@ -1,6 +1,6 @@
 """Sales tables fed from the stream of raw orders."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import AUDIT_SCHEMA, LIVE_SCHEMA
@@ -53,7 +53,8 @@ def keep_monthly_sales(orders: DataFrame, warehouse: Warehouse, interval: str |
         amounts = materialize(per_order.agg(total("total_order_amount").alias("total_sales")))
         first_seen = amounts.drop("total_sales")
         if counted.exists():
-            first_seen = materialize(unseen(first_seen, counted.read(counted.partitions_of(amounts)), first_seen.columns))
+            same_quarters = counted.read(counted.partitions_of(amounts))
+            first_seen = materialize(unseen(first_seen, same_quarters, first_seen.columns))
         additions = stack([amounts, first_seen.withColumn("total_transactions", F.lit(1))])
         months = (
             stack([additions, mart.read_or_empty(like=additions)])

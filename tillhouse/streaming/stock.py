@@ -36,7 +36,7 @@ def keep_latest_stock(readings: DataFrame, warehouse: Warehouse, interval: str |
 def keep_sales_velocity(
     lines: DataFrame, sales: DataFrame, warehouse: Warehouse, as_of: date, interval: str | None = None
 ) -> DataFrame:
-    """Add arriving lines of the fixed, recent ``sales`` to the pace per product and store in ``live.sales_velocity``."""
+    """Add arriving lines of the fixed, recent ``sales`` to each shelf's pace in ``live.sales_velocity``."""
     table = KeyedTable(warehouse, "sales_velocity", SHELF, LIVE_SCHEMA)
     recent = materialize(recent_orders(sales, as_of))
 
