@@ -111,6 +111,21 @@ def test_a_keyed_table_shows_the_last_row_of_each_key_across_compactions(spark,
         assert len(table.changes.current().folders) <= 2
 
 
+def test_a_keyed_table_finds_the_stored_rows_of_any_keys(spark, warehouse):
+    table, columns = KeyedTable(warehouse, "stock", ["sku"]), "sku long, units int"
+    assert tuples(table.stored_for(frame(spark, columns, [(1, 0)]))) == []
+    table.upsert(frame(spark, columns, [(None, 4), (1, 5), (2, 6), (3, 7)]))
+    for wanted, found in (([], []), ([None], [(None, 4)]), ([1, 3, 3, 9], [(1, 5), (3, 7)])):
+        assert tuples(table.stored_for(frame(spark, columns, [(sku, 0) for sku in wanted]))) == found
+
+
+def test_a_name_can_be_taken_over_from_files_that_are_gone(spark, warehouse):
+    with scratch_scope():
+        warehouse.publish_view("numbers", f"SELECT * FROM parquet.`{materialize(spark.range(1)).inputFiles()[0]}`")
+    warehouse.table("numbers").replace(spark.range(2))
+    assert spark.table("dwh.numbers").count() == 2
+
+
 def test_merging_the_files_of_a_keyed_table_brings_no_old_row_back(spark, warehouse):
     table = KeyedTable(warehouse, "stock", ["sku"])
     for units in (5, 6):

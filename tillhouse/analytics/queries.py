@@ -22,8 +22,7 @@ from tillhouse.models.customers import CUSTOMER_HISTORY, RFM_MEASURES, customers
 from tillhouse.models.staging import FACT_SALES, calendar
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.frames import stack
-from tillhouse.session import side_by_side
-from tillhouse.sources.raw import Source, open_source
+from tillhouse.sources.raw import Source, current_rows, open_source
 from tillhouse.sources.schemas import (
     CUSTOMER_EXTRACTS,
     CUSTOMERS,
@@ -43,16 +42,12 @@ def _every(spark: SparkSession, source: Source, table: InputTable) -> DataFrame:
     return open_source(spark, source).read(table)
 
 
-def _current(spark: SparkSession, source: Source, *tables: InputTable) -> list[DataFrame]:
-    return side_by_side(spark, open_source(spark, source).current, tables)
-
-
 def _every_sale(spark: SparkSession, source: Source) -> DataFrame:
     return FACT_SALES.stage(_every(spark, source, ORDERS))
 
 
 def _current_sales(spark: SparkSession, source: Source) -> DataFrame:
-    return FACT_SALES.stage(*_current(spark, source, ORDERS))
+    return FACT_SALES.stage(*current_rows(spark, source, ORDERS))
 
 
 def _history(spark: SparkSession, source: Source) -> DataFrame:
@@ -60,7 +55,7 @@ def _history(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _baskets(spark: SparkSession, source: Source) -> Baskets:
-    return baskets.order_baskets(*_current(spark, source, ORDER_ITEMS))
+    return baskets.order_baskets(*current_rows(spark, source, ORDER_ITEMS))
 
 
 # Star-schema slices
@@ -68,19 +63,19 @@ def _baskets(spark: SparkSession, source: Source) -> Baskets:
 
 def sales_star_slice(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Orders and revenue by customer region, store country and quarter."""
-    dimensions = _current(spark, source, CUSTOMERS, STORES)
+    dimensions = current_rows(spark, source, CUSTOMERS, STORES)
     return slices.sales_slice(_every(spark, source, ORDERS), *dimensions, calendar(spark, as_of))
 
 
 def product_star_slice(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Units, net revenue and margin by product category, brand, customer region and year."""
-    dimensions = _current(spark, source, ORDERS, PRODUCTS, CUSTOMERS)
+    dimensions = current_rows(spark, source, ORDERS, PRODUCTS, CUSTOMERS)
     return slices.product_slice(_every(spark, source, ORDER_ITEMS), *dimensions, calendar(spark, as_of))
 
 
 def inventory_star_slice(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Stock readings and empty shelves by product category, store city and quarter."""
-    dimensions = _current(spark, source, PRODUCTS, STORES)
+    dimensions = current_rows(spark, source, PRODUCTS, STORES)
     return slices.inventory_slice(_every(spark, source, INVENTORY), *dimensions, calendar(spark, as_of))
 
 
@@ -100,7 +95,7 @@ def rfm_cell_summary(spark: SparkSession, source: Source, as_of: date = AS_OF) -
 
 def churn_watchlist(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """High-value customers who have not ordered for over 90 days, ranked by spend within their region."""
-    return customers.churn_watchlist(_every_sale(spark, source), *_current(spark, source, CUSTOMERS), as_of)
+    return customers.churn_watchlist(_every_sale(spark, source), *current_rows(spark, source, CUSTOMERS), as_of)
 
 
 def segment_migration(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
@@ -125,7 +120,7 @@ def repeat_purchase_gaps(spark: SparkSession, source: Source, as_of: date = AS_O
 
 def customer_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's spend, usual store and favourite category."""
-    return customers.customer_profile(*_current(spark, source, CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS))
+    return customers.customer_profile(*current_rows(spark, source, CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS))
 
 
 def customer_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
@@ -143,7 +138,7 @@ def customer_as_of_order(spark: SparkSession, source: Source) -> DataFrame:
 
 def region_revenue_then_and_now(spark: SparkSession, source: Source) -> DataFrame:
     """Yearly revenue by where the customer lived when ordering and where they live now."""
-    return history.region_revenue_then_and_now(*_current(spark, source, ORDERS), _history(spark, source))
+    return history.region_revenue_then_and_now(*current_rows(spark, source, ORDERS), _history(spark, source))
 
 
 def snapshot_run_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -176,23 +171,23 @@ def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
 
 def store_staff_productivity(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Each store's revenue over the last twelve months against its headcount and payroll."""
-    stores, employees = _current(spark, source, STORES, EMPLOYEES)
+    stores, employees = current_rows(spark, source, STORES, EMPLOYEES)
     return sales.staff_productivity(stores, employees, _current_sales(spark, source), as_of)
 
 
 def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
     """The catalogue ranked by net revenue and split into the products that make 80%, the next 15% and the rest."""
-    return products.abc_classes(*_current(spark, source, ORDER_ITEMS))
+    return products.abc_classes(*current_rows(spark, source, ORDER_ITEMS))
 
 
 def category_revenue_bridge(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """How much of each category's yearly change in revenue came from volume, from prices and from the assortment."""
-    return products.revenue_bridge(*_current(spark, source, ORDER_ITEMS, ORDERS, PRODUCTS), as_of)
+    return products.revenue_bridge(*current_rows(spark, source, ORDER_ITEMS, ORDERS, PRODUCTS), as_of)
 
 
 def store_monthly_bestsellers(spark: SparkSession, source: Source) -> DataFrame:
     """The three best-selling products for each store, month and category."""
-    return products.bestsellers(*_current(spark, source, ORDER_ITEMS, ORDERS, PRODUCTS))
+    return products.bestsellers(*current_rows(spark, source, ORDER_ITEMS, ORDERS, PRODUCTS))
 
 
 # Baskets
@@ -223,46 +218,46 @@ def product_copurchase_rank(spark: SparkSession, source: Source) -> DataFrame:
 
 def dead_stock_capital(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Stock that has stopped selling and the money tied up in it, as candidates for clearance."""
-    return replenishment.dead_stock(*_current(spark, source, INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS), as_of)
+    return replenishment.dead_stock(*current_rows(spark, source, INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS), as_of)
 
 
 def reorder_list(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Purchase quantities that bring shelves with under a week of supply back to thirty days."""
-    position = replenishment.stock_position(*_current(spark, source, INVENTORY, ORDER_ITEMS, ORDERS), as_of)
-    return replenishment.reorder_list(position, *_current(spark, source, PRODUCTS))
+    position = replenishment.stock_position(*current_rows(spark, source, INVENTORY, ORDER_ITEMS, ORDERS), as_of)
+    return replenishment.reorder_list(position, *current_rows(spark, source, PRODUCTS))
 
 
 def stock_transfer_plan(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Moves of surplus stock to the stores that are short of the same product."""
-    position = replenishment.stock_position(*_current(spark, source, INVENTORY, ORDER_ITEMS, ORDERS), as_of)
+    position = replenishment.stock_position(*current_rows(spark, source, INVENTORY, ORDER_ITEMS, ORDERS), as_of)
     return replenishment.transfer_plan(position)
 
 
 def month_end_stock_value(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The stock of every store and category at cost, for the last twelve month ends."""
-    return stock_history.stock_value(*_current(spark, source, INVENTORY, PRODUCTS), month_ends(as_of, 12))
+    return stock_history.stock_value(*current_rows(spark, source, INVENTORY, PRODUCTS), month_ends(as_of, 12))
 
 
 def inventory_turnover(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """How often the stock of every store and category turned over in twelve months, and what margin it earned."""
-    inputs = _current(spark, source, INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS)
+    inputs = current_rows(spark, source, INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS)
     return stock_history.turnover(*inputs, month_ends(as_of, 12))
 
 
 def inventory_health_history(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """How many products of each store were in each stock status at the last twelve month ends."""
-    inputs = _current(spark, source, INVENTORY, ORDER_ITEMS, ORDERS)
+    inputs = current_rows(spark, source, INVENTORY, ORDER_ITEMS, ORDERS)
     return stock_history.health_history(*inputs, month_ends(as_of, 12))
 
 
 def stockout_spells(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Every period in which a product was out of stock in a store, and how long it lasted."""
-    return stock_history.stockout_spells(*_current(spark, source, INVENTORY), as_of)
+    return stock_history.stockout_spells(*current_rows(spark, source, INVENTORY), as_of)
 
 
 def stock_at_sale(spark: SparkSession, source: Source) -> DataFrame:
     """Every order line with the last known stock in its store, exposing sales that the records cannot explain."""
-    return stock_history.stock_at_sale(*_current(spark, source, ORDER_ITEMS, ORDERS, INVENTORY))
+    return stock_history.stock_at_sale(*current_rows(spark, source, ORDER_ITEMS, ORDERS, INVENTORY))
 
 
 # Estimates

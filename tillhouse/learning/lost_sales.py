@@ -22,7 +22,10 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.storage.scratch import materialize
 
 _SEASON = ["category", "month"]
+
+# An aisle is one category in one store. These figures are added up for each.
 _AISLE = ["store_id", "category"]
+_FIGURES = ("units", "sold_anyway", "spells", "days_out", "expected", "worth")
 
 
 def lost_sales(
@@ -36,48 +39,39 @@ def lost_sales(
     """
     first = first_of_days(as_of, days)
     readings = materialize(complete_readings(readings, as_of).where(day_of("inventory_date") >= first))
-    categories = products.select("product_id", "category")
+    sold = materialize(_with_category(_shelf_months(lines, orders, readings, first, as_of), products))
+    season = materialize(_season(sold, first, as_of))
+
+    pieces = _days_out_by_month(stockout_spells(readings, as_of), as_of)
+    outages = _with_season(_with_category(pieces, products), season)
+    outages = materialize(outages.withColumn("demand_out", F.col("days_out") * F.col("daily_demand")))
+    watched = _with_season(_with_category(_first_readings(readings), products), season)
 
-    bought = lines.select("order_item_id", "order_id", "product_id", "quantity", line_net().alias("net"))
-    monthly = (
-        with_stock_at_sale(bought.where(F.col("quantity") > 0), orders, readings)
+    expected = F.col("demand_out") * F.col("demand_share")
+    missed = outages.join(_shelf_habits(sold, outages, watched), SHELF).withColumns(
+        {"expected": expected, "worth": expected * F.col("price")}
+    )
+    aisle_months = stack([sold, missed]).groupBy("store_id", *_SEASON).agg(*_sums(*_FIGURES))
+    return _per_store(_with_lost_share(_with_season(aisle_months, season)))
+
+
+def _shelf_months(lines: DataFrame, orders: DataFrame, readings: DataFrame, first: date, last: date) -> DataFrame:
+    """What each shelf sold per month, and how much of it while its last reading showed stock or none."""
+    quantity, level = F.col("quantity"), F.col("stock_level")
+    priced = lines.select("order_item_id", "order_id", "product_id", quantity, line_net().alias("net"))
+    return (
+        with_stock_at_sale(priced.where(quantity > 0), orders, readings)
         .dropna(subset=SHELF)
-        .where(day_of("order_timestamp").between(first, as_of))
+        .where(day_of("order_timestamp").between(first, last))
         .groupBy(*SHELF, month_of("order_timestamp").alias("month"))
         .agg(
-            F.sum("quantity").alias("units"),
-            F.sum(F.when(F.col("stock_level") > 0, F.col("quantity"))).alias("units_in_stock"),
-            F.sum(F.when(F.col("stock_level") <= 0, F.col("quantity"))).alias("sold_anyway"),
-            F.sum(F.when(F.isnotnull("net"), F.col("quantity"))).alias("priced_units"),
+            F.sum(quantity).alias("units"),
+            F.sum(F.when(level > 0, quantity)).alias("units_in_stock"),
+            F.sum(F.when(level <= 0, quantity)).alias("sold_anyway"),
+            F.sum(F.when(F.isnotnull("net"), quantity)).alias("priced_units"),
             F.sum("net").alias("revenue"),
         )
     )
-    sold = materialize(skew_join(monthly, categories, "product_id", "left"))
-    season = materialize(_season(sold, first, as_of))
-
-    def in_season(rows: DataFrame) -> DataFrame:
-        return skew_join(skew_join(rows, categories, "product_id", "left"), season, _SEASON, "left", null_safe=True)
-
-    outages = materialize(
-        in_season(_days_out_by_month(stockout_spells(readings, as_of), as_of)).select(
-            *SHELF, *_SEASON, "spells", "days_out", (F.col("days_out") * F.col("daily_demand")).alias("demand_out")
-        )
-    )
-    watched = readings.groupBy(*SHELF).agg(F.min(day_of("inventory_date")).alias("since"))
-    demand_watched = F.col("demand_from_here") - (F.dayofmonth("since") - 1) * F.col("daily_demand")
-    watched = in_season(watched.withColumn("month", month_of("since"))).withColumn("demand_watched", demand_watched)
-
-    demand_in_stock = F.sum("demand_watched") - or_zero(F.sum("demand_out"))
-    shelves = stack([sold, outages, watched]).groupBy(*SHELF)
-    habits = shelves.agg(
-        F.when(demand_in_stock >= 1, F.sum("units_in_stock") / demand_in_stock).alias("demand_share"),
-        share(F.sum("revenue"), F.sum("priced_units")).alias("price"),
-    )
-    expected = F.col("demand_out") * F.col("demand_share")
-    missed = outages.join(habits, SHELF).withColumns({"expected": expected, "worth": expected * F.col("price")})
-    figures = ("units", "sold_anyway", "spells", "days_out", "expected", "worth")
-    aisle_months = stack([sold, missed]).groupBy("store_id", *_SEASON).agg(*_sums(figures))
-    return _per_store(materialize(skew_join(aisle_months, season, _SEASON, "left", null_safe=True)), figures)
 
 
 def _season(sold: DataFrame, first: date, as_of: date) -> DataFrame:
@@ -101,8 +95,28 @@ def _days_out_by_month(spells: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _per_store(aisle_months: DataFrame, figures: tuple[str, ...]) -> DataFrame:
-    """Learn each category's lost share, and add up the stores."""
+def _first_readings(readings: DataFrame) -> DataFrame:
+    """The day ``since`` which each shelf has been watched, and its ``month``."""
+    firsts = readings.groupBy(*SHELF).agg(F.min(day_of("inventory_date")).alias("since"))
+    return firsts.withColumn("month", month_of("since"))
+
+
+def _shelf_habits(sold: DataFrame, outages: DataFrame, watched: DataFrame) -> DataFrame:
+    """The share of its category's demand that each shelf takes while it has stock, and its average ``price``."""
+    demand_watched = F.col("demand_from_here") - (F.dayofmonth("since") - 1) * F.col("daily_demand")
+    demand_in_stock = F.sum("demand_watched") - or_zero(F.sum("demand_out"))
+    return (
+        stack([sold, outages, watched.withColumn("demand_watched", demand_watched)])
+        .groupBy(*SHELF)
+        .agg(
+            F.when(demand_in_stock >= 1, F.sum("units_in_stock") / demand_in_stock).alias("demand_share"),
+            share(F.sum("revenue"), F.sum("priced_units")).alias("price"),
+        )
+    )
+
+
+def _with_lost_share(aisle_months: DataFrame) -> DataFrame:
+    """Each aisle's totals, with the ``lost_share`` by which its category's sales fall per unit of shortfall."""
     shortfall, units, demand = F.col("expected") - F.col("sold_anyway"), F.col("units"), F.col("demand").cast("double")
 
     def beyond_season(one: Column, other: Column) -> Column:
@@ -110,32 +124,42 @@ def _per_store(aisle_months: DataFrame, figures: tuple[str, ...]) -> DataFrame:
         return F.sum(one * other) - F.try_divide(F.sum(one * demand) * F.sum(other * demand), F.sum(demand * demand))
 
     aisles = aisle_months.groupBy(*_AISLE).agg(
-        *_sums(figures),
+        *_sums(*_FIGURES),
         beyond_season(shortfall, units).alias("response"),
         beyond_season(shortfall, shortfall).alias("spread"),
     )
     category = Window.partitionBy("category")
     slope = F.try_divide(-F.sum("response").over(category), F.sum("spread").over(category))
     # ``least`` skips nulls, so without evidence the whole shortfall counts as lost.
-    aisles = aisles.withColumns(
-        {"lost_share": F.greatest(F.least(slope, F.lit(1.0)), F.lit(0.0)), "short": F.greatest(shortfall, F.lit(0.0))}
-    )
-    lost = F.col("short") * F.col("lost_share")
+    return aisles.withColumn("lost_share", F.greatest(F.least(slope, F.lit(1.0)), F.lit(0.0)))
+
+
+def _per_store(aisles: DataFrame) -> DataFrame:
+    shortfall = F.greatest(F.col("expected") - F.col("sold_anyway"), F.lit(0.0))
+    lost = shortfall * F.col("lost_share")
     stores = aisles.groupBy("store_id").agg(
-        *_sums(("spells", "days_out")),
+        *_sums("spells", "days_out"),
         F.round(F.sum("expected"), 2).alias("expected_units"),
         F.sum("sold_anyway").alias("sold_anyway_units"),
-        F.round(F.sum(F.col("short") - lost), 2).alias("substituted_units"),
+        F.round(F.sum(shortfall - lost), 2).alias("substituted_units"),
         F.round(F.sum(lost), 2).alias("lost_units"),
         F.round(or_zero(F.sum(lost * F.try_divide("worth", "expected"))), 2).alias("lost_revenue"),
     )
     return stores.where(F.col("spells") > 0)
 
 
+def _with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
+    return skew_join(rows, products.select("product_id", "category"), "product_id", "left")
+
+
+def _with_season(rows: DataFrame, season: DataFrame) -> DataFrame:
+    return skew_join(rows, season, _SEASON, "left", null_safe=True)
+
+
 def _each_month(first: Column, last: Column) -> Column:
     steps = F.sequence(F.lit(0), month_number(last) - month_number(first))
     return F.explode(F.transform(steps, lambda step: F.add_months(F.trunc(first, "month"), step)))
 
 
-def _sums(names: tuple[str, ...]) -> list[Column]:
+def _sums(*names: str) -> list[Column]:
     return [or_zero(F.sum(name)).alias(name) for name in names]

@@ -15,7 +15,7 @@ from tillhouse.learning.lost_sales import lost_sales
 from tillhouse.learning.offers import recommend
 from tillhouse.learning.stockouts import predict_stockouts
 from tillhouse.models.staging import FACT_SALES
-from tillhouse.sources.raw import Source, open_source
+from tillhouse.sources.raw import Source, current_rows
 from tillhouse.sources.schemas import INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS
 
 HALF_YEAR_AGO = add_months(AS_OF + timedelta(days=1), -6)
@@ -24,7 +24,7 @@ FOUR_MONDAYS_AGO = AS_OF - timedelta(weeks=4, days=AS_OF.weekday())
 
 
 def _current_sales(spark: SparkSession, source: Source) -> DataFrame:
-    return FACT_SALES.stage(open_source(spark, source).current(ORDERS))
+    return FACT_SALES.stage(*current_rows(spark, source, ORDERS))
 
 
 def churn_prediction(spark: SparkSession, source: Source, cutoff: date = HALF_YEAR_AGO) -> DataFrame:
@@ -44,8 +44,7 @@ def rfm_clusters(spark: SparkSession, source: Source, as_of: date = AS_OF) -> Da
 
 def product_demand_forecast(spark: SparkSession, source: Source, cutoff: date = FOUR_MONDAYS_AGO) -> DataFrame:
     """Each product's weekly units for the four weeks from the cut-off."""
-    source = open_source(spark, source)
-    return demand.forecast_demand(source.current(ORDER_ITEMS), source.current(ORDERS), cutoff)
+    return demand.forecast_demand(*current_rows(spark, source, ORDER_ITEMS, ORDERS), cutoff)
 
 
 def store_revenue_forecast(spark: SparkSession, source: Source, cutoff: date = MONTH_AGO) -> DataFrame:
@@ -56,22 +55,19 @@ def store_revenue_forecast(spark: SparkSession, source: Source, cutoff: date = M
 
 def discount_elasticity(spark: SparkSession, source: Source) -> DataFrame:
     """How strongly the quantity on a line responds to its discount, per category."""
-    source = open_source(spark, source)
-    return demand.discount_elasticity(source.current(ORDER_ITEMS), source.current(PRODUCTS))
+    return demand.discount_elasticity(*current_rows(spark, source, ORDER_ITEMS, PRODUCTS))
 
 
 def stockout_prediction(spark: SparkSession, source: Source, cutoff: date = MONTH_AGO) -> DataFrame:
     """How likely each product is to be found out of stock in each store in the month from the cut-off."""
-    return predict_stockouts(open_source(spark, source).current(INVENTORY), cutoff)
+    return predict_stockouts(*current_rows(spark, source, INVENTORY), cutoff)
 
 
 def product_recommendations(spark: SparkSession, source: Source, cutoff: date = HALF_YEAR_AGO) -> DataFrame:
     """Ten products to offer each customer that they had not bought by the cut-off."""
-    source = open_source(spark, source)
-    return recommend(source.current(ORDER_ITEMS), source.current(ORDERS), cutoff)
+    return recommend(*current_rows(spark, source, ORDER_ITEMS, ORDERS), cutoff)
 
 
 def stockout_lost_sales(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The units and revenue that each store lost to empty shelves, allowing for season and substitutes."""
-    source = open_source(spark, source)
-    return lost_sales(*(source.current(table) for table in (INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS)), as_of)
+    return lost_sales(*current_rows(spark, source, INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS), as_of)

@@ -10,6 +10,7 @@ from tillhouse.models.sales import monthly_sales
 from tillhouse.models.staging import FACT_SALES
 from tillhouse.operators.frames import one_row
 from tillhouse.quality.data_tests import negative_orders
+from tillhouse.session import side_by_side
 from tillhouse.sources.raw import RawSource
 from tillhouse.storage.warehouse import Warehouse
 
@@ -36,7 +37,8 @@ def publish_sales(source: RawSource, warehouse: Warehouse, quarantine: bool = Fa
 
     fact = warehouse.table(FACT_SALES.name, partition_by=FACT_SALES.partition_by)
     aside = warehouse.table("fact_sales_quarantine", AUDIT_SCHEMA)
-    fact_version, aside_version = fact.stage(sales.where(~held_back)), aside.stage(sales.where(held_back))
+    parts = {fact: sales.where(~held_back), aside: sales.where(held_back)}
+    fact_version, aside_version = side_by_side(warehouse.spark, lambda table: table.stage(parts[table]), [fact, aside])
     candidate, quarantined = fact.read(version=fact_version), aside.read(version=aside_version)
 
     found = one_row(

@@ -7,7 +7,7 @@ from tillhouse.models.staging import FACT_SALES
 from tillhouse.operators.frames import stack
 from tillhouse.quality import audits, data_tests
 from tillhouse.session import side_by_side
-from tillhouse.sources.raw import Source, open_source
+from tillhouse.sources.raw import Source, current_rows, open_source
 from tillhouse.sources.schemas import ORDER_ITEMS, ORDERS, RAW_TABLES, InputTable
 
 
@@ -33,8 +33,7 @@ def orphan_key_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 def order_amount_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """The orders whose header amount is not the net total of their lines, or that lack a header or lines."""
-    source = open_source(spark, source)
-    return audits.amount_mismatches(source.current(ORDERS), source.current(ORDER_ITEMS))
+    return audits.amount_mismatches(*current_rows(spark, source, ORDERS, ORDER_ITEMS))
 
 
 def double_counted_sales(spark: SparkSession, source: Source) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import RAW_SCHEMA
 from tillhouse.functions.dates import wall_clock
 from tillhouse.operators.versions import newest
+from tillhouse.session import side_by_side
 from tillhouse.sources.schemas import LOADED_AT, InputTable
 from tillhouse.storage.catalog import parquet_relation
 from tillhouse.storage.scratch import materialize
@@ -137,3 +138,8 @@ Source = str | RawSource
 def open_source(spark: SparkSession, source: Source) -> RawSource:
     """A source as given, or the :class:`FolderSource` of a path."""
     return source if isinstance(source, RawSource) else FolderSource(spark, source)
+
+
+def current_rows(spark: SparkSession, source: Source, *tables: InputTable) -> list[DataFrame]:
+    """The :meth:`RawSource.current` rows of several tables, opened side by side."""
+    return side_by_side(spark, open_source(spark, source).current, tables)

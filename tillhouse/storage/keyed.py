@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.versions import newest
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Batch, Write, write_together
 from tillhouse.storage.warehouse import Warehouse
 
@@ -49,17 +50,24 @@ class KeyedTable:
         return rows.drop(_CHANGE).where(self._visible)
 
     def stored_for(self, rows: DataFrame) -> DataFrame:
-        """The current rows that an upsert of ``rows`` would replace."""
-        stored = self.changes.read_or_empty(rows.withColumn(_CHANGE, F.lit(0)))
-        wanted = skew_join(stored, rows.select(*self._key).distinct(), self._key, "semi", null_safe=True)
-        return newest(wanted, self._key, _CHANGE).drop(_CHANGE)
+        """The current rows that an upsert of ``rows`` would replace. The key must start with a number.
+
+        Files are sorted by key, so only the pages within the range of the wanted keys are read. Storing those keys
+        first tells the planner their size, so that a small batch does not shuffle the table.
+        """
+        if not self.changes.exists():
+            return self.changes.read_or_empty(like=rows)
+        keys, first = materialize(rows.select(*self._key).distinct()), F.col(self._key[0])
+        lowest, highest = keys.agg(F.min(first), F.max(first)).first()
+        nearby = self.changes.read().where(first.between(lowest, highest) | first.isNull())
+        return newest(skew_join(nearby, keys, self._key, "semi", null_safe=True), self._key, _CHANGE).drop(_CHANGE)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, after: Sequence[Write] = ()) -> None:
         """Insert or replace ``rows``, which hold each key at most once. The writes in ``after`` take effect first."""
         version = self.changes.current()
         numbered = rows.withColumn(_CHANGE, F.lit(version.number + 1))
         if len(version.folders) < self._compact_every:
-            write = Write(self.changes, numbered)
+            write = Write(self.changes, numbered.sortWithinPartitions(*self._key))
         else:
             folded = newest(self.changes.read().unionByName(numbered), self._key, _CHANGE)
             write = Write(self.changes, folded, replaces=None)

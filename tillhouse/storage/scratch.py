@@ -45,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Give back the space of the scratch tables that this thread makes inside the block, as soon as it ends."""
+    """Give back the space of the scratch tables that are made inside the block, as soon as it ends."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
