@@ -18,7 +18,8 @@ EMAILS = ["a@x.example", " A@X.example ", "É@x.example", "é@x.example", "n/a",
 EMAILS += [f"user{number}@x.example" for number in range(400)]
 AMOUNTS = ["-50.00", "0.00", "0.01", "33.33", "2499.99", "2500.00", "9999.00", "9999.50", "10000.00", "9999999999.99"]
 PRICES = ["0.00", "0.05", "1.00", "19.99", "250.00", "99999999.99"]
-DAYS = ["1970-01-01", "2011-10-22", "2011-10-23", "2011-12-30", "2020-07-01", "2020-07-02", "2023-06-15", "2024-02-29"]
+DAYS = ["0001-01-01", "9999-12-31"]
+DAYS += ["1970-01-01", "2011-10-22", "2011-10-23", "2011-12-30", "2020-07-01", "2020-07-02", "2023-06-15", "2024-02-29"]
 DAYS += ["2024-05-31", "2024-06-30", "2024-07-01", "2024-07-31", "2024-12-31", "2025-01-01", "2025-03-31", "2025-04-01"]
 DAYS += ["2025-05-26", "2025-06-02", "2025-06-09", "2025-06-16", "2025-06-23", "2025-06-30", "2025-07-01", "2026-01-01"]
 TIMES = [f"{day} {time}" for day in DAYS for time in ("00:00:00", "23:59:59.999999")]

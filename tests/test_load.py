@@ -1,6 +1,7 @@
 """Loading the raw layer: schema checks, rejects, and no row twice after a rerun or a stop."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +37,10 @@ def test_nothing_is_loaded_if_any_input_has_the_wrong_columns(spark, warehouse,
     assert warehouse.tables() == []
 
 
+def test_a_relative_source_folder_is_named_in_full(spark):
+    assert FolderSource(spark, "deliveries/").folder == f"file:{Path.cwd()}/deliveries"
+
+
 def export_lines(spark, files):
     """Made-up order files, each with one good and one damaged line."""
     lines = [

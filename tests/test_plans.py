@@ -38,7 +38,8 @@ def test_a_hot_join_key_is_split_even_between_two_aggregates_on_that_key(straine
 
 
 def test_copies_of_one_row_are_salted_over_several_tasks(scattered):
-    copies = scattered.range(150_000).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("key"))
+    key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id"))
+    copies = scattered.range(0, 150_000, 1, 8).select(key.alias("key"))
     hot = hot_values(copies, "key")
     joined = skew_join(copies, scattered.range(10).toDF("key"), "key", "left", hot=hot)
     per_task = joined.withColumn("task", F.spark_partition_id()).where("key = 7").groupBy("task").count()

@@ -119,10 +119,12 @@ def test_a_keyed_table_finds_the_stored_rows_of_any_keys(spark, warehouse):
         assert tuples(table.stored_for(frame(spark, columns, [(sku, 0) for sku in wanted]))) == found
 
 
-def test_a_name_can_be_taken_over_from_files_that_are_gone(spark, warehouse):
+def test_a_view_whose_files_are_gone_blocks_neither_its_name_nor_the_tables(spark, warehouse):
     with scratch_scope():
         warehouse.publish_view("numbers", f"SELECT * FROM parquet.`{materialize(spark.range(1)).inputFiles()[0]}`")
     warehouse.table("numbers").replace(spark.range(2))
+    with pytest.warns(UserWarning, match="dwh.numbers cannot be attached"):
+        warehouse.attach()
     assert spark.table("dwh.numbers").count() == 2
 
 

@@ -17,7 +17,8 @@ def identity_clusters(accounts: DataFrame) -> DataFrame:
     of an address is linked to its first holder only, so a widely shared address adds one link per account.
     """
     address = F.when(F.col("email").contains("@"), F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase))
-    held = materialize(accounts.dropna(subset="customer_id").select("customer_id", address.alias("address")).distinct())
+    emails = accounts.dropna(subset="customer_id").select("customer_id", "email").distinct()
+    held = materialize(emails.select("customer_id", address.alias("address")))
     shared = (
         held.dropna(subset="address")
         .groupBy("address")

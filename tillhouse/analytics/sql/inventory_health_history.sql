@@ -31,7 +31,7 @@ paced AS (
 ),
 supply AS (
     SELECT *,
-        sign(stock_level) * sign(units) * ((abs(stock_level)::BIGINT * 1800 + abs(units))
+        sign(stock_level) * sign(units) * ((abs(stock_level::BIGINT) * 1800 + abs(units))
             // nullif(2 * abs(units), 0)) * 0.1 AS days_of_supply
     FROM paced
 )

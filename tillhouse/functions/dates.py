@@ -1,8 +1,11 @@
 """Dates and wall-clock times. Nothing here depends on the session's time zone or locale."""
 
 import calendar
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
+from functools import reduce
 from itertools import product
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -92,3 +95,15 @@ def quarters_from(first: date) -> set[str]:
     """The :func:`quarterly` partitions that can hold ``first`` or any later day."""
     quarters, start = product(_PARTITIONED_YEARS, (1, 2, 3, 4)), (first.year, first.month)
     return {"0"} | {f"{year}{quarter}" for year, quarter in quarters if (year, 3 * quarter) >= start}
+
+
+def in_quarters(day: str, quarters: Iterable[int]) -> Column:
+    """Whether a date is in one of these :func:`quarterly` partitions, put as ranges that a scan can skip files by."""
+
+    def within(first: date, months: int) -> Column:
+        return (F.col(day) >= first) & (F.col(day) < add_months(first, months))
+
+    stray = F.isnull(day) | ~within(date(_PARTITIONED_YEARS[0], 1, 1), 12 * len(_PARTITIONED_YEARS))
+    labels = (divmod(quarter, 10) for quarter in quarters)
+    ranges = (within(date(year, 3 * quarter - 2, 1), 3) if year else stray for year, quarter in labels)
+    return reduce(or_, ranges, F.lit(False))

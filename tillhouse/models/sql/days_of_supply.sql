@@ -18,6 +18,6 @@ paced AS (
 )
 SELECT product_id, store_id, product_name, category, current_stock, units AS units_sold_90d,
     sign(units) * ((abs(units) * 2000000 + 90) // 180) * 0.000001 AS avg_daily_units,
-    sign(current_stock) * sign(units) * ((abs(current_stock)::BIGINT * 1800 + abs(units))
+    sign(current_stock) * sign(units) * ((abs(current_stock::BIGINT) * 1800 + abs(units))
         // nullif(2 * abs(units), 0)) * 0.1 AS days_of_supply
 FROM paced LEFT JOIN products_raw USING (product_id)

@@ -37,8 +37,7 @@ def skew_join(
     and gives the join a shuffle of its own, so the split is always allowed.
 
     It also judges partitions by their compressed size, in which copies of one row hardly show. Where ``left`` can
-    hold copies, pass the :func:`hot_values` of its first key to have those salted. ``left`` must then come straight
-    from files, so that a task that runs again deals out its rows in the same way.
+    hold copies, pass the :func:`hot_values` of its first key to have those salted.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join cannot be split")
@@ -71,12 +70,16 @@ def unseen(rows: DataFrame, stored: DataFrame, key: Names) -> DataFrame:
 
 
 def _salted(left: DataFrame, right: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
-    """Deal the left rows of hot values out over one salt per core, and repeat their right rows for every salt."""
+    """Spread the left rows of hot values over one salt per core, and repeat their right rows for every salt.
+
+    The salt is taken from the task that holds a row. Unlike a hash it tells copies apart, and unlike a random number
+    it is the same when a lost task runs again.
+    """
     is_hot = F.coalesce(F.col(key).isin([value for value in hot if value is not None]), F.lit(False))
     if None in hot:
         is_hot |= F.isnull(key)
     salts = F.when(is_hot, left.sparkSession.sparkContext.defaultParallelism).otherwise(1).cast("long")
     return (
-        left.withColumn("_salt", F.monotonically_increasing_id() % salts),
+        left.withColumn("_salt", F.spark_partition_id() % salts),
         right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )

@@ -72,8 +72,9 @@ def with_preceding(
     ``order`` share a slice, so it should end in a column that tells them apart.
     """
     aggregate, combine = _AGGREGATES[kind]
-    slices = sliced(rows, [*by, *order])
-    group = F.struct(F.lit(0).alias("_all"), *by)
+    # Without ``by``, a constant column makes the whole table one group.
+    slices = sliced(rows.withColumn("_all", F.lit(0)), [*by, *order])
+    group = F.struct(*(by or ["_all"]))
 
     totals = slices.groupBy(group.alias("_group"), F.col(SLICE).alias("_into")).agg(
         *(aggregate(value).alias(name) for name, value in values.items())

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import in_quarters, quarterly
 from tillhouse.functions.money import or_zero
 from tillhouse.models.sales import monthly_sales, order_month
 from tillhouse.models.staging import FACT_SALES
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.versions import newest
 from tillhouse.sources.schemas import LOADED_AT
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.tables import Table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -26,6 +27,7 @@ def applied_loads(table: Table) -> list[str]:
     return table.current().notes.get("loads", [])
 
 
+@scratch_scope()
 def upsert_orders(table: Table, raw_orders: DataFrame, load: str) -> None:
     """Merge a named load of raw orders: unseen orders are inserted and newer versions replace older ones whole.
 
@@ -57,13 +59,12 @@ def restate_months(mart: Table, sales: DataFrame, arrived: DataFrame) -> DataFra
     """Recompute the months of the stored monthly mart that ``arrived`` rows fall in, and report before and after.
 
     ``sales`` holds all rows, the arrived ones included. Distinct orders cannot be added up, so those months are
-    counted again; the date filter keeps the files of earlier and later months from being read.
+    counted again; the date filter keeps the files of other quarters from being read.
     """
     before = mart.read()
     touched = materialize(arrived.groupBy(*order_month()).agg(F.count("*").alias("arrived_rows")))
-    first_day = F.make_date("year", "month", F.lit(1))
-    earliest, latest = touched.agg(F.min(first_day), F.max(F.last_day(first_day))).first()
-    nearby = sales.where(F.col("order_date").between(earliest, latest) | F.isnull("order_date"))
+    quarters = touched.selectExpr(quarterly("make_date(year, month, 1)")).distinct().collect()
+    nearby = sales.where(in_quarters("order_date", [quarter for (quarter,) in quarters]))
     affected = skew_join(nearby.select("*", *order_month()), touched, _MONTH, "semi", null_safe=True)
     mart.replace(skew_join(before, touched, _MONTH, "anti", null_safe=True).unionByName(monthly_sales(affected)))
 

@@ -23,11 +23,17 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# This logger prints a harmless stack trace whenever a path is a glob pattern, as that of a partitioned table is.
+_GLOB_LOGGER = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
+
 
 def start_session(app_name: str = "tillhouse") -> SparkSession:
     """The running session, or a new one. Master, memory and shuffle width are left to ``spark-submit``."""
-    running = SparkSession.getActiveSession()
-    return running or SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+    if running := SparkSession.getActiveSession():
+        return running
+    spark = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+    getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator").setLevel(_GLOB_LOGGER, "ERROR")
+    return spark
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:

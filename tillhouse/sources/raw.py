@@ -18,6 +18,7 @@ from tillhouse.operators.versions import newest
 from tillhouse.session import side_by_side
 from tillhouse.sources.schemas import LOADED_AT, InputTable
 from tillhouse.storage.catalog import parquet_relation
+from tillhouse.storage.files import Folder
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
@@ -79,7 +80,8 @@ class FolderSource(RawSource):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        # Views outlive this session and its working directory, so they must name the folder in full.
+        self.folder = Folder(spark, str(folder)).location
 
     def delivery(self, table: InputTable) -> DataFrame:
         """Rows on their way into the raw layer, where the sender may have left out ``ingestion_date``."""

@@ -6,7 +6,7 @@ from threading import RLock
 
 from pyspark.sql import SparkSession
 
-_view_locks: dict[str, AbstractContextManager] = {}
+_name_locks: dict[str, AbstractContextManager] = {}
 
 
 def identifier(name: str) -> str:
@@ -25,16 +25,17 @@ def parquet_relation(location: str) -> str:
 def create_schema(spark: SparkSession, name: str, location: str) -> None:
     """Create a schema unless it exists."""
     escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION '{escaped}'")
+    with name_lock(name):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION '{escaped}'")
 
 
 def publish_view(spark: SparkSession, name: str, query: str) -> None:
     """Make ``name`` stand for a query. An existing view is altered, as replacing it would drop it for a moment."""
-    with view_lock(name):
+    with name_lock(name):
         verb = "ALTER VIEW" if spark.catalog.tableExists(name) else "CREATE VIEW"
         spark.sql(f"{verb} {name} AS {query}")
 
 
-def view_lock(name: str) -> AbstractContextManager:
-    """Keeps the other threads of this application from redefining a view while it is held."""
-    return _view_locks.setdefault(name, RLock())
+def name_lock(name: str) -> AbstractContextManager:
+    """Keeps the other threads of this application from defining a schema or view while it is held."""
+    return _name_locks.setdefault(name, RLock())

@@ -7,7 +7,7 @@ A table has one writer at a time.
 """
 
 from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
@@ -214,5 +214,5 @@ def _no_rows(columns: str) -> str:
     return f"SELECT blank.* FROM (SELECT CAST(NULL AS STRUCT<{columns}>) AS blank) WHERE false"
 
 
-def _glob(location: str, folders: Iterable[str]) -> str:
-    return f"{location}/{{{','.join(folders)}}}"
+def _glob(location: str, folders: Sequence[str]) -> str:
+    return f"{location}/{folders[0]}" if len(folders) == 1 else f"{location}/{{{','.join(folders)}}}"

@@ -1,7 +1,9 @@
 """A warehouse: one folder of tables, grouped in schemas."""
 
+import warnings
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import MART_SCHEMA
@@ -52,7 +54,7 @@ class Warehouse:
         """Offer a query to SQL users by name, storing only its definition, and return the rows of that view."""
         view = f"{self.schema(schema)}.{catalog.identifier(name)}"
         definitions = self._definitions(view)
-        with catalog.view_lock(view):
+        with catalog.name_lock(view):
             catalog.publish_view(self.spark, view, query)
             last = definitions.latest_record() or {"number": 0, "query": None}
             if query != last["query"]:
@@ -60,13 +62,17 @@ class Warehouse:
             return self.spark.table(view)
 
     def attach(self) -> None:
-        """Enter the stored tables and views in this session's catalog, for sessions without a lasting metastore."""
+        """Enter the stored tables and views in this session's catalog, for sessions without a lasting metastore.
+
+        A view whose source is gone is left out with a warning, as the tables do not depend on it.
+        """
         side_by_side(self.spark, Table.register, self.tables())
-        for path in self._folder.find(f"{_VIEWS}/*"):
-            view = path.removeprefix(f"{_VIEWS}/")
-            if definition := self._definitions(view).latest_record():
-                self.schema(view.partition(".")[0])
-                catalog.publish_view(self.spark, view, definition["query"])
+        for view in sorted({path.split("/")[1] for path in self._folder.find(f"{_VIEWS}/*/*.json")}):
+            self.schema(view.partition(".")[0])
+            try:
+                catalog.publish_view(self.spark, view, self._definitions(view).latest_record()["query"])
+            except AnalysisException as problem:
+                warnings.warn(f"{view} cannot be attached: {problem}", stacklevel=2)
 
     def job_folder(self, job: str) -> Folder:
         """Where a job keeps what it needs to resume."""
