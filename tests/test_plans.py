@@ -9,6 +9,7 @@ from tests.support import data_folder, executed_plan, frame, tuples
 from tillhouse import FolderSource
 from tillhouse.analytics.queries import store_monthly_bestsellers
 from tillhouse.models.queries import sales_velocity
+from tillhouse.operators.frames import numbered_copies
 from tillhouse.operators.joins import hot_values, skew_join
 from tillhouse.sources.schemas import ORDERS
 
@@ -54,6 +55,13 @@ def test_salting_changes_no_result(scattered, how):
     assert tuples(skew_join(left, right, "key", how, hot=[1, 2, None])) == tuples(left.join(right, "key", how))
 
 
+def test_a_row_with_very_many_copies_is_multiplied_by_several_tasks(scattered):
+    copies = numbered_copies(frame(scattered, "times long", [(None,), (2,), (45_001,)]), F.col("times"), "copy")
+    tasks = copies.withColumn("task", F.spark_partition_id()).groupBy("times")
+    summary = tasks.agg(F.count("*"), F.count_distinct("copy"), F.max("copy"), F.count_distinct("task") > 1)
+    assert tuples(summary) == [(None, 1, 1, 1, False), (2, 2, 2, 2, False), (45_001, 45_001, 45_001, 45_001, True)]
+
+
 def test_a_hot_partition_is_written_by_several_tasks(skewed, warehouse):
     table = warehouse.table("skewed", partition_by="key = 0")
     table.replace(skewed)

@@ -9,7 +9,7 @@ from tillhouse.analytics.baskets import order_baskets
 from tillhouse.functions.money import or_zero
 from tillhouse.models.sales import sold_lines
 from tillhouse.operators.baskets import Baskets
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import numbered_copies, stack
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordered import with_rank
 from tillhouse.storage.scratch import materialize
@@ -24,9 +24,6 @@ _DOUBT = 10
 # How much a rule's uplift counts against a product's share of all buyers.
 _RULE_WEIGHT = 0.5
 
-# The longest run of places in the popularity list that one row expands to.
-_PLACES_PER_ROW = 10000
-
 
 def recommend(lines: DataFrame, orders: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
     """The best ``offers`` products that each customer had not bought before the cut-off, learned from before it.
@@ -45,7 +42,9 @@ def recommend(lines: DataFrame, orders: DataFrame, cutoff: date, offers: int = 1
     by_rule = skew_join(owned, _rules(order_baskets(purchases)), "product_id").select(
         "customer_id", F.col("suggests").alias("product_id"), "uplift"
     )
-    by_popularity = skew_join(_leading_places(shoppers, offers), popular, "place").select("customer_id", "product_id")
+    # This many places of the popularity list are sure to hold enough products that the customer has not bought.
+    leading_places = numbered_copies(shoppers, F.col("products") + offers, "place")
+    by_popularity = skew_join(leading_places, popular, "place").select("customer_id", "product_id")
     candidates = (
         stack([by_rule, by_popularity, owned.withColumn("owned", F.lit(True))])
         .groupBy("customer_id", "product_id")
@@ -82,11 +81,3 @@ def _rules(baskets: Baskets) -> DataFrame:
     ]
     pairs = baskets.with_supports(baskets.frequent_pairs(_MIN_BASKETS))
     return pairs.select(F.inline(F.array(*directions))).where(F.col("uplift") >= _MIN_UPLIFT)
-
-
-def _leading_places(shoppers: DataFrame, offers: int) -> DataFrame:
-    """For each customer, enough of the first places in the popularity list to hold ``offers`` unbought products."""
-    last = F.col("products") + offers
-    runs = shoppers.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
-    places = F.sequence("start", F.least(last, F.col("start") + (_PLACES_PER_ROW - 1)))
-    return runs.hint("rebalance").select("customer_id", F.explode(places).alias("place"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.rules import STOCK_POLICY, StockPolicy
+from tillhouse.operators.frames import numbered_copies
 from tillhouse.operators.joins import hot_values, skew_join
 from tillhouse.operators.versions import last_by
 from tillhouse.sources.schemas import LOADED_AT
@@ -67,8 +68,9 @@ def days_of_supply(
 ) -> DataFrame:
     """Every stocked product and store with its pace and supply, once per catalogue row of the product."""
     units = or_zero("units_sold_90d")
-    paced = stock.join(velocity, SHELF, "left")
-    return skew_join(paced, products.select("product_id", "product_name", "category"), "product_id", "left").select(
+    listed = products.groupBy("product_id", "product_name", "category").agg(F.count("*").alias("listings"))
+    described = skew_join(stock.join(velocity, SHELF, "left"), listed, "product_id", "left")
+    return numbered_copies(described, F.col("listings"), "listing").select(
         *SHELF,
         "product_name",
         "category",

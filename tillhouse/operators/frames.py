@@ -1,4 +1,4 @@
-"""Putting DataFrames and column lists together."""
+"""Stacking, spreading and multiplying rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 Names = str | Sequence[str]
 
+# The most rows that one row turns into within a single task.
+_COPIES_PER_ROW = 10_000
+
 
 def as_list(names: Names) -> list[str]:
     """One column name or several, as a list."""
@@ -34,3 +37,11 @@ def both_ways(start: str, end: str) -> Column:
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread few rows that are about to become many. Adaptive execution would go by their size and use one task."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def numbered_copies(rows: DataFrame, count: Column, name: str) -> DataFrame:
+    """Each row ``count`` times, at least once, numbered from 1 in column ``name``. Many tasks share a large count."""
+    last, start = F.greatest(count, F.lit(1)), F.col("_start")
+    runs = rows.withColumn("_start", F.explode(F.sequence(F.lit(1), last, F.lit(_COPIES_PER_ROW)))).hint("rebalance")
+    numbers = F.sequence(start, F.least(last, start + (_COPIES_PER_ROW - 1)))
+    return runs.withColumn(name, F.explode(numbers)).drop("_start")

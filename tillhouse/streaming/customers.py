@@ -46,28 +46,7 @@ def keep_customer_segments(
 
     def absorb(rows: DataFrame, batch: Batch) -> None:
         changes = materialize(_newer_versions(rows, counted))
-        involved = F.explode(F.array("customer_id", "old.customer_id")).alias("customer_id")
-        unsettled = changes.where(~F.col("adds_up")).select(involved).dropna().distinct()
-        adjustments = skew_join(changes, unsettled, "customer_id", "anti").select(
-            "customer_id",
-            F.isnull("old").cast("long").alias("total_orders"),
-            (F.col("total_order_amount") - or_zero("old.total_order_amount")).alias("total_spend"),
-            F.col("order_date").alias("last_order_date"),
-        )
-        parts = [adjustments, customers.stored_for(adjustments)]
-        if not unsettled.isEmpty():
-            parts.append(_recount(unsettled, changes.select(*_COUNTED), counted))
-        totals = (
-            stack(parts)
-            .dropna(subset="customer_id")
-            .groupBy("customer_id")
-            .agg(
-                F.sum("total_orders").alias("total_orders"),
-                total("total_spend").alias("total_spend"),
-                F.max("last_order_date").alias("last_order_date"),
-            )
-        )
-        customers.upsert(with_segments(totals, as_of), batch)
+        customers.upsert(with_segments(_new_totals(changes, customers, counted), as_of), batch)
         counted.upsert(changes.select(*_COUNTED), batch)
 
     run_streams(warehouse, Sink("customer_segments", orders, absorb), interval=interval)
@@ -87,6 +66,31 @@ def _newer_versions(raw_orders: DataFrame, counted: KeyedTable) -> DataFrame:
     )
 
 
+def _new_totals(changes: DataFrame, customers: KeyedTable, counted: KeyedTable) -> DataFrame:
+    """Orders, spend and last order date of every customer whom the changes concern."""
+    involved = F.explode(F.array("customer_id", "old.customer_id")).alias("customer_id")
+    unsettled = changes.where(~F.col("adds_up")).select(involved).dropna().distinct()
+    recounted = []
+    if not unsettled.isEmpty():
+        recounted = [_recount(unsettled, changes.select(*_COUNTED), counted)]
+        changes = skew_join(changes, unsettled, "customer_id", "anti")
+    adjustments = changes.dropna(subset="customer_id").select(
+        "customer_id",
+        F.isnull("old").cast("long").alias("total_orders"),
+        (F.col("total_order_amount") - or_zero("old.total_order_amount")).alias("total_spend"),
+        F.col("order_date").alias("last_order_date"),
+    )
+    return (
+        stack([adjustments, customers.stored_for(adjustments), *recounted])
+        .groupBy("customer_id")
+        .agg(
+            F.sum("total_orders").alias("total_orders"),
+            total("total_spend").alias("total_spend"),
+            F.max("last_order_date").alias("last_order_date"),
+        )
+    )
+
+
 def _recount(customers: DataFrame, changes: DataFrame, counted: KeyedTable) -> DataFrame:
     """One row for each current order of ``customers``, and an empty one so that those left without any show up."""
     ever_theirs = skew_join(counted.changes.read(), customers, "customer_id", "semi").select(*_COUNTED)
