@@ -71,7 +71,7 @@ def test_streams_and_reports_store_their_tables_in_the_warehouse(run, warehouse,
     options = ("--source", orders_folder, "--as-of", "2025-03-01")
     run("stream", "sales_velocity", *options)
     run("report", "cohort_retention", "store_revenue_forecast", "approx_monthly_buyers", *options)
-    assert tuples(warehouse.spark.table("live.sales_velocity"), "product_id", "units_sold_90d") == [(7, 9)]
+    assert tuples(warehouse.spark.table("live.sales_velocity_20250301"), "product_id", "units_sold_90d") == [(7, 9)]
     assert tuples(warehouse.table("cohort_retention", "reports").read(), "revenue") == [(8,)]
     assert str(tuples(warehouse.table("store_revenue_forecast", "reports").read(), "sales_date")[0][0]) == "2025-03-02"
     assert warehouse.table("buyer_sketches").exists()

@@ -39,7 +39,7 @@ def test_buyers_per_store_and_month_and_their_totals(spark, folder):
             SELECT store_id AS store, date_trunc('month', order_timestamp)::DATE AS month,
                 count(*) AS exact_rows, count(DISTINCT customer_id) AS buyers
             FROM orders_raw WHERE customer_id IS NOT NULL AND store_id IS NOT NULL AND order_timestamp IS NOT NULL
-            GROUP BY CUBE (store, month) HAVING count(*) > 0
+            GROUP BY CUBE (store, month)
         ) ON store_id IS NOT DISTINCT FROM store AND sales_month IS NOT DISTINCT FROM month
     """
     found = fetch(folder, statement, queries.approx_monthly_buyers(spark, folder))

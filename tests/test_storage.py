@@ -74,10 +74,12 @@ def test_the_second_of_two_concurrent_writers_fails(spark, warehouse):
     first, second = table.stage(spark.range(1)), table.stage(spark.range(2))
     with pytest.raises(MissingTableError):
         table.read()
+    assert table.unused_folders() == []
     table.publish(first)
     with pytest.raises(ConcurrentWriteError):
         table.publish(second)
     assert table.read().count() == 1
+    assert table.unused_folders() == [f"{table.location}/{second.folders[0]}"]
 
 
 def test_schema_names_are_trimmed_unprefixed_and_checked(spark, tmp_path):

@@ -3,7 +3,7 @@
 import os
 import time
 from contextlib import nullcontext
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -41,7 +41,7 @@ JOBS = [
     (queries.stream_customer_snapshot, [CUSTOMER_EXTRACTS], True, ["snapshots.dim_customer_snapshot"]),
     (queries.stream_latest_stock, [INVENTORY], False, ["current_stock_changes"]),
     (queries.stream_stockout_alerts, [INVENTORY], True, ["stockout_alerts", "stockout_alerts_readings_changes"]),
-    (queries.stream_sales_velocity, [ORDER_ITEMS], False, ["sales_velocity_changes"]),
+    (queries.stream_sales_velocity, [ORDER_ITEMS], False, ["sales_velocity_20250630_changes"]),
     (queries.stream_order_line_match, [ORDER_ITEMS, ORDERS], True, ["order_line_matches", "order_line_matches_buffer"]),
 ]
 
@@ -101,6 +101,19 @@ def test_an_aggregate_survives_a_stop_between_its_write_and_its_checkpoint(spark
     assert_matches_statement(result, statement_of(query), hostile_folder)
 
 
+def test_streams_resumed_on_a_later_business_day_report_for_that_day(spark, warehouse, tmp_path):
+    for number, day in enumerate([date(2025, 1, 1), date(2025, 6, 30)]):
+        row = dict.fromkeys(["order_id", "order_item_id", "customer_id"], number)
+        for table in (ORDERS, ORDER_ITEMS):
+            dated = row | {"quantity": 10**number, "order_timestamp": day, LOADED_AT: day}
+            land(tmp_path, table, arrow_rows(table.schema, [dated]))
+        segments = queries.stream_customer_segments(spark, str(tmp_path), warehouse, day)
+        velocity = queries.stream_sales_velocity(spark, str(tmp_path), warehouse, day)
+    assert tuples(segments, "customer_id", "days_since_last_order") == [(0, 180), (1, 0)]
+    assert tuples(segments) == tuples(spark.table("live.customers_segmentation"))
+    assert tuples(velocity, "units_sold_90d") == [(10,)]
+
+
 def test_lines_wait_for_a_header_stream_that_lags(spark, warehouse, hostile_folder, tmp_path):
     land(tmp_path, ORDER_ITEMS, pq.read_table(f"{hostile_folder}/order_items_raw.parquet"))
     for rows in [arrow_rows(ORDERS.schema, []), *pieces(hostile_folder, ORDERS, in_order=True)]:

@@ -37,9 +37,10 @@ def buyer_sketches(sales: DataFrame) -> DataFrame:
 
 def buyer_totals(sketches: DataFrame) -> DataFrame:
     """Distinct buyers per store and month, per store, per month and overall, from :func:`buyer_sketches` alone."""
-    return sketches.cube("store_id", "sales_month").agg(
-        F.sum("order_rows").alias("order_rows"), _distinct_buyers().alias("approx_buyers")
-    )
+    cell = ["store_id", "sales_month"]
+    figures = [or_zero(F.sum("order_rows")).alias("order_rows"), _distinct_buyers().alias("approx_buyers")]
+    # Unlike a cube, a plain aggregate gives the overall total even when there are no orders.
+    return stack([sketches.groupingSets([cell, cell[:1], cell[1:]], *cell).agg(*figures), sketches.agg(*figures)])
 
 
 def active_customers(sales: DataFrame, as_of: date, days: int = TRADING_DAYS, window_days: int = 90) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import add_months, days_until
 from tillhouse.functions.money import total, total_or_zero
 from tillhouse.learning.linear import fit_linear
+from tillhouse.session import side_by_side
 from tillhouse.storage.scratch import materialize
 
 
@@ -68,8 +69,11 @@ def forecast_spend(sales: DataFrame, cutoff: date, months: int = 6) -> DataFrame
     )
 
 
-def behaviour_clusters(sales: DataFrame, as_of: date, clusters: int = 5, seed: int = 1) -> DataFrame:
-    """Each customer's recency, frequency and spend, and their k-means ``cluster`` on the standardised logarithms."""
+def behaviour_clusters(sales: DataFrame, as_of: date, clusters: int = 5, starts: int = 3) -> DataFrame:
+    """Each customer's recency, frequency and spend, and their k-means ``cluster`` on the standardised logarithms.
+
+    K-means can settle in a poor optimum, so the tightest of several ``starts`` is kept.
+    """
     customers = materialize(
         sales.dropna(subset=["customer_id", "total_order_amount"])
         .where(F.col("order_date") <= as_of)
@@ -87,7 +91,9 @@ def behaviour_clusters(sales: DataFrame, as_of: date, clusters: int = 5, seed: i
         return customers.withColumn("cluster", F.lit(0).cast("long"))
 
     points = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(customers.withColumns(scaled))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
+    attempts = [KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster") for seed in range(starts)]
+    models = side_by_side(sales.sparkSession, lambda attempt: attempt.fit(points), attempts)
+    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
     return model.transform(points).select(*customers.columns, F.col("cluster").cast("long"))
 
 

@@ -1,6 +1,6 @@
 """Tables with one row per key, for writers that change a few keys at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ class KeyedTable:
     Keys such as customers are spread evenly over any partitioning, so rewriting the partitions that a batch touches
     would rewrite them all. Appending costs only as much as the batch. Every ``compact_every`` upserts the changes
     are folded into one row per key again. Null is a key like any other. Keys whose last row fails the SQL
-    condition ``visible`` are hidden, which is how a key is withdrawn.
+    condition ``visible`` are hidden, which is how a key is withdrawn. Columns that go out of date without an upsert
+    can be ``recomputed`` on every read, from the SQL given for each.
     """
 
     def __init__(
@@ -30,6 +31,7 @@ class KeyedTable:
         key: Sequence[str],
         schema: str | None = None,
         visible: str = "true",
+        recomputed: Mapping[str, str] | None = None,
         compact_every: int = 24,
     ):
         self._warehouse = warehouse
@@ -37,6 +39,7 @@ class KeyedTable:
         self._key = list(key)
         self._schema = schema
         self._visible = visible
+        self._recomputed = recomputed or {}
         self._compact_every = compact_every
         self._published = False
         self.changes = warehouse.table(f"{name}_changes", schema)
@@ -47,7 +50,7 @@ class KeyedTable:
         rows = self.changes.read(version=version)
         if version.number > 1:
             rows = newest(rows, self._key, _CHANGE)
-        return rows.drop(_CHANGE).where(self._visible)
+        return rows.where(self._visible).selectExpr(*self._shown(rows.drop(_CHANGE).columns))
 
     def stored_for(self, rows: DataFrame) -> DataFrame:
         """The current rows that an upsert of ``rows`` would replace. The key must start with a number.
@@ -78,5 +81,9 @@ class KeyedTable:
     def _publish(self, columns: Sequence[str]) -> None:
         values = [name if name in self._key else f"max_by({name}, {_CHANGE}) AS {name}" for name in columns]
         latest = f"SELECT {', '.join(values)} FROM {self.changes.name} GROUP BY {', '.join(self._key)}"
-        self._warehouse.publish_view(self._name, f"SELECT * FROM ({latest}) WHERE {self._visible}", self._schema)
+        query = f"SELECT {', '.join(self._shown(columns))} FROM ({latest}) WHERE {self._visible}"
+        self._warehouse.publish_view(self._name, query, self._schema)
         self._published = True
+
+    def _shown(self, columns: Sequence[str]) -> list[str]:
+        return [f"{self._recomputed.get(name, name)} AS {name}" for name in columns]

@@ -50,6 +50,10 @@ def _partition_of(folder: str) -> str:
     return folder.partition(f"/{_PARTITION}=")[2]
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.removeprefix("v").partition("-")[0])
+
+
 class Table:
     """A stored table, which SQL users find in the catalog under ``name``.
 
@@ -159,12 +163,15 @@ class Table:
             self.replace(self.read(scattered), scattered)
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded and unfinished writes, for the retention policy of the file system to expire."""
-        folder = Folder(self.spark, self.location)
+        """Folders of superseded and abandoned writes, for the retention policy of the file system to expire.
+
+        A write that may still become the next version is never among them.
+        """
+        version, folder = self.current(), Folder(self.spark, self.location)
         partitions = folder.find(f"v*/{_PARTITION}=*")
         unpartitioned = set(folder.find("v*")) - {name.partition("/")[0] for name in partitions}
-        unused = unpartitioned.union(partitions).difference(self.current().folders)
-        return [f"{self.location}/{name}" for name in sorted(unused)]
+        unnamed = unpartitioned.union(partitions).difference(version.folders)
+        return [f"{self.location}/{name}" for name in sorted(unnamed) if _version_of(name) <= version.number]
 
     def _write(self, rows: DataFrame, name: str, partition_by: str | None) -> list[str]:
         target = f"{self.location}/{name}"

@@ -41,8 +41,14 @@ def keep_customer_segments(
     only those customers are counted again from their stored orders.
     """
     counted = KeyedTable(warehouse, "customers_segmentation_orders", ["order_id"], LIVE_SCHEMA)
-    has_orders = "total_orders > 0"
-    customers = KeyedTable(warehouse, "customers_segmentation", ["customer_id"], LIVE_SCHEMA, visible=has_orders)
+    customers = KeyedTable(
+        warehouse,
+        "customers_segmentation",
+        ["customer_id"],
+        LIVE_SCHEMA,
+        visible="total_orders > 0",
+        recomputed={"days_since_last_order": f"CAST(datediff(DATE '{as_of}', last_order_date) AS BIGINT)"},
+    )
 
     def absorb(rows: DataFrame, batch: Batch) -> None:
         changes = materialize(_newer_versions(rows, counted))

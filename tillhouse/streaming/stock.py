@@ -36,8 +36,12 @@ def keep_latest_stock(readings: DataFrame, warehouse: Warehouse, interval: str |
 def keep_sales_velocity(
     lines: DataFrame, sales: DataFrame, warehouse: Warehouse, as_of: date, interval: str | None = None
 ) -> DataFrame:
-    """Add arriving lines of the fixed, recent ``sales`` to each shelf's pace in ``live.sales_velocity``."""
-    table = KeyedTable(warehouse, "sales_velocity", SHELF, LIVE_SCHEMA)
+    """Add arriving lines of the fixed, recent ``sales`` to each shelf's pace in ``live.sales_velocity_<yyyymmdd>``.
+
+    Which orders are recent depends on ``as_of``, so every business day has its own table and checkpoint.
+    """
+    name = f"sales_velocity_{as_of:%Y%m%d}"
+    table = KeyedTable(warehouse, name, SHELF, LIVE_SCHEMA)
     recent = materialize(recent_orders(sales, as_of))
 
     def absorb(rows: DataFrame, batch: Batch) -> None:
@@ -45,7 +49,7 @@ def keep_sales_velocity(
         both = stack([added, table.stored_for(added)])
         table.upsert(with_daily_pace(both.groupBy(*SHELF).agg(F.sum("units_sold_90d").alias("units_sold_90d"))), batch)
 
-    run_streams(warehouse, Sink("sales_velocity", lines, absorb), interval=interval)
+    run_streams(warehouse, Sink(name, lines, absorb), interval=interval)
     return table.read()
 
 
