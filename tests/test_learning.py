@@ -200,6 +200,7 @@ def test_clusters_are_tight_and_settled(answer, sample):
     distances = ((points.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
     labels = found.index.get_level_values("cluster")
     assert list(means.index) == [0, 1, 2, 3, 4]
+    assert means.total_spend.is_monotonic_decreasing
     assert (distances.argmin(axis=1) == labels).mean() >= 0.98
     assert distances[np.arange(len(labels)), labels].sum() / points.size <= 0.35
 

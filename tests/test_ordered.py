@@ -62,7 +62,9 @@ def test_asof_join_equals_a_search(scattered):
     assert tuples(found) == expected
 
 
-@pytest.mark.parametrize(("count", "buckets"), [(0, 5), (1, 5), (3, 5), (7, 5), (10, 5), (9, 1), (103, 10)])
+@pytest.mark.parametrize(
+    ("count", "buckets"), [(0, 5), (1, 5), (3, 5), (7, 5), (10, 5), (9, 1), (103, 10), (1000, 256)]
+)
 def test_scores_equal_ntile(scattered, count, buckets):
     chance = random.Random(count)
     values = [(number or None, chance.choice([None, None, "-1.50", "2.00", "2.01"])) for number in range(count)]

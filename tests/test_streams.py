@@ -2,6 +2,7 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from datetime import date, datetime
 
@@ -23,6 +24,7 @@ from tillhouse.sources.schemas import CUSTOMER_EXTRACTS, INVENTORY, LOADED_AT, O
 from tillhouse.streaming import queries
 from tillhouse.streaming.matching import match_lines_to_headers
 from tillhouse.streaming.runner import OutOfOrderError
+from tillhouse.streaming.sales import keep_monthly_sales
 
 CUTS = np.array(["2025-01-01", "2025-01-04"], dtype="datetime64[us]")
 
@@ -114,6 +116,28 @@ def test_streams_resumed_on_a_later_business_day_report_for_that_day(spark, ware
     assert tuples(velocity, "units_sold_90d") == [(10,)]
 
 
+def test_a_stream_with_an_interval_takes_files_as_they_land_until_it_is_stopped(spark, warehouse, tmp_path):
+    sale = arrow_rows(ORDERS.schema, [{"order_id": 1, "total_order_amount": 5, LOADED_AT: "2025-01-01"}])
+    mart, landing = warehouse.table("monthly_sales", "live"), tmp_path / "landing"
+
+    def wait_for_version(number):
+        deadline = time.monotonic() + 120
+        while mart.current().number < number and time.monotonic() < deadline and not running.done():
+            time.sleep(0.2)
+
+    land(landing, ORDERS, sale)
+    pq.write_table(sale, tmp_path / "later.parquet")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(keep_monthly_sales, FolderSource(spark, landing).stream(ORDERS), warehouse, "1 second")
+        wait_for_version(1)
+        os.link(tmp_path / "later.parquet", landing / "orders_raw.parquet" / "later.parquet")
+        wait_for_version(2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert tuples(running.result(), "total_sales", "total_transactions") == [(10, 1)]
+
+
 def test_lines_wait_for_a_header_stream_that_lags(spark, warehouse, hostile_folder, tmp_path):
     land(tmp_path, ORDER_ITEMS, pq.read_table(f"{hostile_folder}/order_items_raw.parquet"))
     for rows in [arrow_rows(ORDERS.schema, []), *pieces(hostile_folder, ORDERS, in_order=True)]:

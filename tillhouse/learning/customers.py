@@ -72,7 +72,8 @@ def forecast_spend(sales: DataFrame, cutoff: date, months: int = 6) -> DataFrame
 def behaviour_clusters(sales: DataFrame, as_of: date, clusters: int = 5, starts: int = 3) -> DataFrame:
     """Each customer's recency, frequency and spend, and their k-means ``cluster`` on the standardised logarithms.
 
-    K-means can settle in a poor optimum, so the tightest of several ``starts`` is kept.
+    K-means can settle in a poor optimum, so the tightest of several ``starts`` is kept. Its clusters are numbered
+    from the biggest spenders down, so that a label means much the same from run to run.
     """
     customers = materialize(
         sales.dropna(subset=["customer_id", "total_order_amount"])
@@ -94,7 +95,10 @@ def behaviour_clusters(sales: DataFrame, as_of: date, clusters: int = 5, starts:
     attempts = [KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster") for seed in range(starts)]
     models = side_by_side(sales.sparkSession, lambda attempt: attempt.fit(points), attempts)
     model = min(models, key=lambda fitted: fitted.summary.trainingCost)
-    return model.transform(points).select(*customers.columns, F.col("cluster").cast("long"))
+    centres = model.clusterCenters()
+    by_spend = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][-1])
+    label = F.array_position(F.lit(by_spend), F.col("cluster")) - 1
+    return model.transform(points).select(*customers.columns, label.alias("cluster"))
 
 
 def _habits() -> dict[str, Column]:

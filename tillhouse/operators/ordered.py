@@ -50,8 +50,9 @@ class SortedRows:
         self.count = self._starts[-1]
 
     def at(self, positions: Sequence[int]) -> list[Row]:
-        """The rows at these positions, counted from 0, in no particular order."""
-        return self._rows.where(F.col("_serial").isin([self._serial(position) for position in positions])).collect()
+        """The rows at these positions, counted from 0, in ascending order of position."""
+        wanted = self._rows.where(F.col("_serial").isin([self._serial(position) for position in positions]))
+        return sorted(wanted.collect(), key=lambda row: row["_serial"])
 
     def _serial(self, position: int) -> int:
         holder = bisect_right(self._starts, position) - 1

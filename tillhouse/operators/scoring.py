@@ -39,17 +39,26 @@ def with_scores(
     columns = {}
     for index, (name, measure) in enumerate(scores.items()):
         reached = [
-            _not_before(measure, opener[f"value_{index}"], key, opener["key"]).cast("long")
+            _not_before(measure, opener[f"value_{index}"], key, opener["key"])
             for opener in openers
             if opener["measure"] == index
         ]
-        passed = sum(reached, F.lit(0).cast("long"))
+        passed = _leading_true(reached, 0, len(reached)).cast("long")
         columns[name] = buckets - passed if best_high else 1 + passed
     return rows.withColumns(columns)
 
 
+def _leading_true(conditions: Sequence[Column], low: int, high: int) -> Column:
+    """How many of the conditions hold, by binary search between two bounds. Those that hold come first."""
+    if low == high:
+        return F.lit(low)
+    middle = (low + high) // 2
+    more, fewer = _leading_true(conditions, middle + 1, high), _leading_true(conditions, low, middle)
+    return F.when(conditions[middle], more).otherwise(fewer)
+
+
 def _bucket_openers(rows: DataFrame, key: str, measures: Sequence[Measure], buckets: int) -> list[Row]:
-    """The first row of every bucket but the first, for each measure, from one distributed sort."""
+    """The first row of every bucket but the first, in order for each measure, from one distributed sort."""
     order, values = [F.col("measure")], []
     for index, measure in enumerate(measures):
         name = f"value_{index}"

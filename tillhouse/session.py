@@ -26,6 +26,8 @@ RECOMMENDED_SETTINGS = {
 # This logger prints a harmless stack trace whenever a path is a glob pattern, as that of a partitioned table is.
 _GLOB_LOGGER = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
 
+_MOST_JOBS_AT_ONCE = 16
+
 
 def start_session(app_name: str = "tillhouse") -> SparkSession:
     """The running session, or a new one. Master, memory and shuffle width are left to ``spark-submit``."""
@@ -43,6 +45,6 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Sequ
     """
     if len(items) <= 1:
         return [job(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
+    with ThreadPoolExecutor(_MOST_JOBS_AT_ONCE) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
