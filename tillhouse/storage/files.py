@@ -43,15 +43,20 @@ class Folder:
         finally:
             stream.close()
 
-    def add_record(self, record: dict) -> None:
-        """Write a JSON record under its ``number``. It appears whole or not at all, and never replaces another."""
-        number = record["number"]
-        draft, final = self._path(f"_{uuid4().hex}.draft"), self._path(f"{number:010d}.json")
-        stream = self._fs.create(draft, False)
+    def write(self, name: str, content: bytes) -> str:
+        """Write a new file and return its location."""
+        stream = self._fs.create(self._path(name), False)
         try:
-            stream.write(json.dumps(record).encode())
+            stream.write(content)
         finally:
             stream.close()
+        return f"{self.location}/{name}"
+
+    def add_record(self, record: dict) -> None:
+        """Write a JSON record under its ``number``. It appears whole or not at all, and never replaces another."""
+        number = record["number"]
+        draft = self._path_class(self.write(f"_{uuid4().hex}.draft", json.dumps(record).encode()))
+        final = self._path(f"{number:010d}.json")
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise ConcurrentWriteError(f"record {number} of {self.location} was written by another run")
 
