@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from tillhouse.storage.files import TemporaryFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,14 +35,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage like ``checkpoint()``, and Parquet adds column pruning, filter pushdown and a true size
-    for the planner. The table lasts until the enclosing :func:`scratch_scope` ends, or else the application.
+    for the planner. The table lasts until it is released, the enclosing :func:`scratch_scope` ends, or else the
+    application.
     """
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
     if scope := _scope.get():
         scope.callback(folder.remove)
     rows.write.parquet(f"{folder.location}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Give back the space of scratch tables that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """One step of an iteration: materialize ``rows``, then release the ``table`` that they were computed from."""
+    successor = materialize(rows)
+    release(table)
+    return successor
 
 
 @contextmanager
