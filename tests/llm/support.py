@@ -46,3 +46,19 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """``rows`` with extra columns that are named like working and result columns, or hard to quote."""
     return rows.withColumns({name: F.lit("extra") for name in [*_CLASHING, "odd.name"] if name not in rows.columns})
+
+
+def edited(original: list[str], seed: int, changes: int) -> list[str]:
+    """A copy in which so many words are replaced."""
+    places = set(random.Random(seed).sample(range(len(original)), changes))
+    return [f"edit{seed}" if place in places else word for place, word in enumerate(original)]
+
+
+def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """For each node, the smallest one in its connected component."""
+    groups = {node: {node} for node in nodes}
+    for first, second in links:
+        if groups[first] is not groups[second]:
+            groups[first] |= groups[second]
+            groups.update(dict.fromkeys(groups[second], groups[first]))
+    return {node: min(group) for node, group in groups.items()}

@@ -12,8 +12,7 @@ _MIX_SECOND = np.uint64(0x94D049BB133111EB)
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
-# Words are runs of anything but ASCII white space.
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+# Every byte but ASCII white space.
 WORD_BYTES = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 
@@ -28,6 +27,11 @@ class Ragged(NamedTuple):
         """``values`` cut into consecutive rows of these lengths."""
         return cls(values, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
 
+    @classmethod
+    def of_matrix(cls, matrix: np.ndarray) -> "Ragged":
+        """The rows of a matrix."""
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
     @classmethod
     def of_binary(cls, column: pa.Array | pa.ChunkedArray, dtype) -> "Ragged":
         """The bytes of each string or binary value, read as numbers of ``dtype``. Null is an empty row."""
@@ -54,7 +58,7 @@ class Ragged(NamedTuple):
 
     def take(self, rows: np.ndarray) -> "Ragged":
         """These rows in this order."""
-        taken = pa.LargeListArray.from_arrays(self.offsets, self.values).take(rows)
+        taken = self.to_lists().take(rows)
         return Ragged(taken.values.to_numpy(), taken.offsets.to_numpy())
 
     def joined(self, bounds) -> "Ragged":
@@ -76,6 +80,10 @@ class Ragged(NamedTuple):
         places = np.flatnonzero(wanted)
         return Ragged(self.values[places], np.searchsorted(places, self.offsets))
 
+    def to_lists(self) -> pa.Array:
+        """Each row as one list value."""
+        return pa.LargeListArray.from_arrays(self.offsets, self.values)
+
     def to_binary(self) -> pa.Array:
         """The bytes of each row as one binary value."""
         offsets = self.offsets.astype(np.int64) * self.values.itemsize

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, run_heads
-from tillhouse.llm.tasks import map_batches, whole_text
+from tillhouse.llm.tasks import map_batches
+from tillhouse.llm.texts import whole_text
 
 # Cuts a text into the words that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.markup import Page
-from tillhouse.llm.tasks import map_batches, whole_text
+from tillhouse.llm.tasks import map_batches
+from tillhouse.llm.texts import whole_text
 from tillhouse.llm.urls import host_of
 from tillhouse.operators.joins import skew_join
 from tillhouse.storage.scratch import materialize

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import Ragged, positions_within
 from tillhouse.llm.bpe import TOKEN_ID
 from tillhouse.llm.encoders import ENCODE_BYTES, Vocabulary
-from tillhouse.llm.tasks import map_batches, whole_text
+from tillhouse.llm.tasks import map_batches
+from tillhouse.llm.texts import whole_text
 from tillhouse.operators.ordered import with_rank
 from tillhouse.storage.scratch import materialize
 

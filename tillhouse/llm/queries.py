@@ -2,10 +2,10 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import bpe, extraction, packing, token_counts
+from tillhouse.llm import bpe, embeddings, extraction, minhash, packing, passages, quality_rules, token_counts, toxicity
 from tillhouse.llm.encoders import Vocabulary
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -56,3 +56,41 @@ def packing_manifest(docs: DataFrame, tokenizers: str | None = None) -> DataFram
 def packed_documents(spark: SparkSession, corpus: str, tokenizers: str | None = None) -> DataFrame:
     """The packing manifest of all documents."""
     return packing_manifest(read_table(spark, corpus, "documents"), tokenizers)
+
+
+def near_duplicate_documents(spark: SparkSession, corpus: str) -> DataFrame:
+    """Group the documents that share 85 percent of their three-word shingles, and mark one of each group as kept."""
+    settings = minhash.MinHash(shingle_words=3, percent=85)
+    return minhash.near_duplicates(read_table(spark, corpus, "documents"), settings)
+
+
+def repeated_passages(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every passage of fifty words or more that repeats an earlier document, verbatim or lightly edited."""
+    return passages.repeated_passages(read_table(spark, corpus, "documents")).drop("text_hash")
+
+
+def near_duplicate_embeddings(spark: SparkSession, corpus: str) -> DataFrame:
+    """Group the equally labelled vectors with a cosine of 0.93 or more, and mark one of each group as kept."""
+    return embeddings.near_duplicate_vectors(read_table(spark, corpus, "embeddings"), min_cosine=0.93)
+
+
+def document_quality(spark: SparkSession, corpus: str) -> DataFrame:
+    """The statistics of every document, and whether it passes the fixed limits and is typical of its group."""
+    return quality_rules.judge_quality(read_table(spark, corpus, "documents")).drop("row_hash")
+
+
+def held_out() -> Column:
+    """Whether a row's ``doc_id`` is in the fifth whose labels are kept back for measuring accuracy."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, corpus: str) -> toxicity.ToxicityModel:
+    """A model of ``docs`` by the corpus's labels that are not held out."""
+    return toxicity.fit_toxicity(docs, read_table(spark, corpus, "labels").where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """The toxicity of every document, and whether its label was kept from the model."""
+    docs = read_table(spark, corpus, "documents")
+    scores = toxicity.score_toxicity(docs, toxicity_model(spark, docs, corpus))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.encoders import ENCODE_BYTES, Vocabulary
-from tillhouse.llm.tasks import map_batches, whole_text
+from tillhouse.llm.tasks import map_batches
+from tillhouse.llm.texts import whole_text
 from tillhouse.operators.ordered import with_preceding
 from tillhouse.storage.scratch import materialize
 
