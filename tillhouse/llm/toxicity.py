@@ -27,13 +27,14 @@ _TERM_BYTES = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256
 # Spaces, punctuation, symbols and emoji outside ASCII.
 _WIDE_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{FF01}-\x{FF0F}\x{1F000}-\x{1FAFF}]"
 # Beginnings of words are terms too, so that what is learned about a word carries over to its other forms.
-_STEM_BYTES = (4, 6)
-# A term is telling from this likelihood-ratio statistic, which chance reaches once in ten thousand terms.
-_TELLING_FROM = 15.1
-# A term enters at full strength from this log odds ratio.
+_STEM_BYTES = (3, 4, 5)
+# A term is telling from this likelihood-ratio statistic, which chance reaches once in a thousand terms.
+_TELLING_FROM = 10.8
+# A term enters at full strength from this log odds ratio, and fades quickly below it.
 _FULL_STRENGTH_FROM = 4.0
 # The least strength of a term when common terms take part, and the share of the loss that they must then undercut.
 _COMMON_STRENGTH, _COMMON_LOSS_SHARE = 0.5, 0.8
+_SKETCH_TERMS, _SKETCH_FROM_TERMS = 6, 200
 
 
 @dataclass(frozen=True)
@@ -67,8 +68,8 @@ def fit_toxicity(
     """Learn from the ``text`` of up to ``max_examples`` documents, drawn by hash, that ``labels`` mark as ``toxic``.
 
     The model has at most ``telling_terms`` that go with the label and ``common_terms`` that may matter only in pairs.
-    Null labels and ids teach nothing, repeated texts count once, and of conflicting labels toxic wins. Without any
-    example every text scores below the threshold.
+    Null labels and ids teach nothing, copies of a text count once, and of an id's conflicting labels toxic wins.
+    Without any example every text scores below the threshold.
     """
     marked = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("int").alias("toxic")).dropna()
     known = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id"), "doc_id", "semi")
@@ -80,7 +81,7 @@ def fit_toxicity(
         chosen = F.broadcast(bounded_sample(materialize(known), "doc_id", max_examples))
         texts = docs.select("doc_id", "text").join(chosen, "doc_id").select(whole_text(), "toxic")
         hashed = map_batches(texts, hash_texts, "terms binary, toxic int", sized_by="text")
-        examples = materialize(hashed.groupBy("terms").agg(F.max("toxic").alias("toxic")))
+        examples = materialize(_without_copies(hashed))
         terms, strength = _choose_terms(examples, telling_terms, common_terms)
 
         def number_terms(batch: pa.RecordBatch):
@@ -123,6 +124,17 @@ def _numbered(hashes: Ragged, terms: np.ndarray) -> Ragged:
     return Ragged(numbers, hashes.offsets).where(numbers >= 0)
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """One of each set of equally labelled near copies, which would make every rare word in them look telling.
+
+    Texts with many terms count as near copies if their few smallest hashes agree, and short ones if all do.
+    """
+    size = np.dtype(np.uint32).itemsize
+    smallest = F.substring("terms", 1, size * _SKETCH_TERMS)
+    sketch = F.when(F.length("terms") >= size * _SKETCH_FROM_TERMS, smallest).otherwise(F.col("terms"))
+    return examples.groupBy("toxic", sketch).agg(F.min("terms").alias("terms")).select("terms", "toxic")
+
+
 def _choose_terms(examples: DataFrame, telling: int, common: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the most telling and the most common terms, and from 0 to 1 how much each tells by itself."""
 
@@ -141,7 +153,7 @@ def _choose_terms(examples: DataFrame, telling: int, common: int) -> tuple[np.nd
     evidence = 2 * (split - _log_likelihood(F.lit(all_toxic), F.lit(total)))
     rate = (all_toxic + 0.5) / (total + 1)
     log_odds = F.log((toxic + rate) / rate) - F.log((docs - toxic + 1 - rate) / (1 - rate))
-    strength = F.when(evidence >= _TELLING_FROM, F.least(F.abs(log_odds) / _FULL_STRENGTH_FROM, F.lit(1.0)))
+    strength = F.when(evidence >= _TELLING_FROM, F.least((log_odds / _FULL_STRENGTH_FROM) ** 4, F.lit(1.0)))
     most_telling = counts.where(evidence >= _TELLING_FROM).orderBy(-evidence * strength, "term").limit(telling)
     most_common = counts.orderBy(-docs, "term").limit(common)
     chosen = dict(sorted(most_telling.union(most_common).select("term", F.zeroifnull(strength)).collect()))
