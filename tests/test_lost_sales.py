@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
 
 from tests.support import data_folder, fetch, write_tables
@@ -57,7 +58,7 @@ def test_every_store_with_a_stockout_gets_a_consistent_estimate(spark, hostile_f
         FROM result FULL JOIN (
             SELECT store_id, count(*) AS empty_readings FROM inventory
             WHERE stock_level <= 0 AND product_id IS NOT NULL AND store_id IS NOT NULL
-                AND inventory_date::DATE BETWEEN '2020-07-02' AND '2025-06-30'
+                AND inventory_date::DATE <= '2025-06-30'
             GROUP BY ALL
         ) USING (store_id)
     """
@@ -65,3 +66,58 @@ def test_every_store_with_a_stockout_gets_a_consistent_estimate(spark, hostile_f
     assert (found >= 0).all(axis=None)
     assert found.spells.between(1, found.empty_readings).all()
     assert (found.substituted_units + found.lost_units <= found.expected_units + 0.02).all()
+
+
+def test_a_spell_of_many_years_ago_is_counted(spark, tmp_path):
+    shelf = {"product_id": 1, "store_id": 1}
+    readings = [
+        shelf | {"inventory_event_id": 1, "inventory_date": "2018-07-01", "stock_level": 0},
+        shelf | {"inventory_event_id": 2, "inventory_date": "2019-01-01", "stock_level": 5},
+    ]
+    (found,) = stockout_lost_sales(spark, write_tables(tmp_path, {INVENTORY: readings})).collect()
+    assert (found.spells, found.days_out) == (1, 184)
+
+
+def noisy_tables(unserved, switching):
+    """Two years of random, seasonal demand in twelve stores, and the units truly lost and substituted.
+
+    A share ``unserved`` of the buyers at an empty shelf gets nothing from it, and of those a share ``switching`` takes
+    the first product of the category, which never runs out.
+    """
+    draw, shape = np.random.default_rng(7), (12, 730, 15)
+    days = [AS_OF - timedelta(days=back) for back in reversed(range(shape[1]))]
+    sold = draw.poisson(np.broadcast_to(1 + 0.5 * np.sin(np.arange(shape[1]) / 58)[:, None], shape))
+    readings, lost, substituted = [], 0, 0
+    for store, product in np.ndindex(shape[0], shape[2]):
+        levels = [(0, 9)]
+        if product % 5:
+            start = draw.integers(60, 650)
+            levels += [(start, 0), (start + 45, 9)]
+            turned_away = draw.binomial(sold[store, start : start + 45, product], unserved)
+            switched = draw.binomial(turned_away, switching)
+            sold[store, start : start + 45, product] -= turned_away
+            sold[store, start : start + 45, product - product % 5] += switched
+            lost, substituted = lost + (turned_away - switched).sum(), substituted + switched.sum()
+        shelf = {"store_id": store, "product_id": product}
+        readings += [shelf | {"inventory_date": days[day], "stock_level": level} for day, level in levels]
+    visits = enumerate(np.ndindex(shape[:2]))
+    lines = [
+        {"order_item_id": line, "order_id": line // shape[2], "product_id": line % shape[2], "quantity": units}
+        for line, units in enumerate(sold.ravel().tolist())
+        if units
+    ]
+    tables = {
+        PRODUCTS: [{"product_id": product, "category": str(product // 5)} for product in range(shape[2])],
+        ORDERS: [{"order_id": key, "store_id": store, "order_timestamp": days[day]} for key, (store, day) in visits],
+        ORDER_ITEMS: lines,
+        INVENTORY: [reading | {"inventory_event_id": number} for number, reading in enumerate(readings)],
+    }
+    return tables, lost, substituted
+
+
+@pytest.mark.parametrize(("unserved", "switching"), [(0, 0), (0.8, 0), (0.8, 0.5)])
+def test_chance_is_not_reported_as_loss_and_does_not_hide_one(spark, tmp_path, unserved, switching):
+    tables, lost, substituted = noisy_tables(unserved, switching)
+    found = stockout_lost_sales(spark, write_tables(tmp_path, tables)).toPandas().sum()
+    margin = found.expected_units * (0.1 if unserved else 0.005)
+    assert (found.lost_units, found.substituted_units) == pytest.approx((lost, substituted), abs=margin)

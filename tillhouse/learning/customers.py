@@ -4,49 +4,74 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import add_months, days_until
-from tillhouse.functions.money import total, total_or_zero
-from tillhouse.learning.linear import fit_linear
+from tillhouse.functions.dates import days_until, month_number
+from tillhouse.functions.money import MONEY, or_zero, total
+from tillhouse.learning.linear import fit_linear, recency_weight
 from tillhouse.session import side_by_side
 from tillhouse.storage.scratch import materialize
 
+# An example weighs half as much as one that is this much more recent.
+_HALF_LIFE_MONTHS = 6
 
-def customer_outlooks(sales: DataFrame, cutoff: date, months: int = 6, periods: int = 2) -> DataFrame:
+
+def customer_outlooks(sales: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
     """What was known of each recently active customer at an ``origin``, and what they did in the next ``months``.
 
-    Origins are the cut-off and the starts of the ``periods`` before it. A customer is recently active with an order
-    in the year before the origin.
+    Origins are the cut-off and the starts of all such periods before it, with a ``weight`` that falls with their age.
+    A customer is recently active with an order in the year before the origin. Orders are summed per month first, so a
+    window holds at most one row per month.
     """
-    origins = [add_months(cutoff, -months * back) for back in range(periods + 1)]
-    day, origin, amount = F.col("order_date"), F.col("origin"), F.col("total_order_amount")
-    past, age = day < origin, F.datediff(origin, day)
-    ahead = ~past & (day < F.add_months(origin, months))
-    outlooks = (
-        sales.dropna(subset=["customer_id", "order_date"])
-        .withColumn("origin", F.explode(F.lit(origins)))
-        .groupBy("customer_id", "origin")
-        .agg(
-            F.min(F.when(past, age)).alias("days_away"),
-            F.max(age).alias("days_known"),
-            F.count_if(past).alias("orders"),
-            F.count_if(past & (day >= F.add_months(origin, -12))).alias("orders_in_year"),
-            F.count_if(past & (day >= F.add_months(origin, -3))).alias("orders_in_quarter"),
-            total_or_zero(F.when(past, amount)).alias("spend"),
-            F.count_if(ahead).alias("next_orders"),
-            total_or_zero(F.when(ahead, amount)).alias("next_spend"),
-        )
+    day, month = F.col("order_date"), F.col("month")
+    apart = month_number(day) - month_number(F.lit(cutoff))
+    from_cutoff = apart - (day < F.add_months(F.lit(cutoff), apart)).cast("int")
+    dated = sales.dropna(subset=["customer_id", "order_date"]).withColumn("month", from_cutoff).where(month < months)
+    figures = F.struct(
+        F.count("*").alias("orders"),
+        F.sum("total_order_amount").alias("spend"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+    )
+    next_year = F.sequence(month + 1, month + 12)
+    origins = F.filter(next_year, lambda later: (later <= 0) & (later % months == 0))
+    timeline = (
+        dated.groupBy("customer_id", "month")
+        .agg(figures.alias("sold"))
+        .withColumn("step", F.explode(F.array_prepend(origins, month)))
+        .repartition("customer_id")
+        .groupBy("customer_id", "step")
+        .agg(F.max(F.when(month == F.col("step"), F.col("sold"))).alias("sold"), F.min(month).alias("active_in"))
+    )
+
+    def months_from(first: int, last: int = -1) -> WindowSpec:
+        return Window.partitionBy("customer_id").orderBy("step").rangeBetween(first, last)
+
+    origin = F.add_months(F.lit(cutoff), "step")
+    past, ahead = months_from(Window.unboundedPreceding), months_from(0, months - 1)
+    outlooks = timeline.select(
+        "customer_id",
+        origin.alias("origin"),
+        (F.col("active_in") < F.col("step")).alias("is_origin"),
+        recency_weight(-F.col("step"), _HALF_LIFE_MONTHS).alias("weight"),
+        F.datediff(origin, F.max("sold.last_day").over(past)).alias("days_away"),
+        F.datediff(origin, F.min("sold.first_day").over(past)).alias("days_known"),
+        F.sum("sold.orders").over(past).alias("orders"),
+        F.sum("sold.orders").over(months_from(-12)).alias("orders_in_year"),
+        or_zero(F.sum("sold.orders").over(months_from(-3))).alias("orders_in_quarter"),
+        or_zero(F.sum("sold.spend").over(past)).cast(MONEY).alias("spend"),
+        or_zero(F.sum("sold.orders").over(ahead)).alias("next_orders"),
+        or_zero(F.sum("sold.spend").over(ahead)).cast(MONEY).alias("next_spend"),
     )
-    return materialize(outlooks.where(F.col("orders_in_year") > 0))
+    return materialize(outlooks.where("is_origin").drop("is_origin"))
 
 
 def predict_churn(sales: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
     """The chance that a recently active customer orders nothing in the ``months`` from the cut-off, by logistic fit."""
     outlooks = customer_outlooks(sales, cutoff, months)
     churned = F.col("next_orders") == 0
-    probability = fit_linear(outlooks.where(F.col("origin") < cutoff), _habits(), churned, "binomial")
+    probability = fit_linear(outlooks.where(F.col("origin") < cutoff), _habits(), churned, "binomial", F.col("weight"))
     now = outlooks.where(F.col("origin") == cutoff)
     return now.select("customer_id", churned.alias("churned"), probability.alias("churn_probability"))
 
@@ -61,7 +86,8 @@ def forecast_spend(sales: DataFrame, cutoff: date, months: int = 6) -> DataFrame
     size, zero = F.col("orders_in_year"), F.lit(0)
     features = {**_habits(), "order_value": F.log1p(F.greatest("spend", zero) / F.col("orders"))}
     outcome = F.greatest("next_spend", zero) / size
-    per_order = fit_linear(outlooks.where(F.col("origin") < cutoff), features, outcome, "gaussian", weight=size)
+    examples = outlooks.where(F.col("origin") < cutoff)
+    per_order = fit_linear(examples, features, outcome, "gaussian", weight=size * F.col("weight"))
     return outlooks.where(F.col("origin") == cutoff).select(
         "customer_id",
         F.col("next_spend").alias("actual_spend"),

@@ -2,13 +2,14 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.sales import store_days
-from tillhouse.functions.money import line_net, or_zero, share
-from tillhouse.learning.linear import fit_linear
+from tillhouse.functions.dates import each_day
+from tillhouse.functions.money import line_net, or_zero, share, total_or_zero
+from tillhouse.learning.linear import fit_linear, recency_weight
 from tillhouse.models.sales import sold_lines
+from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import skew_join
 from tillhouse.storage.scratch import materialize
 
@@ -17,20 +18,32 @@ _LOOKBACKS = (1, 4, 13, 52)
 
 # A store's own weekday pattern counts as much as the chain's once it rests on this many orders.
 _WEEKDAY_EVIDENCE = 1000
+_WEEKDAY_HALF_LIFE_DAYS = 365
 
 # Below this variance of the log price ratio, a category's discounts are too alike to show any response.
 _MIN_DISCOUNT_VARIANCE = 1e-6
 
 
-def forecast_demand(lines: DataFrame, orders: DataFrame, cutoff: date, weeks: int = 4, periods: int = 3) -> DataFrame:
+def forecast_demand(
+    lines: DataFrame, orders: DataFrame, cutoff: date, weeks: int = 4, half_life_weeks: int = 13
+) -> DataFrame:
     """The units of every product sold before the cut-off, for each of the ``weeks`` that start on it.
 
-    One regression for the whole catalogue learns from the ``periods`` before how far to trust short and long
-    averages, and how fast last week's signal fades. Slow sellers so borrow strength from all other products.
+    One regression for the whole catalogue learns how far to trust short and long averages, and how fast last week's
+    signal fades. Slow sellers so borrow strength from all other products. Every earlier period since a product's
+    first sale is an example, and recent ones weigh more.
     """
     week = F.floor(F.datediff("order_date", F.lit(cutoff)) / 7).alias("week")
     bought = lines.where((F.col("quantity") > 0) & F.col("product_id").isNotNull())
-    weekly = sold_lines(bought, orders).groupBy("product_id", week).agg(F.sum("quantity").alias("units"))
+    sold = sold_lines(bought, orders, last=cutoff + timedelta(weeks=weeks, days=-1))
+    weekly = sold.groupBy("product_id", week).agg(F.sum("quantity").alias("units"))
+
+    # A week is an outcome of one origin and history to those of the next year. A product's first week reaches all
+    # later origins, so that quiet periods are examples too.
+    own_origin = F.col("week") - F.pmod("week", F.lit(weeks))
+    is_first = F.col("week") == F.min("week").over(Window.partitionBy("product_id"))
+    last_origin = F.when(is_first, 0).otherwise(F.least(F.col("week") + max(_LOOKBACKS), F.lit(0)))
+    informed = weekly.withColumn("origins", F.sequence(own_origin, last_origin, F.lit(weeks)))
 
     offset, units = F.col("week") - F.col("origin"), F.col("units")
     averages = {}
@@ -40,7 +53,7 @@ def forecast_demand(lines: DataFrame, orders: DataFrame, cutoff: date, weeks: in
         averages[f"regularity_{length}"] = F.count_if(within) / length
     coming = F.array(*(or_zero(F.sum(F.when(offset == ahead, units))) for ahead in range(weeks)))
     outlooks = materialize(
-        weekly.withColumn("origin", F.explode(F.lit([-weeks * back for back in range(periods + 1)])))
+        informed.withColumn("origin", F.explode("origins"))
         .groupBy("product_id", "origin")
         .agg(
             *(value.alias(name) for name, value in averages.items()),
@@ -52,7 +65,8 @@ def forecast_demand(lines: DataFrame, orders: DataFrame, cutoff: date, weeks: in
 
     features = {name: F.col(name) for name in averages}
     features["fading_surprise"] = (F.col("level_1") - F.col("level_13")) / (F.col("ahead") + 1)
-    log_units = fit_linear(outlooks.where(F.col("origin") < 0), features, F.log1p("actual_units"), "gaussian")
+    weight = recency_weight(-F.col("origin"), half_life_weeks)
+    log_units = fit_linear(outlooks.where(F.col("origin") < 0), features, F.log1p("actual_units"), "gaussian", weight)
     return outlooks.where(F.col("origin") == 0).select(
         "product_id",
         F.date_add(F.lit(cutoff), F.col("ahead") * 7).alias("week_start"),
@@ -61,40 +75,44 @@ def forecast_demand(lines: DataFrame, orders: DataFrame, cutoff: date, weeks: in
     )
 
 
-def forecast_store_revenue(
-    sales: DataFrame, cutoff: date, last: date, history_weeks: int = 52, half_life_days: int = 56
-) -> DataFrame:
+def forecast_store_revenue(sales: DataFrame, cutoff: date, last: date, half_life_days: int = 56) -> DataFrame:
     """The daily revenue from the cut-off to ``last`` of every store with an earlier order.
 
-    Each store gets a straight-line trend, fitted by least squares with recent days weighing more, times a weekday
-    factor. The fit is a handful of sums per store, so no store's rows have to meet in one task.
+    Each store gets a straight-line trend, fitted by least squares on all earlier days with recent ones weighing more,
+    times a weekday factor. The weights form a geometric series, whose moments are known, so days without sales count
+    as zeros without being listed. The fit is two sums per store.
     """
-    stores = sales.where(F.col("order_date") < cutoff).select("store_id").dropna().distinct()
-    days = store_days(sales, cutoff - timedelta(weeks=history_weeks), last, materialize(stores)).withColumns(
-        {"day": F.datediff("sales_date", F.lit(cutoff)), "weekday": F.weekday("sales_date")}
+    days = materialize(
+        sales.where(F.isnotnull("store_id") & (F.col("order_date") <= last))
+        .groupBy("store_id", F.col("order_date").alias("sales_date"))
+        .agg(F.count("*").alias("order_count"), total_or_zero("total_order_amount").alias("revenue"))
     )
-    day, revenue = F.col("day"), F.col("revenue").cast("double")
-    history = days.where(day < 0)
-
-    weight = F.pow(0.5, -day / half_life_days)
-
-    def mean(value: Column) -> Column:
-        return F.sum(weight * value) / F.sum(weight)
-
-    slope = (mean(day * revenue) - mean(day) * mean(revenue)) / (mean(day * day) - mean(day) ** 2)
-    trends = history.groupBy("store_id").agg(slope.alias("slope"), (mean(revenue) - slope * mean(day)).alias("level"))
-    forecast = F.greatest(F.col("level") + F.col("slope") * day, F.lit(0.0)) * F.col("factor")
+    age = F.datediff(F.lit(cutoff), "sales_date")
+    history = days.where(age > 0).withColumn("age", age)
+
+    decay = 0.5 ** (1 / half_life_days)
+    mean_age, age_variance = 1 / (1 - decay), decay / (1 - decay) ** 2
+    weighted = (1 - decay) * F.pow(decay, age - 1) * F.col("revenue")
+    trends = history.groupBy("store_id").agg(
+        F.sum(weighted).alias("level"), (F.sum(weighted * (age - mean_age)) / age_variance).alias("slope")
+    )
+    forecast = F.greatest(F.col("level") + F.col("slope") * (age - mean_age), F.lit(0.0)) * F.col("factor")
     return (
-        days.where(day >= 0)
+        stack([trends.select("store_id", each_day(cutoff, last).alias("sales_date")), days.where(age <= 0)])
+        .groupBy("store_id", "sales_date", F.weekday("sales_date").alias("weekday"))
+        .agg(total_or_zero("revenue").alias("actual_revenue"))
         .join(trends, "store_id")
         .join(_weekday_factors(history), ["store_id", "weekday"])
-        .select("store_id", "sales_date", F.col("revenue").alias("actual_revenue"), forecast.alias("forecast_revenue"))
+        .select("store_id", "sales_date", "actual_revenue", forecast.alias("forecast_revenue"))
     )
 
 
 def _weekday_factors(history: DataFrame) -> DataFrame:
     """How busy each weekday is in each store against its average day, leaning on the chain where orders are few."""
-    counts = history.groupBy("store_id", "weekday").agg(F.sum("order_count").alias("orders"))
+    orders = F.col("order_count") * recency_weight(F.col("age"), _WEEKDAY_HALF_LIFE_DAYS)
+    busy = history.select("store_id", F.weekday("sales_date").alias("weekday"), orders.alias("orders"))
+    whole_week = history.select("store_id").distinct().withColumn("weekday", F.explode(F.lit(list(range(7)))))
+    counts = stack([busy, whole_week]).groupBy("store_id", "weekday").agg(or_zero(F.sum("orders")).alias("orders"))
     store = Window.partitionBy("store_id")
     chain = counts.withColumn("chain_orders", F.sum("orders").over(Window.partitionBy("weekday")) + 1)
     prior = _WEEKDAY_EVIDENCE * F.col("chain_orders") / F.sum("chain_orders").over(store)

@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 # A slight ridge penalty keeps the fit defined when features are collinear or separate the outcomes.
 _RIDGE = 1e-4
 
+_LEAST_WEIGHT = 1e-12
+
+
+def recency_weight(age: Column, half_life: float) -> Column:
+    """A weight that halves with every ``half_life`` of age, but never reaches zero."""
+    return F.greatest(F.pow(0.5, age / half_life), F.lit(_LEAST_WEIGHT))
+
 
 def fit_linear(
     examples: DataFrame,

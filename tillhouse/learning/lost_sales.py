@@ -3,8 +3,10 @@
 1. *Season.* The chain's monthly units of a category say how much demand for it there was at any time.
 2. *Expected sales.* A shelf's sales while it had stock, relative to that demand, give what it would have sold while
    it had none. Whatever it sold regardless, as readings lag behind deliveries, is taken off.
-3. *Substitutes.* If a store's category sold as usual in months with a large shortfall, buyers took something else.
-   A regression over all stores and months gives, per category, the share of a shortfall that is really lost.
+3. *Chance.* Sales scatter around what is expected. So dips and peaks are netted over the chain per category, and a
+   shortfall counts only if chance cannot explain it. It is then shared out among the stores.
+4. *Substitutes.* If the products that had stock sold more than usual in months with large outages, buyers took them
+   instead. A regression over all stores and months gives, per category, how much of a shortfall they made up.
 """
 
 from datetime import date, timedelta
@@ -13,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.stock_history import stockout_spells, with_stock_at_sale
-from tillhouse.defaults import TRADING_DAYS
-from tillhouse.functions.dates import day_of, first_of_days, month_number, month_of
+from tillhouse.functions.dates import day_of, month_number, month_of
 from tillhouse.functions.money import line_net, or_zero, share
 from tillhouse.models.inventory import SHELF, complete_readings
 from tillhouse.operators.frames import stack
@@ -25,47 +26,52 @@ _SEASON = ["category", "month"]
 
 # An aisle is one category in one store. These figures are added up for each.
 _AISLE = ["store_id", "category"]
-_FIGURES = ("units", "sold_anyway", "spells", "days_out", "expected", "worth")
+_FIGURES = ("units", "sold_anyway", "spells", "days_out", "expected", "variance", "worth")
 
+# A category's shortfall counts from this many standard errors.
+_BEYOND_CHANCE = 2.5
 
-def lost_sales(
-    readings: DataFrame, lines: DataFrame, orders: DataFrame, products: DataFrame, as_of: date, days: int = TRADING_DAYS
-) -> DataFrame:
-    """One row per store with a stockout in the ``days`` up to ``as_of``.
+# A store's own rate of shortfall counts as much as the chain's once it rests on this many expected units.
+_STORE_EVIDENCE = 20
 
-    ``expected_units`` would have sold during its ``days_out``, and ``sold_anyway_units`` did. The shortfall, never
-    below zero for a category, splits into ``substituted_units`` and ``lost_units``; the latter, at the prices that
-    the products usually fetch there, make ``lost_revenue``.
+
+def lost_sales(readings: DataFrame, lines: DataFrame, orders: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
+    """One row per store with a stockout at any time up to ``as_of``.
+
+    ``expected_units`` would have sold during its ``days_out``, and ``sold_anyway_units`` did. Its share of the chain's
+    shortfall splits into ``substituted_units`` and ``lost_units``; the latter, at the prices that the products usually
+    fetch there, make ``lost_revenue``.
     """
-    first = first_of_days(as_of, days)
-    readings = materialize(complete_readings(readings, as_of).where(day_of("inventory_date") >= first))
-    sold = materialize(_with_category(_shelf_months(lines, orders, readings, first, as_of), products))
-    season = materialize(_season(sold, first, as_of))
+    readings = materialize(complete_readings(readings, as_of))
+    sold = materialize(_with_category(_shelf_months(lines, orders, readings, as_of), products))
+    first_read = materialize(_with_category(_first_readings(readings), products))
+    season = materialize(_season(stack([sold, first_read]), as_of))
 
     pieces = _days_out_by_month(stockout_spells(readings, as_of), as_of)
     outages = _with_season(_with_category(pieces, products), season)
     outages = materialize(outages.withColumn("demand_out", F.col("days_out") * F.col("daily_demand")))
-    watched = _with_season(_with_category(_first_readings(readings), products), season)
+    watched = _with_season(first_read, season)
 
     expected = F.col("demand_out") * F.col("demand_share")
     missed = outages.join(_shelf_habits(sold, outages, watched), SHELF).withColumns(
-        {"expected": expected, "worth": expected * F.col("price")}
+        {"expected": expected, "variance": expected * F.col("dispersion"), "worth": expected * F.col("price")}
     )
     aisle_months = stack([sold, missed]).groupBy("store_id", *_SEASON).agg(*_sums(*_FIGURES))
-    return _per_store(_with_lost_share(_with_season(aisle_months, season)))
+    return _per_store(_with_shortfall(_aisles(_with_season(aisle_months, season))))
 
 
-def _shelf_months(lines: DataFrame, orders: DataFrame, readings: DataFrame, first: date, last: date) -> DataFrame:
+def _shelf_months(lines: DataFrame, orders: DataFrame, readings: DataFrame, last: date) -> DataFrame:
     """What each shelf sold per month, and how much of it while its last reading showed stock or none."""
     quantity, level = F.col("quantity"), F.col("stock_level")
     priced = lines.select("order_item_id", "order_id", "product_id", quantity, line_net().alias("net"))
     return (
         with_stock_at_sale(priced.where(quantity > 0), orders, readings)
         .dropna(subset=SHELF)
-        .where(day_of("order_timestamp").between(first, last))
+        .where(day_of("order_timestamp") <= last)
         .groupBy(*SHELF, month_of("order_timestamp").alias("month"))
         .agg(
             F.sum(quantity).alias("units"),
+            F.sum(F.pow(quantity, 2)).alias("squared_units"),
             F.sum(F.when(level > 0, quantity)).alias("units_in_stock"),
             F.sum(F.when(level <= 0, quantity)).alias("sold_anyway"),
             F.sum(F.when(F.isnotnull("net"), quantity)).alias("priced_units"),
@@ -74,13 +80,17 @@ def _shelf_months(lines: DataFrame, orders: DataFrame, readings: DataFrame, firs
     )
 
 
-def _season(sold: DataFrame, first: date, as_of: date) -> DataFrame:
-    """Each category's chain-wide ``demand`` per month, per day of that month, and from that month on."""
-    every_month = sold.select("category").distinct().withColumn("month", _each_month(F.lit(first), F.lit(as_of)))
-    months = stack([sold, every_month]).groupBy(*_SEASON).agg(or_zero(F.sum("units")).alias("demand"))
-    length = F.dayofmonth(F.least(F.last_day("month"), F.lit(as_of)))
-    remaining = F.sum("demand").over(Window.partitionBy("category").orderBy(F.desc("month")))
-    return months.withColumns({"daily_demand": F.col("demand") / length, "demand_from_here": remaining})
+def _season(shelf_months: DataFrame, as_of: date) -> DataFrame:
+    """Each category's chain-wide ``demand`` per month and per day of it, and its sums from that month on."""
+    demand, onward = F.col("demand"), Window.partitionBy("category").orderBy(F.desc("month"))
+    months = shelf_months.groupBy(*_SEASON).agg(or_zero(F.sum("units")).cast("double").alias("demand"))
+    return months.withColumns(
+        {
+            "daily_demand": demand / F.dayofmonth(F.least(F.last_day("month"), F.lit(as_of))),
+            "demand_from_here": F.sum(demand).over(onward),
+            "squares_from_here": F.sum(demand**2).over(onward),
+        }
+    )
 
 
 def _days_out_by_month(spells: DataFrame, as_of: date) -> DataFrame:
@@ -102,40 +112,65 @@ def _first_readings(readings: DataFrame) -> DataFrame:
 
 
 def _shelf_habits(sold: DataFrame, outages: DataFrame, watched: DataFrame) -> DataFrame:
-    """The share of its category's demand that each shelf takes while it has stock, and its average ``price``."""
+    """The share of its category's demand that each shelf takes while it has stock, and its average ``price``.
+
+    ``dispersion`` is the variance of the shortfall per expected unit if purchases come at random. It grows with the
+    size of a purchase, and where a long outage is judged by a short time in stock.
+    """
     demand_watched = F.col("demand_from_here") - (F.dayofmonth("since") - 1) * F.col("daily_demand")
     demand_in_stock = F.sum("demand_watched") - or_zero(F.sum("demand_out"))
+    purchase = share(F.sum("squared_units"), F.sum("units"))
     return (
         stack([sold, outages, watched.withColumn("demand_watched", demand_watched)])
         .groupBy(*SHELF)
         .agg(
             F.when(demand_in_stock >= 1, F.sum("units_in_stock") / demand_in_stock).alias("demand_share"),
+            (purchase * share(F.sum("demand_watched"), demand_in_stock)).alias("dispersion"),
             share(F.sum("revenue"), F.sum("priced_units")).alias("price"),
         )
     )
 
 
-def _with_lost_share(aisle_months: DataFrame) -> DataFrame:
-    """Each aisle's totals, with the ``lost_share`` by which its category's sales fall per unit of shortfall."""
-    shortfall, units, demand = F.col("expected") - F.col("sold_anyway"), F.col("units"), F.col("demand").cast("double")
+def _aisles(aisle_months: DataFrame) -> DataFrame:
+    """Each aisle's totals, and the sums that regress the units sold from stock on those expected from empty shelves."""
+    expected, from_stock = F.col("expected"), F.col("units") - F.col("sold_anyway")
+    elsewhere = F.col("demand") - F.col("units")
+    # An aisle has no row for a month without sales or outages, in which all demand was elsewhere.
+    squares = F.max("squares_from_here") - F.sum(F.col("demand") ** 2 - elsewhere**2)
 
     def beyond_season(one: Column, other: Column) -> Column:
-        """The sum of products of two series, after taking out of each what moves with the chain's demand."""
-        return F.sum(one * other) - F.try_divide(F.sum(one * demand) * F.sum(other * demand), F.sum(demand * demand))
+        """The sum of products of two series, after taking out of each what moves with the other stores' sales."""
+        return F.sum(one * other) - F.try_divide(F.sum(one * elsewhere) * F.sum(other * elsewhere), squares)
 
-    aisles = aisle_months.groupBy(*_AISLE).agg(
+    return aisle_months.groupBy(*_AISLE).agg(
         *_sums(*_FIGURES),
-        beyond_season(shortfall, units).alias("response"),
-        beyond_season(shortfall, shortfall).alias("spread"),
+        beyond_season(expected, from_stock).alias("response"),
+        beyond_season(expected, expected).alias("spread"),
+    )
+
+
+def _with_shortfall(aisles: DataFrame) -> DataFrame:
+    """Add each aisle's part of its category's ``shortfall``, and the ``lost_share`` that no substitute made up."""
+
+    def chain(value: Column | str) -> Column:
+        return F.sum(value).over(Window.partitionBy("category"))
+
+    zero, expected, rate = F.lit(0.0), F.col("expected"), F.col("rate")
+    gap = expected - F.col("sold_anyway")
+    claim = F.greatest(expected * (gap + _STORE_EVIDENCE * rate) / (expected + _STORE_EVIDENCE), zero)
+    real = F.when(chain(gap) > _BEYOND_CHANCE * F.sqrt(chain("variance")), chain(gap))
+    # Without substitutes, sales from stock fall by one for each unit that is expected from an empty shelf instead.
+    made_up = F.try_divide(1 + F.try_divide(chain("response"), chain("spread")), rate)
+    return aisles.withColumn("rate", F.try_divide(chain(gap), chain(expected))).withColumns(
+        {
+            "shortfall": or_zero(real * F.try_divide(claim, chain(claim))),
+            "lost_share": 1 - F.least(F.greatest(made_up, zero), F.lit(1.0)),
+        }
     )
-    category = Window.partitionBy("category")
-    slope = F.try_divide(-F.sum("response").over(category), F.sum("spread").over(category))
-    # ``least`` skips nulls, so without evidence the whole shortfall counts as lost.
-    return aisles.withColumn("lost_share", F.greatest(F.least(slope, F.lit(1.0)), F.lit(0.0)))
 
 
 def _per_store(aisles: DataFrame) -> DataFrame:
-    shortfall = F.greatest(F.col("expected") - F.col("sold_anyway"), F.lit(0.0))
+    shortfall = F.col("shortfall")
     lost = shortfall * F.col("lost_share")
     stores = aisles.groupBy("store_id").agg(
         *_sums("spells", "days_out"),
