@@ -1,17 +1,23 @@
 """What the plans must look like to hold up on large, skewed tables."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_folder, executed_plan, frame, tuples
+from tests.support import assert_matches_statement, data_folder, executed_plan, frame, tuples, write_tables
 from tillhouse import FolderSource
 from tillhouse.analytics.queries import store_monthly_bestsellers
+from tillhouse.catalogue import QUERIES, statement_of
 from tillhouse.models.queries import sales_velocity
+from tillhouse.operators import joins, versions
 from tillhouse.operators.frames import numbered_copies
-from tillhouse.operators.joins import hot_values, skew_join
-from tillhouse.sources.schemas import ORDERS
+from tillhouse.operators.joins import hot_values, near_values_of, skew_join
+from tillhouse.session import side_by_side
+from tillhouse.sources.periods import lines_and_orders_between
+from tillhouse.sources.schemas import LOADED_AT, ORDER_ITEMS, ORDERS
+from tillhouse.storage.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -38,21 +44,24 @@ def test_a_hot_join_key_is_split_even_between_two_aggregates_on_that_key(straine
     assert "skew=true" in executed_plan(skew_join(skewed, dimension, "key", how).groupBy("key").max())
 
 
-def test_copies_of_one_row_are_salted_over_several_tasks(scattered):
-    key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id"))
-    copies = scattered.range(0, 150_000, 1, 8).select(key.alias("key"))
+def test_copies_in_a_single_file_are_collapsed_and_spread_over_tasks(strained):
+    key = F.when(F.col("id") < 1_000_000, 7).otherwise(F.col("id"))
+    copies = strained.range(0, 1_200_000, 1, 1).select(key.alias("key"))
     hot = hot_values(copies, "key")
-    joined = skew_join(copies, scattered.range(10).toDF("key"), "key", "left", hot=hot)
+    joined = skew_join(copies, strained.range(10).toDF("key"), "key", "left", hot=hot)
     per_task = joined.withColumn("task", F.spark_partition_id()).where("key = 7").groupBy("task").count()
-    assert hot == [7]
-    assert per_task.count() > 1
+    sizes = [size for _, size in per_task.collect()]
+    assert hot == {7: pytest.approx(100, rel=0.2)}
+    assert sum(sizes) == 1_000_000 and max(sizes) < 200_000
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_salting_changes_no_result(scattered, how):
+@pytest.mark.parametrize("hot", [{1: 3, 2: 1, None: 2}, {3: 4}, {None: 2}])
+def test_salting_changes_no_result(scattered, how, hot, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_SALT", 2)
     left = frame(scattered, "key long", [(key,) for key in (1, 2, 3, 4, None)] * 9)
     right = frame(scattered, "key long, label string", [(1, "a"), (1, "b"), (3, "c"), (None, "d")])
-    assert tuples(skew_join(left, right, "key", how, hot=[1, 2, None])) == tuples(left.join(right, "key", how))
+    assert tuples(skew_join(left, right, "key", how, hot=hot)) == tuples(left.join(right, "key", how))
 
 
 def test_a_row_with_very_many_copies_is_multiplied_by_several_tasks(scattered):
@@ -82,3 +91,46 @@ def test_the_sales_pace_filters_orders_inside_the_scan(spark):
 def test_bestsellers_are_cut_to_three_before_the_shuffle(spark):
     plan = executed_plan(store_monthly_bestsellers(spark, data_folder("sf0.001")))
     assert "row_number(), 3, Partial" in plan
+
+
+def test_queries_on_raw_rows_are_right_when_every_repeated_key_is_hot(scattered, hostile_folder, monkeypatch):
+    for name, value in {"_SAMPLE_FRACTION": 1.0, "_HOT_ROWS": 2, "_ROWS_PER_SALT": 2}.items():
+        monkeypatch.setattr(joins, name, value)
+    assert hot_values(FolderSource(scattered, hostile_folder).read(ORDERS), "order_id")
+    names = (
+        "orders_priced_from_lines sales_velocity days_of_supply inventory_health stream_sales_velocity reorder_list "
+        "sales_star_slice product_star_slice inventory_star_slice customer_as_of_order fact_sales_corrections"
+    )
+
+    def compare(query):
+        assert_matches_statement(query(scattered, hostile_folder), statement_of(query), hostile_folder)
+
+    side_by_side(scattered, compare, [QUERIES[name] for name in names.split()])
+
+
+def test_key_ranges_leave_out_the_widest_gaps(spark):
+    keys = frame(spark, "id long", [(key,) for key in (None, -5, 40_000, *range(99_000, 100_000, 7))])
+    nearby = spark.range(-10, 100_010).where(near_values_of(keys, "id"))
+    assert tuples(keys.join(nearby, "id", "anti")) == [(None,)] and nearby.count() < 1_000
+
+
+def test_a_period_is_filtered_inside_the_scans_and_still_follows_resends(spark, tmp_path, monkeypatch):
+    inside, outside, first, second = "2025-05-01", "2020-01-01", "2025-05-02", "2025-06-02"
+    # Order 2 is resent out of the period and order 3 into it. Line 11 moves out of order 1 and line 12 into it.
+    orders = [(1, inside, first), (2, inside, first), (2, outside, second), (3, None, first), (3, inside, second)]
+    lines = [(10, 1, first), (10, 1, first), (11, 1, first), (11, 9, second), (12, 9, first), (12, 1, second)]
+    lines += [(13, 2, first), (14, 3, first), (15, 1, first), (15, 3, second)]
+    tables = {
+        ORDERS: [dict(zip(("order_id", "order_timestamp", LOADED_AT), row)) for row in orders],
+        ORDER_ITEMS: [dict(zip(("order_item_id", "order_id", LOADED_AT), row)) for row in lines],
+    }
+    plans = []
+    monkeypatch.setattr(versions, "materialize", lambda rows: plans.append(executed_plan(rows)) or materialize(rows))
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    source = FolderSource(session, write_tables(tmp_path, tables))
+    found_lines, found_orders = lines_and_orders_between(source, date(2025, 4, 1), date(2025, 6, 30))
+    assert tuples(found_orders, "order_id") == [(1,), (3,)]
+    assert tuples(found_lines, "order_item_id", "order_id") == [(10, 1), (12, 1), (14, 3), (15, 3)]
+    assert "GreaterThanOrEqual(order_timestamp,2025-04-01T00:00), LessThan(order_timestamp,2025-07-01" in plans[0]
+    assert "GreaterThanOrEqual(order_id,3)" in plans[1]

@@ -1,12 +1,12 @@
 """Which products earn the money, and which sell best where. All inputs are current rows."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import add_months
-from tillhouse.functions.money import line_net, or_zero, rounded_ratio, share, total, total_or_zero
+from tillhouse.functions.dates import first_of_months
+from tillhouse.functions.money import line_net, or_zero, prorated, share, total, total_or_zero
 from tillhouse.models.sales import sold_lines
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordered import with_preceding
@@ -57,8 +57,8 @@ def revenue_bridge(lines: DataFrame, orders: DataFrame, products: DataFrame, as_
     ``volume_effect``, and the rest the ``price_effect``. All other products make the ``assortment_effect``. The three
     add up to the change, to the cent.
     """
-    year_start = add_months(as_of + timedelta(days=1), -12)
-    sold = sold_lines(lines.where(line_net().isNotNull()), orders, first=add_months(year_start, -12), last=as_of)
+    year_start = first_of_months(as_of, 12)
+    sold = sold_lines(lines.where(line_net().isNotNull()), orders, first=first_of_months(as_of, 24), last=as_of)
     years = {"before": F.col("order_date") < year_start, "after": F.col("order_date") >= year_start}
     per_product = sold.groupBy("product_id").agg(
         *(or_zero(F.sum(F.when(during, F.col("quantity")))).alias(f"units_{year}") for year, during in years.items()),
@@ -66,8 +66,7 @@ def revenue_bridge(lines: DataFrame, orders: DataFrame, products: DataFrame, as_
     )
     units_before, units_after = F.col("units_before"), F.col("units_after")
     continued, change = (units_before > 0) & (units_after > 0), F.col("revenue_after") - F.col("revenue_before")
-    price_before = rounded_ratio(F.col("revenue_before"), units_before, 2)
-    volume = F.when(continued, (units_after - units_before) * price_before)
+    volume = F.when(continued, prorated(F.col("revenue_before"), units_after - units_before, units_before))
     figures = {
         "revenue_before": F.col("revenue_before"),
         "volume_effect": volume,

@@ -17,11 +17,13 @@ from tillhouse.analytics import (
     stock_history,
 )
 from tillhouse.defaults import AS_OF
-from tillhouse.functions.dates import add_months, month_ends
+from tillhouse.functions.dates import add_months, day_of, first_of_months, month_ends
+from tillhouse.functions.rules import STOCK_POLICY
 from tillhouse.models.customers import CUSTOMER_HISTORY, RFM_MEASURES, customers_rfm, customers_segmentation
 from tillhouse.models.staging import FACT_SALES, calendar
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.frames import stack
+from tillhouse.sources.periods import lines_and_orders_between, orders_between
 from tillhouse.sources.raw import Source, current_rows, open_source
 from tillhouse.sources.schemas import (
     CUSTOMER_EXTRACTS,
@@ -50,6 +52,15 @@ def _current_sales(spark: SparkSession, source: Source) -> DataFrame:
     return FACT_SALES.stage(*current_rows(spark, source, ORDERS))
 
 
+def _sold(spark: SparkSession, source: Source, first: date, last: date) -> tuple[DataFrame, DataFrame]:
+    return lines_and_orders_between(open_source(spark, source), first, last)
+
+
+def _stock_position(spark: SparkSession, source: Source, as_of: date) -> DataFrame:
+    recent = _sold(spark, source, STOCK_POLICY.pace_start(as_of), as_of)
+    return replenishment.stock_position(*current_rows(spark, source, INVENTORY), *recent, as_of)
+
+
 def _history(spark: SparkSession, source: Source) -> DataFrame:
     return CUSTOMER_HISTORY.replay(_every(spark, source, CUSTOMER_EXTRACTS))
 
@@ -172,7 +183,8 @@ def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
 def store_staff_productivity(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Each store's revenue over the last twelve months against its headcount and payroll."""
     stores, employees = current_rows(spark, source, STORES, EMPLOYEES)
-    return sales.staff_productivity(stores, employees, _current_sales(spark, source), as_of)
+    year = orders_between(open_source(spark, source), first_of_months(as_of, 12), as_of)
+    return sales.staff_productivity(stores, employees, year.withColumn("order_date", day_of("order_timestamp")), as_of)
 
 
 def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
@@ -182,7 +194,8 @@ def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
 
 def category_revenue_bridge(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """How much of each category's yearly change in revenue came from volume, from prices and from the assortment."""
-    return products.revenue_bridge(*current_rows(spark, source, ORDER_ITEMS, ORDERS, PRODUCTS), as_of)
+    two_years = _sold(spark, source, first_of_months(as_of, 24), as_of)
+    return products.revenue_bridge(*two_years, *current_rows(spark, source, PRODUCTS), as_of)
 
 
 def store_monthly_bestsellers(spark: SparkSession, source: Source) -> DataFrame:
@@ -223,14 +236,12 @@ def dead_stock_capital(spark: SparkSession, source: Source, as_of: date = AS_OF)
 
 def reorder_list(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Purchase quantities that bring shelves with under a week of supply back to thirty days."""
-    position = replenishment.stock_position(*current_rows(spark, source, INVENTORY, ORDER_ITEMS, ORDERS), as_of)
-    return replenishment.reorder_list(position, *current_rows(spark, source, PRODUCTS))
+    return replenishment.reorder_list(_stock_position(spark, source, as_of), *current_rows(spark, source, PRODUCTS))
 
 
 def stock_transfer_plan(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Moves of surplus stock to the stores that are short of the same product."""
-    position = replenishment.stock_position(*current_rows(spark, source, INVENTORY, ORDER_ITEMS, ORDERS), as_of)
-    return replenishment.transfer_plan(position)
+    return replenishment.transfer_plan(_stock_position(spark, source, as_of))
 
 
 def month_end_stock_value(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
@@ -240,14 +251,16 @@ def month_end_stock_value(spark: SparkSession, source: Source, as_of: date = AS_
 
 def inventory_turnover(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """How often the stock of every store and category turned over in twelve months, and what margin it earned."""
-    inputs = current_rows(spark, source, INVENTORY, ORDER_ITEMS, ORDERS, PRODUCTS)
-    return stock_history.turnover(*inputs, month_ends(as_of, 12))
+    ends = month_ends(as_of, 12)
+    readings, catalogue = current_rows(spark, source, INVENTORY, PRODUCTS)
+    return stock_history.turnover(readings, *_sold(spark, source, ends[0].replace(day=1), ends[-1]), catalogue, ends)
 
 
 def inventory_health_history(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """How many products of each store were in each stock status at the last twelve month ends."""
-    inputs = current_rows(spark, source, INVENTORY, ORDER_ITEMS, ORDERS)
-    return stock_history.health_history(*inputs, month_ends(as_of, 12))
+    ends = month_ends(as_of, 12)
+    sold = _sold(spark, source, STOCK_POLICY.pace_start(ends[0]), ends[-1])
+    return stock_history.health_history(*current_rows(spark, source, INVENTORY), *sold, ends)
 
 
 def stockout_spells(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import TRADING_DAYS
-from tillhouse.functions.dates import add_months, each_day, first_of_days
+from tillhouse.functions.dates import each_day, first_of_days, first_of_months
 from tillhouse.functions.money import MONEY, or_zero, share, total_or_zero
 from tillhouse.models.sales import order_month
 from tillhouse.operators.cube import cube_distinct
@@ -23,17 +23,14 @@ def daily_sales(calendar: DataFrame, sales: DataFrame) -> DataFrame:
     return _zero_filled(calendar.join(days, "date_id", "left"))
 
 
-def store_days(sales: DataFrame, first: date, last: date, stores: DataFrame | None = None) -> DataFrame:
-    """Orders and revenue for every ``sales_date`` from ``first`` to ``last``, without gaps.
-
-    It covers the given ``stores``, or else those with an order in the period.
-    """
+def store_days(sales: DataFrame, first: date, last: date) -> DataFrame:
+    """Orders and revenue for every ``sales_date`` from ``first`` to ``last``, in each store that sold in them."""
     days = materialize(
         sales.where(F.col("store_id").isNotNull() & F.col("order_date").between(first, last))
         .groupBy("store_id", F.col("order_date").alias("sales_date"))
         .agg(F.count("*").alias("order_count"), F.sum("total_order_amount").alias("revenue"))
     )
-    stores = days.select("store_id").distinct() if stores is None else stores
+    stores = days.select("store_id").distinct()
     grid = over_all_cores(stores, "store_id").select("store_id", each_day(first, last).alias("sales_date"))
     return _zero_filled(grid.join(days, ["store_id", "sales_date"], "left"))
 
@@ -106,7 +103,7 @@ def staff_productivity(stores: DataFrame, employees: DataFrame, sales: DataFrame
     """
     staff = employees.groupBy("store_id").agg(F.count("*").alias("headcount"), F.sum("salary").alias("payroll"))
     takings = (
-        sales.where(F.col("order_date").between(add_months(as_of + timedelta(days=1), -12), as_of))
+        sales.where(F.col("order_date").between(first_of_months(as_of, 12), as_of))
         .groupBy("store_id")
         .agg(F.count("*").alias("order_count"), F.sum("total_order_amount").alias("revenue"))
     )

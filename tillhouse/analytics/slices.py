@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
-from tillhouse.functions.money import line_net, total
+from tillhouse.functions.money import line_net, share, total
 from tillhouse.operators.joins import hot_values
 from tillhouse.operators.star import star_slice, with_dimensions
 
@@ -55,15 +55,24 @@ def product_slice(
 
 
 def inventory_slice(readings: DataFrame, products: DataFrame, stores: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Stock readings, empty shelves and mean level by product category, store city and calendar quarter."""
-    return star_slice(
+    """Stock readings, empty shelves and mean level by product category, store city and calendar quarter.
+
+    The readings are summed per shelf and quarter first. That only takes the calendar, whose length is fixed.
+    """
+    level = F.col("stock_level")
+    per_shelf = star_slice(
         readings.withColumn("date_id", day_of("inventory_date")),
-        {"product_id": products, "store_id": stores, "date_id": calendar},
+        {"date_id": F.broadcast(calendar)},
+        by=["product_id", "store_id", "year", "quarter"],
+        measures={"all": F.count("*"), "empty": F.count_if(level <= 0), "known": F.count(level), "units": F.sum(level)},
+    )
+    return star_slice(
+        per_shelf,
+        {"product_id": products, "store_id": stores},
         by=["category", "city", "year", "quarter"],
         measures={
-            "readings": F.count("*"),
-            "empty_readings": F.count_if(F.col("stock_level") <= 0),
-            "avg_stock_level": F.avg("stock_level"),
+            "readings": F.sum("all"),
+            "empty_readings": F.sum("empty"),
+            "avg_stock_level": share(F.sum("units"), F.sum("known")),
         },
-        hot=hot_values(readings, "product_id"),
     )

@@ -19,12 +19,12 @@ WITH current_lines AS (
     GROUP BY product_id
 ), priced AS (
     SELECT *, old_units > 0 AND new_units > 0 AS continued,
-        (sign(old_net) * (((abs(old_net) * 200)::HUGEINT + old_units) // nullif(2 * old_units, 0)))::DECIMAL(22, 0)
-            * 0.01 AS old_price
+        (old_net * 100)::HUGEINT * (new_units - old_units) AS scaled,
+        (sign(scaled) * ((2 * abs(scaled) + old_units) // nullif(2 * old_units, 0)))::DECIMAL(30, 0) * 0.01 AS volume
     FROM years
 )
 SELECT category, sum(old_net) AS revenue_before,
-    coalesce(sum((new_units - old_units)::BIGINT * old_price) FILTER (continued), 0) AS volume_effect,
+    coalesce(sum(volume) FILTER (continued), 0) AS volume_effect,
     coalesce(sum(new_net - old_net) FILTER (continued), 0) - volume_effect AS price_effect,
     coalesce(sum(new_net - old_net) FILTER (NOT continued), 0) AS assortment_effect,
     sum(new_net) AS revenue_after

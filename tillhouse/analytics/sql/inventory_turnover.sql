@@ -9,7 +9,7 @@ WITH current_lines AS (
 ), month_ends AS (
     SELECT last_day(DATE '2024-07-01' + to_months(months::INT)) AS month_end FROM range(12) AS steps(months)
 ), levels AS (
-    SELECT product_id, store_id, greatest(stock_level, 0) AS units
+    SELECT product_id, store_id, month_end, greatest(stock_level, 0) AS units
     FROM current_readings JOIN month_ends ON inventory_date::DATE <= month_end
     WHERE store_id IS NOT NULL AND stock_level IS NOT NULL
     QUALIFY row_number() OVER (
@@ -19,8 +19,8 @@ WITH current_lines AS (
     SELECT product_id, store_id, sum(quantity)::BIGINT AS units_sold,
         sum(quantity * unit_price::DECIMAL(20, 2) - discount_amount) AS net
     FROM current_lines JOIN current_orders USING (order_id)
-    WHERE unit_price IS NOT NULL AND discount_amount IS NOT NULL
-        AND order_timestamp::DATE BETWEEN DATE '2024-07-01' AND DATE '2025-06-30'
+    JOIN levels USING (product_id, store_id)
+    WHERE unit_price IS NOT NULL AND discount_amount IS NOT NULL AND last_day(order_timestamp) = month_end
     GROUP BY product_id, store_id
 ), totals AS (
     SELECT store_id, category, sum(units_held * (cost * 100)::BIGINT) AS cents_held,

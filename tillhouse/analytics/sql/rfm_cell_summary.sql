@@ -5,9 +5,7 @@ WITH lifetime AS (
     GROUP BY customer_id
 ),
 segmented AS (
-    SELECT *, DATE '2025-06-30' - last_order_date AS days_since_last_order,
-        CASE WHEN total_spend >= 10000 THEN 'High-Value' WHEN total_spend BETWEEN 2500 AND 9999 THEN 'Medium-Value'
-            WHEN total_spend < 2500 THEN 'Low-Value' ELSE 'Unknown' END AS customer_segment
+    SELECT *, DATE '2025-06-30' - last_order_date AS days_since_last_order
     FROM lifetime
 ),
 scored AS (

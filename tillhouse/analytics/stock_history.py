@@ -55,24 +55,21 @@ def turnover(
     """How hard the stock of each store and category worked in the months that the ``month_ends`` close.
 
     ``turns`` is the cost of the goods sold over the average month-end stock at cost, and ``return_on_stock`` the
-    gross margin over that same stock. Sales count only where their stock does: on shelves with a reading, of
-    products with a cost.
+    gross margin over that same stock. Sales count only where their stock does: for products with a cost, and from the
+    month of a shelf's first reading. The months before add neither stock nor sales, so both ratios are rates for the
+    whole period however late a shelf was first read.
     """
     cost, priced = F.col("cost"), lines.where(line_net().isNotNull())
-    held = (
-        month_end_stock(complete_readings(readings), month_ends)
-        .groupBy(*SHELF)
-        .agg(F.sum(F.greatest("stock_level", F.lit(0)).cast("long") * F.size("month_ends")).alias("unit_months"))
-    )
+    held = month_end_stock(complete_readings(readings), month_ends).withColumn("month_end", F.explode("month_ends"))
     sold = (
         sold_lines(priced, orders, first=month_ends[0].replace(day=1), last=month_ends[-1])
-        .groupBy(*SHELF)
+        .groupBy(*SHELF, F.last_day("order_date").alias("month_end"))
         .agg(F.sum("quantity").alias("units"), F.sum(line_net()).alias("net"))
     )
-    shelves = skew_join(held.join(sold, SHELF, "left"), products.where(cost.isNotNull()), "product_id")
+    shelves = skew_join(held.join(sold, [*SHELF, "month_end"], "left"), products.where(cost.isNotNull()), "product_id")
     cost_of_sales = total_or_zero(F.col("units") * cost)
     margin = total_or_zero("net") - cost_of_sales
-    stock = rounded_ratio(F.sum(F.col("unit_months") * cost), F.lit(len(month_ends)), 2)
+    stock = rounded_ratio(F.sum(F.greatest("stock_level", F.lit(0)) * cost), F.lit(len(month_ends)), 2)
     return shelves.groupBy("store_id", "category").agg(
         stock.alias("avg_stock_value"),
         cost_of_sales.alias("cost_of_sales"),

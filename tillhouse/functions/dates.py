@@ -31,6 +31,11 @@ def add_months(day: date, months: int) -> date:
     return date(year, month + 1, min(day.day, calendar.monthrange(year, month + 1)[1]))
 
 
+def first_of_months(last: date, months: int) -> date:
+    """The first day of a period of so many months that ends on ``last``."""
+    return add_months(last + timedelta(days=1), -months)
+
+
 def month_ends(as_of: date, count: int) -> list[date]:
     """The last ``count`` month ends on or before ``as_of``, oldest first."""
     open_month = (as_of + timedelta(days=1)).replace(day=1)

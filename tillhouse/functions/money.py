@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,2)"
+_WHOLE = "decimal(38,0)"
 
 
 def total(amount: Column | str) -> Column:
@@ -36,6 +37,18 @@ def rounded_ratio(amount: Column, count: Column, decimals: int) -> Column:
     return F.round(quotient, decimals).cast(f"decimal(38,{decimals})")
 
 
+def cents(amount: Column) -> Column:
+    """An amount as a whole number of cents."""
+    return (amount * 100).cast(_WHOLE)
+
+
+def prorated(amount: Column, part: Column, whole: Column) -> Column:
+    """``amount * part / whole``, rounded once to cents, halves away from zero. ``whole`` is a positive count."""
+    product, whole = cents(amount) * part.cast(_WHOLE), whole.cast(_WHOLE)
+    rounded = F.call_function("div", 2 * product + F.when(product < 0, -whole).otherwise(whole), 2 * whole)
+    return (rounded.cast("decimal(20,0)") / 100).cast(MONEY)
+
+
 def share(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double; null if the whole is 0."""
     return F.try_divide(part.cast("double"), whole.cast("double"))

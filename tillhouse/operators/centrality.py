@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.baskets import Baskets, join_in_blocks
 from tillhouse.operators.frames import both_ways, stack
 from tillhouse.operators.joins import skew_join
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, supersede
 
 
 class BasketGraph:
@@ -87,7 +87,7 @@ def pagerank(graph: BasketGraph, damping: float = 0.85, tolerance: float = 1e-8,
     strength, residual = F.col("strength"), F.col("residual")
     scaled = residual / strength
     image = residual - damping * F.col("inflow")
-    state = nodes.withColumns(
+    stored = state = nodes.withColumns(
         {
             "x": F.lit(1 / total_strength),
             "residual": teleport - (1 - damping) / total_strength * strength,
@@ -106,7 +106,7 @@ def pagerank(graph: BasketGraph, damping: float = 0.85, tolerance: float = 1e-8,
         inflows = graph.inflows(state.select("item", scaled.alias("value")))
         sums = Observation()
         summed = stack([state, inflows]).groupBy("item").agg(*kept, F.sum("inflow").alias("inflow"))
-        state = materialize(summed.observe(sums, *measures))
+        stored = state = supersede(stored, summed.observe(sums, *measures))
         norm, curve, worst = sums.get["norm"], sums.get["curve"], sums.get["worst"]
         if worst <= tolerance * teleport:
             return state.select(*nodes.columns, (F.col("x") * strength).alias("score"))

@@ -35,8 +35,11 @@ def both_ways(start: str, end: str) -> Column:
 
 
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread few rows that are about to become many. Adaptive execution would go by their size and use one task."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    """Spread few rows that are about to become many. Adaptive execution would go by their size and use one task.
+
+    The width is that of the session's shuffles, as a cluster that grows on demand may have few cores at this moment.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def numbered_copies(rows: DataFrame, count: Column, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import HotValues, skew_join
 
 EXTRACTED_AT = "extracted_at"
 
@@ -58,7 +58,12 @@ class HistoryRule:
         return self.versions(self.accepted(self.screen(extracts)))
 
     def in_force(
-        self, facts: DataFrame, history: DataFrame, at: str, or_earlier: Column | None = None, hot: Sequence = ()
+        self,
+        facts: DataFrame,
+        history: DataFrame,
+        at: str,
+        or_earlier: Column | None = None,
+        hot: HotValues | None = None,
     ) -> DataFrame:
         """Give every fact the version in force at its time, the newer one exactly at a change, or nulls.
 

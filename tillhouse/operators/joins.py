@@ -1,22 +1,35 @@
 """Equi-joins that survive hot keys."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import Names, as_list
 
+# The hot values of a key, each with the number of salts that its rows are spread over.
+HotValues = Mapping[object, int]
+
 # A key counts as hot from about this many rows, as judged from this fraction of them.
 _HOT_ROWS = 20_000
 _SAMPLE_FRACTION = 0.001
 
+_ROWS_PER_SALT = 10_000
+_MOST_SALTS = 10_000
+
+_RANGE_CELLS = 4_096
+_MOST_RANGES = 16
+
 
-def hot_values(table: DataFrame, key: str, most: int = 100) -> list:
+def hot_values(table: DataFrame, key: str, most: int = 100) -> HotValues:
     """The values of ``key``, null included, that hold the most rows. They steer a join but never change its result."""
     counts = table.select(key).sample(_SAMPLE_FRACTION, seed=0).groupBy(key).count()
     hottest = counts.where(F.col("count") >= _HOT_ROWS * _SAMPLE_FRACTION).orderBy(F.desc("count")).take(most)
-    return [row[key] for row in hottest]
+    return {value: min(math.ceil(count / _SAMPLE_FRACTION / _ROWS_PER_SALT), _MOST_SALTS) for value, count in hottest}
 
 
 def skew_join(
@@ -27,7 +40,7 @@ def skew_join(
     *,
     where: Column | None = None,
     null_safe: bool = False,
-    hot: Sequence = (),
+    hot: HotValues | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join on equally named keys, of which one may hold much of ``left``.
 
@@ -55,7 +68,27 @@ def skew_join(
     conditions.append(F.hash(*keys) == F.hash(*twins.values()))
     if where is not None:
         conditions.append(where)
-    return left.join(right.withColumnsRenamed(twins), conditions, how).drop("_salt", *twins.values())
+    joined = left.join(right.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
+    if hot:
+        return joined.withColumn("_run", F.explode(F.sequence(F.lit(1), "_run"))).drop("_run", "_salt")
+    return joined
+
+
+def near_values_of(rows: DataFrame, column: str) -> Column:
+    """A few ranges that hold all values of a whole-number column in ``rows``, as a filter by which scans skip pages.
+
+    The ranges are split at the widest gaps, so a stray old key does not stretch them over the whole table. ``rows`` is
+    read twice and should be stored.
+    """
+    value = F.col(column)
+    lowest, highest = rows.agg(F.min(value), F.max(value)).first()
+    if lowest is None:
+        return F.lit(False)
+    cell = F.call_function("div", value, F.lit((highest - lowest) // _RANGE_CELLS + 1))
+    cells = sorted((low, high) for _, low, high in rows.groupBy(cell).agg(F.min(value), F.max(value)).collect())
+    gaps = sorted(((before[1], after[0]) for before, after in pairwise(cells)), key=lambda gap: gap[0] - gap[1])
+    ends = sorted([lowest, highest, *(end for gap in gaps[: _MOST_RANGES - 1] for end in gap)])
+    return reduce(or_, map(value.between, ends[::2], ends[1::2]))
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: Names) -> DataFrame:
@@ -69,17 +102,23 @@ def unseen(rows: DataFrame, stored: DataFrame, key: Names) -> DataFrame:
     return skew_join(rows, known, keys, "anti", null_safe=True)
 
 
-def _salted(left: DataFrame, right: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
-    """Spread the left rows of hot values over one salt per core, and repeat their right rows for every salt.
+def _salted(left: DataFrame, right: DataFrame, key: str, hot: HotValues) -> tuple[DataFrame, DataFrame]:
+    """Spread the left rows of hot values over their salts, and repeat their right rows for every salt.
 
-    The salt is taken from the task that holds a row. Unlike a hash it tells copies apart, and unlike a random number
-    it is the same when a lost task runs again.
+    Copies are counted where they lie and travel as one row for each ``_run`` of them. The salt is a hash of a row's
+    values and the number of its run, so it depends neither on the files nor on which attempt of a task computes it.
     """
-    is_hot = F.coalesce(F.col(key).isin([value for value in hot if value is not None]), F.lit(False))
-    if None in hot:
-        is_hot |= F.isnull(key)
-    salts = F.when(is_hot, left.sparkSession.sparkContext.defaultParallelism).otherwise(1).cast("long")
+    is_hot = F.col(key).isin([value for value in hot if value is not None])
+    is_hot = F.isnull(key) | is_hot if None in hot else F.isnotnull(key) & is_hot
+    salts = F.coalesce(*(F.when(F.col(key).eqNullSafe(value), count) for value, count in hot.items()), F.lit(1))
+    copies, before = F.col("_copies"), F.col("_before")
+    counted = left.where(is_hot).groupBy(*left.columns).agg(F.count("*").alias("_copies"))
+    runs = counted.withColumn("_before", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_ROWS_PER_SALT)))).select(
+        *left.columns,
+        F.least(copies - before, F.lit(_ROWS_PER_SALT)).alias("_run"),
+        F.pmod(F.hash(*left.columns, before), salts).alias("_salt"),
+    )
     return (
-        left.withColumn("_salt", F.spark_partition_id() % salts),
+        left.where(~is_hot).withColumns({"_run": F.lit(1), "_salt": F.lit(0)}).union(runs),
         right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )

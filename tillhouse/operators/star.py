@@ -4,10 +4,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import HotValues, skew_join
 
 
-def with_dimensions(fact: DataFrame, dimensions: Mapping[str, DataFrame], hot: Sequence = ()) -> DataFrame:
+def with_dimensions(fact: DataFrame, dimensions: Mapping[str, DataFrame], hot: HotValues | None = None) -> DataFrame:
     """Look up each dimension by the key it is listed under; failed lookups give nulls and keep the row.
 
     Dimensions hold one row per key. A later one may be keyed by a column that an earlier one brought. Columns that
@@ -16,7 +16,7 @@ def with_dimensions(fact: DataFrame, dimensions: Mapping[str, DataFrame], hot: S
     """
     for position, (key, dimension) in enumerate(dimensions.items()):
         attributes = [name for name in dimension.columns if name not in fact.columns]
-        fact = skew_join(fact, dimension.select(key, *attributes), key, "left", hot=() if position else hot)
+        fact = skew_join(fact, dimension.select(key, *attributes), key, "left", hot=None if position else hot)
     return fact
 
 
@@ -25,7 +25,7 @@ def star_slice(
     dimensions: Mapping[str, DataFrame],
     by: Sequence[str],
     measures: Mapping[str, Column],
-    hot: Sequence = (),
+    hot: HotValues | None = None,
 ) -> DataFrame:
     """The named aggregates for every combination of the ``by`` attributes. Each fact row counts exactly once."""
     aggregates = [measure.alias(name) for name, measure in measures.items()]

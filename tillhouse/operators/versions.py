@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import wall_clock
 from tillhouse.operators.frames import Names, as_list
+from tillhouse.storage.scratch import materialize
 
 
 def newest(rows: DataFrame, key: Names, version: str) -> DataFrame:
@@ -18,6 +20,21 @@ def newest(rows: DataFrame, key: Names, version: str) -> DataFrame:
     return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
+def unsuperseded(candidates: DataFrame, table: DataFrame, key: str, loaded_at: str) -> DataFrame:
+    """Those of ``candidates``, some rows of ``table``, that are the newest of their key in the whole table, once.
+
+    That equals filtering :func:`newest`, but lets the filter reach the scan. The rest of the table is only searched
+    for resends, in two columns, within the candidates' range of keys and after the earliest of their loads.
+    """
+    candidates = materialize(newest(candidates, key, loaded_at))
+    lowest, highest, earliest = candidates.agg(F.min(key), F.max(key), F.min(loaded_at)).first()
+    if earliest is None:
+        return candidates
+    nearby = table.where(F.col(key).between(lowest, highest) & (F.col(loaded_at) > wall_clock(earliest)))
+    latest = nearby.groupBy(F.col(key).alias("_key")).agg(F.max(loaded_at).alias("_latest"))
+    return candidates.join(latest, (F.col(key) == F.col("_key")) & (F.col(loaded_at) < F.col("_latest")), "anti")
+
+
 def last_by(rows: DataFrame, key: Names, order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The key, ``order`` and ``values`` columns of each key's last row, sorting by ``order`` with nulls first.
 

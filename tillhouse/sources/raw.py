@@ -6,6 +6,7 @@ Loads only append. A later load may resend an id, and a load may repeat a row, b
 
 import copy
 from abc import ABC, abstractmethod
+from contextvars import copy_context
 from datetime import datetime
 from typing import Self
 
@@ -22,6 +23,8 @@ from tillhouse.storage.files import Folder
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
+_BYTES_PER_BATCH = 64 << 30
+
 
 class RawSource(ABC):
     """A set of raw tables."""
@@ -46,10 +49,11 @@ class RawSource(ABC):
     def for_many_reports(self) -> Self:
         """This source, storing each table's :meth:`current` rows on first use.
 
-        Finding them is the largest shuffle of most reports, so a run of several should pay for it once.
+        Finding them is the largest shuffle of most reports, so a run of several should pay for it once. The
+        stored rows belong to the scratch scope of this call, and so outlast that of the report that first needs them.
         """
         shared = copy.copy(self)
-        shared._stored_current = {}
+        shared._stored_current, shared._context = {}, copy_context()
         return shared
 
     def read(self, table: InputTable) -> DataFrame:
@@ -61,7 +65,7 @@ class RawSource(ABC):
         if self._stored_current is None:
             return self._newest(table)
         if (table, self.loaded_before) not in self._stored_current:
-            self._stored_current[table, self.loaded_before] = materialize(self._newest(table))
+            self._stored_current[table, self.loaded_before] = self._context.copy().run(materialize, self._newest(table))
         return self._stored_current[table, self.loaded_before]
 
     def select_sql(self, table: InputTable, columns: str) -> str:
@@ -87,12 +91,18 @@ class FolderSource(RawSource):
         """Rows on their way into the raw layer, where the sender may have left out ``ingestion_date``."""
         return self._scan(table, optional=(LOADED_AT,))
 
-    def stream(self, table: InputTable, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream that picks up files in the order in which they landed."""
+    def stream(self, table: InputTable, files_per_batch: int | None = None, whole_loads: bool = False) -> DataFrame:
+        """The table as a stream that picks up files in the order in which they landed.
+
+        A backlog is worked off in batches of ``files_per_batch``, or else of bounded size. A job that needs
+        ``whole_loads`` gets all waiting files at once, since a cut by size could fall inside a load.
+        """
         self._check(table)
         reader = self.spark.readStream.schema(table.schema)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        elif not whole_loads:
+            reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
         # A stream insists on a folder unless its path is a glob pattern; this one matches the table alone.
         return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
 
