@@ -8,7 +8,7 @@ from tests.support import assert_matches_statement, stopped_before_publishing, t
 from tillhouse import FolderSource, Warehouse
 from tillhouse.catalogue import QUERIES, statement_of
 from tillhouse.defaults import AS_OF
-from tillhouse.plans.build import ALL_TABLES, STAR_SCHEMA, build_warehouse, resume_build
+from tillhouse.plans.build import ALL_TABLES, STAR_SCHEMA, MartSettings, build_warehouse, resume_build
 from tillhouse.plans.nightly import run_night
 from tillhouse.plans.publish import Verdict, publish_sales
 from tillhouse.quality.data_tests import run_data_tests
@@ -79,3 +79,43 @@ def test_a_failing_candidate_leaves_the_published_tables_alone(spark, source, wa
     assert publish_sales(source, warehouse, quarantine=True) == Verdict(1, 1, 0, published=True)
     assert tuples(spark.table("audit.fact_sales_quarantine"), "order_id") == [(2,)]
     assert tuples(spark.table("dwh.monthly_sales"), "total_sales") == [(10,)]
+
+
+def test_a_restart_keeps_the_mart_settings(spark, warehouse, tmp_path):
+    orders = [{"order_id": key, "customer_id": key, "total_order_amount": 100 - key} for key in range(1, 11)]
+    source = FolderSource(spark, write_tables(tmp_path / "source", {ORDERS: orders}))
+    with stopped_before_publishing("dwh.customers_segmentation"):
+        build_warehouse(source, warehouse, AS_OF, ["customers_rfm"], MartSettings(buckets=10, high_from=98))
+    resume_build(source, warehouse)
+    assert tuples(spark.table("dwh.customers_rfm"), "customer_id", "monetary_score", "customer_segment") == [
+        (key, key, "High-Value" if key < 3 else "Low-Value") for key in range(1, 11)
+    ]
+
+
+def test_a_users_own_tests_pass_fail_or_cannot_run_and_change_nothing(spark, source, warehouse):
+    build_warehouse(source.before(FEBRUARY), warehouse, AS_OF, only=["fact_sales"])
+    custom = {
+        "missed": "WITH old AS (FROM dwh.fact_sales) SELECT order_id FROM orders_raw ANTI JOIN old USING (order_id);",
+        "free": "SELECT * FROM Fact_Sales WHERE total_order_amount = 0 -- none",
+        "divides_by_zero": "SELECT * FROM fact_sales WHERE order_id / (order_id - 1) > 0",
+        "destructive": "DROP VIEW dwh.fact_sales",
+    }
+    report = run_data_tests(source, warehouse, custom=custom)
+    assert tuples(report.results, "test_name", "status", "failing_rows") == [
+        ("destructive", "error", None),
+        ("divides_by_zero", "error", None),
+        ("free", "pass", 0),
+        ("missed", "fail", 1),
+        ("negative_orders", "pass", 0),
+        ("reconcile_customer_count", "error", None),
+        ("reconcile_sales_total", "fail", 1),
+    ]
+    assert tuples(report.offenders["missed"]) == [(2,)] and spark.table("dwh.fact_sales").count() == 1
+    assert run_data_tests(source, warehouse, ["free"], custom=custom).passed
+    assert not run_data_tests(source, warehouse, ["destructive"], custom=custom).passed
+
+
+def test_a_strict_reconciliation_fails_on_an_empty_fact(source, warehouse):
+    build_warehouse(source.before(datetime(2020, 1, 1)), warehouse, AS_OF, only=["fact_sales"])
+    assert run_data_tests(source, warehouse, ["reconcile_sales_total"]).passed
+    assert not run_data_tests(source, warehouse, ["reconcile_sales_total"], strict=True).passed

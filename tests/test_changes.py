@@ -5,13 +5,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import raw, stopped_before_publishing, tuples
+from tests.support import frame, raw, stopped_before_publishing, tuples
 from tillhouse.models.sales import monthly_sales
 from tillhouse.models.staging import FACT_SALES
 from tillhouse.plans.incremental import applied_loads, current_sales_table, restate_months, upsert_orders
-from tillhouse.plans.snapshot import BackdatedChangeError, history_table, rejects_table, snapshot_customers
+from tillhouse.plans.snapshot import BackdatedChangeError, customer_snapshot, snapshot_dimension
 from tillhouse.plans.updates import apply_corrections, update_table
-from tillhouse.sources.schemas import CUSTOMERS, ORDER_CORRECTIONS, ORDERS
+from tillhouse.sources.schemas import CUSTOMERS, ORDER_CORRECTIONS, ORDERS, PRODUCTS
 
 MAY, JUNE, JULY = (datetime(2025, month, 1) for month in (5, 6, 7))
 
@@ -21,7 +21,7 @@ def living_in(spark, *homes):
 
 
 def history_of(warehouse):
-    return tuples(history_table(warehouse).read(), "customer_id", "valid_from", "valid_to", "region")
+    return tuples(customer_snapshot(warehouse).table.read(), "customer_id", "valid_from", "valid_to", "region")
 
 
 def order(order_id, day, amount, loaded="2025-01-01"):
@@ -29,34 +29,35 @@ def order(order_id, day, amount, loaded="2025-01-01"):
 
 
 def test_snapshot_runs_can_be_repeated_and_never_rewrite_closed_versions(spark, warehouse):
-    snapshot_customers(warehouse, living_in(spark, (1, "North"), (2, "East")), MAY)
+    customer_snapshot(warehouse).record(living_in(spark, (1, "North"), (2, "East")), MAY)
     for _ in range(2):
-        snapshot_customers(warehouse, living_in(spark, (1, None), (2, "West"), (2, "South"), (None, "West")), JUNE)
+        extract = living_in(spark, (1, None), (2, "West"), (2, "South"), (None, "West"))
+        customer_snapshot(warehouse).record(extract, JUNE)
         assert history_of(warehouse) == [(1, MAY, JUNE, "North"), (1, JUNE, None, None), (2, MAY, None, "East")]
-        assert tuples(rejects_table(warehouse).read(), "customer_id", "region", "reject_reason") == [
+        assert tuples(customer_snapshot(warehouse).rejects.read(), "customer_id", "region", "reject_reason") == [
             (None, "West", "null_key"),
             (2, "South", "conflicting_rows"),
             (2, "West", "conflicting_rows"),
         ]
-    closed = set(history_table(warehouse).read(["closed"]).inputFiles())
-    snapshot_customers(warehouse, living_in(spark, (1, "North")), JULY)
-    assert closed < set(history_table(warehouse).read(["closed"]).inputFiles())
+    closed = set(customer_snapshot(warehouse).table.read(["closed"]).inputFiles())
+    customer_snapshot(warehouse).record(living_in(spark, (1, "North")), JULY)
+    assert closed < set(customer_snapshot(warehouse).table.read(["closed"]).inputFiles())
 
 
 @pytest.mark.parametrize("run_at", [MAY, JUNE])
 def test_a_change_dated_no_later_than_the_open_version_is_refused(spark, warehouse, run_at):
-    snapshot_customers(warehouse, living_in(spark, (1, "North")), JUNE)
+    customer_snapshot(warehouse).record(living_in(spark, (1, "North")), JUNE)
     with pytest.raises(BackdatedChangeError, match="customer_id 1"):
-        snapshot_customers(warehouse, living_in(spark, (1, "South"), (2, "East")), run_at)
+        customer_snapshot(warehouse).record(living_in(spark, (1, "South"), (2, "East")), run_at)
     assert history_of(warehouse) == [(1, JUNE, None, "North")]
 
 
 def test_a_stopped_snapshot_leaves_the_earlier_history_and_can_be_rerun(spark, warehouse):
-    snapshot_customers(warehouse, living_in(spark, (1, "North")), MAY)
+    customer_snapshot(warehouse).record(living_in(spark, (1, "North")), MAY)
     with stopped_before_publishing("snapshots.dim_customer_snapshot"):
-        snapshot_customers(warehouse, living_in(spark, (1, "South")), JUNE)
+        customer_snapshot(warehouse).record(living_in(spark, (1, "South")), JUNE)
     assert history_of(warehouse) == [(1, MAY, None, "North")]
-    snapshot_customers(warehouse, living_in(spark, (1, "South")), JUNE)
+    customer_snapshot(warehouse).record(living_in(spark, (1, "South")), JUNE)
     assert history_of(warehouse) == [(1, MAY, JUNE, "North"), (1, JUNE, None, "South")]
 
 
@@ -68,8 +69,8 @@ def test_upserts_give_the_same_table_in_any_order_and_after_a_stop(spark, wareho
     }
     table = current_sales_table(warehouse)
     upsert_orders(table, loads[sequence[0]], sequence[0])
-    unaffected = set(table.read(["20231"]).inputFiles())
-    with stopped_before_publishing(table.name):
+    unaffected = set(table.read().inputFiles())
+    with stopped_before_publishing(table.changes.name):
         upsert_orders(table, loads[sequence[1]], sequence[1])
     assert applied_loads(table) == [sequence[0]]
 
@@ -78,6 +79,8 @@ def test_upserts_give_the_same_table_in_any_order_and_after_a_stop(spark, wareho
     upsert_orders(table, loads["late"], "late, sent again")
     assert tuples(table.read(), "order_id", "total_order_amount") == [(1, None), (2, 2), (3, 3), (4, 4)]
     assert unaffected < set(table.read().inputFiles())
+    assert tuples(table.read()) == tuples(spark.table("dwh.fact_sales_current"))
+    assert table.changes.read().count() == 7, "each load writes its own rows and no others"
 
 
 def test_a_restated_mart_equals_a_rebuilt_one_and_keeps_untouched_months(spark, warehouse):
@@ -121,4 +124,31 @@ def test_corrections_are_stored_once_and_unmatched_ones_kept_aside(spark, wareho
     assert tuples(apply_corrections(warehouse, queue), "order_id", "changed") == [(1, False), (2, False)]
     assert tuples(fact.read(), "order_id", "order_status", "total_order_amount") == [(1, "Voided", -8), (2, None, 2)]
     assert tuples(spark.table("audit.unmatched_corrections"), "correction_id") == [(3,), (4,)]
-    assert [folder.rpartition("=")[2] for folder in fact.unused_folders()] == ["20241"]
+    assert fact.unused_folders() == [], "no stored row is rewritten"
+    assert spark.read.parquet(f"{fact.location}/v2-*").count() == 1
+    assert tuples(spark.table("dwh.fact_sales")) == tuples(fact.read())
+
+
+def test_amendments_add_up_survive_a_stop_and_are_worked_in_by_the_next_write(spark, warehouse):
+    table = warehouse.table("prices", partition_by="sku % 2")
+    table.replace(frame(spark, "sku long, price int, label string", [(1, 10, "a"), (2, 20, "b"), (3, 30, "c")]))
+    with stopped_before_publishing(table.name):
+        table.amend(frame(spark, "sku long, price int", [(3, 0)]), "sku")
+    table.amend(frame(spark, "sku long, price int", [(1, 11), (2, 21)]), "sku")
+    table.amend(frame(spark, "sku long, price int, label string", [(1, None, "x"), (2, 22, None)]), "sku")
+    assert tuples(table.read()) == tuples(spark.table(table.name)) == [(1, 11, "x"), (2, 22, "b"), (3, 30, "c")]
+    update_table(table, F.col("sku") == 2, {"price": 5})
+    assert tuples(table.read()) == [(1, 11, "x"), (2, 5, "b"), (3, 30, "c")]
+    table.amend(frame(spark, "sku long, price int", [(3, 33)]), "sku")
+    table.compact()
+    assert table.current().amendment is None and tuples(table.read(), "price") == [(5,), (11,), (33,)]
+
+
+def test_any_dimension_can_have_a_history(spark, warehouse):
+    listed = {"product_id": 1, "price": 5, "brand": "Old"}
+    loads = [listed, listed | {"brand": "New", "ingestion_date": JUNE}, listed | {"price": 6, "ingestion_date": JULY}]
+    target = {"key": "product_id", "checked": ["price"], "name": "prices", "schema": "buying"}
+    for seen, run_at in ((1, MAY), (2, JUNE), (3, JULY), (3, JULY)):
+        snapshot_dimension(warehouse, raw(spark, PRODUCTS, *loads[:seen]), run_at=run_at, **target)
+    history = tuples(spark.table("buying.prices"), "price", "brand", "valid_from", "valid_to")
+    assert history == [(5, "Old", MAY, JULY), (6, "Old", JULY, None)]

@@ -100,3 +100,21 @@ def test_every_query_is_listed_and_one_can_be_shown(spark, orders_folder, capsys
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
     main(["query", "negative_orders", "--source", orders_folder])
     assert "-4.00" in capsys.readouterr().out
+
+
+def test_cleaning_allocating_tracking_and_erasing(run, warehouse, orders_folder, tmp_path, capsys):
+    source = ("--source", orders_folder)
+    run("build", *source, "--only", "customers_segmentation", "dim_customers", "--high-from", 15)
+    run("conform", *source)
+    run("allocate", *source)
+    run("track", *source, "orders_raw", "--check", "total_order_amount", "--name", "amounts", "--at", "2025-04-01")
+    assert tuples(warehouse.table("customers_segmentation").read(), "customer_segment") == [("High-Value",)]
+    assert tuples(warehouse.table("dim_products", "conformed").read(), "product_id") == [(7,)]
+    assert tuples(warehouse.table("amounts", "snapshots").read(), "total_order_amount") == [(-4,), (12,)]
+
+    (tmp_path / "refunds.sql").write_text("SELECT * FROM fact_sales_lines WHERE allocated_amount < 0")
+    assert run("test", *source, tmp_path / "refunds.sql", "--only", "refunds") == 1
+    assert tuples(warehouse.table("data_test_results", "audit").read(), "failing_rows") == [(1,)]
+    capsys.readouterr()
+    run("erase", *source, "--inactive-since", "2026-01-01")
+    assert f"{warehouse.location}/dwh/dim_customers/v1-" in capsys.readouterr().out

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
 from tillhouse import Warehouse
-from tillhouse.storage.files import ConcurrentWriteError
+from tillhouse.storage.files import ConcurrentWriteError, Folder
 from tillhouse.storage.keyed import KeyedTable
-from tillhouse.storage.scratch import materialize, scratch_scope
+from tillhouse.storage.scratch import materialize, scratch_scope, supersede
 from tillhouse.storage.tables import Batch, MissingTableError
 
 
@@ -152,3 +152,36 @@ def test_a_scratch_scope_removes_the_tables_made_inside_it_and_no_others(spark):
     with scratch_scope():
         inside = new_file()
     assert (before.exists(), inside.exists(), new_file().exists()) == (True, False, True)
+
+
+def test_a_superseded_scratch_table_is_removed_and_an_input_is_not(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    first = supersede(given, given)
+    second = supersede(first, first.where("id > 0"))
+    assert not Path(urlparse(first.inputFiles()[0]).path).exists()
+    assert (given.count(), second.count()) == (3, 2)
+
+
+def test_the_latest_of_any_number_of_records_is_found(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    assert folder.latest_record() is None
+    for number in range(1, 20):
+        folder.add_record({"number": number})
+        assert folder.latest_record() == Folder(spark, str(tmp_path)).latest_record() == {"number": number}
+
+
+def test_compaction_leaves_a_large_folder_alone(spark, warehouse):
+    table = warehouse.table("numbers")
+    for rows in (100_000, 1, 1, 1):
+        table.append(spark.range(0, rows, 1, 1))
+    large = table.current().folders[0]
+    table.compact(max_folders=3)
+    assert table.current().folders[:-1] == [large] and table.read().count() == 100_003
+
+
+def test_a_trial_warehouse_does_not_take_over_the_names_of_a_lasting_one(spark, warehouse):
+    warehouse.table("numbers").replace(spark.range(1))
+    trial = Warehouse(spark).table("numbers")
+    trial.replace(spark.range(5))
+    assert (spark.table("dwh.numbers").count(), spark.table(trial.name).count()) == (1, 5)

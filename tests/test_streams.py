@@ -21,10 +21,12 @@ from tests.support import (
 from tillhouse import FolderSource
 from tillhouse.catalogue import statement_of
 from tillhouse.sources.schemas import CUSTOMER_EXTRACTS, INVENTORY, LOADED_AT, ORDER_ITEMS, ORDERS
+from tillhouse.storage import tables
 from tillhouse.streaming import queries
+from tillhouse.streaming.customers import keep_customer_segments
 from tillhouse.streaming.matching import match_lines_to_headers
 from tillhouse.streaming.runner import OutOfOrderError
-from tillhouse.streaming.sales import keep_monthly_sales
+from tillhouse.streaming.sales import keep_monthly_sales, keep_sales_fact
 
 CUTS = np.array(["2025-01-01", "2025-01-04"], dtype="datetime64[us]")
 
@@ -149,14 +151,42 @@ def test_lines_wait_for_a_header_stream_that_lags(spark, warehouse, hostile_fold
     assert tuples(buffered, LOADED_AT)[0] >= (datetime(2025, 6, 27),)
 
 
-@pytest.mark.parametrize("query", [queries.stream_store_revenue_windows, queries.stream_order_line_match])
+@pytest.mark.parametrize(
+    "query", [queries.stream_store_revenue_windows, queries.stream_order_line_match, queries.stream_stockout_alerts]
+)
 def test_a_load_that_comes_out_of_order_is_reported(spark, warehouse, tmp_path, query):
     def run_load(day):
-        row = {"order_id": 1, "order_item_id": 1, "order_timestamp": day, LOADED_AT: day}
-        for table in (ORDERS, ORDER_ITEMS):
+        ids = dict.fromkeys(["order_id", "order_item_id", "inventory_event_id", "product_id", "store_id"], 1)
+        row = ids | {"stock_level": 0} | dict.fromkeys(["order_timestamp", "inventory_date", LOADED_AT], day)
+        for table in (ORDERS, ORDER_ITEMS, INVENTORY):
             land(tmp_path, table, arrow_rows(table.schema, [row]))
         query(spark, str(tmp_path), warehouse)
 
     run_load("2025-06-01")
     with pytest.raises((OutOfOrderError, StreamingQueryException), match="watermark|had passed it"):
         run_load("2025-01-01")
+
+
+def test_many_batches_leave_few_folders_and_every_row(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_FOLDERS_PER_PARTITION", 3)
+    for number in range(10):
+        land(tmp_path, ORDERS, arrow_rows(ORDERS.schema, [{"order_id": number % 9, LOADED_AT: "2025-01-01"}]))
+    stored = keep_sales_fact(FolderSource(spark, tmp_path).stream(ORDERS, files_per_batch=1), warehouse)
+    assert tuples(stored, "order_id") == [(number,) for number in range(9)]
+    assert len(warehouse.table("fact_sales", "live").current().folders) <= 3
+
+
+def test_a_resend_takes_away_a_last_date_an_only_amount_or_a_whole_customer(spark, warehouse, tmp_path):
+    columns = ("order_id", "customer_id", "order_timestamp", "total_order_amount")
+    loads = {
+        "2025-06-01": [(1, 1, "2025-01-01", None), (2, 1, "2025-05-01", 70), (3, 2, "2025-02-01", 5)],
+        "2025-06-02": [(2, 3, "2025-03-01", 80), (3, None, "2025-02-01", 5)],
+    }
+    for loaded, rows in loads.items():
+        named = [dict(zip(columns, row), ingestion_date=loaded) for row in rows]
+        land(tmp_path, ORDERS, arrow_rows(ORDERS.schema, named))
+    orders = FolderSource(spark, tmp_path).stream(ORDERS, files_per_batch=1)
+    assert tuples(keep_customer_segments(orders, warehouse, date(2025, 3, 2))) == [
+        (1, 1, None, date(2025, 1, 1), 60, "Unknown"),
+        (3, 1, 80, date(2025, 3, 1), 1, "Low-Value"),
+    ]

@@ -3,28 +3,34 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.catalogue import QUERIES, REPORTS
-from tillhouse.defaults import REPORT_SCHEMA
+from tillhouse.defaults import REPORT_SCHEMA, SNAPSHOT_SCHEMA
 from tillhouse.functions.dates import midnight
 from tillhouse.models.staging import FACT_SALES
-from tillhouse.plans.build import ALL_TABLES, build_warehouse, resume_build
+from tillhouse.plans.build import ALL_TABLES, MartSettings, build_warehouse, resume_build
+from tillhouse.plans.conform import load_conformed_star
+from tillhouse.plans.erasure import customer_tables, erase_inactive_customers
 from tillhouse.plans.incremental import current_sales_table, restate_months, upsert_orders
 from tillhouse.plans.load import load_order_files, load_raw_layer
 from tillhouse.plans.nightly import run_night
 from tillhouse.plans.publish import publish_sales
-from tillhouse.plans.snapshot import customer_versions, snapshot_dimension
+from tillhouse.plans.sales_lines import build_sales_lines
+from tillhouse.plans.snapshot import customer_snapshot, snapshot_customers, snapshot_dimension
 from tillhouse.plans.updates import apply_corrections, update_table
-from tillhouse.quality.data_tests import DATA_TESTS, run_data_tests
+from tillhouse.quality.data_tests import run_data_tests
 from tillhouse.session import start_session
 from tillhouse.sources import schemas
 from tillhouse.sources.order_files import read_order_files
 from tillhouse.sources.raw import FolderSource, RawLayerSource, RawSource, Source, loaded_between
 from tillhouse.sources.synthetic import SyntheticChain
+from tillhouse.storage.scratch import scratch_scope
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import customers, matching, sales, stock
 
@@ -42,13 +48,15 @@ STREAMS = {
     "order_line_match": (matching.match_lines_to_headers, [schemas.ORDER_ITEMS, schemas.ORDERS]),
 }
 
+_RAW_TABLES = {table.name: table for table in schemas.RAW_TABLES}
 _SHOWN_ROWS = 40
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if data failed a test, and 0 otherwise."""
     options = _parser().parse_args(arguments)
-    return options.run(options) or 0
+    with scratch_scope():
+        return options.run(options) or 0
 
 
 def _warehouse(options: Namespace) -> Warehouse:
@@ -64,6 +72,10 @@ def _raw(options: Namespace) -> RawSource:
     return source.before(options.loaded_before)
 
 
+def _settings(options: Namespace) -> MartSettings:
+    return MartSettings(**_accepted(MartSettings, **vars(options)))
+
+
 def _show(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
@@ -92,7 +104,7 @@ def _load_files(options: Namespace) -> None:
 
 def _build(options: Namespace) -> None:
     """Rebuild the star schema and the marts."""
-    _show(build_warehouse(_raw(options), _warehouse(options), options.as_of, options.only))
+    _show(build_warehouse(_raw(options), _warehouse(options), options.as_of, options.only, _settings(options)))
 
 
 def _resume(options: Namespace) -> None:
@@ -101,25 +113,54 @@ def _resume(options: Namespace) -> None:
 
 
 def _test(options: Namespace) -> int:
-    """Run the data tests on the stored tables."""
-    report = run_data_tests(_raw(options), _warehouse(options), options.only)
+    """Run the built-in data tests, and your own, on the stored tables."""
+    custom = {path.stem: path.read_text(encoding="utf-8") for path in options.files}
+    report = run_data_tests(_raw(options), _warehouse(options), options.only, custom=custom, strict=options.strict)
     _show(report.results)
     return int(not report.passed)
 
 
 def _snapshot(options: Namespace) -> None:
     """Record the stored customer dimension in the customer history."""
-    snapshot_dimension(_warehouse(options), options.at)
+    snapshot_customers(_warehouse(options), options.at)
+
+
+def _track(options: Namespace) -> None:
+    """Record any raw table in a history of its own."""
+    table = _RAW_TABLES[options.table]
+    target = {"name": options.name, "schema": options.into, "run_at": options.at}
+    snapshot_dimension(_warehouse(options), _raw(options).read(table), key=table.key, checked=options.check, **target)
+
+
+def _conform(options: Namespace) -> None:
+    """Rebuild the cleaned star schema."""
+    _show(load_conformed_star(_raw(options), _warehouse(options)))
+
+
+def _allocate(options: Namespace) -> None:
+    """Rebuild the sales fact per order line."""
+    build_sales_lines(_raw(options), _warehouse(options))
+
+
+def _erase(options: Namespace) -> None:
+    """Erase the names and emails of inactive customers, and list the superseded folders that must now expire."""
+    source, warehouse = _raw(options).before(None), _warehouse(options)
+    accounts = [source.read(schemas.CUSTOMERS), *(table.read() for table in customer_tables(warehouse))]
+    if options.extracts:
+        accounts.append(FolderSource(start_session(), options.extracts).read(schemas.CUSTOMER_EXTRACTS))
+    erasure = erase_inactive_customers(warehouse, accounts, source.read(schemas.ORDERS), options.inactive_since)
+    for folder in erasure.folders_to_expire:
+        print(folder)
 
 
 def _history(options: Namespace) -> None:
     """Show every stored version of one customer."""
-    _show(customer_versions(_warehouse(options), options.customer_id).orderBy("valid_from"))
+    _show(customer_snapshot(_warehouse(options)).versions_of(options.customer_id).orderBy("valid_from"))
 
 
 def _nightly(options: Namespace) -> None:
     """Rebuild, test and snapshot."""
-    _show(run_night(_raw(options), _warehouse(options), options.as_of))
+    _show(run_night(_raw(options), _warehouse(options), options.as_of, _settings(options)))
 
 
 def _publish(options: Namespace) -> int:
@@ -156,7 +197,8 @@ def _stream(options: Namespace) -> None:
     """Run a streaming job until it has caught up, or for good with --interval."""
     job, tables = STREAMS[options.job]
     source = _folder(options)
-    streams = [source.stream(table, options.files_per_batch) for table in tables]
+    whole_loads = job in (customers.keep_customer_history, stock.raise_stockout_alerts)
+    streams = [source.stream(table, options.files_per_batch, whole_loads) for table in tables]
     if job is stock.keep_sales_velocity:
         streams.append(FACT_SALES.read(source))
     job(*streams, _warehouse(options), interval=options.interval, **_accepted(job, as_of=options.as_of))
@@ -177,7 +219,8 @@ def _report(options: Namespace) -> None:
     """Store the results of reports, audits and forecasts as tables of the reports schema."""
     source, warehouse = _raw(options).for_many_reports(), _warehouse(options)
     for name in options.names:
-        warehouse.table(name, REPORT_SCHEMA).replace(_answer(name, source, options.as_of, warehouse))
+        with scratch_scope():
+            warehouse.table(name, REPORT_SCHEMA).replace(_answer(name, source, options.as_of, warehouse))
 
 
 def _compact(options: Namespace) -> None:
@@ -204,13 +247,16 @@ def _accepted(function: Callable, **values: object) -> dict[str, object]:
 
 
 def _parser() -> ArgumentParser:
-    folder, raw, stored, dated, shown = (ArgumentParser(add_help=False) for _ in range(5))
+    folder, raw, stored, dated, timed, tuned, shown = (ArgumentParser(add_help=False) for _ in range(7))
     folder.add_argument("--source", required=True, help="folder with one <table>.parquet per input table")
     raw.add_argument("--source", help="folder of raw tables (default: the warehouse's own raw layer)")
     raw.add_argument("--loaded-before", type=datetime.fromisoformat, help="ignore rows loaded from this time on")
     stored.add_argument("--warehouse", required=True, help="folder of the warehouse")
     stored.add_argument("--schema", help="schema of the star tables and marts (default: dwh)")
     dated.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="business day (default: today)")
+    timed.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="run time (default: now)")
+    for name, value in asdict(MartSettings()).items():
+        tuned.add_argument(f"--{name.replace('_', '-')}", type=int, default=value, help=f"(default: {value})")
     shown.add_argument("--output", help="new folder for the whole result (default: show its first rows)")
 
     parser = ArgumentParser(prog="tillhouse", description="A retail analytics warehouse on PySpark.")
@@ -229,14 +275,26 @@ def _parser() -> ArgumentParser:
     lines = command("load-files", _load_files, stored).add_mutually_exclusive_group(required=True)
     lines.add_argument("--files", help="folder of delimited order files")
     lines.add_argument("--source", help="folder with their lines as order_export_lines.parquet")
-    build = command("build", _build, raw, stored, dated)
+    build = command("build", _build, raw, stored, dated, tuned)
     build.add_argument("--only", nargs="+", choices=ALL_TABLES, default=ALL_TABLES, metavar="TABLE")
     command("resume", _resume, raw, stored)
-    command("test", _test, raw, stored).add_argument("--only", nargs="+", choices=DATA_TESTS)
-    snapshot = command("snapshot", _snapshot, stored)
-    snapshot.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="run time (default: now)")
+    command("conform", _conform, raw, stored)
+    command("allocate", _allocate, raw, stored)
+    test = command("test", _test, raw, stored)
+    test.add_argument("files", nargs="*", type=Path, metavar="FILE", help="a SELECT of offending rows")
+    test.add_argument("--only", nargs="+", metavar="NAME")
+    test.add_argument("--strict", action="store_true", help="also fail on an empty side or multiplied rows")
+    command("snapshot", _snapshot, stored, timed)
+    track = command("track", _track, raw, stored, timed)
+    track.add_argument("table", choices=_RAW_TABLES)
+    track.add_argument("--check", nargs="+", required=True, metavar="COLUMN", help="a change in these opens a version")
+    track.add_argument("--name", required=True, help="name of the history table")
+    track.add_argument("--into", default=SNAPSHOT_SCHEMA, metavar="SCHEMA", help="its schema (default: snapshots)")
+    erase = command("erase", _erase, raw, stored)
+    erase.add_argument("--inactive-since", type=date.fromisoformat, required=True, metavar="DAY")
+    erase.add_argument("--extracts", help="source folder whose customer extracts show sign-ups too")
     command("history", _history, stored).add_argument("customer_id", type=int)
-    command("nightly", _nightly, raw, stored, dated)
+    command("nightly", _nightly, raw, stored, dated, tuned)
     publish = command("publish", _publish, raw, stored)
     publish.add_argument("--quarantine", action="store_true", help="set negative orders aside instead of failing")
     command("upsert", _upsert, folder, stored).add_argument("--load", required=True, help="unique name of the load")

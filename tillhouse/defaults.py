@@ -13,6 +13,7 @@ TRADING_DAYS = 1825
 RAW_SCHEMA = "raw_data"
 STAGING_SCHEMA = "staging"
 MART_SCHEMA = "dwh"
+CONFORMED_SCHEMA = "conformed"
 SNAPSHOT_SCHEMA = "snapshots"
 AUDIT_SCHEMA = "audit"
 LIVE_SCHEMA = "live"

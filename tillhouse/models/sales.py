@@ -64,6 +64,12 @@ def priced_from_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return priced.withColumn("total_order_amount", amount).select(*orders.columns)
 
 
+def orphaned_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The current lines that belong to none of the orders, with their ``reject_reason``."""
+    reason = F.when(F.isnull("order_id"), "null_order").otherwise("unknown_order")
+    return skew_join(lines, orders.select("order_id"), "order_id", "anti").withColumn("reject_reason", reason)
+
+
 def sold_lines(lines: DataFrame, orders: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
     """The current lines of current, dated orders, with the order's customer, store and ``order_date``.
 

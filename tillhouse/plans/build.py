@@ -1,7 +1,7 @@
 """The full rebuild: eight staging views, eight star-schema tables and five marts."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
 from uuid import uuid4
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.defaults import STAGING_SCHEMA
 from tillhouse.functions.dates import quarters_from
-from tillhouse.functions.rules import STOCK_POLICY
+from tillhouse.functions.rules import STOCK_POLICY, VALUE_TIERS, StockPolicy, ValueTiers
 from tillhouse.models import customers, inventory, sales
 from tillhouse.models.staging import (
     DIM_ORDER_ITEMS,
@@ -41,6 +41,28 @@ _STAGES = (
 ALL_TABLES = tuple(name for stage in _STAGES for chain in stage for name in chain)
 
 
+@dataclass(frozen=True)
+class MartSettings:
+    """The buckets of all three customer scores, the limits of the value tiers, and the days of healthy supply."""
+
+    buckets: int = 5
+    medium_from: int = VALUE_TIERS.medium_from
+    medium_to: int = VALUE_TIERS.medium_to
+    high_from: int = VALUE_TIERS.high_from
+    risk_days: int = STOCK_POLICY.risk_days
+    target_days: int = STOCK_POLICY.target_days
+
+    @property
+    def tiers(self) -> ValueTiers:
+        """The value tiers with these limits."""
+        return ValueTiers(self.medium_from, self.medium_to, self.high_from)
+
+    @property
+    def policy(self) -> StockPolicy:
+        """The stock policy with these thresholds."""
+        return StockPolicy(risk_days=self.risk_days, target_days=self.target_days)
+
+
 @dataclass(frozen=True)
 class _Attempt:
     """What a build was asked to do, saved before it starts so that a restart does the same."""
@@ -51,10 +73,15 @@ class _Attempt:
     as_of: str
     loaded_before: str | None
     tables: list[str]
+    settings: dict[str, int] = field(default_factory=dict)
 
 
 def build_warehouse(
-    source: RawSource, warehouse: Warehouse, as_of: date, only: Collection[str] = ALL_TABLES
+    source: RawSource,
+    warehouse: Warehouse,
+    as_of: date,
+    only: Collection[str] = ALL_TABLES,
+    settings: MartSettings = MartSettings(),
 ) -> DataFrame:
     """Replace all tables, or the named ones, in the warehouse's default schema, and publish their staging views.
 
@@ -72,12 +99,13 @@ def build_warehouse(
         as_of=as_of.isoformat(),
         loaded_before=source.loaded_before and source.loaded_before.isoformat(),
         tables=[name for name in ALL_TABLES if name in wanted],
+        settings=asdict(settings),
     )
     return _Build(source, warehouse, attempt).run()
 
 
 def resume_build(source: RawSource, warehouse: Warehouse) -> DataFrame:
-    """Finish the latest build under its own ``as_of`` and load cut-off, keeping the tables that it has stored."""
+    """Finish the latest build under its own ``as_of``, load cut-off and settings, keeping what it has stored."""
     record = warehouse.job_folder(_JOB).latest_record()
     if record is None:
         raise LookupError(f"no build has been started under {warehouse.location}")
@@ -94,6 +122,7 @@ class _Build:
         self._warehouse = warehouse
         self._attempt = attempt
         self._as_of = date.fromisoformat(attempt.as_of)
+        self._settings = MartSettings(**attempt.settings)
 
     def run(self) -> DataFrame:
         self._warehouse.job_folder(_JOB).add_record(asdict(self._attempt))
@@ -118,19 +147,20 @@ class _Build:
         return table.read().agg(F.lit(name).alias("table_name"), stored_by, F.count("*").alias("row_count"))
 
     def _rows(self, name: str) -> DataFrame:
+        settings = self._settings
         match name:
             case "customers_segmentation":
-                return customers.customers_segmentation(self._star(FACT_SALES), self._as_of)
+                return customers.customers_segmentation(self._star(FACT_SALES), self._as_of, settings.tiers)
             case "customers_rfm":
-                return customers.customers_rfm(self._warehouse.table("customers_segmentation").read())
+                return customers.customers_rfm(self._warehouse.table("customers_segmentation").read(), settings.buckets)
             case "monthly_sales":
                 return sales.monthly_sales(self._star(FACT_SALES))
             case "top_products_per_cat":
                 return sales.top_products_per_cat(self._star(DIM_PRODUCTS), self._star(DIM_ORDER_ITEMS))
             case "inventory_health":
-                recent_sales = self._star(FACT_SALES, quarters_from(STOCK_POLICY.pace_start(self._as_of)))
+                recent_sales = self._star(FACT_SALES, quarters_from(settings.policy.pace_start(self._as_of)))
                 inputs = [self._star(DIM_ORDER_ITEMS), recent_sales, self._star(DIM_PRODUCTS)]
-                return inventory.inventory_health(self._source.read(INVENTORY), *inputs, self._as_of)
+                return inventory.inventory_health(self._source.read(INVENTORY), *inputs, self._as_of, settings.policy)
             case _:
                 query = calendar_sql(self._as_of) if name == DIM_TIME else _STAR[name].view_sql(self._source)
                 return self._warehouse.publish_view(f"stg_{name}", query, STAGING_SCHEMA)

@@ -1,4 +1,4 @@
-"""Keeping sales tables current load by load, touching only the periods that a load concerns."""
+"""Keeping sales tables current load by load, at a cost that follows the load and not the table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,49 +10,36 @@ from tillhouse.models.staging import FACT_SALES
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.versions import newest
 from tillhouse.sources.schemas import LOADED_AT
-from tillhouse.storage.scratch import materialize, scratch_scope
+from tillhouse.storage.keyed import KeyedTable
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Table
 from tillhouse.storage.warehouse import Warehouse
 
 _MONTH = ["year", "month"]
 
 
-def current_sales_table(warehouse: Warehouse) -> Table:
-    """``fact_sales_current``: the newest row of every order, partitioned by order quarter."""
-    return warehouse.table("fact_sales_current", partition_by=FACT_SALES.partition_by)
+def current_sales_table(warehouse: Warehouse) -> KeyedTable:
+    """``fact_sales_current``: the newest row of every order."""
+    return KeyedTable(warehouse, "fact_sales_current", ["order_id"], version=LOADED_AT)
 
 
-def applied_loads(table: Table) -> list[str]:
+def applied_loads(table: KeyedTable) -> list[str]:
     """The names of the loads that :func:`upsert_orders` has merged into a table."""
-    return table.current().notes.get("loads", [])
+    return table.changes.current().notes.get("loads", [])
 
 
-@scratch_scope()
-def upsert_orders(table: Table, raw_orders: DataFrame, load: str) -> None:
+def upsert_orders(table: KeyedTable, raw_orders: DataFrame, load: str) -> None:
     """Merge a named load of raw orders: unseen orders are inserted and newer versions replace older ones whole.
 
-    Only quarters that lose a row are rewritten; all other changes are appended. Loads may come in any order, and one
-    that is already recorded is skipped.
+    The load time decides between versions, so a merge writes the load's own rows and need not look at the stored ones.
+    Loads may come in any order, and one that is already recorded is skipped.
     """
     applied = applied_loads(table)
     if load in applied:
         table.register()
-        return
-    notes = {"loads": [*applied, load]}
-    arriving = FACT_SALES.stage(newest(raw_orders, "order_id", LOADED_AT), keep_load_time=True)
-    if not table.exists():
-        table.replace(arriving, notes=notes)
-        return
-
-    arriving = materialize(arriving)
-    offers = arriving.select("order_id", F.col(LOADED_AT).alias("offered_at"))
-    superseded = (F.col("offered_at") > F.col(LOADED_AT)).alias("superseded")
-    known = materialize(table.read().join(offers, "order_id").select("order_id", "order_date", superseded))
-    losers = known.where("superseded")
-    quarters = table.partitions_of(losers)
-    survivors = table.read(quarters).join(losers, "order_id", "anti")
-    winners = arriving.join(known.where(~F.col("superseded")), "order_id", "anti")
-    table.replace(survivors.unionByName(winners), quarters, notes=notes)
+    else:
+        arriving = FACT_SALES.stage(newest(raw_orders, "order_id", LOADED_AT), keep_load_time=True)
+        table.upsert(arriving, notes={"loads": [*applied, load]})
 
 
 def restate_months(mart: Table, sales: DataFrame, arrived: DataFrame) -> DataFrame:

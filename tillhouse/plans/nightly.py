@@ -9,24 +9,26 @@ from tillhouse.functions.dates import midnight
 from tillhouse.functions.money import total
 from tillhouse.models.staging import FACT_SALES
 from tillhouse.operators.frames import one_row
-from tillhouse.plans.build import build_warehouse
-from tillhouse.plans.snapshot import history_table, snapshot_dimension
+from tillhouse.plans.build import MartSettings, build_warehouse
+from tillhouse.plans.snapshot import customer_snapshot, snapshot_customers
 from tillhouse.quality.data_tests import run_data_tests
 from tillhouse.sources.raw import RawSource
 from tillhouse.storage.warehouse import Warehouse
 
 
-def run_night(source: RawSource, warehouse: Warehouse, as_of: date) -> DataFrame:
+def run_night(
+    source: RawSource, warehouse: Warehouse, as_of: date, settings: MartSettings = MartSettings()
+) -> DataFrame:
     """Close the business day ``as_of`` and return one row that sums up the warehouse afterwards.
 
     Failing data tests are counted but block nothing. The snapshot is dated at the midnight that ends the day rather
     than by the clock, so running a night again, stopped or finished, gives the same state.
     """
-    build_warehouse(source, warehouse, as_of)
+    build_warehouse(source, warehouse, as_of, settings=settings)
     report = run_data_tests(source, warehouse)
-    snapshot_dimension(warehouse, midnight(as_of + timedelta(days=1)))
+    snapshot_customers(warehouse, midnight(as_of + timedelta(days=1)))
 
-    sales, history = warehouse.table(FACT_SALES.name).read(), history_table(warehouse).read()
+    sales, history = warehouse.table(FACT_SALES.name).read(), customer_snapshot(warehouse).table.read()
     summary = one_row(
         sales.agg(F.count("*").alias("sales_rows"), total("total_order_amount").alias("total_sales")),
         warehouse.table("customers_rfm").read().agg(F.count("*").alias("scored_customers")),

@@ -14,22 +14,36 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.sales import daily_sales
 from tillhouse.defaults import AS_OF, RAW_SCHEMA, STAGING_SCHEMA
-from tillhouse.functions.dates import midnight, wall_clock
-from tillhouse.functions.money import MONEY, total
+from tillhouse.functions.dates import first_of_months, midnight, wall_clock
+from tillhouse.functions.money import MONEY, total, total_or_zero
+from tillhouse.models.customers import RFM_MEASURES
 from tillhouse.models.sales import priced_from_lines
 from tillhouse.models.staging import DIM_CUSTOMERS, DIM_TIME, FACT_SALES
 from tillhouse.operators.frames import stack
-from tillhouse.operators.history import EXTRACTED_AT
-from tillhouse.plans.build import build_warehouse
+from tillhouse.plans.build import MartSettings, build_warehouse
+from tillhouse.plans.conform import load_conformed_star
+from tillhouse.plans.erasure import PERSONAL_COLUMNS, erase_inactive_customers, with_erased_flag
 from tillhouse.plans.incremental import current_sales_table, restate_months, upsert_orders
 from tillhouse.plans.load import load_order_files, load_raw_layer
 from tillhouse.plans.nightly import run_night
 from tillhouse.plans.publish import publish_sales
-from tillhouse.plans.snapshot import customer_versions, history_table, merge_extracts, run_times, snapshot_customers
+from tillhouse.plans.sales_lines import build_sales_lines
+from tillhouse.plans.snapshot import customer_snapshot, snapshot_dimension
 from tillhouse.plans.updates import apply_corrections
 from tillhouse.quality.data_tests import run_data_tests
+from tillhouse.session import side_by_side
 from tillhouse.sources.raw import FolderSource, RawLayerSource, loaded_between
-from tillhouse.sources.schemas import CUSTOMER_EXTRACTS, ORDER_CORRECTIONS, ORDER_EXPORT_LINES, ORDER_ITEMS, ORDERS
+from tillhouse.sources.schemas import (
+    CUSTOMER_EXTRACTS,
+    CUSTOMERS,
+    EMPLOYEES,
+    LOADED_AT,
+    ORDER_CORRECTIONS,
+    ORDER_EXPORT_LINES,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+)
 from tillhouse.storage.warehouse import Warehouse
 
 # The incremental jobs take raw up to these load times first, and the rest afterwards.
@@ -37,6 +51,15 @@ YEAR_START = midnight(AS_OF.replace(month=1, day=1))
 MONTH_START = midnight(AS_OF.replace(day=1))
 LAST_YEAR_END = YEAR_START.date() - timedelta(days=1)
 
+# The further histories, each with its raw table and the columns whose change opens a version.
+DIMENSION_SNAPSHOTS = {
+    "dim_product_snapshot": (PRODUCTS, ("category", "price", "cost", "is_active")),
+    "dim_employee_snapshot": (EMPLOYEES, ("department", "employment_type", "store_id")),
+}
+SNAPSHOT_RUNS = (datetime(2021, 1, 1), datetime(2022, 7, 1), datetime(2024, 1, 1), datetime(2025, 7, 1))
+
+DOUBLED_LIMITS = MartSettings(10, medium_from=5_000, medium_to=19_999, high_from=20_000, risk_days=14, target_days=60)
+
 
 def raw_layer_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the seven raw tables, rejecting overlong text, and count the loaded and rejected rows of each."""
@@ -136,7 +159,7 @@ def data_test_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the sales fact and the customer dimension, and report how they fare in the three data tests."""
     source, warehouse = FolderSource(spark, source_dir), Warehouse(spark)
     build_warehouse(source, warehouse, AS_OF, only=[FACT_SALES.name, DIM_CUSTOMERS.name])
-    return run_data_tests(source, warehouse).results
+    return run_data_tests(source, warehouse).results.drop("status", "error")
 
 
 def nightly_refresh(spark: SparkSession, source_dir: str, nights: Sequence[date] = (LAST_YEAR_END, AS_OF)) -> DataFrame:
@@ -211,18 +234,82 @@ def fact_sales_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_customer_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run one snapshot per customer extract, oldest first, and return the stored history."""
-    extracts, warehouse = FolderSource(spark, source_dir).read(CUSTOMER_EXTRACTS), Warehouse(spark)
-    runs = run_times(extracts)
-    for run_at in runs:
-        extract = extracts.where(F.col(EXTRACTED_AT) == wall_clock(run_at))
-        snapshot_customers(warehouse, extract.drop(EXTRACTED_AT), run_at)
-    if not runs:
-        merge_extracts(warehouse, extracts)
-    return history_table(warehouse).read()
+    snapshot = customer_snapshot(Warehouse(spark))
+    snapshot.record_each(FolderSource(spark, source_dir).read(CUSTOMER_EXTRACTS))
+    return snapshot.table.read()
 
 
 def customer_version_lookup(spark: SparkSession, source_dir: str, customer_id: int = 1) -> DataFrame:
     """Backfill the stored history from all extracts at once, and fetch every version of one customer from it."""
+    snapshot = customer_snapshot(Warehouse(spark))
+    snapshot.record_together(FolderSource(spark, source_dir).read(CUSTOMER_EXTRACTS))
+    return snapshot.versions_of(customer_id)
+
+
+def dimension_snapshots(spark: SparkSession, source_dir: str, runs: Sequence[datetime] = SNAPSHOT_RUNS) -> DataFrame:
+    """Keep the history of products and staff over several runs, and list when each stored version held.
+
+    Earlier runs see the rows that had been loaded by their time; the last sees all.
+    """
+    source, warehouse = FolderSource(spark, source_dir), Warehouse(spark)
+
+    def follow(name: str) -> DataFrame:
+        table, checked = DIMENSION_SNAPSHOTS[name]
+        rows = source.read(table)
+        for run_at in runs:
+            seen = rows if run_at == runs[-1] else rows.where(F.col(LOADED_AT) <= wall_clock(run_at))
+            history = snapshot_dimension(warehouse, seen, key=table.key, checked=checked, name=name, run_at=run_at)
+        names = F.lit(name).alias("snapshot_name"), F.col(table.key).alias("entity_id")
+        return history.select(*names, LOADED_AT, "valid_from", "valid_to")
+
+    return stack(side_by_side(spark, follow, list(DIMENSION_SNAPSHOTS)))
+
+
+def configured_mart_build(
+    spark: SparkSession, source_dir: str, as_of: date = AS_OF, settings: MartSettings = DOUBLED_LIMITS
+) -> DataFrame:
+    """Build the warehouse with other buckets, tiers and stock thresholds, and size the classes that result."""
     warehouse = Warehouse(spark)
-    merge_extracts(warehouse, FolderSource(spark, source_dir).read(CUSTOMER_EXTRACTS))
-    return customer_versions(warehouse, customer_id)
+    build_warehouse(FolderSource(spark, source_dir), warehouse, as_of, settings=settings)
+
+    def classes(mart: str, amount: str, *columns: str) -> DataFrame:
+        labels = warehouse.table(mart).read().select(amount, *(F.col(name).cast("string") for name in columns))
+        groups = labels.unpivot(amount, list(columns), "column_name", "label").groupBy("column_name", "label")
+        return groups.agg(F.count("*").alias("row_count"), total_or_zero(amount).alias("total"))
+
+    return stack(
+        [
+            classes("customers_segmentation", "total_spend", "customer_segment"),
+            classes("customers_rfm", "total_spend", *RFM_MEASURES, "rfm"),
+            classes("inventory_health", "current_stock", "stock_status"),
+        ]
+    )
+
+
+def conformed_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a star schema without repeats, variant spellings or dangling references, and count what that took."""
+    return load_conformed_star(FolderSource(spark, source_dir), Warehouse(spark))
+
+
+def fact_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a sales fact per order line that shares out each order's amount to the cent."""
+    return build_sales_lines(FolderSource(spark, source_dir), Warehouse(spark))
+
+
+def customer_data_erasure(
+    spark: SparkSession, source_dir: str, as_of: date = AS_OF, retention_months: int = 36
+) -> DataFrame:
+    """Store the raw customers, their dimension and their history, erase the long inactive, and read all three back."""
+    source, warehouse = FolderSource(spark, source_dir), Warehouse(spark)
+    customers, extracts = source.read(CUSTOMERS), source.read(CUSTOMER_EXTRACTS)
+    raw, snapshot = warehouse.table(CUSTOMERS.name, RAW_SCHEMA), customer_snapshot(warehouse)
+    raw.append(customers)
+    build_warehouse(RawLayerSource(warehouse), warehouse, as_of, only=[DIM_CUSTOMERS.name])
+    snapshot.record_together(extracts)
+
+    cutoff = first_of_months(as_of, retention_months)
+    erasure = erase_inactive_customers(warehouse, [customers, extracts], source.read(ORDERS), cutoff)
+    tables = raw, warehouse.table(DIM_CUSTOMERS.name), snapshot.table
+    rows = stack(table.read().withColumn("table_name", F.lit(table.name.partition(".")[2])) for table in tables)
+    shown = rows.select("table_name", "customer_id", *PERSONAL_COLUMNS, "region", "valid_from", "valid_to")
+    return with_erased_flag(shown, erasure.customers)

@@ -1,5 +1,6 @@
-"""The customer snapshot: Type 2 history, and the only table that cannot be rebuilt from raw."""
+"""Stored Type 2 history of customers or any other dimension: the only tables that cannot be rebuilt from raw."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -9,93 +10,123 @@ from tillhouse.defaults import AUDIT_SCHEMA, SNAPSHOT_SCHEMA
 from tillhouse.functions.dates import EPOCH, wall_clock
 from tillhouse.models.customers import CUSTOMER_HISTORY
 from tillhouse.models.staging import DIM_CUSTOMERS
-from tillhouse.operators.history import EXTRACTED_AT
+from tillhouse.operators.history import EXTRACTED_AT, HistoryRule
 from tillhouse.operators.versions import newest
 from tillhouse.sources.schemas import LOADED_AT
 from tillhouse.storage.scratch import materialize, scratch_scope
-from tillhouse.storage.tables import Batch, Table, Write, write_together
+from tillhouse.storage.tables import Batch, Write, write_together
 from tillhouse.storage.warehouse import Warehouse
 
 _OPEN = "open"
 
 
 class BackdatedChangeError(ValueError):
-    """An extract would change a customer at or before the start of their open version."""
+    """An extract would change an entity at or before the start of its open version."""
 
 
-def history_table(warehouse: Warehouse) -> Table:
-    """``snapshots.dim_customer_snapshot``. A run rewrites its open versions and only ever adds closed ones."""
-    state = f"CASE WHEN valid_to IS NULL THEN '{_OPEN}' ELSE 'closed' END"
-    return warehouse.table("dim_customer_snapshot", SNAPSHOT_SCHEMA, partition_by=state, rebalance=False)
+class Snapshot:
+    """A history ``table``, and the extract rows that no run could use in ``rejects``, with their ``reject_reason``.
 
+    A new key opens a version, and a change in a tracked column closes one and opens the next. Keys that are absent, or
+    whose rows contradict each other, keep their open version. A run rewrites the open versions and only ever adds
+    closed ones. Repeating the latest run changes nothing.
+    """
 
-def rejects_table(warehouse: Warehouse) -> Table:
-    """The extract rows that no run could use, with their ``reject_reason``; one partition per run."""
-    run = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '{EPOCH.isoformat()}', {EXTRACTED_AT})"
-    return warehouse.table("dim_customer_snapshot_rejects", AUDIT_SCHEMA, partition_by=run, rebalance=False)
-
-
-def customer_versions(warehouse: Warehouse, customer_id: int) -> DataFrame:
-    """Every stored version of one customer."""
-    return history_table(warehouse).read().where(F.col("customer_id") == customer_id)
-
-
-def run_times(extracts: DataFrame) -> list[datetime]:
-    """When the extracts were taken, oldest first."""
-    return sorted(row[0] for row in extracts.select(EXTRACTED_AT).distinct().collect())
-
-
-def snapshot_customers(warehouse: Warehouse, customers: DataFrame, run_at: datetime) -> None:
-    """Record the customer list as it stands at ``run_at``. Repeating the latest run changes nothing.
-
-    New customers open a version, and a changed name, email or region closes one and opens the next. Customers that
-    are absent, or whose rows contradict each other, keep their open version.
+    def __init__(self, warehouse: Warehouse, name: str, rule: HistoryRule, schema: str = SNAPSHOT_SCHEMA):
+        state = f"CASE WHEN valid_to IS NULL THEN '{_OPEN}' ELSE 'closed' END"
+        run = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '{EPOCH.isoformat()}', {EXTRACTED_AT})"
+        self.table = warehouse.table(name, schema, partition_by=state, rebalance=False)
+        self.rejects = warehouse.table(f"{name.strip()}_rejects", AUDIT_SCHEMA, partition_by=run, rebalance=False)
+        self._rule = rule
+
+    def versions_of(self, key: object) -> DataFrame:
+        """Every stored version of one entity."""
+        return self.table.read().where(F.col(self._rule.key) == key)
+
+    @scratch_scope()
+    def record(self, rows: DataFrame, run_at: datetime) -> None:
+        """Record all entities as they stand at ``run_at``."""
+        extract = rows.withColumn(EXTRACTED_AT, wall_clock(run_at))
+        screened = materialize(self._rule.screen(extract))
+        write_together(self._rejection(extract, screened, [run_at]), self._merger(screened, [run_at]))
+
+    @scratch_scope()
+    def record_each(self, extracts: DataFrame) -> None:
+        """Record whole extracts in a run each, oldest first. They are screened together, in one pass."""
+        screened = materialize(self._rule.screen(extracts).sortWithinPartitions(EXTRACTED_AT))
+        runs = _run_times(screened)
+        rejection = [self._rejection(extracts, screened, runs)]
+        for run in [[run_at] for run_at in runs] or [[]]:
+            extract = screened.where(F.col(EXTRACTED_AT).isin(*map(wall_clock, run)))
+            write_together(*rejection, self._merger(extract, run))
+            rejection = []
+
+    @scratch_scope()
+    def record_together(self, extracts: DataFrame, batch: Batch | None = None) -> None:
+        """Record any number of whole extracts in one merge, with the same result as a run for each."""
+        if self.table.has_taken(batch):
+            self.table.register()
+            return
+        screened = materialize(self._rule.screen(extracts))
+        runs = _run_times(screened)
+        write_together(self._rejection(extracts, screened, runs), self._merger(screened, runs), batch=batch)
+
+    def _rejection(self, extracts: DataFrame, screened: DataFrame, runs: list[datetime]) -> Write:
+        partitions = {str((run - EPOCH) // timedelta(microseconds=1)) for run in runs}
+        return Write(self.rejects, self._rule.rejected(extracts, screened), replaces=partitions)
+
+    def _merger(self, screened: DataFrame, runs: list[datetime]) -> Write:
+        stamps = [run.isoformat() for run in runs]
+        latest_run = self.table.current().notes.get("latest_run", "")
+        candidates = self._rule.accepted(screened)
+        open_versions = self.table.read_or_empty(candidates, [_OPEN]).drop("valid_to")
+        if any(stamp <= latest_run for stamp in stamps):
+            candidates = self._later_than(open_versions, candidates)
+        versions = self._rule.versions(open_versions.unionByName(candidates))
+        return Write(self.table, versions, replaces=[_OPEN], notes={"latest_run": max([latest_run, *stamps])})
+
+    def _later_than(self, open_versions: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Drop the candidates that only repeat what a version as recent already says; refuse any that contradict it."""
+        key, tracked = self._rule.key, F.struct(*self._rule.tracked)
+        stored = open_versions.select(key, F.col("valid_from").alias("_opened"), tracked.alias("_stored"))
+        compared = candidates.join(stored, key, "left")
+        backdated = F.coalesce(F.col("valid_from") <= F.col("_opened"), F.lit(False))
+        if example := compared.where(backdated & (tracked != F.col("_stored"))).first():
+            raise BackdatedChangeError(
+                f"{key} {example[key]} changes at {example.valid_from}, but has a version from {example['_opened']}"
+            )
+        return compared.where(~backdated).select(*candidates.columns)
+
+
+def customer_snapshot(warehouse: Warehouse) -> Snapshot:
+    """``snapshots.dim_customer_snapshot``, which follows names, emails and regions."""
+    return Snapshot(warehouse, "dim_customer_snapshot", CUSTOMER_HISTORY)
+
+
+def snapshot_customers(warehouse: Warehouse, run_at: datetime) -> None:
+    """Record each customer's newest row in the stored customer dimension."""
+    customers = newest(warehouse.table(DIM_CUSTOMERS.name).read(), CUSTOMER_HISTORY.key, LOADED_AT)
+    customer_snapshot(warehouse).record(customers, run_at)
+
+
+def snapshot_dimension(
+    warehouse: Warehouse,
+    source: DataFrame,
+    *,
+    key: str,
+    checked: Sequence[str],
+    name: str,
+    run_at: datetime,
+    schema: str = SNAPSHOT_SCHEMA,
+) -> DataFrame:
+    """Record any dimension in the history ``schema.name``, and return that history.
+
+    Of a ``source`` with load times, each key's newest row counts. A change in a ``checked`` column opens a version.
     """
-    _merge(warehouse, customers.withColumn(EXTRACTED_AT, wall_clock(run_at)), [run_at])
+    snapshot = Snapshot(warehouse, name, HistoryRule(key, tuple(checked)), schema)
+    snapshot.record(newest(source, key, LOADED_AT) if LOADED_AT in source.columns else source, run_at)
+    return snapshot.table.read()
 
 
-def snapshot_dimension(warehouse: Warehouse, run_at: datetime) -> None:
-    """Record each customer's newest row in the stored customer dimension."""
-    snapshot_customers(warehouse, newest(warehouse.table(DIM_CUSTOMERS.name).read(), "customer_id", LOADED_AT), run_at)
-
-
-def merge_extracts(warehouse: Warehouse, extracts: DataFrame, batch: Batch | None = None) -> None:
-    """Record any number of whole extracts in one pass, with the same result as a snapshot of each in turn."""
-    _merge(warehouse, extracts, run_times(extracts), batch)
-
-
-@scratch_scope()
-def _merge(warehouse: Warehouse, extracts: DataFrame, runs: list[datetime], batch: Batch | None = None) -> None:
-    history = history_table(warehouse)
-    if history.has_taken(batch):
-        history.register()
-        return
-    stamps = [run.isoformat() for run in runs]
-    latest_run = history.current().notes.get("latest_run", "")
-
-    screened = materialize(CUSTOMER_HISTORY.screen(extracts))
-    candidates = CUSTOMER_HISTORY.accepted(screened)
-    open_versions = history.read_or_empty(candidates, [_OPEN]).drop("valid_to")
-    if any(stamp <= latest_run for stamp in stamps):
-        candidates = _later_than(open_versions, candidates)
-
-    run_partitions = {str((run - EPOCH) // timedelta(microseconds=1)) for run in runs}
-    versions = CUSTOMER_HISTORY.versions(open_versions.unionByName(candidates))
-    write_together(
-        Write(rejects_table(warehouse), CUSTOMER_HISTORY.rejected(extracts, screened), replaces=run_partitions),
-        Write(history, versions, replaces=[_OPEN], notes={"latest_run": max([latest_run, *stamps])}),
-        batch=batch,
-    )
-
-
-def _later_than(open_versions: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Drop the candidates that only repeat what a version as recent already says; refuse any that contradict it."""
-    key, tracked = CUSTOMER_HISTORY.key, F.struct(*CUSTOMER_HISTORY.tracked)
-    stored = open_versions.select(key, F.col("valid_from").alias("opened"), tracked.alias("stored"))
-    compared = candidates.join(stored, key, "left")
-    backdated = F.coalesce(F.col("valid_from") <= F.col("opened"), F.lit(False))
-    if example := compared.where(backdated & (tracked != F.col("stored"))).first():
-        raise BackdatedChangeError(
-            f"{key} {example[key]} changes at {example.valid_from}, but has a version from {example.opened}"
-        )
-    return compared.where(~backdated).select(*candidates.columns)
+def _run_times(extracts: DataFrame) -> list[datetime]:
+    return sorted(row[0] for row in extracts.select(EXTRACTED_AT).distinct().collect())

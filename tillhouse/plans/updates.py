@@ -1,6 +1,6 @@
-"""Changing stored rows in place. Only partitions with a matching row are rewritten, and raw is never touched."""
+"""Changing stored rows in place. Raw is never touched."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import AUDIT_SCHEMA
 from tillhouse.models.staging import FACT_SALES
 from tillhouse.operators.joins import hot_values, skew_join
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.tables import Table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -25,7 +25,7 @@ def set_where(rows: DataFrame, condition: Column, values: Mapping[str, object])
 
 
 def update_table(table: Table, condition: Column, values: Mapping[str, object]) -> None:
-    """Apply :func:`set_where` to a stored table."""
+    """Apply :func:`set_where` to a stored table, rewriting only the partitions with a matching row."""
     if touched := table.partitions_of(table.read().where(condition)):
         table.replace(set_where(table.read(touched), condition, values), touched)
 
@@ -37,28 +37,25 @@ def final_corrections(corrections: DataFrame) -> DataFrame:
     return corrections.groupBy("order_id").agg(*latest)
 
 
-def with_corrections(sales: DataFrame, pending: DataFrame, how: str = "left", hot: Sequence = ()) -> DataFrame:
-    """The sales rows after their :func:`final_corrections`, and whether each one ``changed``.
-
-    An inner join keeps only the rows that have corrections.
-    """
-    corrected = {column: F.coalesce(new_value, column) for column, new_value in CORRECTABLE.items()}
-    changed = F.struct(*(value.alias(column) for column, value in corrected.items())) != F.struct(*CORRECTABLE)
-    joined = skew_join(sales, pending, "order_id", how, hot=hot)
-    return joined.withColumns({**corrected, "changed": changed}).select(*sales.columns, "changed")
-
-
+@scratch_scope()
 def apply_corrections(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
-    """Apply a queue of corrections to the stored sales fact, and return its rows with a ``changed`` flag.
+    """Apply a queue of corrections to the stored sales fact, and return its rows as read back with a ``changed`` flag.
 
-    Corrections that match no order replace ``audit.unmatched_corrections``. Applying a queue again changes nothing.
+    Three columns of the fact are searched once, and one row is written per order that changes. Corrections that match
+    no order replace ``audit.unmatched_corrections``. Applying a queue again changes nothing.
     """
     fact = warehouse.table(FACT_SALES.name)
-    sales = fact.read()
-    pending, hot = materialize(final_corrections(corrections)), hot_values(sales, "order_id")
-    concerned = with_corrections(sales, pending, "inner", hot)
-    matched = materialize(concerned.select("order_id", "order_date", "changed").distinct())
+    before = fact.current()
+    sales = fact.read(version=before).select("order_id", *CORRECTABLE)
+    hot = hot_values(sales, "order_id")
+    corrected = F.struct(*(F.coalesce(new_value, column).alias(column) for column, new_value in CORRECTABLE.items()))
+    matched = materialize(
+        skew_join(sales, materialize(final_corrections(corrections)), "order_id", hot=hot)
+        .groupBy("order_id", *(F.col(new_value).alias(column) for column, new_value in CORRECTABLE.items()))
+        .agg(F.bool_or(corrected != F.struct(*CORRECTABLE)).alias("changes"))
+    )
     warehouse.table("unmatched_corrections", AUDIT_SCHEMA).replace(skew_join(corrections, matched, "order_id", "anti"))
-    if touched := fact.partitions_of(matched.where("changed")):
-        fact.replace(with_corrections(fact.read(touched), pending, hot=hot).drop("changed"), touched)
-    return with_corrections(sales, pending, hot=hot)
+    changes = matched.where("changes").drop("changes")
+    if not changes.isEmpty():
+        fact.amend(changes, "order_id", hot)
+    return fact.read_since(before)

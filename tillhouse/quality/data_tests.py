@@ -1,21 +1,41 @@
 """The data tests. Each returns its offending rows, so a test passes when it returns none."""
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import AUDIT_SCHEMA
 from tillhouse.functions.money import MONEY, total
 from tillhouse.models.staging import DIM_CUSTOMERS, FACT_SALES
-from tillhouse.operators.frames import one_row, stack
+from tillhouse.operators.frames import one_row
+from tillhouse.session import side_by_side
 from tillhouse.sources.raw import RawSource
-from tillhouse.sources.schemas import CUSTOMERS, ORDERS
+from tillhouse.sources.schemas import CUSTOMERS, INPUT_TABLES, ORDERS, SchemaMismatchError
+from tillhouse.storage.tables import MissingTableError
 from tillhouse.storage.warehouse import Warehouse
 
 RESULTS_TABLE = "data_test_results"
 
+_RESULT_COLUMNS = {
+    "test_name": "string",
+    "failing_rows": "long",
+    "passed": "boolean",
+    "built_value": MONEY,
+    "raw_value": MONEY,
+    "status": "string",
+    "error": "string",
+}
+
+
+class FailedCheckError(RuntimeError):
+    """A job found its own output wrong, and has not published it."""
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -27,7 +47,7 @@ class Outcome:
 
 @dataclass(frozen=True)
 class Report:
-    """The stored result row of every test that ran, their offending rows by test name, and the overall verdict."""
+    """The stored result row of every test, the offending rows of those that could run, and the overall verdict."""
 
     results: DataFrame
     offenders: dict[str, DataFrame]
@@ -36,9 +56,7 @@ class Report:
 
 def negative_orders(sales: DataFrame) -> Outcome:
     """No sales row has a negative amount. Zero and null pass."""
-    offenders = sales.where(F.col("total_order_amount") < 0).select("order_id", "total_order_amount")
-    blanks = [F.lit(None).cast(MONEY).alias(name) for name in ("built_value", "raw_value")]
-    return Outcome(offenders, offenders.agg(F.count("*").alias("failing_rows"), *blanks))
+    return _counted(sales.where(F.col("total_order_amount") < 0).select("order_id", "total_order_amount"))
 
 
 def reconcile_sales_total(sales: DataFrame, raw_orders: DataFrame, strict: bool = False) -> Outcome:
@@ -80,33 +98,76 @@ def _comparison(compared: DataFrame) -> Outcome:
     return Outcome(compared.where(differs).select(built, raw), figures)
 
 
-DATA_TESTS: dict[str, Callable[[RawSource, Warehouse], Outcome]] = {
-    "negative_orders": lambda source, warehouse: negative_orders(warehouse.table(FACT_SALES.name).read()),
-    "reconcile_sales_total": lambda source, warehouse: reconcile_sales_total(
-        warehouse.table(FACT_SALES.name).read(), source.read(ORDERS)
+def select_test(statement: str, source: RawSource, warehouse: Warehouse) -> Outcome:
+    """A user's own test: a SELECT of offending rows.
+
+    It can name the input tables and those of the default schema as they are, and any other with its schema. It runs as
+    a subquery, so a statement that would change a table does not parse.
+    """
+    mentioned = set(re.findall(r"\w+", statement.lower()))
+    named = {table.name: source.select_sql(table, "*") for table in INPUT_TABLES if table.name in mentioned}
+    for table in warehouse.tables():
+        schema, _, name = table.name.lower().partition(".")
+        if {schema, name} <= mentioned:
+            table.register()
+        if name in mentioned and schema == warehouse.schema().lower():
+            named[name] = table.select_sql()
+    definitions = "WITH " + ", ".join(f"{name} AS ({query})" for name, query in named.items()) if named else ""
+    return _counted(warehouse.spark.sql(f"{definitions} SELECT * FROM (\n{statement.strip().removesuffix(';')}\n)"))
+
+
+def _counted(offenders: DataFrame) -> Outcome:
+    blanks = [F.lit(None).cast(MONEY).alias(name) for name in ("built_value", "raw_value")]
+    return Outcome(offenders, offenders.agg(F.count("*").alias("failing_rows"), *blanks))
+
+
+DATA_TESTS: dict[str, Callable[[RawSource, Warehouse, bool], Outcome]] = {
+    "negative_orders": lambda source, warehouse, strict: negative_orders(warehouse.table(FACT_SALES.name).read()),
+    "reconcile_sales_total": lambda source, warehouse, strict: reconcile_sales_total(
+        warehouse.table(FACT_SALES.name).read(), source.read(ORDERS), strict
     ),
-    "reconcile_customer_count": lambda source, warehouse: reconcile_customer_count(
-        warehouse.table(DIM_CUSTOMERS.name).read(), source.read(CUSTOMERS)
+    "reconcile_customer_count": lambda source, warehouse, strict: reconcile_customer_count(
+        warehouse.table(DIM_CUSTOMERS.name).read(), source.read(CUSTOMERS), strict
     ),
 }
 
 
-def run_data_tests(source: RawSource, warehouse: Warehouse, only: Sequence[str] | None = None) -> Report:
-    """Test the stored tables against raw: all tests, or the named ones.
+def run_data_tests(
+    source: RawSource,
+    warehouse: Warehouse,
+    only: Sequence[str] | None = None,
+    *,
+    custom: Mapping[str, str] | None = None,
+    strict: bool = False,
+) -> Report:
+    """Run the built-in tests and the ``custom`` ones, each a name and a :func:`select_test`: all, or the named ones.
 
-    The result rows replace ``audit.data_test_results``. A failing test stops nothing and changes no other table.
+    ``strict`` also fails a reconciliation on an empty side or multiplied rows. A ``status`` is 'pass', 'fail', or
+    'error' if it cannot run, which is no pass either. The result rows replace ``audit.data_test_results``. No test
+    stops another or changes any other table.
     """
-    if unknown := set(only or ()) - set(DATA_TESTS):
+    tests = {name: partial(test, source, warehouse, strict) for name, test in DATA_TESTS.items()}
+    for name, statement in (custom or {}).items():
+        if name in tests:
+            raise ValueError(f"{name} is the name of a built-in test")
+        tests[name] = partial(select_test, statement, source, warehouse)
+    if unknown := set(only or ()) - set(tests):
         raise ValueError(f"unknown data tests: {', '.join(sorted(unknown))}")
-    outcomes = {name: DATA_TESTS[name](source, warehouse) for name in only or DATA_TESTS}
-    passed = (F.col("failing_rows") == 0).alias("passed")
+    offenders = {}
+
+    def run(name: str) -> dict:
+        try:
+            outcome = tests[name]()
+            (figures,) = outcome.figures.collect()
+        except (PySparkException, Py4JJavaError, MissingTableError, SchemaMismatchError) as problem:
+            return {"test_name": name, "passed": False, "status": "error", "error": str(problem).strip().split("\n")[0]}
+        offenders[name], passed = outcome.offenders, figures.failing_rows == 0
+        return {"test_name": name, "passed": passed, "status": "pass" if passed else "fail", **figures.asDict()}
+
+    def as_struct(row: dict) -> Column:
+        return F.struct(*(F.lit(row.get(name)).cast(kind).alias(name) for name, kind in _RESULT_COLUMNS.items()))
+
+    rows = side_by_side(warehouse.spark, run, [name for name in tests if not only or name in only])
     table = warehouse.table(RESULTS_TABLE, AUDIT_SCHEMA)
-    table.replace(
-        stack(
-            outcome.figures.select(F.lit(name).alias("test_name"), "failing_rows", passed, "built_value", "raw_value")
-            for name, outcome in outcomes.items()
-        )
-    )
-    results = table.read()
-    offenders = {name: outcome.offenders for name, outcome in outcomes.items()}
-    return Report(results, offenders, passed=results.where(~F.col("passed")).isEmpty())
+    table.replace(warehouse.spark.range(0, 1, 1, 1).select(F.inline(F.array(*map(as_struct, rows)))))
+    return Report(table.read(), offenders, passed=all(row["passed"] for row in rows))

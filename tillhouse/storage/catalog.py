@@ -6,6 +6,8 @@ from threading import RLock
 
 from pyspark.sql import SparkSession
 
+_CLAIM = "Kept by a Tillhouse warehouse"
+
 _name_locks: dict[str, AbstractContextManager] = {}
 
 
@@ -29,6 +31,16 @@ def create_schema(spark: SparkSession, name: str, location: str) -> None:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION '{escaped}'")
 
 
+def claim(spark: SparkSession, schema: str) -> None:
+    """Mark a schema as holding the names of a lasting warehouse."""
+    spark.sql(f"COMMENT ON SCHEMA {schema} IS '{_CLAIM}'")
+
+
+def is_claimed(spark: SparkSession, schema: str) -> bool:
+    """Whether a lasting warehouse has marked this schema."""
+    return spark.catalog.databaseExists(schema) and spark.catalog.getDatabase(schema).description == _CLAIM
+
+
 def publish_view(spark: SparkSession, name: str, query: str) -> None:
     """Make ``name`` stand for a query. An existing view is altered, as replacing it would drop it for a moment."""
     with name_lock(name):

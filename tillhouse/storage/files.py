@@ -18,10 +18,14 @@ class Folder:
         path = self._path_class(location)
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.location: str = self._fs.makeQualified(path).toString()
+        self._last_seen = 0
 
     def _path(self, name: str):
         return self._path_class(f"{self.location}/{name}")
 
+    def _record(self, number: int):
+        return self._path(f"{number:010d}.json")
+
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._path(pattern)) or []
 
@@ -32,12 +36,25 @@ class Folder:
         """The sorted relative paths that match a glob pattern."""
         return [self._relative(status) for status in self._matches(pattern)]
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or folder."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
+
     def latest_record(self) -> dict | None:
-        """The JSON record with the highest number, if any."""
-        records = self._matches("[0-9]*.json")
-        if not records:
+        """The JSON record with the highest number, if any.
+
+        Records are numbered from 1 without gaps, so a few probes beyond the last one seen find it without a listing.
+        """
+        number, step = self._last_seen, 1
+        while self._fs.exists(self._record(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            if self._fs.exists(self._record(number + step)):
+                number += step
+        if not number:
             return None
-        stream = self._fs.open(records[len(records) - 1].getPath())
+        self._last_seen = number
+        stream = self._fs.open(self._record(number))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -56,21 +73,32 @@ class Folder:
         """Write a JSON record under its ``number``. It appears whole or not at all, and never replaces another."""
         number = record["number"]
         draft = self._path_class(self.write(f"_{uuid4().hex}.draft", json.dumps(record).encode()))
-        final = self._path(f"{number:010d}.json")
+        final = self._record(number)
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise ConcurrentWriteError(f"record {number} of {self.location} was written by another run")
 
 
-class TemporaryFolder(Folder):
-    """A new, uniquely named folder inside ``parent``. It alone is removed, at the latest when the application ends."""
+class NewFolder(Folder):
+    """A folder inside ``parent`` whose unique name is made up here. Only such folders are ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def remove(self, part: str = "") -> None:
+        """Remove the folder, or one folder inside it."""
+        self._fs.delete(self._path(part), True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed when the application ends, if not before."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/step-{uuid4().hex}")
-        self._made = self._path_class(self.location)
-        self._fs.mkdirs(self._made)
-        self._fs.deleteOnExit(self._made)
-
-    def remove(self) -> None:
-        """Remove the folder now."""
-        self._fs.cancelDeleteOnExit(self._made)
-        self._fs.delete(self._made, True)
+        super().__init__(spark, parent, "step")
+        self._fs.mkdirs(self._path(""))
+        self._fs.deleteOnExit(self._path(""))
+
+    def remove(self, part: str = "") -> None:
+        """Remove the folder now, or one folder inside it."""
+        self._fs.cancelDeleteOnExit(self._path(part))
+        super().remove(part)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import near_values_of, skew_join
 from tillhouse.operators.versions import newest
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Batch, Write, write_together
@@ -18,10 +18,12 @@ class KeyedTable:
     """Changed rows are appended to ``<name>_changes``, and ``<name>`` shows the last one of each key.
 
     Keys such as customers are spread evenly over any partitioning, so rewriting the partitions that a batch touches
-    would rewrite them all. Appending costs only as much as the batch. Every ``compact_every`` upserts the changes
-    are folded into one row per key again. Null is a key like any other. Keys whose last row fails the SQL
+    would rewrite them all. Appending costs only as much as the batch. Beyond ``compact_every`` folders the small
+    ones are folded into one row per key. Null is a key like any other. Keys whose last row fails the SQL
     condition ``visible`` are hidden, which is how a key is withdrawn. Columns that go out of date without an upsert
-    can be ``recomputed`` on every read, from the SQL given for each.
+    can be ``recomputed`` on every read, from the SQL given for each, and ``private`` ones are for the writer alone.
+
+    If the rows carry their own ``version``, the greatest counts instead of the last, so they may come in any order.
     """
 
     def __init__(
@@ -32,7 +34,9 @@ class KeyedTable:
         schema: str | None = None,
         visible: str = "true",
         recomputed: Mapping[str, str] | None = None,
-        compact_every: int = 24,
+        private: Sequence[str] = (),
+        version: str = _CHANGE,
+        compact_every: int = 20,
     ):
         self._warehouse = warehouse
         self._name = name
@@ -40,6 +44,8 @@ class KeyedTable:
         self._schema = schema
         self._visible = visible
         self._recomputed = recomputed or {}
+        self._private = private
+        self._version = version
         self._compact_every = compact_every
         self._published = False
         self.changes = warehouse.table(f"{name}_changes", schema)
@@ -49,41 +55,45 @@ class KeyedTable:
         version = self.changes.current()
         rows = self.changes.read(version=version)
         if version.number > 1:
-            rows = newest(rows, self._key, _CHANGE)
+            rows = self._folded(rows)
         return rows.where(self._visible).selectExpr(*self._shown(rows.drop(_CHANGE).columns))
 
     def stored_for(self, rows: DataFrame) -> DataFrame:
         """The current rows that an upsert of ``rows`` would replace. The key must start with a number.
 
-        Files are sorted by key, so only the pages within the range of the wanted keys are read. Storing those keys
+        Files are sorted by key, so only the pages near the wanted keys are read. Storing those keys
         first tells the planner their size, so that a small batch does not shuffle the table.
         """
         if not self.changes.exists():
             return self.changes.read_or_empty(like=rows)
-        keys, first = materialize(rows.select(*self._key).distinct()), F.col(self._key[0])
-        lowest, highest = keys.agg(F.min(first), F.max(first)).first()
-        nearby = self.changes.read().where(first.between(lowest, highest) | first.isNull())
-        return newest(skew_join(nearby, keys, self._key, "semi", null_safe=True), self._key, _CHANGE).drop(_CHANGE)
+        keys = materialize(rows.select(*self._key).distinct())
+        nearby = self.changes.read().where(near_values_of(keys, self._key[0]) | F.isnull(self._key[0]))
+        return self._folded(skew_join(nearby, keys, self._key, "semi", null_safe=True)).drop(_CHANGE)
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None, after: Sequence[Write] = ()) -> None:
+    def upsert(
+        self, rows: DataFrame, batch: Batch | None = None, after: Sequence[Write] = (), notes: dict | None = None
+    ) -> None:
         """Insert or replace ``rows``, which hold each key at most once. The writes in ``after`` take effect first."""
-        version = self.changes.current()
-        numbered = rows.withColumn(_CHANGE, F.lit(version.number + 1))
-        if len(version.folders) < self._compact_every:
-            write = Write(self.changes, numbered.sortWithinPartitions(*self._key))
-        else:
-            folded = newest(self.changes.read().unionByName(numbered), self._key, _CHANGE)
-            write = Write(self.changes, folded, replaces=None)
-        write_together(*after, write, batch=batch)
+        numbered = rows.withColumn(_CHANGE, F.lit(self.changes.current().number + 1))
+        write_together(*after, Write(self.changes, numbered.sortWithinPartitions(*self._key), notes=notes), batch=batch)
         if not self._published:
             self._publish(rows.columns)
+        self.changes.compact(self._compact_every, self._folded)
+
+    def register(self) -> None:
+        """Point the catalog names of the table and its changes at what is stored."""
+        self.changes.register()
+        self._publish(self.changes.read().drop(_CHANGE).columns)
+
+    def _folded(self, changes: DataFrame) -> DataFrame:
+        return newest(changes, self._key, self._version)
 
     def _publish(self, columns: Sequence[str]) -> None:
-        values = [name if name in self._key else f"max_by({name}, {_CHANGE}) AS {name}" for name in columns]
+        values = [name if name in self._key else f"max_by({name}, {self._version}) AS {name}" for name in columns]
         latest = f"SELECT {', '.join(values)} FROM {self.changes.name} GROUP BY {', '.join(self._key)}"
         query = f"SELECT {', '.join(self._shown(columns))} FROM ({latest}) WHERE {self._visible}"
         self._warehouse.publish_view(self._name, query, self._schema)
         self._published = True
 
     def _shown(self, columns: Sequence[str]) -> list[str]:
-        return [f"{self._recomputed.get(name, name)} AS {name}" for name in columns]
+        return [f"{self._recomputed.get(name, name)} AS {name}" for name in columns if name not in self._private]

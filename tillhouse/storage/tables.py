@@ -2,26 +2,30 @@
 
 Plain Parquet can be neither updated nor overwritten while it is read. So every write goes to a new folder, and a
 small version record written afterwards names the folders that now make up the table. A write that stops half-way is
-never named and so never seen. Nothing is deleted: a DataFrame keeps showing the version it was read from.
+never named and so never seen. No write deletes anything: a DataFrame keeps showing the version it was read from.
 A table has one writer at a time.
 """
 
-from collections import Counter
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from itertools import accumulate, groupby
 from typing import NamedTuple
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillhouse.operators.joins import HotValues, skew_join
 from tillhouse.session import side_by_side
 from tillhouse.storage.catalog import parquet_relation, publish_view
-from tillhouse.storage.files import Folder
+from tillhouse.storage.files import Folder, NewFolder
 
 VERSIONS = "_versions"
 _PARTITION = "part"
 
+# Between its batches a writer merges the small folders of a partition that has more than this many.
+_FOLDERS_PER_PARTITION = 24
+
 
 class MissingTableError(LookupError):
     """A table was read before its first write."""
@@ -36,7 +40,11 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """What a table holds after a write. Number 0 is the table before its first write."""
+    """What a table holds after a write. Number 0 is the table before its first write.
+
+    ``amendment`` names the ``folder`` of the new values from :meth:`Table.amend`, their ``key`` and ``columns``, and
+    the key's ``hot`` values.
+    """
 
     number: int = 0
     columns: str = ""
@@ -44,12 +52,18 @@ class Version:
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    amendment: dict | None = None
 
 
 def _partition_of(folder: str) -> str:
     return folder.partition(f"/{_PARTITION}=")[2]
 
 
+def _is_among(folder: str, partitions: Collection[str] | None) -> bool:
+    """Whether a folder is meant, by its partition or its own name. None means all."""
+    return partitions is None or _partition_of(folder) in partitions or folder in partitions
+
+
 def _version_of(folder: str) -> int:
     return int(folder.removeprefix("v").partition("-")[0])
 
@@ -59,11 +73,18 @@ class Table:
 
     ``partition_by`` is a SQL expression with few distinct values, such as a month. Partitions can be read and
     replaced one by one. It is remembered, so only the first write has to give it. ``rebalance`` shuffles the rows
-    by partition before they are written, which is not worth it if a write only ever reaches one or two.
+    by partition before they are written, which is not worth it if a write only ever reaches one or two. ``written``
+    is where a warehouse keeps track of the folders that its tables have made since it was opened.
     """
 
     def __init__(
-        self, spark: SparkSession, name: str, location: str, partition_by: str | None = None, rebalance: bool = True
+        self,
+        spark: SparkSession,
+        name: str,
+        location: str,
+        partition_by: str | None = None,
+        rebalance: bool = True,
+        written: dict[str, NewFolder] | None = None,
     ):
         self.spark = spark
         self.name = name
@@ -71,6 +92,7 @@ class Table:
         self._partition_by = partition_by
         self._rebalance = rebalance
         self._versions = Folder(spark, f"{location}/{VERSIONS}")
+        self._written = {} if written is None else written
 
     def current(self) -> Version:
         """The version that readers see."""
@@ -90,10 +112,20 @@ class Table:
         version = version or self.current()
         if not version.number:
             raise MissingTableError(f"{self.name} has not been written under {self.location}")
-        folders = [name for name in version.folders if partitions is None or _partition_of(name) in partitions]
+        folders = [name for name in version.folders if _is_among(name, partitions)]
         if not folders:
             return self.spark.sql(_no_rows(version.columns))
-        return self.spark.read.schema(version.columns).parquet(*(f"{self.location}/{name}" for name in folders))
+        rows = self.spark.read.schema(version.columns).parquet(*(f"{self.location}/{name}" for name in folders))
+        return self._amended(rows, version)
+
+    def read_since(self, earlier: Version) -> DataFrame:
+        """The current rows, and whether the amendments since an ``earlier`` version have ``changed`` each."""
+        version = self.current()
+        if version.folders != earlier.folders:
+            raise ValueError(f"{self.name} has been rewritten since version {earlier.number}")
+        rows = self.read(version=earlier)
+        compared = self._amended(rows.withColumn("_before", F.struct("*")), version)
+        return compared.select(*rows.columns, (F.struct(*rows.columns) != F.col("_before")).alias("changed"))
 
     def read_or_empty(self, like: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """As :meth:`read`, but before the first write it gives no rows, with the columns of ``like``."""
@@ -127,6 +159,25 @@ class Table:
         """
         write_together(Write(self, rows, partitions, notes), batch=batch)
 
+    def amend(self, values: DataFrame, key: str, hot: HotValues | None = None) -> None:
+        """Set columns in all rows of some keys. ``values`` has one row per key, in which null leaves a column alone.
+
+        Keys scattered over a large table would have every partition rewritten. So only the values are stored, and
+        readers look them up until the next write or compaction works them in. Pass the key's ``hot`` values, if any.
+        """
+        base = self.current()
+        if base.amendment:
+            if base.amendment["key"] != key:
+                raise ValueError(f"compact {self.name} before amending it by another key")
+            earlier = self._amendments(base).withColumn("_turn", F.lit(1))
+            both = earlier.unionByName(values.withColumn("_turn", F.lit(2)), allowMissingColumns=True)
+            values = both.groupBy(key).agg(*map(_latest_value, both.drop(key, "_turn").columns))
+        columns, kinds = values.drop(key).columns, StructType.fromDDL(base.columns)
+        typed = values.select(*(F.col(name).cast(kinds[name].dataType) for name in (key, *columns)))
+        (folder,) = self._write(typed, base.number + 1, None)
+        amendment = {"folder": folder, "key": key, "columns": columns, "hot": list((hot or {}).items())}
+        self.publish(replace(base, number=base.number + 1, amendment=amendment))
+
     def stage(
         self,
         rows: DataFrame,
@@ -138,10 +189,12 @@ class Table:
         """Write the files of a :meth:`replace` without showing them, so that they can be tested first."""
         base = self.current()
         columns, partition_by = _columns_of(rows), self._partition_by or base.partition_by
-        kept = [] if partitions is None else [name for name in base.folders if _partition_of(name) not in partitions]
+        kept = [name for name in base.folders if not _is_among(name, partitions)]
         if kept and (columns, partition_by) != (base.columns, base.partition_by):
             raise ValueError(f"rows of ({columns}) do not fit the columns or partitions of {self.name}")
-        added = self._write(rows, f"v{base.number + 1}-{uuid4().hex[:8]}", partition_by)
+        if kept and base.amendment:
+            rows, kept = rows.union(self.read(kept, base)), []
+        added = self._write(rows, base.number + 1, partition_by)
         batches = base.batches | ({batch.writer: batch.number} if batch else {})
         return Version(base.number + 1, columns, partition_by, kept + added, batches, base.notes | (notes or {}))
 
@@ -152,15 +205,38 @@ class Table:
 
     def register(self) -> None:
         """Point the table's catalog name at the current version."""
+        publish_view(self.spark, self.name, self.select_sql())
+
+    def select_sql(self) -> str:
+        """A SELECT of the rows of the current version."""
         version = self.current()
+        if not version.folders:
+            return _no_rows(version.columns)
         files = parquet_relation(_glob(self.location, version.folders))
-        publish_view(self.spark, self.name, f"SELECT * FROM {files}" if version.folders else _no_rows(version.columns))
-
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite the partitions that appends have scattered over more than ``max_folders`` folders."""
-        folders = Counter(_partition_of(name) for name in self.current().folders)
-        if scattered := {partition for partition, count in folders.items() if count > max_folders}:
-            self.replace(self.read(scattered), scattered)
+        if not (amendment := version.amendment):
+            return f"SELECT * FROM {files}"
+        shown = (
+            f"coalesce(amended.{name}, stored.{name}) AS {name}" if name in amendment["columns"] else f"stored.{name}"
+            for name in StructType.fromDDL(version.columns).names
+        )
+        values = parquet_relation(f"{self.location}/{amendment['folder']}")
+        return f"SELECT {', '.join(shown)} FROM {files} stored LEFT JOIN {values} amended USING ({amendment['key']})"
+
+    def compact(self, max_folders: int = 1, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Merge the smallest folders of each partition that has more than ``max_folders``, and work in amendments.
+
+        A folder is left alone while it is over twice as large as all smaller ones together, so a row is rewritten only
+        a logarithmic number of times. ``fold`` may drop superseded rows from those that are merged.
+        """
+        version, folder, merged = self.current(), Folder(self.spark, self.location), []
+        for _, group in groupby(sorted(version.folders, key=_partition_of), _partition_of):
+            if len(names := list(group)) > max_folders:
+                sizes, names = zip(*sorted((folder.size(name), name) for name in names))
+                comparable = [at for at, total in enumerate(accumulate(sizes)) if sizes[at] <= 2 * (total - sizes[at])]
+                merged += names[: max([len(names) - max_folders, *comparable]) + 1]
+        if merged or version.amendment:
+            rows = self.read(merged)
+            self.replace(fold(rows) if fold else rows, merged)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and abandoned writes, for the retention policy of the file system to expire.
@@ -170,11 +246,35 @@ class Table:
         version, folder = self.current(), Folder(self.spark, self.location)
         partitions = folder.find(f"v*/{_PARTITION}=*")
         unpartitioned = set(folder.find("v*")) - {name.partition("/")[0] for name in partitions}
-        unnamed = unpartitioned.union(partitions).difference(version.folders)
+        unnamed = unpartitioned.union(partitions).difference(version.folders, [(version.amendment or {}).get("folder")])
         return [f"{self.location}/{name}" for name in sorted(unnamed) if _version_of(name) <= version.number]
 
-    def _write(self, rows: DataFrame, name: str, partition_by: str | None) -> list[str]:
-        target = f"{self.location}/{name}"
+    def remove_own_unused_folders(self) -> list[str]:
+        """Remove the :meth:`unused_folders` that this very run has written, and return the others."""
+        others = []
+        for location in self.unused_folders():
+            name, _, partition = location.removeprefix(f"{self.location}/").partition("/")
+            if name in self._written:
+                self._written[name].remove(partition)
+            else:
+                others.append(location)
+        return others
+
+    def _amendments(self, version: Version) -> DataFrame:
+        return self.spark.read.parquet(f"{self.location}/{version.amendment['folder']}")
+
+    def _amended(self, rows: DataFrame, version: Version) -> DataFrame:
+        if not (amendment := version.amendment):
+            return rows
+        key, columns = amendment["key"], amendment["columns"]
+        values = self._amendments(version).select(key, F.struct(*columns).alias("_new"))
+        joined = skew_join(rows, values, key, "left", hot=dict(amendment["hot"]))
+        return joined.withColumns({name: F.coalesce(f"_new.{name}", name) for name in columns}).select(*rows.columns)
+
+    def _write(self, rows: DataFrame, number: int, partition_by: str | None) -> list[str]:
+        folder = NewFolder(self.spark, self.location, f"v{number}")
+        name, target = folder.name, folder.location
+        self._written[name] = folder
         if partition_by is None:
             rows.write.parquet(target)
             return [name]
@@ -198,7 +298,8 @@ class Write(NamedTuple):
 def write_together(*writes: Write, batch: Batch | None = None) -> None:
     """Write the files of several tables side by side, and then switch their readers over in the order given.
 
-    Tables that have taken the ``batch`` already are left as they are.
+    Tables that have taken the ``batch`` already are left as they are. A writer of batches keeps adding small folders,
+    so these are merged afterwards where there are too many.
     """
 
     def stage(write: Write) -> Version | None:
@@ -211,6 +312,13 @@ def write_together(*writes: Write, batch: Batch | None = None) -> None:
             write.table.register()
         else:
             write.table.publish(staged)
+    if batch:
+        for write in writes:
+            write.table.compact(_FOLDERS_PER_PARTITION)
+
+
+def _latest_value(name: str) -> Column:
+    return F.max_by(name, F.when(F.isnotnull(name), F.col("_turn"))).alias(name)
 
 
 def _columns_of(rows: DataFrame) -> str:

@@ -9,18 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.defaults import MART_SCHEMA
 from tillhouse.session import side_by_side
 from tillhouse.storage import catalog
-from tillhouse.storage.files import Folder
+from tillhouse.storage.files import Folder, NewFolder
 from tillhouse.storage.scratch import shared_folder
 from tillhouse.storage.tables import VERSIONS, Table
 
 _VIEWS = "_views"
+_TRIAL = "trial_"
 
 
 class Warehouse:
     """The tables under ``location``, or under a new folder in the cluster's shared space if that is None.
 
     The folder holds all state, so any later session can open it and carry on. Catalog names such as
-    ``dwh.fact_sales`` point at the warehouse that wrote or attached them last.
+    ``dwh.fact_sales`` point at the warehouse that wrote or attached them last. But a warehouse without a location is
+    a trial: where one with a location has used a schema, it takes ``trial_<schema>`` and leaves those names alone.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None, default_schema: str | None = None):
@@ -28,22 +30,30 @@ class Warehouse:
         self._folder = Folder(spark, location or f"{shared_folder(spark)}/warehouse-{uuid4().hex}")
         self.location = self._folder.location
         self.default_schema = MART_SCHEMA if default_schema is None else catalog.identifier(default_schema)
-        self._created_schemas: set[str] = set()
+        self._is_trial = location is None
+        self._catalog_schemas: dict[str, str] = {}
+        self._written: dict[str, NewFolder] = {}
 
     def schema(self, name: str | None = None) -> str:
-        """Create a schema if it is missing and return its name: trimmed and unprefixed, or the default for None."""
+        """Create a schema if it is missing and return its name in the catalog. None stands for the default schema."""
         name = self.default_schema if name is None else catalog.identifier(name)
-        if name not in self._created_schemas:
-            catalog.create_schema(self.spark, name, f"{self.location}/{name}")
-            self._created_schemas.add(name)
-        return name
+        with catalog.name_lock(name):
+            if name not in self._catalog_schemas:
+                claimed = catalog.is_claimed(self.spark, name)
+                chosen = _TRIAL + name if self._is_trial and claimed else name
+                catalog.create_schema(self.spark, chosen, f"{self.location}/{chosen}")
+                if not (self._is_trial or claimed):
+                    catalog.claim(self.spark, name)
+                self._catalog_schemas[name] = chosen
+        return self._catalog_schemas[name]
 
     def table(
         self, name: str, schema: str | None = None, partition_by: str | None = None, rebalance: bool = True
     ) -> Table:
         """A :class:`Table` of this warehouse, written yet or not."""
         schema, name = self.schema(schema), catalog.identifier(name)
-        return Table(self.spark, f"{schema}.{name}", f"{self.location}/{schema}/{name}", partition_by, rebalance)
+        location = f"{self.location}/{schema}/{name}"
+        return Table(self.spark, f"{schema}.{name}", location, partition_by, rebalance, self._written)
 
     def tables(self) -> list[Table]:
         """Every table that has been written."""

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import LIVE_SCHEMA
-from tillhouse.functions.money import or_zero, total
+from tillhouse.functions.money import total
 from tillhouse.models.customers import with_segments
 from tillhouse.models.staging import FACT_SALES
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import skew_join
 from tillhouse.operators.versions import newest
-from tillhouse.plans.snapshot import history_table, merge_extracts
+from tillhouse.plans.snapshot import customer_snapshot
 from tillhouse.sources.schemas import LOADED_AT
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.scratch import materialize
@@ -26,9 +25,9 @@ _COUNTED = ("order_id", "customer_id", "order_date", "total_order_amount", LOADE
 
 def keep_customer_history(extracts: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
     """Merge customer extracts into the snapshot table as they land. They must land whole and oldest first."""
-    sink = Sink("customer_snapshot", extracts, lambda rows, batch: merge_extracts(warehouse, rows, batch))
-    run_streams(warehouse, sink, interval=interval)
-    return history_table(warehouse).read()
+    snapshot = customer_snapshot(warehouse)
+    run_streams(warehouse, Sink("customer_snapshot", extracts, snapshot.record_together), interval=interval)
+    return snapshot.table.read()
 
 
 def keep_customer_segments(
@@ -36,9 +35,8 @@ def keep_customer_segments(
 ) -> DataFrame:
     """Keep lifetime spend and value tier in ``live.customers_segmentation``, counting each order's newest version.
 
-    A new order, or a resend with another status or amount, just adjusts its customer's totals. A resend that moves
-    the order to another customer or day, or blanks its amount, may take away a customer's last date or only amount;
-    only those customers are counted again from their stored orders.
+    Each customer's row keeps its figures per order day. Withdrawing a resent order is then a subtraction, even if it
+    takes away the customer's last date or only amount, and no stored orders are ever counted again.
     """
     counted = KeyedTable(warehouse, "customers_segmentation_orders", ["order_id"], LIVE_SCHEMA)
     customers = KeyedTable(
@@ -48,11 +46,12 @@ def keep_customer_segments(
         LIVE_SCHEMA,
         visible="total_orders > 0",
         recomputed={"days_since_last_order": f"CAST(datediff(DATE '{as_of}', last_order_date) AS BIGINT)"},
+        private=["days"],
     )
 
     def absorb(rows: DataFrame, batch: Batch) -> None:
         changes = materialize(_newer_versions(rows, counted))
-        customers.upsert(with_segments(_new_totals(changes, customers, counted), as_of), batch)
+        customers.upsert(with_segments(_new_totals(changes, customers), as_of), batch)
         counted.upsert(changes.select(*_COUNTED), batch)
 
     run_streams(warehouse, Sink("customer_segments", orders, absorb), interval=interval)
@@ -60,51 +59,34 @@ def keep_customer_segments(
 
 
 def _newer_versions(raw_orders: DataFrame, counted: KeyedTable) -> DataFrame:
-    """The orders that replace the counted version, with that ``old`` version and whether the change ``adds_up``."""
+    """The orders that are new or replace the counted version, with that ``old`` version."""
     arriving = FACT_SALES.stage(newest(raw_orders, "order_id", LOADED_AT), keep_load_time=True).select(*_COUNTED)
     stored = counted.stored_for(arriving).select("order_id", F.struct(*_COUNTED).alias("old"))
-    same_place = F.struct("customer_id", "order_date") == F.struct("old.customer_id", "old.order_date")
-    keeps_amount = F.isnotnull("total_order_amount") | F.isnull("old.total_order_amount")
-    return (
-        arriving.join(stored, "order_id", "left")
-        .where(F.isnull("old") | (F.col(LOADED_AT) > F.col(f"old.{LOADED_AT}")))
-        .withColumn("adds_up", F.isnull("old") | (same_place & keeps_amount))
-    )
+    is_newer = F.isnull("old") | (F.col(LOADED_AT) > F.col(f"old.{LOADED_AT}"))
+    return arriving.join(stored, "order_id", "left").where(is_newer)
 
 
-def _new_totals(changes: DataFrame, customers: KeyedTable, counted: KeyedTable) -> DataFrame:
-    """Orders, spend and last order date of every customer whom the changes concern."""
-    involved = F.explode(F.array("customer_id", "old.customer_id")).alias("customer_id")
-    unsettled = changes.where(~F.col("adds_up")).select(involved).dropna().distinct()
-    recounted = []
-    if not unsettled.isEmpty():
-        recounted = [_recount(unsettled, changes.select(*_COUNTED), counted)]
-        changes = skew_join(changes, unsettled, "customer_id", "anti")
-    adjustments = changes.dropna(subset="customer_id").select(
-        "customer_id",
-        F.isnull("old").cast("long").alias("total_orders"),
-        (F.col("total_order_amount") - or_zero("old.total_order_amount")).alias("total_spend"),
-        F.col("order_date").alias("last_order_date"),
-    )
-    return (
-        stack([adjustments, customers.stored_for(adjustments), *recounted])
-        .groupBy("customer_id")
-        .agg(
-            F.sum("total_orders").alias("total_orders"),
-            total("total_spend").alias("total_spend"),
-            F.max("last_order_date").alias("last_order_date"),
-        )
-    )
+def _new_totals(changes: DataFrame, customers: KeyedTable) -> DataFrame:
+    """The figures per day and in total of every customer whom the changes concern."""
 
+    def signed(orders: DataFrame, sign: int) -> DataFrame:
+        amount = F.col("total_order_amount")
+        figures = {"orders": F.lit(sign), "amounts": F.when(amount.isNotNull(), sign), "spend": sign * amount}
+        return orders.dropna(subset="customer_id").withColumns(figures).select("customer_id", "order_date", *figures)
 
-def _recount(customers: DataFrame, changes: DataFrame, counted: KeyedTable) -> DataFrame:
-    """One row for each current order of ``customers``, and an empty one so that those left without any show up."""
-    ever_theirs = skew_join(counted.changes.read(), customers, "customer_id", "semi").select(*_COUNTED)
-    current = newest(stack([counted.stored_for(ever_theirs), changes]), "order_id", LOADED_AT)
-    theirs = skew_join(current, customers, "customer_id", "semi").select(
-        "customer_id",
-        F.lit(1).alias("total_orders"),
-        F.col("total_order_amount").alias("total_spend"),
-        F.col("order_date").alias("last_order_date"),
-    )
-    return stack([theirs, customers.withColumn("total_orders", F.lit(0))])
+    def summed(entries: DataFrame) -> DataFrame:
+        days = entries.groupBy("customer_id", "order_date").agg(
+            F.sum("orders").alias("orders"), F.sum("amounts").alias("amounts"), total("spend").alias("spend")
+        )
+        remains = F.col("orders") > 0
+        return days.groupBy("customer_id").agg(
+            F.sum("orders").alias("total_orders"),
+            total(F.when(F.col("amounts") > 0, F.col("spend"))).alias("total_spend"),
+            F.max(F.when(remains, F.col("order_date"))).alias("last_order_date"),
+            F.collect_list(F.when(remains, F.struct(*days.columns[1:]))).alias("days"),
+        )
+
+    entries = stack([signed(changes, 1), signed(changes.select("old.*"), -1)])
+    if not customers.changes.exists():
+        return summed(entries)
+    return summed(stack([entries, customers.stored_for(entries).select("customer_id", F.inline("days"))]))

@@ -47,7 +47,7 @@ def stream_customer_segments(
 
 def stream_customer_snapshot(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Maintain Type 2 customer history as extracts land."""
-    extracts = FolderSource(spark, source_dir).stream(CUSTOMER_EXTRACTS)
+    extracts = FolderSource(spark, source_dir).stream(CUSTOMER_EXTRACTS, whole_loads=True)
     return customers.keep_customer_history(extracts, warehouse or Warehouse(spark))
 
 
@@ -58,7 +58,8 @@ def stream_latest_stock(spark: SparkSession, source_dir: str, warehouse: Warehou
 
 def stream_stockout_alerts(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Raise an alert when a product runs out in a store, and another when it is back in stock."""
-    return stock.raise_stockout_alerts(FolderSource(spark, source_dir).stream(INVENTORY), warehouse or Warehouse(spark))
+    readings = FolderSource(spark, source_dir).stream(INVENTORY, whole_loads=True)
+    return stock.raise_stockout_alerts(readings, warehouse or Warehouse(spark))
 
 
 def stream_sales_velocity(

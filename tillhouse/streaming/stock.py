@@ -23,7 +23,7 @@ from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Batch, Write
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.runner import Sink, run_streams, upsert_sink
+from tillhouse.streaming.runner import OutOfOrderError, Sink, run_streams, upsert_sink
 
 
 def keep_latest_stock(readings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
@@ -56,9 +56,10 @@ def keep_sales_velocity(
 def raise_stockout_alerts(readings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
     """Append an 'out' alert to ``live.stockout_alerts`` when a shelf empties, and a 'restocked' one when it refills.
 
-    Loads must arrive in order. Readings dated after their own load, or before one already accepted, are skipped, so
-    an alert is never withdrawn. The last accepted reading is then simply the greatest so far: a running maximum,
-    which unlike a per-key loop can be spread over many tasks when one shelf has most of the readings.
+    Loads must arrive in order, and a late one stops the stream. Readings dated after their own load, or before one
+    already accepted, are skipped, so an alert is never withdrawn. The last accepted reading is then simply the greatest
+    so far: a running maximum, which unlike a per-key loop can be spread over many tasks when one shelf has most of
+    the readings.
     """
     alerts = warehouse.table("stockout_alerts", LIVE_SCHEMA)
     accepted = KeyedTable(warehouse, "stockout_alerts_readings", SHELF, LIVE_SCHEMA)
@@ -68,6 +69,10 @@ def raise_stockout_alerts(readings: DataFrame, warehouse: Warehouse, interval: s
     def absorb(rows: DataFrame, batch: Batch) -> None:
         plausible = complete_readings(rows).where(F.col("inventory_date") <= F.col(LOADED_AT))
         arriving = plausible.select(*SHELF, *recency, "stock_level").distinct()
+        reached = accepted.changes.current().notes.get("reached", "")
+        loads = [moment.isoformat() for moment in plausible.agg(F.min(LOADED_AT), F.max(LOADED_AT)).first() if moment]
+        if loads and loads[0] < reached and not accepted.changes.has_taken(batch):
+            raise OutOfOrderError(f"the load of {loads[0]} arrived after the alerts had passed it")
         timeline = stack([accepted.stored_for(arriving), arriving.withColumn("arriving", F.lit(True))])
         arrival = [F.asc_nulls_first("arriving"), LOADED_AT, *READING_ORDER]
         compared = with_preceding(timeline, "max", {"previous": reading}, by=SHELF, order=arrival)
@@ -82,7 +87,8 @@ def raise_stockout_alerts(readings: DataFrame, warehouse: Warehouse, interval: s
             "stock_level",
             F.when(is_out, "out").otherwise("restocked").alias("alert_type"),
         )
-        accepted.upsert(last_by(compared, SHELF, recency, ["stock_level"]), batch, after=[Write(alerts, raised)])
+        latest = last_by(compared, SHELF, recency, ["stock_level"])
+        accepted.upsert(latest, batch, after=[Write(alerts, raised)], notes={"reached": max([reached, *loads])})
 
     run_streams(warehouse, Sink("stockout_alerts", readings, absorb), interval=interval)
     return alerts.read()
