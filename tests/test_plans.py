@@ -94,7 +94,7 @@ def test_bestsellers_are_cut_to_three_before_the_shuffle(spark):
 
 
 def test_queries_on_raw_rows_are_right_when_every_repeated_key_is_hot(scattered, hostile_folder, monkeypatch):
-    for name, value in {"_SAMPLE_FRACTION": 1.0, "_HOT_ROWS": 2, "_ROWS_PER_SALT": 2}.items():
+    for name, value in {"_SAMPLE_FRACTION": 1.0, "_HOT_ROWS": 2, "_ROWS_PER_SALT": 2, "_MOST_SALTS": 4}.items():
         monkeypatch.setattr(joins, name, value)
     assert hot_values(FolderSource(scattered, hostile_folder).read(ORDERS), "order_id")
     names = (

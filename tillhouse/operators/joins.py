@@ -50,7 +50,7 @@ def skew_join(
     and gives the join a shuffle of its own, so the split is always allowed.
 
     It also judges partitions by their compressed size, in which copies of one row hardly show. Where ``left`` can
-    hold copies, pass the :func:`hot_values` of its first key to have those salted.
+    hold copies, pass the :func:`hot_values` of its first key to have those collapsed and salted.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join cannot be split")
@@ -58,20 +58,28 @@ def skew_join(
     for key in keys:
         if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
             raise TypeError(f"join key {key} has different types on the two sides")
-    if hot:
-        left, right = _salted(left, right, keys[0], hot)
-        keys.append("_salt")
-    twins = {key: f"_right_{key}" for key in keys}
-    conditions = [
-        F.col(key).eqNullSafe(F.col(twin)) if null_safe else F.col(key) == F.col(twin) for key, twin in twins.items()
-    ]
-    conditions.append(F.hash(*keys) == F.hash(*twins.values()))
-    if where is not None:
-        conditions.append(where)
-    joined = left.join(right.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
-    if hot:
-        return joined.withColumn("_run", F.explode(F.sequence(F.lit(1), "_run"))).drop("_run", "_salt")
-    return joined
+
+    def join(rows: DataFrame, others: DataFrame, names: list[str]) -> DataFrame:
+        twins = {name: f"_right_{name}" for name in names}
+        pairs = [(F.col(name), F.col(twin)) for name, twin in twins.items()]
+        conditions = [own.eqNullSafe(other) if null_safe else own == other for own, other in pairs]
+        conditions.append(F.hash(*names) == F.hash(*twins.values()))
+        if where is not None:
+            conditions.append(where)
+        return rows.join(others.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
+
+    if not hot:
+        return join(left, right, keys)
+    first = F.col(keys[0])
+    is_hot = first.isin([value for value in hot if value is not None])
+    is_hot = first.isNull() | is_hot if None in hot else first.isNotNull() & is_hot
+    salts = F.coalesce(*(F.when(first.eqNullSafe(value), count) for value, count in hot.items()), F.lit(1))
+    for_each_salt = right.where(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    runs = join(_salted_runs(left.where(is_hot), salts), for_each_salt, [*keys, "_salt"])
+    # A stated number of partitions keeps adaptive execution from gathering these few rows before they are expanded.
+    spread = runs.repartition(min(sum(hot.values()), _MOST_SALTS), first, "_salt")
+    expanded = spread.withColumn("_run", F.explode(F.sequence(F.lit(1), "_run"))).drop("_run", "_salt")
+    return join(left.where(~is_hot), right, keys).union(expanded)
 
 
 def near_values_of(rows: DataFrame, column: str) -> Column:
@@ -85,7 +93,8 @@ def near_values_of(rows: DataFrame, column: str) -> Column:
     if lowest is None:
         return F.lit(False)
     cell = F.call_function("div", value, F.lit((highest - lowest) // _RANGE_CELLS + 1))
-    cells = sorted((low, high) for _, low, high in rows.groupBy(cell).agg(F.min(value), F.max(value)).collect())
+    bounds = rows.where(value.isNotNull()).groupBy(cell).agg(F.min(value), F.max(value))
+    cells = sorted((low, high) for _, low, high in bounds.collect())
     gaps = sorted(((before[1], after[0]) for before, after in pairwise(cells)), key=lambda gap: gap[0] - gap[1])
     ends = sorted([lowest, highest, *(end for gap in gaps[: _MOST_RANGES - 1] for end in gap)])
     return reduce(or_, map(value.between, ends[::2], ends[1::2]))
@@ -102,23 +111,16 @@ def unseen(rows: DataFrame, stored: DataFrame, key: Names) -> DataFrame:
     return skew_join(rows, known, keys, "anti", null_safe=True)
 
 
-def _salted(left: DataFrame, right: DataFrame, key: str, hot: HotValues) -> tuple[DataFrame, DataFrame]:
-    """Spread the left rows of hot values over their salts, and repeat their right rows for every salt.
+def _salted_runs(rows: DataFrame, salts: Column) -> DataFrame:
+    """Count copies where they lie, and give one row with a ``_salt`` for each ``_run`` of them.
 
-    Copies are counted where they lie and travel as one row for each ``_run`` of them. The salt is a hash of a row's
-    values and the number of its run, so it depends neither on the files nor on which attempt of a task computes it.
+    The salt is a hash of a row's values and the start of its run, so it depends neither on the files nor on which
+    attempt of a task computes it.
     """
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    is_hot = F.isnull(key) | is_hot if None in hot else F.isnotnull(key) & is_hot
-    salts = F.coalesce(*(F.when(F.col(key).eqNullSafe(value), count) for value, count in hot.items()), F.lit(1))
-    copies, before = F.col("_copies"), F.col("_before")
-    counted = left.where(is_hot).groupBy(*left.columns).agg(F.count("*").alias("_copies"))
-    runs = counted.withColumn("_before", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_ROWS_PER_SALT)))).select(
-        *left.columns,
-        F.least(copies - before, F.lit(_ROWS_PER_SALT)).alias("_run"),
-        F.pmod(F.hash(*left.columns, before), salts).alias("_salt"),
-    )
-    return (
-        left.where(~is_hot).withColumns({"_run": F.lit(1), "_salt": F.lit(0)}).union(runs),
-        right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    copies, start = F.col("_copies"), F.col("_run_start")
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    return counted.withColumn("_run_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_ROWS_PER_SALT)))).select(
+        *rows.columns,
+        F.least(copies - start, F.lit(_ROWS_PER_SALT)).alias("_run"),
+        F.pmod(F.hash(*rows.columns, start), salts).alias("_salt"),
     )
