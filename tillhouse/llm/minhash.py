@@ -5,8 +5,8 @@ See Broder, "On the resemblance and containment of documents" (1997). No step li
 1. Documents with the same set of shingles are collapsed into one.
 2. The members of a bucket are compared with its hub, first by signature and then by their sets. That settles a group
    of near copies, however large, with about one comparison per copy.
-3. Where a bucket still holds members that are not known to be connected, these are compared with all its members,
-   exactly and in tiles of bounded size.
+3. Where the buckets of a hub still hold members that are not known to be connected, these are compared with all their
+   members, exactly and in tiles of bounded size.
 """
 
 import math
@@ -19,15 +19,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, Words, combined, mixed, row_sums, window_hashes
+from tillhouse.llm.lookups import by_keys
 from tillhouse.llm.stars import local_roots, star_components
 from tillhouse.llm.tasks import map_batches, map_groups
 from tillhouse.llm.texts import whole_text
 from tillhouse.llm.tiles import TILE, tiled
 from tillhouse.operators.joins import skew_join
-from tillhouse.storage.scratch import materialize, release
+from tillhouse.storage.scratch import materialize, release, supersede
 
 # One side of a tile holds about this many shingles, where each document counts for some more than it has.
-_BLOCK_SHINGLES, _DOCUMENT_OVERHEAD = 400_000, 250
+_BLOCK_SHINGLES, _DOCUMENT_OVERHEAD = 400_000, 2_500
 _MATRIX_CELLS = 4_000_000
 
 
@@ -108,12 +109,12 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     copies = skew_join(filled.select("doc_id", "digest"), originals.selectExpr("digest", "doc_id AS hub"), "digest")
 
     members = materialize(_bucket_members(originals))
-    sets = materialize(_shingle_sets(texts.join(members.select("doc_id").distinct(), "doc_id").distinct(), minhash))
-    spokes = materialize(_spokes(members))
+    sets = materialize(_shingle_sets(by_keys(texts, members.select("doc_id").distinct(), "semi").distinct(), minhash))
+    spokes = supersede(members, _spokes(members))
     to_hubs = materialize(_links_to_hubs(spokes, originals, sets, minhash))
     others = materialize(_links_past_hubs(spokes, to_hubs, sets, minhash))
     roots = star_components(copies.drop("digest").union(to_hubs.select("doc_id", "hub")).union(others))
-    release(originals, members, sets, spokes, to_hubs, others)
+    release(originals, sets, spokes, to_hubs, others)
 
     sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return sizes.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
@@ -123,12 +124,13 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows of ``docs`` with the smallest id of their group, a repeated row only once, and those without an id."""
-    later = materialize(near_duplicates(docs, minhash).where(~F.col("kept")).select("doc_id"))
+    later = near_duplicates(docs, minhash).where(~F.col("kept")).select("doc_id")
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    first = rows.dropna(subset="doc_id").join(later, "doc_id", "anti")
+    several = rows.groupBy("doc_id").count().where("count > 1").drop("count")
+    repeated = materialize(several.join(later, "doc_id", "anti"))
     order = Window.partitionBy("doc_id", F.xxhash64("row.text")).orderBy("doc_id")
-    once = first.withColumn("repeat", F.row_number().over(order)).where("repeat = 1")
-    return once.select("row.*").union(docs.where(F.isnull("doc_id")))
+    once = by_keys(rows, repeated, "semi").withColumn("repeat", F.row_number().over(order)).where("repeat = 1")
+    return by_keys(rows, materialize(later.union(repeated)), "anti").select("row.*").union(once.select("row.*"))
 
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -138,8 +140,9 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
         shingles = minhash.shingles(batch["text"])
         minima = minhash.minima(shingles)
         digests = np.column_stack([row_sums(shingles), row_sums(Ragged(mixed(shingles.values), shingles.offsets))])
-        digests, signatures, buckets = map(Ragged.of_matrix, (digests, minima.astype(np.uint8), minhash.buckets(minima)))
-        return batch["doc_id"], shingles.lengths, digests.to_binary(), signatures.to_binary(), buckets.to_lists()
+        digests, signatures = (Ragged.of_matrix(matrix).to_binary() for matrix in (digests, minima.astype(np.uint8)))
+        buckets = Ragged.of_matrix(minhash.buckets(minima)).to_lists()
+        return batch["doc_id"], shingles.lengths, digests, signatures, buckets
 
     schema = "doc_id long, n_shingles long, digest binary, signature binary, buckets array<long>"
     return map_batches(texts.select("doc_id", whole_text()), sketch, schema, sized_by="text")
@@ -155,7 +158,7 @@ def _shingle_sets(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
-    """The members of buckets that have several. A document's ``pull``, the size of its buckets, says how central it is."""
+    """The members of shared buckets. A document's ``pull``, the size of its buckets, says how central it is."""
     entries = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1")
     pull = F.sum("count").over(Window.partitionBy("doc_id"))
@@ -163,9 +166,10 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
 
 
 def _spokes(members: DataFrame) -> DataFrame:
-    """All members but the most central of their bucket, each with that ``hub`` and the hub's ``pull``."""
+    """Each document once for every other one that is the most central, the ``hub``, of one of its buckets."""
     hubs = members.groupBy("bucket").agg(F.max(F.struct("pull", F.col("doc_id").alias("hub"))).alias("best"))
-    return skew_join(members.drop("pull"), hubs.select("bucket", "best.*"), "bucket").where("doc_id != hub")
+    joined = skew_join(members.drop("pull"), hubs.select("bucket", "best.*"), "bucket")
+    return joined.where("doc_id != hub").drop("bucket").distinct()
 
 
 def _links_to_hubs(spokes: DataFrame, originals: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
@@ -181,39 +185,40 @@ def _links_to_hubs(spokes: DataFrame, originals: DataFrame, sets: DataFrame, min
         return batch.select(columns).filter(minhash.linked(np.array(shared), own.lengths, other.lengths)).columns
 
     columns = ["doc_id", "hub", "pull"]
-    signed = with_both(spokes.select(columns).distinct(), originals, "signature")
+    signed = with_both(spokes.select(columns), originals, "signature")
     likely = signed.where(minhash.plausible(F.col("own"), F.col("other"))).select(columns)
     return map_batches(with_both(likely, sets, "shingles"), confirm, "doc_id long, hub long, pull long", sized_by="own")
 
 
 def _links_past_hubs(spokes: DataFrame, to_hubs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """Links that connect all other similar members of each bucket.
+    """Links that connect all other similar members of each bucket. The buckets of one hub are taken together.
 
     A document's ``camp`` is the most central hub that it is linked with, or itself. Members of one camp need no
-    comparing, so a bucket's largest camp only takes the column side of its tiles.
+    comparing, so the largest camp around a hub only takes the column side of the tiles.
     """
 
     def compare(tile: pa.Table):
         shingles = Ragged.of_binary(tile["shingles"], np.uint64)
         rows, columns = (np.flatnonzero(tile[side].to_numpy()) for side in ("as_row", "as_column"))
         sizes = shingles.lengths
-        first, second = np.nonzero(minhash.linked(_overlaps(shingles, rows, columns), sizes[rows, None], sizes[columns]))
+        shared = _overlaps(shingles, rows, columns)
+        first, second = np.nonzero(minhash.linked(shared, sizes[rows, None], sizes[columns]))
         names, camp_of = np.unique(tile["camp"].to_numpy(), return_inverse=True)
         roots = names[local_roots(len(names), camp_of[rows[first]], camp_of[columns[second]])]
         return names[roots != names], roots[roots != names]
 
     camps = to_hubs.groupBy("doc_id").agg(F.max(F.struct("pull", "hub"))["hub"].alias("camp"))
     members = spokes.join(camps, "doc_id", "left").withColumn("camp", F.coalesce("camp", "doc_id"))
-    weights = members.groupBy("bucket", "camp").agg(F.sum(F.col("n_shingles") + _DOCUMENT_OVERHEAD).alias("weight"))
-    divided = weights.groupBy("bucket").agg(
+    weights = members.groupBy("hub", "camp").agg(F.sum(F.col("n_shingles") + _DOCUMENT_OVERHEAD).alias("weight"))
+    divided = weights.groupBy("hub").agg(
         F.max(F.struct("weight", "camp"))["camp"].alias("largest"),
         F.ceil((F.sum("weight") - F.max("weight")) / _BLOCK_SHINGLES).alias("row_blocks"),
         F.ceil(F.sum("weight") / _BLOCK_SHINGLES).alias("column_blocks"),
     )
-    unsettled = skew_join(members, divided.where("row_blocks > 0"), "bucket")
+    unsettled = skew_join(members, divided.where("row_blocks > 0"), "hub")
     tiles = tiled(unsettled, "doc_id", F.expr("camp != largest"), F.col("row_blocks"), F.col("column_blocks"))
-    filled = skew_join(tiles.select("bucket", *TILE, "as_row", "as_column", "camp", "doc_id"), sets, "doc_id")
-    return map_groups(filled, ["bucket", *TILE], compare, "camp long, root long")
+    filled = skew_join(tiles.select("hub", *TILE, "as_row", "as_column", "camp", "doc_id"), sets, "doc_id")
+    return map_groups(filled, ["hub", *TILE], compare, "camp long, root long")
 
 
 def _overlaps(sets: Ragged, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
