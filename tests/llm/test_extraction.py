@@ -24,7 +24,8 @@ FURNITURE = (
 
 def alone(markup):
     page = Page(markup)
-    return page.text(filter(None, [page.best()]))
+    best = page.best()
+    return page.text(page.with_headline([best])) if best else ""
 
 
 @pytest.mark.parametrize(
@@ -42,10 +43,13 @@ def alone(markup):
         ("<article><p>See <a href=x>this</a>.</p><p><a href=y>And that</a></p></article>", "See this.\nAnd that"),
         ("<p>&#" + "9" * 5000 + ";</p>", "�"),
         ("<div>" * 20_000 + "deep", "deep"),
+        (f"<div><h1>Title</h1><div class=a>{LONG}</div><div class=b>Unmarked talk</div></div>", f"Title\n{LONG}"),
+        (f"<div><p>Unmarked note</p><div class=a><h1>Title</h1><p>{LONG}</p></div></div>", f"Title\n{LONG}"),
+        (f"<div><div class=a><h1>Title</h1></div><div><div class=b>{LONG}</div></div></div>", f"Title\n{LONG}"),
         ("plain text", "plain text"),
         ("<title>Only a title</title><nav>menu</nav><script>never closed <p>x", ""),
     ],
-    ids=range(14),
+    ids=range(17),
 )
 def test_a_page_judged_alone(markup, text):
     assert alone(markup) == text
@@ -61,11 +65,19 @@ def test_the_host_outvotes_a_page_with_a_short_article(scattered):
     rows += [(8, "https://news.example/8", misled), (9, "https://other.example/", misled)]
     rows += [(10, "https://news.example/about", "<main><p>Another template</p></main>")]
     pages = scattered.createDataFrame(rows, PAGES)
-    assert winning_paths(pages).collect() == [("news.example", ["body/div.story"])]
+    assert winning_paths(pages).collect() == [("news.example", ["body/div.story-*"])]
     texts = {row.page_id: row.text for row in extract_main_text(pages).collect()}
     assert texts == {**{key: prose(key, 80) for key in range(8)}, 8: "Brief.", 9: LONG, 10: "Another template"}
 
 
+def test_numbers_that_tell_the_parts_of_a_template_apart_stay_in_the_path(spark):
+    articles = ["Brief.", *(prose(key, 80) for key in range(5))]
+    layout = "<div class=box1>{}</div><div class=box2>{}</div>"
+    rows = [(key, "http://a.example/", layout.format(prose(9, 20), text)) for key, text in enumerate(articles)]
+    found = extract_main_text(spark.createDataFrame(rows, PAGES)).orderBy("page_id").select("text", "content_path")
+    assert found.collect() == [(text, "body/div.box2") for text in articles]
+
+
 def test_odd_rows_each_get_a_result(spark):
     huge = [prose(seed, 20) for seed in range(10_000)]
     twice = (3, "http://a.example/", "<p>é🙂</p>")

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.markup import Page
+from tillhouse.llm.markup import Page, generalised
 from tillhouse.llm.tasks import map_batches
 from tillhouse.llm.texts import whole_text
 from tillhouse.llm.urls import host_of
@@ -19,18 +19,22 @@ from tillhouse.storage.scratch import materialize
 def winning_paths(pages: DataFrame, *, min_share: float = 0.1, min_votes: int = 2) -> DataFrame:
     """For each ``host``, the ``paths`` that enough of its pages vote for: most votes first, ties in text order.
 
-    A host can have several templates, but never more than ``1 / min_share`` winners.
+    Votes for paths that differ only in numbers add up. The winner keeps its numbers if most of its voters share them,
+    and has ``*`` in their place otherwise. A host can have several templates, but at most ``1 / min_share`` winners.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1")
 
     def vote(batch: pa.RecordBatch):
         chosen = (Page(html).best() for html in batch["html"].to_pylist())
-        return batch["host"], [container and container.path for container in chosen]
+        paths = [container and container.path for container in chosen]
+        return batch["host"], [path and generalised(path) for path in paths], paths
 
     hosted = pages.select(host_of(F.col("url")).alias("host"), whole_text("html")).where(F.col("host") != "")
-    ballots = map_batches(hosted, vote, "host string, path string", sized_by="html").dropna()
-    tally = materialize(ballots.groupBy("host", "path").agg(F.count("*").alias("votes")))
+    ballots = map_batches(hosted, vote, "host string, general string, exact string", sized_by="html").dropna()
+    spellings = ballots.groupBy("host", "general", "exact").count()
+    path = F.when(2 * F.max("count") > F.sum("count"), F.max_by("exact", "count")).otherwise(F.col("general"))
+    tally = materialize(spellings.groupBy("host", "general").agg(F.sum("count").alias("votes"), path.alias("path")))
     turnout = tally.groupBy("host").agg(F.sum("votes").alias("turnout"))
     enough = F.col("votes") >= F.greatest(F.lit(min_votes), min_share * F.col("turnout"))
     ranking = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))
@@ -64,6 +68,6 @@ def _article(html: str, paths: list[str] | None) -> tuple[str, str | None]:
     page = Page(html)
     for path in paths or []:
         if containers := page.at(path):
-            return page.text(containers), path
+            return page.text(page.with_headline(containers)), path
     best = page.best()
-    return (page.text([best]), best.path) if best else ("", None)
+    return (page.text(page.with_headline([best])), best.path) if best else ("", None)

@@ -1,7 +1,7 @@
 """One web page as containers of text blocks, read in a single forgiving pass without recursion."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -47,12 +47,17 @@ _LAYOUT_WORDS = set("enabled has layout no with without".split())
 _PATH_STEPS = 6
 _STEP_CHARS = 80
 _PARENT_SHARE = 0.6
+_MARK_BONUS = 3
+_BYLINE_CHARS = 300
 _MENU_LINK_SHARE = 0.8
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element with its range of the page's text pieces. Only containers have a ``path`` and a ``score``."""
+    """An element with its range of the page's text pieces.
+
+    Only containers have a ``path`` of tags and names, characters of ``prose`` outside links, and a ``score``.
+    """
 
     tag: str
     parent: "Element | None"
@@ -72,6 +77,7 @@ class Element:
     dropped: bool = False
     headings_only: bool = False
     own_prose: int = 0
+    prose: int = 0
     score: float = 0.0
 
     @property
@@ -79,6 +85,17 @@ class Element:
         """Whether text directly inside belongs to an article."""
         return not self.dropped and (self.in_heading or not self.headings_only)
 
+    @property
+    def appeal(self) -> float:
+        """The score, raised for being marked as an article and for holding the headline."""
+        headed = self.holds_title and 2 * self.own_prose > self.prose
+        return self.score * _MARK_BONUS ** (bool(self.article) + headed)
+
+
+def generalised(path: str) -> str:
+    """A path without its numbers, which often differ between the pages of one template."""
+    return re.sub("[0-9]+", "*", path)
+
 
 class Page:
     """The scored containers of a page, and their text."""
@@ -96,23 +113,40 @@ class Page:
 
     def best(self) -> Element | None:
         """The container that looks most like the article when this page is judged alone, if any has prose."""
-        best = max(self.containers, key=lambda element: element.score * (3 if element.article else 1))
+        best = max(self.containers, key=lambda element: element.appeal)
         if not best.score:
             return None
         if best.article:
             return best.article
-        # A headline, an introduction or further sections beside the best container belong with it.
-        alike = Counter((element.container, element.path) for element in self.containers if element.score)
-        while (outer := best.container) not in (None, self._root):
-            if not outer.own_prose and not (_is_distinctive(best) and alike[outer, best.path] > 1):
+        children = defaultdict(list)
+        for element in self.containers:
+            children[element.container].append(element)
+        # A headline, an introduction or further parts of the same kind belong with it, if nothing foreign comes along.
+        inner = best
+        while (outer := inner.container) not in (None, self._root):
+            beside = [element for element in children[outer] if element.prose and element is not inner]
+            parts = [element for element in beside if element.path == inner.path and _is_distinctive(inner)]
+            heads = [element for element in beside if element.holds_title and element.prose <= _BYLINE_CHARS]
+            if set(beside).difference(parts, heads) or (inner.holds_title and outer.own_prose and not parts):
                 break
-            best = outer
+            inner, best = outer, outer if outer.prose > inner.prose else best
         return best
 
     def at(self, path: str) -> list[Element]:
-        """The containers at a path. Of several that nothing but their tag describes, the one with most prose."""
-        found = [element for element in self.containers if element.path == path]
-        return found if not found or _is_distinctive(found[0]) else [max(found, key=lambda element: element.score)]
+        """The containers at an exact or generalised path: the most appealing, and others with just the same names."""
+        found = [element for element in self.containers if path in (element.path, generalised(element.path))]
+        if not found:
+            return []
+        best = max(found, key=lambda element: element.appeal)
+        return [element for element in found if element.path == best.path] if _is_distinctive(best) else [best]
+
+    def with_headline(self, containers: list[Element]) -> list[Element]:
+        """Containers without a headline of their own, preceded by the one that stands directly before them."""
+        if any(container.holds_title for container in containers):
+            return containers
+        earlier = (piece[0] for piece in reversed(self._pieces[: containers[0].first]) if piece and piece[1].strip())
+        last = next(earlier, None)
+        return [last, *containers] if last and last.tag == "h1" else containers
 
     def text(self, containers: Iterable[Element]) -> str:
         """The blocks inside these containers, one per line, with references decoded and white space collapsed."""
@@ -211,7 +245,9 @@ class Page:
         for element in reversed(self._elements):
             if element.path:
                 element.score += element.own_prose
+                element.prose += element.own_prose
                 if element.container:
+                    element.container.prose += element.prose
                     element.container.score += _PARENT_SHARE * element.score
 
 
@@ -231,8 +267,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
 
 @lru_cache(maxsize=1024)
 def _read_names(classes: str, identifier: str) -> tuple[str, bool]:
-    """A label that is alike on all pages of a template, as it leaves out numbers, and whether a name is furniture's."""
-    names = [[word.lower() for word in _NAME_WORD.findall(name)] for name in [*classes.split(), identifier]]
-    names = [words for words in names if words and words[0] not in ("category", "tag")]
-    label = "".join(sorted({"." + "-".join(words) for words in names}))
-    return label, any(_LAYOUT_WORDS.isdisjoint(words) and not _FURNITURE_WORDS.isdisjoint(words) for words in names)
+    """The names as a label for paths, and whether one of them is furniture's. Names of topics are left out."""
+    names = {name: [word.lower() for word in _NAME_WORD.findall(name)] for name in [*classes.split(), identifier]}
+    names = {name: words for name, words in names.items() if words and words[0] not in ("category", "tag")}
+    own_words = {word for words in names.values() if _LAYOUT_WORDS.isdisjoint(words) for word in words}
+    return "".join(f".{name}" for name in sorted(names)).replace("/", "-"), bool(own_words & _FURNITURE_WORDS)
