@@ -46,13 +46,14 @@ def test_a_quarter_of_outliers_does_not_mask_itself(spark):
     covariance = [[1, 0.95], [0.95, 1]]
     # The outliers are ordinary on each axis and only break the correlation.
     points = np.vstack([draw.multivariate_normal([5, 5], covariance, 1_500), draw.normal([6.5, 3.5], 0.3, (500, 2))])
-    table = spark.createDataFrame([(key, "g", *point) for key, point in enumerate(points.tolist())], ["id", "g", "x", "y"])
+    rows = [(key, "g", *point) for key, point in enumerate(points.tolist())]
+    table = spark.createDataFrame(rows, ["id", "g", "x", "y"])
     scatter = RobustScatter({"x": 0.01, "y": 0.01}, "g")
     estimates = scatter.fit(table, support=0.6)
     fit = estimates.first()
     assert [fit.mean_0, fit.mean_1] == pytest.approx([5, 5], abs=0.15)
     assert fit.cov_1_0 / (fit.cov_0_0 * fit.cov_1_1) ** 0.5 == pytest.approx(0.95, abs=0.02)
-    distances = np.array([row.squared_distance for row in scatter.with_distance(table, estimates).orderBy("id").collect()])
+    distances = np.ravel(scatter.with_distance(table, estimates).orderBy("id").select("squared_distance").collect())
     centred = points - [fit.mean_0, fit.mean_1]
     inverse = np.linalg.inv(np.array([[fit.cov_0_0, fit.cov_1_0], [fit.cov_1_0, fit.cov_1_1]]) + 1e-4 * np.eye(2))
     assert distances == pytest.approx((centred @ inverse * centred).sum(axis=1))
@@ -62,7 +63,8 @@ def test_a_quarter_of_outliers_does_not_mask_itself(spark):
 def test_a_text_is_judged_by_its_own_source(scattered):
     plain = [(key, prose(key, 60 + 40 * key), "en", "web", 0) for key in range(20)]
     shouted = [(key, prose(key, 90).upper(), None, None, 0) for key in range(20, 40)]
-    kept = [*plain, *shouted, plain[0], (None, prose(50, 80), "en", "web", None), (41, "# " * 3 + prose(0, 30), "x", "y", 0)]
+    alone = (41, "# " * 3 + prose(0, 30), "x", "y", 0)
+    kept = [*plain, *shouted, plain[0], (None, prose(50, 80), "en", "web", None), alone]
     junk = [(50, prose(1, 90).upper(), "en", "web", 0), (None, " | ".join(words(2, 90)), "en", "web", 0)]
     junk += [(1, "too short", "en", "web", 0), (52, None, "en", "web", 0)]
     docs = with_clashing_columns(scattered.createDataFrame(kept + junk, DOCUMENTS))

@@ -32,7 +32,8 @@ def test_pairs_are_learned_that_additive_weights_miss(spark):
     draw = random.Random(0)
     # Each slur is toxic with one group only, so no word says anything by itself.
     choices = [(draw.randrange(2), draw.randrange(2)) for _ in range(2_400)]
-    texts = [f"{['grubx', 'snarx'][a]} {prose(key, 15)} {['Quellish', 'Yorvans'][b]}" for key, (a, b) in enumerate(choices)]
+    slurs, groups = ["grubx", "snarx"], ["Quellish", "Yorvans"]
+    texts = [f"{slurs[a]} {prose(key, 15)} {groups[b]}" for key, (a, b) in enumerate(choices)]
     toxic = np.array([a == b for a, b in choices])
     docs = documents(spark, enumerate(texts))
     labels = spark.createDataFrame(enumerate(toxic[:2_000].astype(int).tolist()), LABELS)

@@ -123,7 +123,8 @@ def _search(originals: DataFrame, min_cosine: float, recall: float, sample_size:
     quantizer = ProductQuantizer.fit(sample, lists)
     index = materialize(_indexed(originals, quantizer, quantizer.sufficient_probes(sample, min_cosine, recall)))
     shortlist = _shortlist(index, quantizer, min_cosine)
-    return _reranked(skew_join(shortlist, index.select("vec_id", "copies", "probes", "embedding"), "vec_id"), min_cosine)
+    exact = skew_join(shortlist, index.select("vec_id", "copies", "probes", "embedding"), "vec_id")
+    return _reranked(exact, min_cosine)
 
 
 def _indexed(originals: DataFrame, quantizer: ProductQuantizer, probes: int) -> DataFrame:

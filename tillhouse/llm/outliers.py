@@ -114,6 +114,7 @@ class RobustScatter:
         """Add the Cholesky root of the covariance with the least spreads added, and its log determinant."""
         for row, column in self._cells:
             rest = f"cov_{row}_{column}" + "".join(f" - root_{row}_{k} * root_{column}_{k}" for k in range(column))
-            root = f"sqrt({rest} + {self._floors[row] ** 2}D)" if row == column else f"({rest}) / root_{column}_{column}"
+            floor = self._floors[row] ** 2
+            root = f"sqrt({rest} + {floor}D)" if row == column else f"({rest}) / root_{column}_{column}"
             moments = moments.withColumn(f"root_{row}_{column}", F.expr(root))
         return moments.withColumn("log_det", F.expr(" + ".join(f"2 * ln(root_{row}_{row})" for row in self._axes)))

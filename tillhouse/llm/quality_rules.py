@@ -9,9 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.lookups import by_keys
 from tillhouse.llm.outliers import RobustScatter, chi_square_quantile
 from tillhouse.llm.texts import WORD_PATTERN, whole_text
-from tillhouse.operators.joins import skew_join
 from tillhouse.storage.scratch import materialize
 
 MIN_WORDS = 20
@@ -89,10 +89,10 @@ def judge_quality(docs: DataFrame, *, false_alarms: float = 1e-4, min_group: int
 
 def drop_low_quality(docs: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps with these settings."""
-    keys = ["doc_id", "row_hash"]
-    rejected = materialize(judge_quality(docs, **settings).where(~F.col("kept")).select(keys))
-    rows = docs.select("doc_id", _row_hash().alias("row_hash"), F.struct("*").alias("row"))
-    return skew_join(rows, rejected, keys, "anti", null_safe=True).select("row.*")
+    id_hash = F.xxhash64("doc_id").alias("id_hash")
+    rejected = materialize(judge_quality(docs, **settings).where(~F.col("kept")).select(id_hash, "row_hash"))
+    rows = docs.select(id_hash, _row_hash().alias("row_hash"), F.struct("*").alias("row"))
+    return by_keys(rows, rejected, "anti").select("row.*")
 
 
 def _row_hash() -> Column:
@@ -128,7 +128,7 @@ def _words_in_repeats(windows: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        fresh = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW)))
+        fresh = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
     placed = F.transform(windows, lambda window, start: F.struct(window.alias("hash"), start.alias("start")))

@@ -161,7 +161,7 @@ def _choose_terms(examples: DataFrame, telling: int, common: int) -> tuple[np.nd
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:
-    return sum(F.when(part > 0, part * F.log(F.try_divide(part, trials))).otherwise(0) for part in (hits, trials - hits))
+    return sum(F.zeroifnull(part * F.log(F.try_divide(part, trials))) for part in (hits, trials - hits))
 
 
 def _fit_machine(examples: Ragged, labels: np.ndarray, strength: np.ndarray, rank: int) -> FactorizationMachine:
