@@ -1,9 +1,9 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +62,13 @@ def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
     return successor
 
 
+def materialize_only(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialize the result of a function, and give back all other scratch tables that it has made."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, compute(*arguments))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Give back the space of the scratch tables that are made inside the block, as soon as it ends."""
