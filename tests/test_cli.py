@@ -63,7 +63,7 @@ def test_changing_the_stored_sales(run, warehouse, orders_folder):
     assert run("publish", *source) == 1
     assert tuples(warehouse.table("monthly_sales").read(), "total_sales") == [(18,)]
     assert tuples(warehouse.table("fact_sales").read(), "total_order_amount") == [(4,), (10,)]
-    assert tuples(warehouse.table("fact_sales_current").read(), "total_order_amount") == [(-4,), (12,)]
+    assert tuples(warehouse.spark.table("dwh.fact_sales_current"), "total_order_amount") == [(-4,), (12,)]
     assert run("publish", *source, "--quarantine") == 0
 
 

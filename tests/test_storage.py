@@ -11,7 +11,7 @@ from tests.support import frame, tuples
 from tillhouse import Warehouse
 from tillhouse.storage.files import ConcurrentWriteError, Folder
 from tillhouse.storage.keyed import KeyedTable
-from tillhouse.storage.scratch import materialize, scratch_scope, supersede
+from tillhouse.storage.scratch import materialize, materialize_only, scratch_scope, supersede
 from tillhouse.storage.tables import Batch, MissingTableError
 
 
@@ -163,6 +163,17 @@ def test_a_superseded_scratch_table_is_removed_and_an_input_is_not(spark, tmp_pa
     assert (given.count(), second.count()) == (3, 2)
 
 
+def test_only_the_result_of_a_computation_outlasts_it(spark):
+    steps = []
+
+    def compute(count):
+        steps.append(materialize(spark.range(count)))
+        return steps[0].where("id > 0")
+
+    assert materialize_only(compute, 3).count() == 2
+    assert not Path(urlparse(steps[0].inputFiles()[0]).path).exists()
+
+
 def test_the_latest_of_any_number_of_records_is_found(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     assert folder.latest_record() is None

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import both_ways
 from tillhouse.operators.joins import skew_join
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, supersede
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while not remaining.isEmpty():
         leaders = materialize(_leaders(remaining, seed=len(merges)))
         merges.append(leaders)
-        remaining = materialize(_simple(_follow(_follow(remaining, "a", leaders), "b", leaders)))
+        remaining = supersede(remaining, _simple(_follow(_follow(remaining, "a", leaders), "b", leaders)))
     if not merges:
         return nodes.withColumns({"component": F.col("node"), "component_size": F.lit(1).cast("long")})
 
