@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -19,20 +20,21 @@ from tillhouse.storage.scratch import shared_folder
 SLICE_BYTES = 1 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
-_supplied = WeakSet()
+_supplied, _supplying = WeakSet(), Lock()
 
 
 def supply_package(spark: SparkSession) -> None:
     """Let the Python workers import this library. One that runs from an archive has been sent by ``--py-files``."""
-    if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    spark.sparkContext.addPyFile(folder.write(f"{_PACKAGE.name}-workers.zip", content.getvalue()))
-    _supplied.add(spark.sparkContext)
+    with _supplying:
+        if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in _PACKAGE.rglob("*.py"):
+                archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        spark.sparkContext.addPyFile(folder.write(f"{_PACKAGE.name}-workers.zip", content.getvalue()))
+        _supplied.add(spark.sparkContext)
 
 
 def slices(values: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
