@@ -64,9 +64,10 @@ def test_a_text_is_judged_by_its_own_source(scattered):
     plain = [(key, prose(key, 60 + 40 * key), "en", "web", 0) for key in range(20)]
     shouted = [(key, prose(key, 90).upper(), None, None, 0) for key in range(20, 40)]
     alone = (41, "# " * 3 + prose(0, 30), "x", "y", 0)
-    kept = [*plain, *shouted, plain[0], (None, prose(50, 80), "en", "web", None), alone]
+    scattered_sources = [(key, prose(key, 90), "fr", f"blog {key}", 0) for key in range(60, 70)]
+    kept = [*plain, *shouted, *scattered_sources, plain[0], (None, prose(50, 80), "en", "web", None), alone]
     junk = [(50, prose(1, 90).upper(), "en", "web", 0), (None, " | ".join(words(2, 90)), "en", "web", 0)]
-    junk += [(1, "too short", "en", "web", 0), (52, None, "en", "web", 0)]
+    junk += [(1, "too short", "en", "web", 0), (52, None, "en", "web", 0), (53, prose(3, 90).upper(), "fr", "z", 0)]
     docs = with_clashing_columns(scattered.createDataFrame(kept + junk, DOCUMENTS))
     result = drop_low_quality(docs)
     assert result.columns == docs.columns
@@ -82,5 +83,5 @@ def test_the_labels_of_the_sample_corpus_are_met_without_python(spark):
     verdicts = queries.document_quality(spark, folder)
     labelled = verdicts.where("NOT base_failed").join(queries.read_table(spark, folder, "labels"), "doc_id")
     kept = dict(labelled.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
-    assert kept[1] > 0.99 and kept[0] < 0.1
+    assert kept[1] > 0.999 and kept[0] < 0.01
     assert "Python" not in verdicts._jdf.queryExecution().toString()

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm.lookups import by_keys
 from tillhouse.llm.outliers import RobustScatter, chi_square_quantile
 from tillhouse.llm.texts import WORD_PATTERN, whole_text
-from tillhouse.storage.scratch import materialize
+from tillhouse.operators.joins import skew_join
+from tillhouse.storage.scratch import materialize, supersede
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -27,8 +28,9 @@ _FEATURES = {
     "symbols": ("sqrt(n_symbols / word_chars)", 0.045),
     "capitals": ("sqrt(n_capitals / word_chars)", 0.06),
     "non_letters": ("sqrt(1 - n_letters / word_chars)", 0.08),
-    "duplicate_lines": ("sqrt(n_dup_lines / n_lines)", 0.15),
-    "repeats": ("sqrt(n_repeat_words / n_words)", 0.15),
+    "duplicate_lines": ("sqrt(n_dup_lines / n_lines)", 0.22),
+    "repeats": ("sqrt(n_repeat_words / n_words)", 0.2),
+    "stutters": ("sqrt(n_stutters / n_words)", 0.09),
 }
 
 
@@ -37,7 +39,7 @@ def text_statistics(text: Column) -> Column:
 
     Words are runs without ASCII white space, and ``word_chars`` their code points. ``n_lines`` counts the lines with a
     word, and ``n_dup_lines`` those equal to an earlier one. ``n_repeat_words`` counts the words inside any window of
-    eight that the text holds twice or more.
+    eight that the text holds twice or more, and ``n_stutters`` those equal to the word before.
     """
 
     def length_without(pattern: str) -> Column:
@@ -52,6 +54,7 @@ def text_statistics(text: Column) -> Column:
             "n_letters": F.length(text) - length_without(r"[\p{L}\p{M}]+"),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
             "n_repeat_words": _let(_window_hashes(words), _words_in_repeats),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
@@ -66,16 +69,22 @@ def judge_quality(docs: DataFrame, *, false_alarms: float = 1e-4, min_group: int
 
     A text fails the base rules with under 20 words or over 30 percent of them in repeats, as a null or empty one
     does. The others, all of them, shape the estimate of their ``lang`` and ``source``, where null is a value like any
-    other. A text is an outlier beyond the distance that only ``false_alarms`` of a normal group would reach; a group
-    of under ``min_group`` texts has none. Length is no fault. Repeated rows and null ids are judged like others.
+    other. A text is an outlier beyond the distance that only ``false_alarms`` of a normal group would reach. Sources
+    of under ``min_group`` texts form one group per language, which has no outliers if it is still smaller than that.
+    Length is no fault. Repeated rows and null ids are judged like others.
     """
-    group = F.to_json(F.struct("lang", "source")).alias("stratum")
+    groups = F.to_json(F.struct("lang")).alias("language"), F.to_json(F.struct("lang", "source")).alias("origin")
     # A generator evaluates the struct once, where selecting its fields would do so for each.
     counts = F.inline(F.array(_let(whole_text(), text_statistics)))
-    measured = materialize(docs.select("doc_id", _row_hash().alias("row_hash"), group, counts))
+    measured = materialize(docs.select("doc_id", _row_hash().alias("row_hash"), *groups, counts))
 
     words = F.col("n_words")
     base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
+    sizes = measured.where(~base_failed).groupBy("origin").count()
+    stratum = F.when(F.col("count") >= min_group, F.col("origin")).otherwise(F.col("language"))
+    placed = skew_join(measured, materialize(sizes), "origin", "left").withColumn("stratum", stratum)
+    measured = supersede(measured, placed.drop("language", "origin", "count"))
+
     features = {name: F.when(~base_failed, F.expr(value)) for name, (value, _) in _FEATURES.items()}
     points = measured.withColumns({"base_failed": base_failed, **features})
     scatter = RobustScatter({name: spread for name, (_, spread) in _FEATURES.items()}, "stratum")
