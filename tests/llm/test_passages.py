@@ -41,7 +41,8 @@ def test_an_alignment_counts_the_least_edits():
     source = list(range(120))
     changed = [*source[:20], -1, *source[21:50], -2, -3, *source[50:80], *source[83:]]
     own, other = [*range(200, 210), *changed, 300, 301], [400, *source, *range(500, 520)]
-    assert align_chain(own, other, [(40, 31)], 0.8, 6) == [(10, 10 + len(changed), 1, 121, edit_distance(changed, source))]
+    expected = (10, 10 + len(changed), 1, 121, edit_distance(changed, source))
+    assert align_chain(own, other, [(40, 31)], identity=0.8, max_edit_run=6) == [expected]
 
 
 def test_planted_passages_among_odd_rows(scattered):

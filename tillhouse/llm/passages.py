@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, Words, combined, run_heads, window_hashes
 from tillhouse.llm.chaining import align_chain, best_chains, diagonal_runs
+from tillhouse.llm.lookups import by_keys
 from tillhouse.llm.tasks import as_columns, map_batches, supply_package
 from tillhouse.llm.texts import WORD_PATTERN, whole_text
 from tillhouse.operators.frames import stack
@@ -59,9 +60,9 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     """One row for each passage of a document that repeats one in a document with a smaller id.
 
     It covers words ``start_word`` up to ``end_word``, counted from 0, and is ``n_edits`` away from words
-    ``source_start_word`` up to ``source_end_word`` of ``source_doc_id``. Passages may overlap. No two documents share
-    ``min_words`` verbatim outside them, except in text that loops within that many words, which is matched turn by turn
-    from its start. Repeats within one document are left to the quality rules.
+    ``source_start_word`` up to ``source_end_word`` of ``source_doc_id``. Passages may overlap, but none lies inside
+    another. No two documents share ``min_words`` verbatim outside them, except in text that loops within that many
+    words, which is matched turn by turn from its start. Repeats within one document are left to the quality rules.
 
     Texts are searched whole; null, empty and short ones have no passages. Rows with a null id take no part. Of rows
     that share an id only the greatest text is searched, and ``text_hash`` says which that is.
@@ -69,20 +70,22 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     seeds = materialize(_winnowed_seeds(texts, search))
     seeds = supersede(seeds, _clustered(_shared(seeds), search))
-    words = materialize(_hashed_words(texts.join(seeds.select("doc_id").distinct(), "doc_id")))
+    words = materialize(_hashed_words(_of_holders(texts, seeds)))
     matches = supersede(seeds, _matched_with_first(seeds))
     found = materialize(_aligned(_chained(matches, search), words, search))
 
     left_over = supersede(matches, _outside(matches, found))
-    windows = supersede(left_over, _windows_around(_clustered(_shared(left_over), search), words, search))
+    left_over = supersede(left_over, _clustered(_shared(left_over), search))
+    words = supersede(words, _of_holders(words, left_over))
+    windows = supersede(left_over, _windows_around(left_over, words, search))
     hidden = _aligned(_chained(_matched_with_first(windows), search), words, search)
-    passages = materialize(found.union(hidden).distinct())
+    passages = materialize(_outermost(found.union(hidden)))
     release(words, found, windows)
     return passages
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """``docs`` without these passages. A line break stands for each cut, and ``n_chars``, if there, is brought up to date.
+    """``docs`` with a line break in place of these passages, and with ``n_chars``, if it is there, brought up to date.
 
     A document of which no word is left goes. All other rows stay, and those without a passage are unchanged.
     """
@@ -90,19 +93,18 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     keys = ["doc_id", "text_hash"]
     spans = passages.groupBy(keys).agg(F.collect_list(F.array("start_word", "end_word")).alias("spans"))
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    # Only the texts that change are sent to Python.
-    rest = F.udf(_without, "string", useArrow=True)(F.when(F.isnotnull("spans"), whole_text("row.text")), "spans")
+    # Unless the function is marked like this, Spark cuts each text twice: once to test it and once to return it.
+    rest = F.udf(_without, "string", useArrow=True).asNondeterministic()(whole_text("row.text"), "spans")
     shortened = F.col("row").withField("text", F.col("rest"))
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("rest").cast(docs.schema["n_chars"].dataType))
-    cut = skew_join(rows, spans, keys, "left").select("row", rest.alias("rest"))
-    outcome = F.when(F.isnull("rest"), F.array("row")).when(F.col("rest") != "", F.array(shortened))
-    return cut.select(F.inline(outcome))
+    affected = passages.select(keys).distinct()
+    cut = skew_join(by_keys(rows, affected, "semi"), spans, keys).select("row", rest.alias("rest"))
+    untouched = by_keys(rows, affected, "anti").select("row")
+    return untouched.union(cut.where("rest != ''").select(shortened)).select("row.*")
 
 
-def _without(text: str | None, spans: list[list[int]] | None) -> str | None:
-    if text is None:
-        return None
+def _without(text: str, spans: list[list[int]]) -> str:
     words = [word.span() for word in re.finditer(WORD_PATTERN, text)]
     parts, done = [], 0
     for start, end in [*sorted(map(tuple, spans)), (len(words), len(words))]:
@@ -171,6 +173,11 @@ def _clustered(seeds: DataFrame, search: PassageSearch) -> DataFrame:
     return spread.where(F.col("reach") >= search.least_seed_distance).drop("reach")
 
 
+def _of_holders(rows: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The rows of the documents that hold any of these seeds."""
+    return by_keys(rows, seeds.select("doc_id").distinct(), "semi")
+
+
 def _hashed_words(texts: DataFrame) -> DataFrame:
     def convert(batch: pa.RecordBatch):
         hashes = Words(batch["text"]).hashes()
@@ -239,6 +246,14 @@ def _aligned(chains: DataFrame, words: DataFrame, search: PassageSearch) -> Data
     return map_batches(chains, convert, schema, sized_by="words")
 
 
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Leave out the passages inside another. Of equal ones, the one with the fewest edits and earliest source stays."""
+    order = "start_word", F.desc("end_word"), "n_edits", "source_doc_id", "source_start_word", "source_end_word"
+    earlier = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    marked = passages.withColumn("covered_to", F.zeroifnull(F.max("end_word").over(earlier)))
+    return marked.where("end_word > covered_to").drop("covered_to")
+
+
 def _outside(seeds: DataFrame, passages: DataFrame) -> DataFrame:
     """The seeds that begin in none of their document's passages."""
     marks = stack([seeds, passages.selectExpr("doc_id", "int(start_word) AS position", "end_word")])
