@@ -30,7 +30,7 @@ def test_roots_within_a_task(seed):
 def test_every_row_meets_every_column_in_one_tile(spark):
     tiles = defaultdict(list)
     for row in tiled(spark.range(40), "id", F.col("id") < 15, F.lit(3), F.lit(4)).collect():
-        tiles[row.tile_row, row.tile_column].append(row)
+        tiles[row.tile].append(row)
     met = Counter((a.id, b.id) for tile in tiles.values() for a in tile for b in tile if a.as_row and b.as_column)
     assert met == Counter((a, b) for a in range(15) for b in range(40))
     assert max(map(len, tiles.values())) < 25

@@ -18,14 +18,14 @@ from tillhouse.llm.arrays import Ragged, positions_within
 from tillhouse.llm.quantization import Codes, ProductQuantizer, indexed_width
 from tillhouse.llm.sampling import bounded_sample
 from tillhouse.llm.stars import local_roots, star_components
-from tillhouse.llm.tasks import map_batches, map_groups
-from tillhouse.llm.tiles import TILE, tiled
+from tillhouse.llm.tasks import map_batches
+from tillhouse.llm.tiles import blocks_for, map_tiles, tiled
 from tillhouse.operators.joins import skew_join
 from tillhouse.storage.scratch import materialize, release
 
-_BLOCK_VECTORS = 1_500
+_BLOCK_VECTORS = 1_600
 _SAMPLE_ROWS_PER_LIST = 8
-_TILE_KEYS = ["space", "list", *TILE]
+_LIST = ["space", "list"]
 
 
 def near_duplicate_vectors(
@@ -156,18 +156,18 @@ def _shortlist(index: DataFrame, quantizer: ProductQuantizer, min_cosine: float)
             possible &= quantizer.may_reach(Codes(homes, codewords, squares, errors), exact, min_cosine)
         as_row[as_row.copy()], as_column[as_column.copy()] = possible.any(axis=0), possible.any(axis=1)
         listed = as_row | as_column
-        return *tile.select([*_TILE_KEYS, "vec_id"]).filter(listed).columns, as_row[listed], as_column[listed]
+        return *tile.select([*_LIST, "tile", "vec_id"]).filter(listed).columns, as_row[listed], as_column[listed]
 
     resides = F.col("list") == F.col("home")
     visits = index.withColumn("list", F.explode("probes")).withColumn("embedding", F.when(resides, F.col("embedding")))
-    crowds = visits.groupBy("space", "list").agg(
-        F.ceil(F.count_if(resides) / _BLOCK_VECTORS).alias("row_blocks"),
-        F.ceil(F.count("*") / _BLOCK_VECTORS).alias("column_blocks"),
+    crowds = visits.groupBy(*_LIST).agg(
+        blocks_for(F.count_if(resides), _BLOCK_VECTORS).alias("row_blocks"),
+        blocks_for(F.count("*"), _BLOCK_VECTORS).alias("column_blocks"),
     )
-    sized = skew_join(visits.drop("probes", "copies"), crowds.where("row_blocks > 0"), ["space", "list"])
+    sized = skew_join(visits.drop("probes", "copies"), crowds.where("row_blocks > 0"), _LIST)
     tiles = tiled(sized, "vec_id", resides, F.col("row_blocks"), F.col("column_blocks"))
-    schema = "space string, list int, tile_row long, tile_column long, vec_id long, as_row boolean, as_column boolean"
-    return map_groups(tiles.drop("row_blocks", "column_blocks"), _TILE_KEYS, screen, schema)
+    schema = "space string, list int, tile long, vec_id long, as_row boolean, as_column boolean"
+    return map_tiles(tiles.drop("row_blocks", "column_blocks"), _LIST, screen, schema)
 
 
 def _reranked(shortlist: DataFrame, min_cosine: float) -> DataFrame:
@@ -184,4 +184,4 @@ def _reranked(shortlist: DataFrame, min_cosine: float) -> DataFrame:
         links = np.bincount(first, copies[second], len(ids)) + np.bincount(second, copies[first], len(ids))
         return ids[links > 0], links[links > 0].astype(np.int64), ids[local_roots(len(ids), first, second)][links > 0]
 
-    return map_groups(shortlist, _TILE_KEYS, rerank, "vec_id long, n_links long, root long")
+    return map_tiles(shortlist, _LIST, rerank, "vec_id long, n_links long, root long")

@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import Ragged, Words, combined, mixed, row_sums, window_hashes
 from tillhouse.llm.lookups import by_keys
 from tillhouse.llm.stars import local_roots, star_components
-from tillhouse.llm.tasks import map_batches, map_groups
+from tillhouse.llm.tasks import map_batches
 from tillhouse.llm.texts import whole_text
-from tillhouse.llm.tiles import TILE, tiled
+from tillhouse.llm.tiles import blocks_for, map_tiles, tiled
 from tillhouse.operators.joins import skew_join
 from tillhouse.storage.scratch import materialize, release, supersede
 
-# One side of a tile holds about this many shingles, where each document counts for some more than it has.
-_BLOCK_SHINGLES, _DOCUMENT_OVERHEAD = 400_000, 2_500
+# One side of a tile holds up to about this many shingles, where each document counts for some more than it has.
+_BLOCK_SHINGLES, _DOCUMENT_OVERHEAD = 700_000, 350
 _MATRIX_CELLS = 4_000_000
 
 
@@ -212,13 +212,13 @@ def _links_past_hubs(spokes: DataFrame, to_hubs: DataFrame, sets: DataFrame, min
     weights = members.groupBy("hub", "camp").agg(F.sum(F.col("n_shingles") + _DOCUMENT_OVERHEAD).alias("weight"))
     divided = weights.groupBy("hub").agg(
         F.max(F.struct("weight", "camp"))["camp"].alias("largest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / _BLOCK_SHINGLES).alias("row_blocks"),
-        F.ceil(F.sum("weight") / _BLOCK_SHINGLES).alias("column_blocks"),
+        blocks_for(F.sum("weight") - F.max("weight"), _BLOCK_SHINGLES).alias("row_blocks"),
+        blocks_for(F.sum("weight"), _BLOCK_SHINGLES).alias("column_blocks"),
     )
     unsettled = skew_join(members, divided.where("row_blocks > 0"), "hub")
     tiles = tiled(unsettled, "doc_id", F.expr("camp != largest"), F.col("row_blocks"), F.col("column_blocks"))
-    filled = skew_join(tiles.select("hub", *TILE, "as_row", "as_column", "camp", "doc_id"), sets, "doc_id")
-    return map_groups(filled, ["hub", *TILE], compare, "camp long, root long")
+    filled = skew_join(tiles.select("hub", "tile", "as_row", "as_column", "camp", "doc_id"), sets, "doc_id")
+    return map_tiles(filled, ["hub"], compare, "camp long, root long")
 
 
 def _overlaps(sets: Ragged, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:

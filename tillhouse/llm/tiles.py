@@ -1,21 +1,49 @@
 """Comparing the two sides of a group of any size in tiles of bounded size, without listing pairs."""
 
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TILE = ["tile_row", "tile_column"]
+from tillhouse.llm.tasks import map_groups
+
+_SMALLEST_SHARE = 1 / 8
+_BLOCKS_TO_SHARE_WORK = 16
+
+
+def blocks_for(size: Column, largest: int) -> Column:
+    """Into how many blocks of at most about ``largest`` a side of this size is cut.
+
+    Small blocks share a group's work among many tasks, but each member is repeated once per block of the other side.
+    So blocks start small, and grow to the limit once there are enough tiles.
+    """
+    small = F.least(F.ceil(size / (largest * _SMALLEST_SHARE)), F.lit(_BLOCKS_TO_SHARE_WORK))
+    return F.greatest(F.ceil(size / largest), small)
 
 
 def tiled(members: DataFrame, key: str, is_row: Column, row_blocks: Column, column_blocks: Column) -> DataFrame:
-    """Repeat each member for the tiles that it takes part in, there ``as_row``, ``as_column`` or both.
+    """Repeat each member for every ``tile`` that it takes part in, there ``as_row``, ``as_column`` or both.
 
     Every member is a column, and those with ``is_row`` are rows too. Each side is dealt into its number of blocks by
     the hash of ``key``, so that every row meets every column of its group in exactly one tile.
     """
-    own_row = F.when(is_row, F.pmod(F.xxhash64(key), row_blocks))
+    row, column = F.col("_row_block"), F.col("_column_block")
+    as_row = F.when(is_row, F.pmod(F.xxhash64(key), row_blocks)).eqNullSafe(row)
     own_column = F.pmod(F.xxhash64(key), column_blocks)
-    lines = members.withColumn("tile_row", F.explode(F.sequence(F.lit(0), row_blocks - 1)))
-    as_row = own_row.eqNullSafe(F.col("tile_row"))
     columns = F.when(as_row, F.sequence(F.lit(0), column_blocks - 1)).otherwise(F.array(own_column))
-    placed = lines.withColumn("tile_column", F.explode(columns))
-    return placed.withColumns({"as_row": as_row, "as_column": own_column == F.col("tile_column")})
+    return (
+        members.withColumn("_row_block", F.explode(F.sequence(F.lit(0), row_blocks - 1)))
+        .withColumn("_column_block", F.explode(columns))
+        .withColumns({"tile": row * column_blocks + column, "as_row": as_row, "as_column": own_column == column})
+        .drop("_row_block", "_column_block")
+    )
+
+
+def map_tiles(
+    tiles: DataFrame, group: Sequence[str], convert: Callable[[pa.Table], Sequence], schema: str
+) -> DataFrame:
+    """Turn each tile into the columns of ``schema``. A group's tiles go to the tasks in turn, from a hashed start."""
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = tiles.withColumn("_task", F.pmod(F.hash(*group) + F.col("tile").cast("long"), F.lit(tasks)).cast("int"))
+    return map_groups(dealt.repartitionById(tasks, "_task"), ["_task", *group, "tile"], convert, schema)
