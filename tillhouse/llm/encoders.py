@@ -15,7 +15,7 @@ from tillhouse.llm.bpe import TOKEN_ID, load_ranks
 
 ENCODE_BYTES = 4 << 20
 
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 32 << 20
 _STRINGS_PER_CALL = 5_000
 _PROBE = " It's  a\tsmall\r\n\nprobe , of 12 345 wörds: (the end) . of the end\x0b\x0c"
 

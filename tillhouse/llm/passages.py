@@ -215,7 +215,8 @@ def _chained(matches: DataFrame, search: PassageSearch) -> DataFrame:
     pairs = matches.where("doc_id != source_doc_id").groupBy("doc_id", "source_doc_id").agg(ordered.alias("matches"))
     pairs = pairs.selectExpr("doc_id", "source_doc_id", "matches.position AS xs", "matches.source_position AS ys")
     schema = "doc_id long, x int, x_end int, source_doc_id long, y int, y_end int, xs array<int>, ys array<int>"
-    return map_batches(pairs, convert, schema)
+    # Unless the chains are stored, they can share a task with their alignment, which then takes two Python workers.
+    return materialize(map_batches(pairs, convert, schema))
 
 
 def _aligned(chains: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:

@@ -1,6 +1,8 @@
 """Running NumPy and Arrow code inside Spark tasks, on batches of bounded size."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -48,6 +50,20 @@ def slices(values: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def release_memory() -> None:
+    """Give back the free memory that Arrow and, where it can, the C library hold for later use."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing(batches: Iterable) -> Iterator:
+    """These batches, giving free memory back after each. Workers outlive their tasks and would keep it while idle."""
+    for batch in batches:
+        yield batch
+        release_memory()
+
+
 def map_batches(
     rows: DataFrame,
     convert: Callable[[pa.RecordBatch], Sequence],
@@ -60,8 +76,9 @@ def map_batches(
     layout = _prepare(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch[sized_by], most_bytes) if sized_by else [slice(None)]:
+        for batch in releasing(batches):
+            parts = slices(batch[sized_by], most_bytes) if sized_by else [slice(None)]
+            for part in releasing(parts) if most_bytes > SLICE_BYTES else parts:
                 yield pa.record_batch(list(convert(batch[part])), schema=layout)
 
     return rows.mapInArrow(run, schema)

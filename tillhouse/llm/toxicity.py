@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import Ragged, Words
 from tillhouse.llm.factorization import FactorizationMachine
 from tillhouse.llm.sampling import bounded_sample
-from tillhouse.llm.tasks import map_batches, slices, supply_package
+from tillhouse.llm.tasks import map_batches, release_memory, releasing, slices, supply_package
 from tillhouse.llm.texts import whole_text
 from tillhouse.storage.scratch import materialize, scratch_scope
 
@@ -91,6 +91,8 @@ def fit_toxicity(
         sample = map_batches(drawn, number_terms, "terms binary, toxic int, lot long", sized_by="terms").toArrow()
     sample = sample.sort_by("lot")
     machine = _fit_machine(Ragged.of_binary(sample["terms"], np.int32), sample["toxic"].to_numpy(), strength, rank)
+    del sample
+    release_memory()
     return ToxicityModel(terms, machine)
 
 
@@ -111,7 +113,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in releasing(batches):
             yield pa.array(np.concatenate([np.empty(0), *(model.score(texts[part]) for part in slices(texts))]))
 
     supply_package(docs.sparkSession)
