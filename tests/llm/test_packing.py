@@ -13,7 +13,7 @@ from tests.llm.test_token_counts import TOKENIZER, library_ids
 from tests.support import data_folder
 from tillhouse.llm import queries
 from tillhouse.llm.encoders import Vocabulary
-from tillhouse.llm.packing import assemble, fillings, pack, split_into_pieces
+from tillhouse.llm.packing import assemble, fillings, manifest, pack, split_into_pieces
 
 
 def sequence_sizes(pieces, capacity):
@@ -68,6 +68,30 @@ def test_repeated_rows_and_null_ids_each_get_a_place(scattered):
     assert sequence_sizes(pieces, 16) == [16] * 25
 
 
+def test_copies_of_just_over_half_a_sequence_are_cut_rather_than_padded(scattered):
+    # Each text is eight tokens and the end id.
+    rows = [(1, "a b c d e f g h")] * 20 + [(1, "h g f e d c b a"), *[(None, "i j k l m n o p")] * 12]
+    docs, vocabulary = with_clashing_columns(documents(scattered, rows)), Vocabulary(TOKENIZER)
+    pieces = split_into_pieces(docs, vocabulary, 2, capacity=16)
+    assert sequence_sizes(pack(pieces, capacity=16, max_padding=1).collect(), 16) == [9] * 33
+
+    packed = pack(pieces, capacity=16).orderBy("sequence_id", "offset").collect()
+    assert sequence_sizes(packed, 16) == [16] * 18 + [9]
+    laid_out = np.frombuffer(b"".join(piece.ids for piece in packed), "<u4").reshape(-1, 9).tolist()
+    assert sorted(laid_out) == sorted([*ids, 2] for ids in library_ids(TOKENIZER, [text for _, text in rows]))
+    assert all(piece.start == (16 * piece.sequence_id + piece.offset) % 9 for piece in packed)
+    listed = manifest(docs, vocabulary, 2, capacity=16).orderBy("sequence_id", "offset").collect()
+    assert listed == [(*piece[:3], zlib.crc32(piece.ids), 9, piece.sequence_id, piece.offset) for piece in packed]
+
+
+def test_only_fillings_with_too_much_slack_are_cut(spark):
+    rows = [(key, 0, length, bytes(4 * length)) for key, length in enumerate([100, 99, 70, 30, 60, 60, 60])]
+    packed = pack(spark.createDataFrame(rows, "doc_id long, start long, length long, ids binary"), capacity=100)
+    pieces = packed.orderBy("sequence_id", "offset").collect()
+    assert sequence_sizes(pieces, 100) == [100, 99, 100, 100, 80]
+    assert [(piece.doc_id, piece.start, piece.length) for piece in pieces if piece.start] == [(5, 40, 20)]
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert queries.packing_manifest(documents(spark, [])).collect() == []
 

@@ -3,6 +3,9 @@
 See Gupta and Ho, "A new heuristic algorithm for the one-dimensional bin-packing problem" (1999). Pieces of equal
 length are interchangeable, so the sequences are planned on the histogram of lengths, which has at most ``capacity``
 rows at any corpus size. Spark then numbers the pieces of each length and looks up the place planned for that number.
+
+Some lengths fill no sequence well, such as those of many copies of a text just over half as long as one. Fillings
+with too much slack are therefore laid end to end after the others, and cut where a sequence ends.
 """
 
 from bisect import bisect_right
@@ -17,14 +20,18 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import Ragged, positions_within
 from tillhouse.llm.bpe import TOKEN_ID
 from tillhouse.llm.encoders import ENCODE_BYTES, Vocabulary
+from tillhouse.llm.lookups import by_keys
 from tillhouse.llm.tasks import map_batches
 from tillhouse.llm.texts import whole_text
+from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordered import with_rank
 from tillhouse.storage.scratch import materialize
 
 CAPACITY = 4096
+MAX_PADDING = 0.01
 
-_PLACE_COLUMNS = ["length", "first_rank", "last_rank", "first_sequence", "copies", "first_offset"]
+_PLACE_COLUMNS = ["length", "first_rank", "last_rank", "copies", "first_position", "stride"]
+_PIECE_DIGEST = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 
 
 def split_into_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -51,28 +58,37 @@ def split_into_pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, capa
     return map_batches(texts, convert, schema, sized_by="text", most_bytes=ENCODE_BYTES)
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, max_padding: float = MAX_PADDING) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there, in place of any columns of those names.
 
-    Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces of equal ``length`` take their places
-    in the order of ``doc_id`` and ``start``. A length that is null or outside 1 to ``capacity`` is an error.
+    Sequences are numbered from 0 and filled from offset 0 without gaps. None but the last leaves more than a share
+    ``max_padding`` empty, and a piece is cut in two only to that end; with 1, none is. Pieces of equal ``length`` take
+    their places in the order of ``doc_id`` and ``start``. A length that is null or outside 1 to ``capacity`` is an
+    error.
     """
-    whole = F.struct("*").alias("piece")
-    stored = materialize(pieces.drop("sequence_id", "offset").select("length", "doc_id", "start", whole))
-    counts = dict(stored.groupBy("length").count().take(capacity + 1))
-    if not all(length and 0 < length <= capacity for length in counts):
-        raise ValueError(f"every piece must hold 1 to {capacity} tokens")
-    plan = np.array(list(_places(counts, capacity)), np.int64).reshape(-1, len(_PLACE_COLUMNS))
-    places = pieces.sparkSession.createDataFrame(pa.table(dict(zip(_PLACE_COLUMNS, plan.T))))
+    return _cut_at_ends(_placed(pieces, capacity, max_padding), capacity)
 
-    ranked = with_rank(stored, "rank", by=["length"], order=["doc_id", "start", F.xxhash64("piece")])
-    # The plan is bounded by the capacity, not by the corpus: see fillings().
-    placed = ranked.join(F.broadcast(places), "length").where("rank BETWEEN first_rank AND last_rank")
-    return placed.select(
-        "piece.*",
-        F.expr("first_sequence + (rank - first_rank) div copies").alias("sequence_id"),
-        F.expr("first_offset + (rank - first_rank) % copies * length").alias("offset"),
-    )
+
+def manifest(
+    docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int = CAPACITY, max_padding: float = MAX_PADDING
+) -> DataFrame:
+    """What :func:`split_into_pieces` and :func:`pack` make of ``docs``, with ``ids_crc32`` in place of the ``ids``.
+
+    Only the checksums are stored and sorted. The documents with a piece to cut are encoded a second time.
+    """
+
+    def pieces_of(rows: DataFrame) -> DataFrame:
+        return _with_checksum(split_into_pieces(rows, vocabulary, end_id, capacity))
+
+    placed = materialize(_placed(pieces_of(docs).select(_PIECE_DIGEST), capacity, max_padding))
+    fits = F.col("offset") + F.col("length") <= capacity
+    overhanging = placed.where(~fits)
+    if overhanging.isEmpty():
+        return placed
+    id_hash = F.xxhash64(F.col("doc_id").cast("long")).alias("id_hash")
+    again = pieces_of(by_keys(docs.select("doc_id", "text", id_hash), overhanging.select(id_hash), "semi"))
+    with_ids = skew_join(overhanging, again.dropDuplicates(_PIECE_DIGEST), _PIECE_DIGEST, null_safe=True)
+    return placed.where(fits).unionByName(_with_checksum(_cut_at_ends(with_ids, capacity)).drop("ids"))
 
 
 def assemble(packed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -130,13 +146,63 @@ def _closest_fill(lengths: list[int], stock: Mapping[int, int], room: int) -> Co
     return filling
 
 
-def _places(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
-    """For each length of each filling, which pieces of that length go there, as ``_PLACE_COLUMNS``."""
-    placed, sequence = Counter(), 0
-    for filling, repeats in fillings(counts, capacity):
-        offset = 0
+def _places(counts: Mapping[int, int], capacity: int, max_padding: float) -> Iterator[tuple[int, ...]]:
+    """For each length of each filling, which pieces of that length go there, as ``_PLACE_COLUMNS``.
+
+    Positions run through all sequences. A filling repeats at a ``stride`` of one sequence, or of its own size if that
+    would leave too much padding.
+    """
+
+    def stride_of(filling: Counter) -> int:
+        size = sum(length * copies for length, copies in filling.items())
+        return capacity if capacity - size <= max_padding * capacity else size
+
+    planned = [(stride_of(filling), filling, repeats) for filling, repeats in fillings(counts, capacity)]
+    placed, position = Counter(), 0
+    for stride, filling, repeats in sorted(planned, key=lambda plan: plan[0] < capacity):
+        first = position
         for length, copies in sorted(filling.items(), reverse=True):
-            yield length, placed[length] + 1, placed[length] + repeats * copies, sequence, copies, offset
+            yield length, placed[length] + 1, placed[length] + repeats * copies, copies, first, stride
             placed[length] += repeats * copies
-            offset += length * copies
-        sequence += repeats
+            first += length * copies
+        position += repeats * stride
+
+
+def _placed(pieces: DataFrame, capacity: int, max_padding: float) -> DataFrame:
+    """Every piece with the ``sequence_id`` and ``offset`` at which it begins. It may run on into the next sequence."""
+    whole = F.struct("*").alias("piece")
+    stored = materialize(pieces.drop("sequence_id", "offset").select("length", "doc_id", "start", whole))
+    counts = dict(stored.groupBy("length").count().take(capacity + 1))
+    if not all(length and 0 < length <= capacity for length in counts):
+        raise ValueError(f"every piece must hold 1 to {capacity} tokens")
+    plan = np.array(list(_places(counts, capacity, max_padding)), np.int64).reshape(-1, len(_PLACE_COLUMNS))
+    places = pieces.sparkSession.createDataFrame(pa.table(dict(zip(_PLACE_COLUMNS, plan.T))))
+
+    ranked = with_rank(stored, "rank", by=["length"], order=["doc_id", "start", F.xxhash64("piece")])
+    # The plan is bounded by the capacity, not by the corpus: see fillings().
+    placed = ranked.join(F.broadcast(places), "length").where("rank BETWEEN first_rank AND last_rank")
+    position = "(first_position + (rank - first_rank) div copies * stride + (rank - first_rank) % copies * length)"
+    place = f"{position} div {capacity} AS sequence_id", f"{position} % {capacity} AS offset"
+    return placed.selectExpr("piece.*", *place)
+
+
+def _cut_at_ends(placed: DataFrame, capacity: int) -> DataFrame:
+    """Make two pieces of each one that runs on into the next sequence."""
+    room = capacity - F.col("offset")
+    cuts = F.when(F.col("length") > room, F.array(F.lit(0), room)).otherwise(F.array(F.lit(0)))
+    parts = placed.select(F.struct("*").alias("piece"), F.explode(cuts).alias("skipped"))
+    piece, skipped = F.col("piece"), F.col("skipped")
+    offset = (piece["offset"] + skipped) % capacity
+    length = F.least(piece["length"] - skipped, capacity - offset)
+    changed = {
+        "start": piece["start"] + skipped,
+        "length": length,
+        "ids": F.substring(piece["ids"], skipped * TOKEN_ID.itemsize + 1, length * TOKEN_ID.itemsize),
+        "sequence_id": piece["sequence_id"] + (skipped > 0).cast("long"),
+        "offset": offset,
+    }
+    return parts.select(*(changed.get(name, piece[name]).alias(name) for name in placed.columns))
+
+
+def _with_checksum(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -48,9 +48,7 @@ def page_texts(spark: SparkSession, corpus: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` lies in the training sequences, with a checksum in place of its ids."""
-    vocabulary = Vocabulary(tokenizer_file(TRAINING_TOKENIZER, tokenizers))
-    pieces = packing.split_into_pieces(docs, vocabulary, END_OF_DOCUMENT)
-    return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return packing.manifest(docs, Vocabulary(tokenizer_file(TRAINING_TOKENIZER, tokenizers)), END_OF_DOCUMENT)
 
 
 def packed_documents(spark: SparkSession, corpus: str, tokenizers: str | None = None) -> DataFrame:
