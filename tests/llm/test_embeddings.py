@@ -27,6 +27,26 @@ def test_table_lookups_rule_out_most_pairs_and_no_true_one():
     assert true.sum() > 1_000 and possible[true].all() and possible.mean() < 0.001
 
 
+@pytest.mark.parametrize("count", [1, 7, 40, 144])
+def test_the_nearest_lists_are_those_of_trying_all(count):
+    vectors = unit(np.random.default_rng(2).normal(size=(700, 16))).astype(np.float32)
+    quantizer = ProductQuantizer.fit(vectors, lists=144)
+    distances = np.linalg.norm(vectors[:, None] - quantizer.centres(np.arange(144)), axis=2)
+    found = np.take_along_axis(distances, quantizer.nearest_lists(vectors, count), axis=1)
+    assert np.allclose(found, np.sort(distances)[:, :count], atol=1e-5)
+
+
+def test_a_small_sample_carries_more_lists_than_it_has_rows():
+    draw = np.random.default_rng(3)
+    sample, vectors, aside = (unit(draw.normal(size=(4_000, 64))).astype(np.float32) for _ in range(3))
+    partners = 0.93 * vectors + (1 - 0.93**2) ** 0.5 * unit(aside - vectors * (aside * vectors).sum(1, keepdims=True))
+    quantizer = ProductQuantizer.fit(sample, lists=10_000)
+    probes = quantizer.sufficient_probes(sample, 0.93, recall=0.999)
+    own, other = (quantizer.nearest_lists(side, probes) for side in (vectors, partners))
+    meet = (own == other[:, :1]).any(axis=1) | (other == own[:, :1]).any(axis=1)
+    assert meet.mean() > 0.99 and probes < 200
+
+
 def test_pairs_around_the_threshold_and_a_crowd_in_small_tiles(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "_BLOCK_VECTORS", 120)
     draw = np.random.default_rng(1)

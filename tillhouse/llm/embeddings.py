@@ -24,7 +24,6 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.storage.scratch import materialize, release
 
 _BLOCK_VECTORS = 1_600
-_SAMPLE_ROWS_PER_LIST = 8
 _LIST = ["space", "list"]
 
 
@@ -39,9 +38,9 @@ def near_duplicate_vectors(
     """One row per ``vec_id``: its ``n_links``, the smallest id it is connected with, and whether that is its own.
 
     Vectors of equal ``label`` and length are linked from a double-precision cosine of ``min_cosine``. The index is
-    fitted on up to ``sample_size`` vectors and holds all. It has ``lists`` lists, by default the square root of the
-    largest label's vectors as far as the sample carries, and probes enough of them to find a share ``recall`` of the
-    pairs right at the threshold; closer pairs are found more surely. :func:`link_recall` measures the outcome.
+    fitted on up to ``sample_size`` vectors and holds all. It has about ``lists`` lists, by default the square root of
+    the largest label's vectors, and probes enough of them to find a share ``recall`` of the pairs right at the
+    threshold; closer pairs are found more surely. :func:`link_recall` measures the outcome.
 
     A vector that is null, empty or zero, holds a null or non-finite component, or has a null label is linked with
     nothing. Of rows that share an id the greatest counts, and rows with a null id take no part.
@@ -119,9 +118,11 @@ def _search(originals: DataFrame, min_cosine: float, recall: float, sample_size:
         return originals.selectExpr("vec_id", "0L AS n_links", "vec_id AS root")
     drawn = bounded_sample(originals, "vec_id", sample_size).select("embedding").toArrow()
     sample = _unit(drawn["embedding"], indexed_width(largest["dimensions"])).astype(np.float32)
-    lists = lists or max(1, min(math.isqrt(largest["count"]), len(sample) // _SAMPLE_ROWS_PER_LIST))
-    quantizer = ProductQuantizer.fit(sample, lists)
-    index = materialize(_indexed(originals, quantizer, quantizer.sufficient_probes(sample, min_cosine, recall)))
+    # Vectors lie too close to the centroids that they have shaped, so the probes are counted on a fifth kept apart.
+    split = 4 * len(sample) // 5
+    quantizer = ProductQuantizer.fit(sample[: split or 1], lists or math.isqrt(largest["count"]))
+    probes = quantizer.sufficient_probes(sample[split:], min_cosine, recall)
+    index = materialize(_indexed(originals, quantizer, probes))
     shortlist = _shortlist(index, quantizer, min_cosine)
     exact = skew_join(shortlist, index.select("vec_id", "copies", "probes", "embedding"), "vec_id")
     return _reranked(exact, min_cosine)

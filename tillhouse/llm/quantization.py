@@ -1,10 +1,15 @@
 """An inverted-list index of unit vectors with product-quantised residuals.
 
 See Jégou, Douze and Schmid, "Product quantization for nearest neighbor search" (2011). A vector is stored as its
-nearest coarse centroid and one byte per subspace of what remains. Its error is stored too, so by the triangle
-inequality a table lookup can rule out a pair without ever ruling out a true neighbour.
+nearest list and one byte per subspace of what remains. Its error is stored too, so by the triangle inequality a table
+lookup can rule out a pair without ever ruling out a true neighbour.
+
+A list is a pair of coarse centroids, one for each half of the vector, as in Babenko and Lempitsky, "The inverted
+multi-index" (CVPR 2012). A thousand centroids per half make a million lists, so a small sample serves any corpus.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,7 +18,7 @@ import numpy as np
 _SUBSPACE_WIDTH = 4
 _CODEWORDS = 256
 _LLOYD_STEPS = 8
-_BLOCK_ROWS = 2_048
+_BLOCK_ROWS = 512
 _CALIBRATION_PAIRS = 4_000
 _ROUNDING_SLACK = 1e-4
 
@@ -29,26 +34,46 @@ class Codes(NamedTuple):
 
 @dataclass(frozen=True)
 class ProductQuantizer:
-    """The coarse ``centroids``, and for each subspace a codebook of residuals."""
+    """The coarse ``centroids`` of both halves, and for each subspace a codebook of residuals."""
 
     centroids: np.ndarray
     codebooks: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int) -> "ProductQuantizer":
-        """Learn both levels by k-means. The width of ``sample`` must come from :func:`indexed_width`."""
-        centroids = _k_means(sample, lists)
-        residuals = _subspaces(sample - centroids[_nearest(sample, centroids)])
-        return cls(centroids, np.array([_k_means(part, _CODEWORDS) for part in residuals]))
+        """Learn both levels by k-means, with ``lists`` rounded up to a square.
+
+        The width of ``sample`` must come from :func:`indexed_width`.
+        """
+        halves = np.hsplit(sample, 2)
+        centroids = np.array([_k_means(half, math.ceil(math.sqrt(lists))) for half in halves])
+        residuals = sample - np.hstack([own[_nearest(half, own)] for half, own in zip(halves, centroids)])
+        return cls(centroids, np.array([_k_means(part, _CODEWORDS) for part in _subspaces(residuals)]))
 
     @property
     def width(self) -> int:
         """The number of components that the index looks at."""
-        return self.centroids.shape[1]
+        return 2 * self.centroids.shape[2]
+
+    def centres(self, lists: np.ndarray) -> np.ndarray:
+        """The centre of each of these lists."""
+        front, back = self.centroids
+        return np.hstack([front[lists // len(back)], back[lists % len(back)]])
 
     def nearest_lists(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """For each vector, its ``count`` nearest lists, nearest first."""
-        return np.concatenate([np.argsort(block)[:, :count] for block in _distance_blocks(vectors, self.centroids)])
+        """For each vector, its ``count`` nearest lists, nearest first.
+
+        The pair of the i-th and the j-th nearest centroid has i times j pairs at least as near, so few need trying.
+        """
+        per_half = self.centroids.shape[1]
+        ranks = np.arange(1, min(count, per_half) + 1)
+        front_ranks, back_ranks = np.nonzero(np.outer(ranks, ranks) <= count)
+        nearest = []
+        for front, back in self._half_distances(vectors):
+            fronts, backs = np.argsort(front)[:, front_ranks], np.argsort(back)[:, back_ranks]
+            distances = np.take_along_axis(front, fronts, axis=1) + np.take_along_axis(back, backs, axis=1)
+            nearest.append(np.take_along_axis(fronts * per_half + backs, np.argsort(distances)[:, :count], axis=1))
+        return np.concatenate(nearest)
 
     def sufficient_probes(self, sample: np.ndarray, cosine: float, recall: float) -> int:
         """How many lists to probe so that this share of pairs exactly at ``cosine`` meets in the list of either."""
@@ -57,28 +82,32 @@ class ProductQuantizer:
         aside = draw.normal(size=vectors.shape).astype(np.float32)
         aside -= vectors * (aside * vectors).sum(axis=1, keepdims=True)
         partners = cosine * vectors + (1 - cosine**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
-        ranks = []
-        for own, other in zip(_distance_blocks(vectors, self.centroids), _distance_blocks(partners, self.centroids)):
-            ranks.append(np.minimum(_rank_of(own, other.argmin(axis=1)), _rank_of(other, own.argmin(axis=1))))
+        blocks = zip(self._half_distances(vectors), self._half_distances(partners))
+        ranks = [np.minimum(_rank_of_home(own, other), _rank_of_home(other, own)) for own, other in blocks]
         return int(np.quantile(np.concatenate(ranks), recall, method="higher")) + 1
 
     def encode(self, vectors: np.ndarray, homes: np.ndarray) -> Codes:
         """Quantise vectors for these lists."""
-        residuals = _subspaces(vectors - self.centroids[homes])
-        codewords = [_nearest(part, codebook) for part, codebook in zip(residuals, self.codebooks)]
-        restored = self.centroids[homes] + np.hstack([book[words] for book, words in zip(self.codebooks, codewords)])
+        centres = self.centres(homes)
+        codewords = [_nearest(part, codebook) for part, codebook in zip(_subspaces(vectors - centres), self.codebooks)]
+        restored = centres + np.hstack([book[words] for book, words in zip(self.codebooks, codewords)])
         errors = np.linalg.norm(vectors - restored, axis=1)
         return Codes(homes, np.column_stack(codewords).astype(np.uint8), (restored**2).sum(axis=1), errors)
 
     def may_reach(self, codes: Codes, vectors: np.ndarray, cosine: float) -> np.ndarray:
         """For each code and each exact vector, whether their asymmetric distance allows this ``cosine``."""
         homes, home_of = np.unique(codes.homes, return_inverse=True)
-        products = (self.centroids[homes] @ vectors.T)[home_of]
+        products = (self.centres(homes) @ vectors.T)[home_of]
         for codebook, part, words in zip(self.codebooks, _subspaces(vectors), codes.codewords.T):
             products += (codebook @ part.T)[words]
         squared = codes.squares[:, None] - 2 * products + (vectors**2).sum(axis=1)
         return squared <= ((2 - 2 * cosine) ** 0.5 + codes.errors[:, None]) ** 2 + _ROUNDING_SLACK
 
+    def _half_distances(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """Block by block, the distances of both halves of the vectors from their centroids."""
+        for halves in zip(*map(_distance_blocks, np.hsplit(vectors, 2), self.centroids)):
+            yield np.array(halves, np.float64)
+
 
 def indexed_width(dimensions: int) -> int:
     """The least width of whole subspaces that holds so many dimensions."""
@@ -100,8 +129,10 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([block.argmin(axis=1) for block in _distance_blocks(points, centres)])
 
 
-def _rank_of(distances: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    return (distances < np.take_along_axis(distances, columns[:, None], axis=1)).sum(axis=1)
+def _rank_of_home(own: np.ndarray, other: np.ndarray) -> list[int]:
+    """For each vector, how many lists are nearer to it than the one that is nearest to its partner."""
+    beyond_home = own - np.take_along_axis(own, other.argmin(axis=2, keepdims=True), axis=2)
+    return [np.searchsorted(np.sort(back), -front).sum() for front, back in zip(*beyond_home)]
 
 
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
