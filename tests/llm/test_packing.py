@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate, combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -45,6 +46,12 @@ def test_the_plan_does_not_grow_with_the_corpus():
     assert len(list(fillings({length: draw.randrange(1, 10**12) for length in range(1, 513)}, 512))) < 3 * 512
 
 
+def test_words_that_share_a_string_keep_their_own_ids():
+    texts = [prose(1, 900), "^ x^ ^^ 2^8 ^'s", prose(2, 900), *filter(None, ODD_TEXTS), ""]
+    ids = Vocabulary(TOKENIZER).encode(pa.array(texts))
+    assert ids.to_lists().to_pylist() == list(library_ids(TOKENIZER, texts))
+
+
 def test_odd_rows_come_back_whole_from_the_sequences(scattered):
     texts = [*ODD_TEXTS, prose(1, 5_000), *(prose(seed, seed) for seed in range(40))]
     docs = with_clashing_columns(documents(scattered, enumerate(texts)))

@@ -17,6 +17,8 @@ ENCODE_BYTES = 4 << 20
 
 _REMEMBERED_BYTES = 32 << 20
 _STRINGS_PER_CALL = 5_000
+_WORDS_PER_STRING = 256
+_DIVIDER = "^"
 _PROBE = " It's  a\tsmall\r\n\nprobe , of 12 345 wörds: (the end) . of the end\x0b\x0c"
 
 
@@ -43,6 +45,8 @@ class _RememberingTokenizer:
         self._tokenizer.no_padding()
         whole, by_word = (self._encode_each(pa.array(parts)).values for parts in ([_PROBE], _PROBE.split()))
         self._drops_white_space = np.array_equal(whole, by_word)
+        divider = self._encode_each(pa.array([_DIVIDER])).values
+        self._divider = divider[0] if len(divider) == 1 else -1
         self._words = pa.array([], pa.large_string())
         self._ids = self._encode_each(self._words)
 
@@ -66,7 +70,7 @@ class _RememberingTokenizer:
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
-        ids = self._encode_each(words.take(new))
+        ids = self._encode_words(words.take(new))
         self._words = pa.concat_arrays([self._words, words.take(new)])
         self._ids = Ragged(
             np.concatenate([self._ids.values, ids.values]),
@@ -74,6 +78,21 @@ class _RememberingTokenizer:
         )
         return places
 
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """The ids of each word. A string has a high fixed cost, so many words share one, each followed by a divider.
+
+        Where a word itself yields the divider's id, the words of that string are encoded one by one.
+        """
+        parts = [self._encode_each(words[:0])]
+        for start in range(0, len(words), _WORDS_PER_STRING):
+            some = words[start : start + _WORDS_PER_STRING]
+            ids = self._encode_each(pa.array([f" {_DIVIDER} ".join([*some.to_pylist(), ""])])).values
+            ends = np.flatnonzero(ids == self._divider)
+            divided = Ragged.of_lengths(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+            parts.append(divided if len(ends) == len(some) else self._encode_each(some))
+        values, lengths = zip(*((part.values, part.lengths) for part in parts))
+        return Ragged.of_lengths(np.concatenate(values), np.concatenate(lengths))
+
     def _encode_each(self, strings: pa.Array) -> Ragged:
         ids, bounds = array("I"), [0]
         for start in range(0, len(strings), _STRINGS_PER_CALL):
