@@ -1,6 +1,7 @@
 """Repeated passages are found with their exact limits, cut from later documents, and nothing else is touched."""
 
 import random
+from itertools import product
 
 import pytest
 
@@ -83,6 +84,20 @@ def test_planted_passages_among_odd_rows(scattered):
     assert sorted(found, key=str) == sorted(((key, text, len(text or "")) for key, text in expected), key=str)
 
 
+def test_short_passages_are_found_with_up_to_a_fifth_of_their_words_changed(spark):
+    rows, expected = [], []
+    for key, (length, percent, even, _) in enumerate(product((50, 60, 100), (5, 10, 15, 20), (True, False), range(5))):
+        original, count = words(key, length), length * percent // 100
+        spaced = [2 + step * length // count for step in range(count)]
+        places = spaced if even else random.Random(key).sample(range(2, length - 2), count)
+        copy = ["changed" if place in places else word for place, word in enumerate(original)]
+        rows += [(2 * key, " ".join(["a", *original, "b"])), (2 * key + 1, " ".join(["c", *copy, "d"]))]
+        expected.append((2 * key + 1, 2 * key))
+    found = repeated_passages(documents(spark, rows)).collect()
+    assert sorted({(row.doc_id, row.source_doc_id) for row in found}) == expected
+    assert all(max(50, 5 * row.n_edits) <= row.end_word - row.start_word for row in found)
+
+
 def test_a_passage_in_every_document_makes_one_row_for_each_later_one(spark):
     rows = [(key, " ".join([*[f"own{key}"] * (key % 9), *words(0, 60), f"end{key}"])) for key in range(600)]
     found = repeated_passages(documents(spark, rows)).select("doc_id", "start_word", "end_word", "source_doc_id")

@@ -7,10 +7,16 @@ word position in the document and ``y`` one in the source that it is compared wi
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
+from heapq import nlargest
+from itertools import product
+from operator import attrgetter
 from typing import NamedTuple
 
 _NOTHING = (float("-inf"), -1)
 
+# A single equal word soon after the end of a copy is mostly chance.
+_END_WORDS = 2
+
 
 class Run(NamedTuple):
     """Seed matches on one diagonal, at these ``steps`` from ``x`` and ``y``."""
@@ -24,6 +30,12 @@ class Run(NamedTuple):
         """The distance from the first match to the last."""
         return self.steps[-1]
 
+    @property
+    def edges(self) -> list[int]:
+        """The steps that begin or end an unbroken series of matches. Those between them align in the same way."""
+        steps = set(self.steps)
+        return [step for step in self.steps if step - 1 not in steps or step + 1 not in steps]
+
 
 class Alignment(NamedTuple):
     """Words ``x`` up to ``x_end`` turn into ``y`` up to ``y_end`` by so many insertions, deletions and changes."""
@@ -35,6 +47,15 @@ class Alignment(NamedTuple):
     edits: int
 
 
+class _Reach(NamedTuple):
+    """How many words of each text an extension passes, with so many edits and this score."""
+
+    x: int
+    y: int
+    edits: int
+    score: float
+
+
 class _PrefixMaximum:
     """A Fenwick tree that gives the greatest value offered below a position."""
 
@@ -97,23 +118,32 @@ def best_chains(runs: Sequence[Run], seed_words: int, gap_cost: float, max_gap:
 
 
 def align_chain(
-    words: list[int], source: list[int], anchors: Iterable[tuple[int, int]], identity: float, max_edit_run: int
+    words: list[int],
+    source: list[int],
+    anchors: Iterable[tuple[int, int]],
+    identity: float,
+    max_edit_run: int,
+    min_words: int = 0,
 ) -> list[Alignment]:
     """The stretches around a chain's anchors in which at least a share ``identity`` of the words needs no edit.
 
     A stretch grows from an anchor in both directions and begins and ends with matching words. It continues the one
     before if that takes in no more than ``max_edit_run`` of the document's own words and keeps the identity.
+
+    The best score leaves out ends with many edits. Where fewer than ``min_words`` remain, the longest stretch that
+    keeps the identity is given as well, if it has that many.
     """
     edit_cost = 1 / max(1 - identity, 1e-9)
     patience = max_edit_run * (edit_cost - 1)
     backward = words[::-1], source[::-1]
     found: list[Alignment] = []
+    widened: list[Alignment] = []
     for x, y in anchors:
         if x >= len(words) or y >= len(source) or (found and x < found[-1].x_end):
             continue
-        left_x, left_y, left_edits = _extend(*backward, len(words) - x, len(source) - y, edit_cost, patience)
-        right_x, right_y, right_edits = _extend(words, source, x, y, edit_cost, patience)
-        stretch = Alignment(x - left_x, x + right_x, y - left_y, y + right_y, left_edits + right_edits)
+        lefts = _extend(*backward, len(words) - x, len(source) - y, edit_cost, patience, 2 * min_words)
+        rights = _extend(words, source, x, y, edit_cost, patience, 2 * min_words)
+        stretch = _around(x, y, *(max(side, key=attrgetter("score")) for side in (lefts, rights)))
         if found:
             last = found[-1]
             own, skipped = stretch.x - last.x_end, stretch.y - last.y_end
@@ -121,32 +151,49 @@ def align_chain(
             if 0 <= own <= max_edit_run and skipped >= 0 and edits * edit_cost <= stretch.x_end - last.x:
                 stretch = found.pop()._replace(x_end=stretch.x_end, y_end=stretch.y_end, edits=edits)
         found.append(stretch)
-    return found
+        if stretch.x_end - stretch.x < min_words and not (widened and x < widened[-1].x_end):
+            fitting = (
+                _around(x, y, left, right)
+                for left, right in product(lefts, rights)
+                if left.x + right.x >= max(min_words, (left.edits + right.edits) * edit_cost - 1e-9)
+            )
+            widened += nlargest(1, fitting, key=lambda wide: (wide.x_end - wide.x, -wide.edits))
+    return found + widened
+
+
+def _around(x: int, y: int, left: _Reach, right: _Reach) -> Alignment:
+    return Alignment(x - left.x, x + right.x, y - left.y, y + right.y, left.edits + right.edits)
 
 
 def _extend(
-    words: list[int], source: list[int], x_start: int, y_start: int, edit_cost: float, patience: float
-) -> tuple[int, int, int]:
-    """How far the best alignment from a pair of positions reaches in each text, and its edits.
+    words: list[int], source: list[int], x_start: int, y_start: int, edit_cost: float, patience: float, near: int
+) -> list[_Reach]:
+    """The places at which an alignment from a pair of positions can end, in the order of their edits.
 
     For each number of edits, only the furthest point on every diagonal is followed, until its score of words passed
-    less the cost of edits has fallen more than ``patience`` below the best.
+    less the cost of edits has fallen more than ``patience`` below the best. Within ``near`` words of the start the
+    furthest end stands in for the best, as a short passage may need both sides of a cluster of edits.
     """
     x_limit, y_limit = len(words), len(source)
-    best_score, best = 0.0, (0, 0, 0)
+    best_score, least_score, furthest, ends = 0.0, -patience, 0, [_Reach(0, 0, 0, 0.0)]
     front, edits = {y_start - x_start: x_start}, 0
     while front:
         onward = {}
-        for diagonal, x in front.items():
-            y = x + diagonal
+        for diagonal, entry in front.items():
+            x, y = entry, entry + diagonal
             while x < x_limit and y < y_limit and words[x] == source[y]:
                 x, y = x + 1, y + 1
-            score = min(x - x_start, y - y_start) - edit_cost * edits
-            if score > best_score:
-                best_score, best = score, (x - x_start, y - y_start, edits)
-            if score >= best_score - patience:
+            passed = min(x - x_start, y - y_start)
+            score = passed - edit_cost * edits
+            firm = x > entry and passed >= _END_WORDS and words[x - _END_WORDS : x] == source[y - _END_WORDS : y]
+            if firm or score > best_score:
+                if score > best_score or furthest < passed < near:
+                    least_score = score - patience
+                best_score, furthest = max(best_score, score), max(furthest, passed)
+                ends.append(_Reach(x - x_start, y - y_start, edits, score))
+            if score >= least_score:
                 for turned, reach in ((diagonal, x + 1), (diagonal - 1, x + 1), (diagonal + 1, x)):
                     if onward.get(turned, -1) < reach <= x_limit and reach + turned <= y_limit:
                         onward[turned] = reach
         front, edits = onward, edits + 1
-    return best
+    return ends

@@ -1,25 +1,29 @@
 """Passages that repeat across documents, verbatim or lightly edited: seed, chain, align, and cut the later copies.
 
-1. Winnowing picks about one in eight word k-mers as seeds, the same ones wherever a passage stands. See Schleimer,
-   Wilkerson and Aiken (SIGMOD 2003).
+1. Every word k-mer is a seed, and so short that no passage has edits enough to break all of its seeds.
 2. Every occurrence of a shared seed is matched with the seed's first occurrence, so a passage in a million documents
    makes a million matches and not their square.
-3. The matches of two documents are chained, and only the words around each chain are fetched and aligned.
+3. The matches of two documents are chained, and only the words around each chain are fetched and aligned. Documents
+   with many matches go first. Outside the passages that they give, a single match starts an alignment.
 4. Earlier documents that hold mere fragments of a passage can draw all its matches away. So wherever shared seeds are
    left outside the passages found, steps 2 and 3 run again with every window of a passage's least length as a seed.
 """
 
+import math
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, Words, combined, run_heads, window_hashes
 from tillhouse.llm.chaining import align_chain, best_chains, diagonal_runs
 from tillhouse.llm.lookups import by_keys
+from tillhouse.llm.seeds import matched_with_first, seed_matches
 from tillhouse.llm.tasks import as_columns, map_batches, supply_package
 from tillhouse.llm.texts import WORD_PATTERN, whole_text
 from tillhouse.operators.frames import stack
@@ -28,32 +32,33 @@ from tillhouse.storage.scratch import materialize, release, supersede
 
 _WORD = np.dtype(np.uint32)
 _SEEDS = "doc_id long, position int, seed long"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class PassageSearch:
     """A passage has ``min_words`` or more, of which a share ``identity`` needs no edit to match its source.
 
-    Of every ``window`` consecutive k-mers of ``seed_words`` one is a seed. Chains pay ``gap_cost`` per word between
-    seeds and skip no more than ``max_gap`` words. An alignment ends at over ``max_edit_run`` edits in a row.
+    Every k-mer of ``seed_words`` is a seed, and matches within ``window`` words on a diagonal are chained as one.
+    Chains pay ``gap_cost`` per word between seeds and skip no more than ``max_gap`` words. An alignment ends at over
+    ``max_edit_run`` edits in a row.
     """
 
     min_words: int = 50
     identity: float = 0.8
-    seed_words: int = 8
+    seed_words: int = 4
     window: int = 16
     gap_cost: float = 0.05
     max_gap: int = 100
     max_edit_run: int = 6
 
     def __post_init__(self):
-        if min(self.seed_words, self.window, self.least_seed_distance) < 1 or self.max_gap < self.min_words:
-            raise ValueError(f"a passage must hold two windows of seeds and fit into a gap: {self}")
+        if min(self.seed_words, self.window, self.least_seeds(self.min_words)) < 1 or self.max_gap < self.min_words:
+            raise ValueError(f"a passage must keep a seed whatever its edits, and fit into a gap: {self}")
 
-    @property
-    def least_seed_distance(self) -> int:
-        """How far apart the outermost seeds of a verbatim passage are at least."""
-        return self.min_words - self.seed_words - 2 * (self.window - 1)
+    def least_seeds(self, words: int) -> int:
+        """How many seeds a passage of this length shares with its source at least. An edit breaks ``seed_words``."""
+        return math.ceil(words * (1 - self.seed_words * (1 - self.identity)) - self.seed_words + 1 - 1e-9)
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -68,19 +73,18 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     that share an id only the greatest text is searched, and ``text_hash`` says which that is.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
-    seeds = materialize(_winnowed_seeds(texts, search))
-    seeds = supersede(seeds, _clustered(_shared(seeds), search))
-    words = materialize(_hashed_words(_of_holders(texts, seeds)))
-    matches = supersede(seeds, _matched_with_first(seeds))
-    found = materialize(_aligned(_chained(matches, search), words, search))
-
-    left_over = supersede(matches, _outside(matches, found))
-    left_over = supersede(left_over, _clustered(_shared(left_over), search))
-    words = supersede(words, _of_holders(words, left_over))
-    windows = supersede(left_over, _windows_around(left_over, words, search))
-    hidden = _aligned(_chained(_matched_with_first(windows), search), words, search)
-    passages = materialize(_outermost(found.union(hidden)))
-    release(words, found, windows)
+    with _shuffles_freed(docs.sparkSession):
+        matches = seed_matches(texts, search.seed_words, search.min_words)
+        words = materialize(_hashed_words(texts))
+        found = _passages_along(matches, words, search, search.least_seeds(search.min_words))
+
+        left_over = supersede(matches, _clustered(_outside(matches, found), search))
+        faint = _passages_along(left_over, words, search)
+
+        windows = supersede(left_over, _windows_around(_outside(left_over, faint), words, search))
+        hidden = _passages_along(matched_with_first(windows), words, search)
+        passages = materialize(_outermost(stack([found, faint, hidden])))
+    release(words, found, faint, windows, hidden)
     return passages
 
 
@@ -114,28 +118,15 @@ def _without(text: str, spans: list[list[int]]) -> str:
     return "\n".join(parts)
 
 
-def _winnowed_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    def convert(batch: pa.RecordBatch):
-        kmers = window_hashes(Words(batch["text"]).hashes(), search.seed_words)
-        return _seed_columns(batch["doc_id"], kmers, _window_minima(kmers, search.window), search)
-
-    return map_batches(texts.select("doc_id", whole_text()), convert, _SEEDS, sized_by="text")
-
-
-def _window_minima(rows: Ragged, width: int) -> np.ndarray:
-    """Which values are the least of some ``width`` consecutive ones in their row."""
-
-    def over_windows(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
-        covered = 1
-        while step := min(covered, width - covered):
-            values, covered = pick(values[:-step], values[step:]), covered + step
-        return values
-
-    if len(rows.values) < width:
-        return np.zeros(len(rows.values), bool)
-    minima, owners = over_windows(np.minimum, rows.values), rows.owners()
-    minima = np.where(owners[: len(minima)] == owners[width - 1 :], minima, 0)
-    return over_windows(np.maximum, np.pad(minima, width - 1)) == rows.values
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a step's shuffle files once its result is stored, instead of at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _seed_columns(ids: pa.Array, kmers: Ragged, chosen: np.ndarray, search: PassageSearch) -> tuple:
@@ -158,24 +149,17 @@ def _seed_columns(ids: pa.Array, kmers: Ragged, chosen: np.ndarray, search: Pass
     return ids.take(owners[kept]), positions[kept], combined(distances[kept], hashes[kept]).view(np.int64)
 
 
-def _shared(seeds: DataFrame) -> DataFrame:
-    """The occurrences of seeds that several documents hold."""
-    holders = seeds.groupBy("seed").agg((F.min("doc_id") < F.max("doc_id")).alias("several"))
-    return skew_join(seeds, holders.where("several").select("seed"), "seed", "semi")
-
-
 def _clustered(seeds: DataFrame, search: PassageSearch) -> DataFrame:
-    """The seeds that have a neighbour at a distance that fits a passage. That rules out most short stock phrases."""
-    along, position = Window.partitionBy("doc_id").orderBy("position"), F.col("position")
-    ahead = F.max(position).over(along.rangeBetween(0, search.max_gap)) - position
-    behind = position - F.min(position).over(along.rangeBetween(-search.max_gap, 0))
-    spread = seeds.withColumn("reach", F.greatest(ahead, behind))
-    return spread.where(F.col("reach") >= search.least_seed_distance).drop("reach")
+    """The seeds that stand as densely as those of a passage must. That rules out most that are shared by chance.
 
-
-def _of_holders(rows: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The rows of the documents that hold any of these seeds."""
-    return by_keys(rows, seeds.select("doc_id").distinct(), "semi")
+    A passage of twice the least length has a half that is a passage too, so no longer stretch needs a look.
+    """
+    along, position = Window.partitionBy("doc_id").orderBy("position"), F.col("position")
+    most_words = {search.least_seeds(words): words for words in range(search.min_words, 2 * search.min_words)}
+    lasts = {words: F.lead(position, count - 1).over(along) for count, words in most_words.items()}
+    ends = [F.when(last + search.seed_words - position <= words, last) for words, last in lasts.items()]
+    marked = seeds.withColumn("reach", F.greatest(F.lit(-1), *ends)).withColumn("reach", F.max("reach").over(along))
+    return marked.where("position <= reach").drop("reach")
 
 
 def _hashed_words(texts: DataFrame) -> DataFrame:
@@ -188,23 +172,22 @@ def _hashed_words(texts: DataFrame) -> DataFrame:
     return map_batches(marked, convert, "doc_id long, text_hash long, words binary", sized_by="text")
 
 
-def _matched_with_first(seeds: DataFrame) -> DataFrame:
-    """All occurrences but the first of their seed, each with that one's ``source_doc_id`` and ``source_position``."""
-    place = F.struct(F.col("doc_id").alias("source_doc_id"), F.col("position").alias("source_position"))
-    firsts = seeds.groupBy("seed").agg(F.min(place).alias("first")).select("seed", "first.*")
-    return skew_join(seeds, firsts, "seed").where("doc_id != source_doc_id OR position != source_position")
+def _passages_along(matches: DataFrame, words: DataFrame, search: PassageSearch, least_matches: int = 1) -> DataFrame:
+    """A scratch table of the passages between the documents that have so many matches."""
+    chains = _chained(matches, search, least_matches)
+    return supersede(chains, _aligned(chains, words, search))
 
 
-def _chained(matches: DataFrame, search: PassageSearch) -> DataFrame:
+def _chained(matches: DataFrame, search: PassageSearch, least_matches: int) -> DataFrame:
     """One row per chain: a range of words around it in both documents, and its anchors within those ranges."""
 
     def chains(pair: dict):
-        runs = diagonal_runs(zip(pair["xs"], pair["ys"]), search.window)
+        runs = diagonal_runs(dict.fromkeys(zip(pair["xs"], pair["ys"])), search.window)
         for chain in best_chains(runs, search.seed_words, search.gap_cost, search.max_gap):
             first, last = chain[0], chain[-1]
             x, y = max(0, first.x - search.max_gap), max(0, first.y - search.max_gap)
             beyond = last.span + search.seed_words + search.max_gap
-            anchors = [(run.x - x + step, run.y - y + step) for run in chain for step in run.steps]
+            anchors = [(run.x - x + step, run.y - y + step) for run in chain for step in run.edges]
             yield pair["doc_id"], x, last.x + beyond, pair["source_doc_id"], y, last.y + beyond, *zip(*anchors)
 
     def convert(batch: pa.RecordBatch):
@@ -212,8 +195,10 @@ def _chained(matches: DataFrame, search: PassageSearch) -> DataFrame:
 
     # A pair has at most one match per seed of the later document.
     ordered = F.sort_array(F.collect_list(F.struct("position", "source_position")))
-    pairs = matches.where("doc_id != source_doc_id").groupBy("doc_id", "source_doc_id").agg(ordered.alias("matches"))
-    pairs = pairs.selectExpr("doc_id", "source_doc_id", "matches.position AS xs", "matches.source_position AS ys")
+    keys = "doc_id", "source_doc_id"
+    pairs = matches.where("doc_id != source_doc_id").repartition(*keys).groupBy(*keys).agg(ordered.alias("matches"))
+    pairs = pairs.where(F.size("matches") >= least_matches)
+    pairs = pairs.selectExpr(*keys, "matches.position AS xs", "matches.source_position AS ys")
     schema = "doc_id long, x int, x_end int, source_doc_id long, y int, y_end int, xs array<int>, ys array<int>"
     # Unless the chains are stored, they can share a task with their alignment, which then takes two Python workers.
     return materialize(map_batches(pairs, convert, schema))
@@ -228,8 +213,8 @@ def _aligned(chains: DataFrame, words: DataFrame, search: PassageSearch) -> Data
 
     def passages(chain: dict):
         own, source = (np.frombuffer(chain[side], _WORD).tolist() for side in ("words", "source_words"))
-        x, y = chain["x"], chain["y"]
-        for found in align_chain(own, source, zip(chain["xs"], chain["ys"]), search.identity, search.max_edit_run):
+        x, y, anchors = chain["x"], chain["y"], zip(chain["xs"], chain["ys"])
+        for found in align_chain(own, source, anchors, search.identity, search.max_edit_run, search.min_words):
             if found.x_end - found.x >= search.min_words:
                 there = chain["source_doc_id"], y + found.y, y + found.y_end
                 yield chain["doc_id"], x + found.x, x + found.x_end, *there, found.edits, chain["text_hash"]
@@ -238,6 +223,8 @@ def _aligned(chains: DataFrame, words: DataFrame, search: PassageSearch) -> Data
         return as_columns((passage for chain in batch.to_pylist() for passage in passages(chain)), 8)
 
     sources = words.selectExpr("doc_id AS source_doc_id", "words AS source_words")
+    sources = by_keys(sources, chains.select("source_doc_id").distinct(), "semi")
+    words = by_keys(words, chains.select("doc_id").distinct(), "semi")
     chains = skew_join(chains, sources, "source_doc_id").withColumn("source_words", excerpt("source_words", "y"))
     chains = skew_join(chains, words, "doc_id").withColumn("words", excerpt("words", "x"))
     schema = (
@@ -260,7 +247,7 @@ def _outside(seeds: DataFrame, passages: DataFrame) -> DataFrame:
     marks = stack([seeds, passages.selectExpr("doc_id", "int(start_word) AS position", "end_word")])
     covered_to = F.max("end_word").over(Window.partitionBy("doc_id").orderBy("position"))
     marked = marks.withColumn("covered_to", F.zeroifnull(covered_to))
-    return marked.where("seed IS NOT NULL AND position >= covered_to").select("doc_id", "position", "seed")
+    return marked.where("seed IS NOT NULL AND position >= covered_to").select(seeds.columns)
 
 
 def _windows_around(seeds: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
