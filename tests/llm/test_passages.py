@@ -98,6 +98,18 @@ def test_short_passages_are_found_with_up_to_a_fifth_of_their_words_changed(spar
     assert all(max(50, 5 * row.n_edits) <= row.end_word - row.start_word for row in found)
 
 
+def test_edited_copies_meet_although_fragments_stand_before_and_between_them(spark):
+    texts = {}
+    for base, fragments in ((0, [1]), (100, [1, 3, 5, 11, 13])):
+        passage = words(base, 52)
+        for key in fragments:
+            texts |= {base + key: passage[:49], base + key + 1: passage[3:]}
+        texts |= {base + 10: passage, base + 20: [*passage[:25], "changed", *passage[26:]]}
+    rows = [(key, " ".join([f"own{key}", *text, f"end{key}"])) for key, text in texts.items()]
+    found = repeated_passages(documents(spark, rows)).drop("text_hash")
+    assert sorted(found.collect()) == [(20, 1, 53, 10, 1, 53, 1), (120, 1, 53, 110, 1, 53, 1)]
+
+
 def test_a_passage_in_every_document_makes_one_row_for_each_later_one(spark):
     rows = [(key, " ".join([*[f"own{key}"] * (key % 9), *words(0, 60), f"end{key}"])) for key in range(600)]
     found = repeated_passages(documents(spark, rows)).select("doc_id", "start_word", "end_word", "source_doc_id")

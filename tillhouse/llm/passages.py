@@ -5,8 +5,10 @@
    makes a million matches and not their square.
 3. The matches of two documents are chained, and only the words around each chain are fetched and aligned. Documents
    with many matches go first. Outside the passages that they give, a single match starts an alignment.
-4. Earlier documents that hold mere fragments of a passage can draw all its matches away. So wherever shared seeds are
-   left outside the passages found, steps 2 and 3 run again with every window of a passage's least length as a seed.
+4. Earlier documents that hold mere fragments of a passage can draw all its matches away. So the seeds left over are
+   also matched with their first remaining holder and with their previous one, and so are pairs of seeds that lie too
+   far apart for a fragment.
+5. Wherever shared seeds are still left, steps 2 and 3 run again with every window of a passage's least length.
 """
 
 import math
@@ -23,12 +25,12 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import Ragged, Words, combined, run_heads, window_hashes
 from tillhouse.llm.chaining import align_chain, best_chains, diagonal_runs
 from tillhouse.llm.lookups import by_keys
-from tillhouse.llm.seeds import matched_with_first, seed_matches
+from tillhouse.llm.seeds import matched_with_first, matched_with_previous, seed_matches
 from tillhouse.llm.tasks import as_columns, map_batches, supply_package
 from tillhouse.llm.texts import WORD_PATTERN, whole_text
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import skew_join
-from tillhouse.storage.scratch import materialize, release, supersede
+from tillhouse.storage.scratch import materialize, materialize_only, release, supersede
 
 _WORD = np.dtype(np.uint32)
 _SEEDS = "doc_id long, position int, seed long"
@@ -79,7 +81,7 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
         found = _passages_along(matches, words, search, search.least_seeds(search.min_words))
 
         left_over = supersede(matches, _clustered(_outside(matches, found), search))
-        faint = _passages_along(left_over, words, search)
+        faint = materialize_only(_faint_passages, left_over, words, search)
 
         windows = supersede(left_over, _windows_around(_outside(left_over, faint), words, search))
         hidden = _passages_along(matched_with_first(windows), words, search)
@@ -172,6 +174,22 @@ def _hashed_words(texts: DataFrame) -> DataFrame:
     return map_batches(marked, convert, "doc_id long, text_hash long, words binary", sized_by="text")
 
 
+def _faint_passages(matches: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages along any one of these matches, or along a match of its seed with a further holder."""
+    seeds = matches.select("doc_id", "position", "seed")
+    seeds = materialize(seeds.union(_distant_pairs(seeds, search)))
+    partners = stack([matches, matched_with_first(seeds), matched_with_previous(seeds)])
+    return _aligned(_chained(partners, search, least_matches=1), words, search)
+
+
+def _distant_pairs(seeds: DataFrame, search: PassageSearch) -> DataFrame:
+    """As one seed, any two that could begin and end a passage of the least length with its insertions."""
+    nearest, insertions = search.min_words - search.seed_words, round(search.min_words * (1 - search.identity))
+    ahead = Window.partitionBy("doc_id").orderBy("position").rangeBetween(nearest, nearest + insertions)
+    pairs = seeds.withColumn("ends", F.collect_list("seed").over(ahead)).withColumn("end", F.explode("ends"))
+    return pairs.select("doc_id", "position", F.xxhash64("seed", "end").alias("seed"))
+
+
 def _passages_along(matches: DataFrame, words: DataFrame, search: PassageSearch, least_matches: int = 1) -> DataFrame:
     """A scratch table of the passages between the documents that have so many matches."""
     chains = _chained(matches, search, least_matches)
@@ -193,7 +211,7 @@ def _chained(matches: DataFrame, search: PassageSearch, least_matches: int) -> D
     def convert(batch: pa.RecordBatch):
         return as_columns((chain for pair in batch.to_pylist() for chain in chains(pair)), 8)
 
-    # A pair has at most one match per seed of the later document.
+    # A pair has at most three matches per seed of the later document.
     ordered = F.sort_array(F.collect_list(F.struct("position", "source_position")))
     keys = "doc_id", "source_doc_id"
     pairs = matches.where("doc_id != source_doc_id").repartition(*keys).groupBy(*keys).agg(ordered.alias("matches"))

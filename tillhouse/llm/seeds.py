@@ -6,13 +6,14 @@ hashes, and only those that several documents hold become rows.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, Words, combined, mixed, positions_within, run_heads, window_hashes
 from tillhouse.llm.tasks import map_batches, map_groups
 from tillhouse.llm.texts import whole_text
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.ordered import with_preceding
 from tillhouse.storage.scratch import materialize, supersede
 
 _TEXT_BYTES_PER_BUCKET = 4 << 20
@@ -42,11 +43,23 @@ def seed_matches(texts: DataFrame, seed_words: int, loop_words: int) -> DataFram
 
 def matched_with_first(seeds: DataFrame) -> DataFrame:
     """All occurrences but the first of their seed, each with that one's ``source_doc_id`` and ``source_position``."""
-    place = F.struct(F.col("doc_id").alias("source_doc_id"), F.col("position").alias("source_position"))
-    firsts = seeds.groupBy("seed").agg(F.min(place).alias("first")).select("seed", "first.*")
+    firsts = seeds.groupBy("seed").agg(F.min(_as_source()).alias("first")).select("seed", "first.*")
     return skew_join(seeds, firsts, "seed").where("doc_id != source_doc_id OR position != source_position")
 
 
+def matched_with_previous(seeds: DataFrame) -> DataFrame:
+    """Occurrences with the first place of their seed in the nearest earlier document that holds it, if one does."""
+    places = F.min("position").alias("position"), F.collect_list("position").alias("positions")
+    holders = seeds.groupBy("seed", "doc_id").agg(*places)
+    linked = with_preceding(holders, "max", {"previous": _as_source()}, by=["seed"], order=["doc_id"])
+    position = F.explode("positions").alias("position")
+    return linked.where("previous IS NOT NULL").select("doc_id", position, "seed", "previous.*")
+
+
+def _as_source() -> Column:
+    return F.struct(F.col("doc_id").alias("source_doc_id"), F.col("position").alias("source_position"))
+
+
 def _routed(ids: np.ndarray, hashes: Ragged, loop_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The k-mers of a batch, and for each the number that picks its bucket.
 
