@@ -110,6 +110,17 @@ def test_edited_copies_meet_although_fragments_stand_before_and_between_them(spa
     assert sorted(found.collect()) == [(20, 1, 53, 10, 1, 53, 1), (120, 1, 53, 110, 1, 53, 1)]
 
 
+def test_a_loop_is_cut_whole_although_the_earlier_one_is_shorter(spark):
+    rows, expected = [], []
+    for key, (period, earlier, later, phase) in enumerate([(1, 50, 999, 0), (7, 69, 148, 3), (10, 60, 75, 0)]):
+        loop = words(key, period) * 1_000
+        first = (2 * key, " ".join(["a", *loop[:earlier], "b"]))
+        rows += [first, (2 * key + 1, " ".join(["c", *loop[phase : phase + later], "d"]))]
+        expected += [first, (2 * key + 1, "c\nd")]
+    docs = documents(spark, rows)
+    assert sorted(cut_passages(docs, repeated_passages(docs)).select("doc_id", "text").collect()) == expected
+
+
 def test_a_passage_in_every_document_makes_one_row_for_each_later_one(spark):
     rows = [(key, " ".join([*[f"own{key}"] * (key % 9), *words(0, 60), f"end{key}"])) for key in range(600)]
     found = repeated_passages(documents(spark, rows)).select("doc_id", "start_word", "end_word", "source_doc_id")
@@ -134,5 +145,4 @@ def test_no_fifty_words_of_the_sample_corpus_survive_twice(spark):
     holders = {}
     for key, text in remaining.items():
         for window in zip(*(text[start:] for start in range(50))):
-            if None not in window and holders.setdefault(hash(window), key) != key:
-                assert len(set(zip(*(window[start:] for start in range(8))))) < 43, "only looping text may remain"
+            assert None in window or holders.setdefault(hash(window), key) == key

@@ -8,7 +8,8 @@
 4. Earlier documents that hold mere fragments of a passage can draw all its matches away. So the seeds left over are
    also matched with their first remaining holder and with their previous one, and so are pairs of seeds that lie too
    far apart for a fragment.
-5. Wherever shared seeds are still left, steps 2 and 3 run again with every window of a passage's least length.
+5. Every window of a passage's least length that may still repeat is looked up among all windows of the corpus. That
+   leaves no verbatim copy, nor the further turns of a loop that is longer than all earlier ones.
 """
 
 import math
@@ -22,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged, Words, combined, run_heads, window_hashes
+from tillhouse.llm.arrays import Ragged, Words, positions_within, window_hashes
 from tillhouse.llm.chaining import align_chain, best_chains, diagonal_runs
 from tillhouse.llm.lookups import by_keys
-from tillhouse.llm.seeds import matched_with_first, matched_with_previous, seed_matches
+from tillhouse.llm.seeds import first_occurrences, matched_with_first, matched_with_previous, seed_matches
 from tillhouse.llm.tasks import as_columns, map_batches, supply_package
 from tillhouse.llm.texts import WORD_PATTERN, whole_text
 from tillhouse.operators.frames import stack
@@ -68,8 +69,8 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
 
     It covers words ``start_word`` up to ``end_word``, counted from 0, and is ``n_edits`` away from words
     ``source_start_word`` up to ``source_end_word`` of ``source_doc_id``. Passages may overlap, but none lies inside
-    another. No two documents share ``min_words`` verbatim outside them, except in text that loops within that many
-    words, which is matched turn by turn from its start. Repeats within one document are left to the quality rules.
+    another. They cover every ``min_words`` that stand verbatim in an earlier document, so a loop that outruns its
+    source has several rows that point to the same turns. Repeats within one document are left to the quality rules.
 
     Texts are searched whole; null, empty and short ones have no passages. Rows with a null id take no part. Of rows
     that share an id only the greatest text is searched, and ``text_hash`` says which that is.
@@ -80,12 +81,13 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
         words = materialize(_hashed_words(texts))
         found = _passages_along(matches, words, search, search.least_seeds(search.min_words))
 
-        left_over = supersede(matches, _clustered(_outside(matches, found), search))
+        left_over = supersede(matches, _outside(matches, found, search))
         faint = materialize_only(_faint_passages, left_over, words, search)
 
-        windows = supersede(left_over, _windows_around(_outside(left_over, faint), words, search))
-        hidden = _passages_along(matched_with_first(windows), words, search)
-        passages = materialize(_outermost(stack([found, faint, hidden])))
+        windows = materialize_only(_verbatim_windows, left_over, found.union(faint), words, search)
+        release(left_over)
+        hidden = _passages_along(windows, words, search)
+        passages = materialize(_outermost(stack([found, faint, hidden, _as_passages(windows, search)])))
     release(words, found, faint, windows, hidden)
     return passages
 
@@ -131,26 +133,6 @@ def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _seed_columns(ids: pa.Array, kmers: Ragged, chosen: np.ndarray, search: PassageSearch) -> tuple:
-    """The ``chosen`` k-mers as the columns of ``_SEEDS``.
-
-    Where text loops, a k-mer comes again and again. Mixing in its distance from the first of these makes each turn a
-    seed of its own, so two looping texts match along one diagonal; one turn per window is enough for that.
-    """
-    places = np.flatnonzero(chosen)
-    owners = np.searchsorted(kmers.offsets, places, side="right") - 1
-    order = np.argsort(kmers.values[places], kind="stable")
-    hashes, owners, positions = kmers.values[places][order], owners[order], (places - kmers.offsets[owners])[order]
-    again = np.zeros(len(order), bool)
-    again[1:] = (hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1]) & (np.diff(positions) < search.min_words)
-    distances = positions - positions[run_heads(~again)]
-    needed = ~again | (np.diff(distances // search.window, prepend=0) > 0)
-    in_text_order = np.empty_like(order)
-    in_text_order[order] = np.arange(len(order))
-    kept = in_text_order[needed[in_text_order]]
-    return ids.take(owners[kept]), positions[kept], combined(distances[kept], hashes[kept]).view(np.int64)
-
-
 def _clustered(seeds: DataFrame, search: PassageSearch) -> DataFrame:
     """The seeds that stand as densely as those of a passage must. That rules out most that are shared by chance.
 
@@ -176,6 +158,7 @@ def _hashed_words(texts: DataFrame) -> DataFrame:
 
 def _faint_passages(matches: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
     """The passages along any one of these matches, or along a match of its seed with a further holder."""
+    matches = materialize(_clustered(matches, search))
     seeds = matches.select("doc_id", "position", "seed")
     seeds = materialize(seeds.union(_distant_pairs(seeds, search)))
     partners = stack([matches, matched_with_first(seeds), matched_with_previous(seeds)])
@@ -260,24 +243,66 @@ def _outermost(passages: DataFrame) -> DataFrame:
     return marked.where("end_word > covered_to").drop("covered_to")
 
 
-def _outside(seeds: DataFrame, passages: DataFrame) -> DataFrame:
-    """The seeds that begin in none of their document's passages."""
+def _outside(seeds: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
+    """The seeds that lie wholly in none of their document's passages."""
     marks = stack([seeds, passages.selectExpr("doc_id", "int(start_word) AS position", "end_word")])
     covered_to = F.max("end_word").over(Window.partitionBy("doc_id").orderBy("position"))
     marked = marks.withColumn("covered_to", F.zeroifnull(covered_to))
-    return marked.where("seed IS NOT NULL AND position >= covered_to").select(seeds.columns)
+    return marked.where(f"seed IS NOT NULL AND position + {search.seed_words} > covered_to").select(seeds.columns)
 
 
-def _windows_around(seeds: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
-    """As seeds, all windows of ``min_words`` that hold one of these seeds."""
+def _verbatim_windows(seeds: DataFrame, passages: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+    """The open windows that an earlier document holds, as matches. Of consecutive ones, enough to cover them all."""
 
     def convert(batch: pa.RecordBatch):
         windows = window_hashes(Ragged.of_binary(batch["words"], _WORD), search.min_words)
-        chosen = Ragged(np.zeros(len(windows.values), bool), windows.offsets)
-        for row, positions in enumerate(batch["positions"].to_pylist()):
-            for position in positions:
-                chosen.row(row)[max(0, position + search.seed_words - search.min_words) : position + 1] = True
-        return _seed_columns(batch["doc_id"], windows, chosen.values, search)
+        return batch["doc_id"].take(windows.owners()), positions_within(windows.lengths), windows.values.view(np.int64)
+
+    sought = materialize(_open_windows(seeds, passages, words, search))
+    places = by_keys(map_batches(words, convert, _SEEDS, sized_by="words"), sought.select("seed").distinct(), "semi")
+    matches = skew_join(sought, first_occurrences(places), "seed").where("source_doc_id < doc_id")
+    along, position = Window.partitionBy("doc_id").orderBy("position"), F.col("position")
+    inner = (F.lead(position).over(along) - F.lag(position).over(along)).eqNullSafe(2)
+    return matches.withColumn("needed", ~inner | (position % search.min_words == 0)).where("needed").drop("needed")
 
-    holders = seeds.groupBy("doc_id").agg(F.collect_list("position").alias("positions"))
-    return map_batches(holders.join(words, "doc_id"), convert, _SEEDS, sized_by="words")
+
+def _open_windows(seeds: DataFrame, passages: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+    """As seeds, the windows of ``min_words`` with a word in no passage and every k-mer in one or among ``seeds``."""
+
+    def counts(marks: np.ndarray, width: int) -> np.ndarray:
+        running = np.concatenate([[0], np.cumsum(marks)])
+        return running[width:] - running[:-width]
+
+    def convert(batch: pa.RecordBatch):
+        windows = window_hashes(Ragged.of_binary(batch["words"], _WORD), search.min_words)
+        chosen = Ragged(np.zeros(len(windows.values), bool), windows.offsets)
+        for row, (positions, spans) in enumerate(zip(batch["positions"].to_pylist(), batch["spans"].to_pylist())):
+            bare = np.ones(len(chosen.row(row)) + search.min_words - 1, bool)
+            new = ~np.isin(np.arange(len(bare) - search.seed_words + 1), positions)
+            for start, end in spans:
+                bare[start:end] = new[start : end - search.seed_words + 1] = False
+            known = counts(new, search.min_words - search.seed_words + 1) == 0
+            chosen.row(row)[:] = known & (counts(bare, search.min_words) > 0)
+        owners, starts = windows.owners()[chosen.values], positions_within(windows.lengths)[chosen.values]
+        hashes = windows.values[chosen.values].view(np.int64)
+        return batch["doc_id"].take(owners), starts, hashes, batch["text_hash"].take(owners)
+
+    spans = passages.select("doc_id", F.array("start_word", "end_word").alias("span"))
+    lists = F.collect_list("position").alias("positions"), F.collect_list("span").alias("spans")
+    holders = stack([seeds.select("doc_id", "position"), spans]).groupBy("doc_id").agg(*lists)
+    holders = holders.where(f"size(positions) > if(size(spans) > 0, 0, {search.min_words - search.seed_words})")
+    return map_batches(holders.join(words, "doc_id"), convert, f"{_SEEDS}, text_hash long", sized_by="words")
+
+
+def _as_passages(windows: DataFrame, search: PassageSearch) -> DataFrame:
+    """Matched windows as passages. A chain skips a window that begins inside the alignment before it."""
+    return windows.selectExpr(
+        "doc_id",
+        "bigint(position) AS start_word",
+        f"bigint(position) + {search.min_words} AS end_word",
+        "source_doc_id",
+        "bigint(source_position) AS source_start_word",
+        f"bigint(source_position) + {search.min_words} AS source_end_word",
+        "0L AS n_edits",
+        "text_hash",
+    )

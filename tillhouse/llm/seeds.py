@@ -18,14 +18,18 @@ from tillhouse.storage.scratch import materialize, supersede
 
 _TEXT_BYTES_PER_BUCKET = 4 << 20
 _KMER = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("position", "<i4"), ("turn", "<i4"), ("crowded", "?")])
-_SHARED = "doc_id long, position int, seed long, source_doc_id long, source_position int, crowded boolean"
+_NOT_FIRST = "doc_id != source_doc_id OR position != source_position"
+_SHARED = (
+    "doc_id long, position int, seed long, source_doc_id long, source_position int, crowded boolean, looping boolean"
+)
 
 
 def seed_matches(texts: DataFrame, seed_words: int, loop_words: int) -> DataFrame:
     """A scratch table of what :func:`matched_with_first` makes of all k-mers that several documents hold.
 
     Where text loops, a k-mer comes again within ``loop_words``. Mixing in its distance from the first of these makes
-    each turn a seed of its own, so two looping texts match along one diagonal.
+    each turn a seed of its own, so two looping texts match along one diagonal. A turn beyond those of all earlier
+    texts still repeats their words, so it stays, as a match with itself.
     """
     texts = texts.select("doc_id", whole_text())
     buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _TEXT_BYTES_PER_BUCKET
@@ -37,14 +41,19 @@ def seed_matches(texts: DataFrame, seed_words: int, loop_words: int) -> DataFram
 
     packed = map_batches(texts, convert, "bucket long, kmers binary", sized_by="text")
     shared = materialize(map_groups(packed, ["bucket"], _shared_in_bucket, _SHARED))
-    crowded = matched_with_first(shared.where("crowded").drop("source_doc_id", "source_position"))
-    return supersede(shared, shared.where("NOT crowded").unionByName(crowded).drop("crowded"))
+    crowded = _with_first(shared.where("crowded").drop("source_doc_id", "source_position"))
+    crowded = crowded.where(f"looping OR {_NOT_FIRST}")
+    return supersede(shared, shared.where("NOT crowded").unionByName(crowded).drop("crowded", "looping"))
 
 
 def matched_with_first(seeds: DataFrame) -> DataFrame:
     """All occurrences but the first of their seed, each with that one's ``source_doc_id`` and ``source_position``."""
-    firsts = seeds.groupBy("seed").agg(F.min(_as_source()).alias("first")).select("seed", "first.*")
-    return skew_join(seeds, firsts, "seed").where("doc_id != source_doc_id OR position != source_position")
+    return _with_first(seeds).where(_NOT_FIRST)
+
+
+def first_occurrences(seeds: DataFrame) -> DataFrame:
+    """Each ``seed`` with the ``source_doc_id`` and ``source_position`` at which it first stands."""
+    return seeds.groupBy("seed").agg(F.min(_as_source()).alias("first")).select("seed", "first.*")
 
 
 def matched_with_previous(seeds: DataFrame) -> DataFrame:
@@ -56,6 +65,10 @@ def matched_with_previous(seeds: DataFrame) -> DataFrame:
     return linked.where("previous IS NOT NULL").select("doc_id", position, "seed", "previous.*")
 
 
+def _with_first(seeds: DataFrame) -> DataFrame:
+    return skew_join(seeds, first_occurrences(seeds), "seed")
+
+
 def _as_source() -> Column:
     return F.struct(F.col("doc_id").alias("source_doc_id"), F.col("position").alias("source_position"))
 
@@ -99,8 +112,9 @@ def _shared_in_bucket(bucket: pa.Table) -> tuple:
     ids, positions, seeds = kmers["doc_id"], kmers["position"], combined(kmers["turn"], kmers["hash"]).view(np.int64)
     _, firsts, groups = np.unique(seeds, return_index=True, return_inverse=True)
     source_ids, source_positions = ids[firsts[groups]], positions[firsts[groups]]
-    wanted = kmers["crowded"] | (ids != source_ids) | (positions != source_positions)
-    return tuple(column[wanted] for column in (ids, positions, seeds, source_ids, source_positions, kmers["crowded"]))
+    crowded, looping = kmers["crowded"], kmers["turn"] > 0
+    wanted = crowded | looping | (ids != source_ids) | (positions != source_positions)
+    return tuple(column[wanted] for column in (ids, positions, seeds, source_ids, source_positions, crowded, looping))
 
 
 def _changes(values: np.ndarray) -> np.ndarray:
