@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.llm.minhash import MinHash, drop_near_duplicates
 from tillhouse.llm.passages import cut_passages, repeated_passages
 from tillhouse.llm.quality_rules import drop_low_quality
-from tillhouse.llm.queries import packing_manifest, read_table, toxicity_model
+from tillhouse.llm.queries import packed_pieces, read_table, toxicity_model
 from tillhouse.llm.toxicity import drop_toxic
 from tillhouse.session import start_session
 from tillhouse.storage.scratch import materialize_only, release
@@ -40,8 +40,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens in sequences of 4,096, as one row per piece of a document."""
-    return packing_manifest(docs)
+    """Place all tokens in sequences of 4,096, as one row per piece of a document with its token ``ids``."""
+    return packed_pieces(docs)
 
 
 STAGES = [
@@ -65,6 +65,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the packing manifest")
+    parser.add_argument("output", help="a new folder for the packed pieces")
     arguments = parser.parse_args()
     run(start_session("corpus pipeline"), arguments.corpus).write.parquet(arguments.output)

@@ -1,8 +1,12 @@
 """Every stage of the corpus pipeline takes effect, and clean documents reach the sequences whole."""
 
+import numpy as np
+
 import corpus_pipeline
 from tests.llm.support import documents, edited, prose, with_clashing_columns, words
 from tests.llm.test_token_counts import TOKENIZER, library_ids
+from tillhouse.llm.bpe import TOKEN_ID
+from tillhouse.llm.queries import END_OF_DOCUMENT
 
 
 def write_corpus(spark, folder, rows, marks):
@@ -25,6 +29,10 @@ def test_each_stage_removes_its_own_kind(spark, tmp_path):
     expected = clean | {500: prose(500, 90)}
     lengths = [len(ids) + 1 for ids in library_ids(TOKENIZER, expected.values())]
     assert dict(pieces.groupBy("doc_id").sum("length").collect()) == dict(zip(expected, lengths))
+    tokens = {key: [] for key in expected}
+    for piece in pieces.orderBy("start").collect():
+        tokens[piece.doc_id] += np.frombuffer(piece.ids, TOKEN_ID).tolist()
+    assert list(tokens.values()) == [[*ids, END_OF_DOCUMENT] for ids in library_ids(TOKENIZER, expected.values())]
 
 
 def test_an_empty_corpus_has_no_pieces(spark, tmp_path):

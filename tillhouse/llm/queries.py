@@ -51,6 +51,14 @@ def packing_manifest(docs: DataFrame, tokenizers: str | None = None) -> DataFram
     return packing.manifest(docs, Vocabulary(tokenizer_file(TRAINING_TOKENIZER, tokenizers)), END_OF_DOCUMENT)
 
 
+def packed_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The columns of :func:`packing_manifest`, and beside them the token ``ids`` of each piece."""
+    vocabulary = Vocabulary(tokenizer_file(TRAINING_TOKENIZER, tokenizers))
+    pieces = packing.pack(packing.split_into_pieces(docs, vocabulary, END_OF_DOCUMENT))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
 def packed_documents(spark: SparkSession, corpus: str, tokenizers: str | None = None) -> DataFrame:
     """The packing manifest of all documents."""
     return packing_manifest(read_table(spark, corpus, "documents"), tokenizers)
