@@ -74,6 +74,18 @@ def test_a_text_is_judged_by_its_own_source(scattered):
     assert Counter(row[:5] for row in result.collect()) == Counter(kept)
 
 
+def test_duplicate_lines_alone_can_reject_a_text(spark):
+    def page(key, notices):
+        # Made up for the test: five short lines recur, never in an order that repeats eight words or stutters.
+        short = [prose(1_000 + line, 2) for line in range(5)]
+        order = "012343403431421230131301423034124320104042142021204013430323"
+        return "\n".join([prose(key, 600), *(short[int(line)] for line in order[:notices])])
+
+    rows = [*((key, page(key, 5)) for key in range(30)), (30, page(30, 7)), (31, page(31, 60))]
+    rejected = judge_quality(documents(spark, rows)).where("NOT kept")
+    assert rejected.select("doc_id", "n_dup_lines", "n_repeat_words", "base_failed").collect() == [(31, 55, 0, False)]
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert drop_low_quality(documents(spark, [])).collect() == []
 

@@ -22,14 +22,15 @@ REPEAT_WINDOW = 8
 BASE_COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 # Each statistic on a scale that is close to normal, and the least spread that counts. Most clean texts have no symbols
-# or repeats at all, and without a least spread a single one would be infinitely unusual.
+# or repeats at all, and without a least spread a single one would be infinitely unusual. Among such texts, one with
+# over two thirds of duplicate lines is an outlier for that alone, and with fewer if it has repeats too.
 _FEATURES = {
     "word_length": ("ln(word_chars / n_words)", 0.15),
     "symbols": ("sqrt(n_symbols / word_chars)", 0.045),
     "capitals": ("sqrt(n_capitals / word_chars)", 0.06),
     "non_letters": ("sqrt(1 - n_letters / word_chars)", 0.08),
-    "duplicate_lines": ("sqrt(n_dup_lines / n_lines)", 0.22),
-    "repeats": ("sqrt(n_repeat_words / n_words)", 0.2),
+    "duplicate_lines": ("sqrt(n_dup_lines / n_lines)", 0.15),
+    "repeats": ("sqrt(n_repeat_words / n_words)", 0.15),
     "stutters": ("sqrt(n_stutters / n_words)", 0.09),
 }
 
