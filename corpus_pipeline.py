@@ -16,7 +16,7 @@ from tillhouse.llm.quality_rules import drop_low_quality
 from tillhouse.llm.queries import packed_pieces, read_table, toxicity_model
 from tillhouse.llm.toxicity import drop_toxic
 from tillhouse.session import start_session
-from tillhouse.storage.scratch import materialize_only, release
+from tillhouse.storage.scratch import materialize_only, release, shuffles_freed
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +56,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a corpus folder. Each reads what the one before wrote as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        given, docs = docs, materialize_only(stage, spark, docs, sf_dir)
-        release(given)
+    with shuffles_freed(spark):
+        for _, stage in STAGES:
+            given, docs = docs, materialize_only(stage, spark, docs, sf_dir)
+            release(given)
     return docs
 
 

@@ -8,10 +8,14 @@ word position in the document and ``y`` one in the source that it is compared wi
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from heapq import nlargest
-from itertools import product
+from itertools import pairwise, product
 from operator import attrgetter
 from typing import NamedTuple
 
+import numpy as np
+
+from tillhouse.llm.arrays import Ragged
+
 _NOTHING = (float("-inf"), -1)
 
 # A single equal word soon after the end of a copy is mostly chance.
@@ -117,6 +121,27 @@ def best_chains(runs: Sequence[Run], seed_words: int, gap_cost: float, max_gap:
             yield chain[::-1]
 
 
+def may_align(words: Ragged, source: Ragged, identity: float, min_words: int) -> np.ndarray:
+    """For each row, whether :func:`align_chain` could find ``min_words`` or more, judged by one byte for each word.
+
+    An edit breaks at most two pairs of adjacent words, and the source holds all other pairs of an alignment. So a row
+    in which no stretch has that many of the source's pairs is ruled out for certain.
+    """
+    own, other = (side.values.astype(np.intp) << 8 | np.roll(side.values, -1) for side in (words, source))
+    holders, seen = np.full(1 << 16, -1, np.int32), np.empty(len(own), np.int32)
+    bounds = zip(pairwise(words.offsets.tolist()), pairwise(source.offsets.tolist()))
+    for row, ((start, stop), (source_start, source_stop)) in enumerate(bounds):
+        holders[other[source_start:source_stop]] = row
+        seen[start:stop] = holders[own[start:stop]]
+    rows, allowance = words.owners(), 2 * (1 - identity)
+    gains = allowance - (seen != rows)
+    # Each row lies so far below the one before that no stretch across two rows can qualify.
+    balance = np.cumsum(gains) - gains - 4.0 * len(rows) * rows
+    ends = balance[min_words - 1 :]
+    enough = ends - np.minimum.accumulate(balance[: len(ends)]) >= -allowance - 1e-3
+    return np.bincount(rows[min_words - 1 :][enough], minlength=len(words.lengths)) > 0
+
+
 def align_chain(
     words: list[int],
     source: list[int],

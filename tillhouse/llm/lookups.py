@@ -1,11 +1,15 @@
 """Joining documents with what has been found out about some of them, without moving their texts where possible."""
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join
 
 _BROADCAST_ROWS = 2_000_000
+_MOST_SIEVE_CELLS = 1 << 21
 
 
 def by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -14,3 +18,15 @@ def by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     Up to a counted number of keys are sent to the rows. Beyond it the rows are shuffled, with the same result.
     """
     return skew_join(rows, F.broadcast(keys) if keys.count() <= _BROADCAST_ROWS else keys, keys.columns, how)
+
+
+def sieve(rows: DataFrame, name: str) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for use in tasks, which all 64-bit hashes in a column of stored ``rows`` pass, and few others.
+
+    It is a table of bits of bounded size. It thins out what an exact join has to shuffle, and does not replace it.
+    """
+    table = np.zeros(min(1 << rows.count().bit_length(), _MOST_SIEVE_CELLS), np.int64)
+    cell = F.shiftright(name, 6).bitwiseAND(len(table) - 1).alias("cell")
+    cells = rows.groupBy(cell).agg(F.expr(f"bit_or(shiftleft(1L, int({name} & 63)))").alias("bits")).toArrow()
+    table[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return lambda hashes: (table[(hashes >> 6) & (len(table) - 1)] >> (hashes & 63)) & 1 == 1

@@ -169,21 +169,26 @@ def _places(counts: Mapping[int, int], capacity: int, max_padding: float) -> Ite
 
 
 def _placed(pieces: DataFrame, capacity: int, max_padding: float) -> DataFrame:
-    """Every piece with the ``sequence_id`` and ``offset`` at which it begins. It may run on into the next sequence."""
-    whole = F.struct("*").alias("piece")
-    stored = materialize(pieces.drop("sequence_id", "offset").select("length", "doc_id", "start", whole))
+    """Every piece with the ``sequence_id`` and ``offset`` at which it begins. It may run on into the next sequence.
+
+    Only a few numbers per piece are sorted. The pieces are stored once, and joined with their places at the end.
+    """
+    wrapped = pieces.drop("sequence_id", "offset").select("length", "doc_id", "start", F.struct("*").alias("piece"))
+    labels = {"piece_hash": F.xxhash64("piece"), "serial": F.monotonically_increasing_id()}
+    stored = materialize(wrapped.withColumns(labels))
     counts = dict(stored.groupBy("length").count().take(capacity + 1))
     if not all(length and 0 < length <= capacity for length in counts):
         raise ValueError(f"every piece must hold 1 to {capacity} tokens")
     plan = np.array(list(_places(counts, capacity, max_padding)), np.int64).reshape(-1, len(_PLACE_COLUMNS))
     places = pieces.sparkSession.createDataFrame(pa.table(dict(zip(_PLACE_COLUMNS, plan.T))))
 
-    ranked = with_rank(stored, "rank", by=["length"], order=["doc_id", "start", F.xxhash64("piece")])
+    ranked = with_rank(stored.drop("piece"), "rank", by=["length"], order=["doc_id", "start", "piece_hash"])
     # The plan is bounded by the capacity, not by the corpus: see fillings().
     placed = ranked.join(F.broadcast(places), "length").where("rank BETWEEN first_rank AND last_rank")
     position = "(first_position + (rank - first_rank) div copies * stride + (rank - first_rank) % copies * length)"
     place = f"{position} div {capacity} AS sequence_id", f"{position} % {capacity} AS offset"
-    return placed.selectExpr("piece.*", *place)
+    joined = stored.select("serial", "piece").join(placed.selectExpr("serial", *place).hint("shuffle_hash"), "serial")
+    return joined.select("piece.*", "sequence_id", "offset")
 
 
 def _cut_at_ends(placed: DataFrame, capacity: int) -> DataFrame:

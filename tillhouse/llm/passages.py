@@ -4,7 +4,8 @@
 2. Every occurrence of a shared seed is matched with the seed's first occurrence, so a passage in a million documents
    makes a million matches and not their square.
 3. The matches of two documents are chained, and only the words around each chain are fetched and aligned. Documents
-   with many matches go first. Outside the passages that they give, a single match starts an alignment.
+   with many matches go first. Outside the passages that they give, a single match starts an alignment,
+   unless one byte for each word around it already shows that no passage can be there.
 4. Earlier documents that hold mere fragments of a passage can draw all its matches away. So the seeds left over are
    also matched with their first remaining holder and with their previous one, and so are pairs of seeds that lie too
    far apart for a fragment.
@@ -14,28 +15,28 @@
 
 import math
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged, Words, positions_within, window_hashes
-from tillhouse.llm.chaining import align_chain, best_chains, diagonal_runs
-from tillhouse.llm.lookups import by_keys
+from tillhouse.llm.chaining import align_chain, best_chains, diagonal_runs, may_align
+from tillhouse.llm.lookups import by_keys, sieve
 from tillhouse.llm.seeds import first_occurrences, matched_with_first, matched_with_previous, seed_matches
 from tillhouse.llm.tasks import as_columns, map_batches, supply_package
 from tillhouse.llm.texts import WORD_PATTERN, whole_text
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import skew_join
-from tillhouse.storage.scratch import materialize, materialize_only, release, supersede
+from tillhouse.storage.scratch import materialize, materialize_only, release, shuffles_freed, supersede
 
 _WORD = np.dtype(np.uint32)
 _SEEDS = "doc_id long, position int, seed long"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Excerpts of up to this size are shuffled in one pass, however small the corpus.
+_LEAST_PASS_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -76,10 +77,10 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     that share an id only the greatest text is searched, and ``text_hash`` says which that is.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
-    with _shuffles_freed(docs.sparkSession):
+    with shuffles_freed(docs.sparkSession):
         matches = seed_matches(texts, search.seed_words, search.min_words)
         words = materialize(_hashed_words(texts))
-        found = _passages_along(matches, words, search, search.least_seeds(search.min_words))
+        found = materialize_only(_plain_passages, matches, words, search)
 
         left_over = supersede(matches, _outside(matches, found, search))
         faint = materialize_only(_faint_passages, left_over, words, search)
@@ -122,17 +123,6 @@ def _without(text: str, spans: list[list[int]]) -> str:
     return "\n".join(parts)
 
 
-@contextmanager
-def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop a step's shuffle files once its result is stored, instead of at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def _clustered(seeds: DataFrame, search: PassageSearch) -> DataFrame:
     """The seeds that stand as densely as those of a passage must. That rules out most that are shared by chance.
 
@@ -149,20 +139,33 @@ def _clustered(seeds: DataFrame, search: PassageSearch) -> DataFrame:
 def _hashed_words(texts: DataFrame) -> DataFrame:
     def convert(batch: pa.RecordBatch):
         hashes = Words(batch["text"]).hashes()
-        return batch["doc_id"], batch["text_hash"], Ragged(hashes.values.astype(_WORD), hashes.offsets).to_binary()
+        narrowed = (Ragged(hashes.values.astype(kind), hashes.offsets).to_binary() for kind in (_WORD, np.uint8))
+        return batch["doc_id"], batch["text_hash"], *narrowed
 
     single = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
     marked = single.select("doc_id", F.xxhash64("text").alias("text_hash"), whole_text())
-    return map_batches(marked, convert, "doc_id long, text_hash long, words binary", sized_by="text")
+    return map_batches(marked, convert, "doc_id long, text_hash long, words binary, word_bytes binary", sized_by="text")
+
+
+def _plain_passages(matches: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages between the documents that have as many matches as a passage has seeds."""
+    chains = materialize(_chained(matches, search, search.least_seeds(search.min_words)))
+    short = F.element_at("xs", -1) - F.element_at("xs", 1) < search.min_words
+    return _aligned(chains.where(~short).union(_promising(chains.where(short), words, search)), words, search)
 
 
 def _faint_passages(matches: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
     """The passages along any one of these matches, or along a match of its seed with a further holder."""
+    chains = materialize_only(_faint_chains, matches, search)
+    return _aligned(_promising(chains, words, search), words, search)
+
+
+def _faint_chains(matches: DataFrame, search: PassageSearch) -> DataFrame:
     matches = materialize(_clustered(matches, search))
     seeds = matches.select("doc_id", "position", "seed")
     seeds = materialize(seeds.union(_distant_pairs(seeds, search)))
     partners = stack([matches, matched_with_first(seeds), matched_with_previous(seeds)])
-    return _aligned(_chained(partners, search, least_matches=1), words, search)
+    return _chained(partners, search, least_matches=1)
 
 
 def _distant_pairs(seeds: DataFrame, search: PassageSearch) -> DataFrame:
@@ -173,9 +176,10 @@ def _distant_pairs(seeds: DataFrame, search: PassageSearch) -> DataFrame:
     return pairs.select("doc_id", "position", F.xxhash64("seed", "end").alias("seed"))
 
 
-def _passages_along(matches: DataFrame, words: DataFrame, search: PassageSearch, least_matches: int = 1) -> DataFrame:
-    """A scratch table of the passages between the documents that have so many matches."""
-    chains = _chained(matches, search, least_matches)
+def _passages_along(matches: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+    """A scratch table of the passages along these matches."""
+    # Unless the chains are stored, they can share a task with their alignment, which then takes two Python workers.
+    chains = materialize(_chained(matches, search, least_matches=1))
     return supersede(chains, _aligned(chains, words, search))
 
 
@@ -201,16 +205,43 @@ def _chained(matches: DataFrame, search: PassageSearch, least_matches: int) -> D
     pairs = pairs.where(F.size("matches") >= least_matches)
     pairs = pairs.selectExpr(*keys, "matches.position AS xs", "matches.source_position AS ys")
     schema = "doc_id long, x int, x_end int, source_doc_id long, y int, y_end int, xs array<int>, ys array<int>"
-    # Unless the chains are stored, they can share a task with their alignment, which then takes two Python workers.
-    return materialize(map_batches(pairs, convert, schema))
+    return map_batches(pairs, convert, schema)
 
 
-def _aligned(chains: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
-    """The passages along the chains."""
+def _promising(chains: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+    """The chains that may hold a passage. Most lie along a mere line or phrase that two documents share.
+
+    Their excerpts overlap and can add up to many times the corpus, so no pass shuffles more than ``words`` takes.
+    """
+    names, schema = chains.columns, chains.schema.toDDL()
+
+    def convert(batch: pa.RecordBatch):
+        sides = (Ragged.of_binary(batch[side], np.uint8) for side in ("words", "source_words"))
+        return batch.select(names).filter(may_align(*sides, search.identity, search.min_words)).columns
+
+    brief = words.selectExpr("doc_id", "word_bytes AS words")
+    room = max(_WORD.itemsize * (brief.agg(F.sum(F.length("words"))).first()[0] or 0), _LEAST_PASS_BYTES)
+    passes = 1 + (chains.agg(F.sum(F.col("y_end") - F.col("y"))).first()[0] or 0) // room
+    parts = (chains.where(F.pmod(F.xxhash64("doc_id"), passes) == part) for part in range(passes))
+    excerpts = (_with_excerpts(part, brief, word_size=1) for part in parts)
+    return stack(materialize(map_batches(part, convert, schema, sized_by="words")) for part in excerpts)
+
+
+def _with_excerpts(chains: DataFrame, words: DataFrame, word_size: int) -> DataFrame:
+    """Add the ``words`` and ``source_words`` in each chain's ranges."""
 
     def excerpt(column: str, start: str):
-        size = _WORD.itemsize
-        return F.substring(column, size * F.col(start) + 1, size * (F.col(f"{start}_end") - F.col(start)))
+        return F.substring(column, word_size * F.col(start) + 1, word_size * (F.col(f"{start}_end") - F.col(start)))
+
+    sources = words.selectExpr("doc_id AS source_doc_id", "words AS source_words")
+    sources = by_keys(sources, chains.select("source_doc_id").distinct(), "semi")
+    words = by_keys(words, chains.select("doc_id").distinct(), "semi")
+    chains = skew_join(chains, sources, "source_doc_id").withColumn("source_words", excerpt("source_words", "y"))
+    return skew_join(chains, words, "doc_id").withColumn("words", excerpt("words", "x"))
+
+
+def _aligned(chains: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages along the chains."""
 
     def passages(chain: dict):
         own, source = (np.frombuffer(chain[side], _WORD).tolist() for side in ("words", "source_words"))
@@ -223,11 +254,7 @@ def _aligned(chains: DataFrame, words: DataFrame, search: PassageSearch) -> Data
     def convert(batch: pa.RecordBatch):
         return as_columns((passage for chain in batch.to_pylist() for passage in passages(chain)), 8)
 
-    sources = words.selectExpr("doc_id AS source_doc_id", "words AS source_words")
-    sources = by_keys(sources, chains.select("source_doc_id").distinct(), "semi")
-    words = by_keys(words, chains.select("doc_id").distinct(), "semi")
-    chains = skew_join(chains, sources, "source_doc_id").withColumn("source_words", excerpt("source_words", "y"))
-    chains = skew_join(chains, words, "doc_id").withColumn("words", excerpt("words", "x"))
+    chains = _with_excerpts(chains, words.drop("word_bytes"), _WORD.itemsize)
     schema = (
         "doc_id long, start_word long, end_word long, source_doc_id long, source_start_word long, "
         "source_end_word long, n_edits long, text_hash long"
@@ -256,9 +283,13 @@ def _verbatim_windows(seeds: DataFrame, passages: DataFrame, words: DataFrame, s
 
     def convert(batch: pa.RecordBatch):
         windows = window_hashes(Ragged.of_binary(batch["words"], _WORD), search.min_words)
-        return batch["doc_id"].take(windows.owners()), positions_within(windows.lengths), windows.values.view(np.int64)
+        hashes = windows.values.view(np.int64)
+        kept = may_be_sought(hashes)
+        return batch["doc_id"].take(windows.owners()[kept]), positions_within(windows.lengths)[kept], hashes[kept]
 
+    words = words.drop("word_bytes")
     sought = materialize(_open_windows(seeds, passages, words, search))
+    may_be_sought = sieve(sought, "seed")
     places = by_keys(map_batches(words, convert, _SEEDS, sized_by="words"), sought.select("seed").distinct(), "semi")
     matches = skew_join(sought, first_occurrences(places), "seed").where("source_doc_id < doc_id")
     along, position = Window.partitionBy("doc_id").orderBy("position"), F.col("position")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 _folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
@@ -75,3 +76,14 @@ def scratch_scope() -> Iterator[None]:
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a step's shuffle files once its result is stored, instead of at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
