@@ -96,6 +96,13 @@ def positions_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
+def changes(values: np.ndarray) -> np.ndarray:
+    """Which values are the first or differ from the one before."""
+    changed = np.ones(len(values), bool)
+    changed[1:] = values[1:] != values[:-1]
+    return changed
+
+
 def run_heads(begins: np.ndarray) -> np.ndarray:
     """For each place, the latest place at or before it where ``begins`` holds, or 0."""
     return np.maximum.accumulate(np.where(begins, np.arange(len(begins)), 0))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillhouse.llm.arrays import Ragged
+from tillhouse.llm.arrays import Ragged, changes
 
 _NOTHING = (float("-inf"), -1)
 
@@ -34,12 +34,6 @@ class Run(NamedTuple):
         """The distance from the first match to the last."""
         return self.steps[-1]
 
-    @property
-    def edges(self) -> list[int]:
-        """The steps that begin or end an unbroken series of matches. Those between them align in the same way."""
-        steps = set(self.steps)
-        return [step for step in self.steps if step - 1 not in steps or step + 1 not in steps]
-
 
 class Alignment(NamedTuple):
     """Words ``x`` up to ``x_end`` turn into ``y`` up to ``y_end`` by so many insertions, deletions and changes."""
@@ -80,17 +74,37 @@ class _PrefixMaximum:
         return best
 
 
-def diagonal_runs(matches: Iterable[tuple[int, int]], max_gap: int) -> list[Run]:
-    """Matches in ascending order as runs, so that a long verbatim copy is a single item to chain."""
-    runs, latest = [], {}
-    for x, y in matches:
-        run = latest.get(y - x)
-        if run and x - run.x - run.span <= max_gap:
-            run.steps.append(x - run.x)
-        else:
-            latest[y - x] = run = Run(x, y, [0])
-            runs.append(run)
-    return runs
+def diagonal_runs(pairs: np.ndarray, xs: np.ndarray, ys: np.ndarray, max_gap: int) -> Ragged:
+    """Distinct matches, sorted by pair of documents, diagonal and ``x``, as runs: a long copy is one item to chain.
+
+    A run lists the matches that begin or end an unbroken series. Those between them align in the same way.
+    """
+    fresh, gaps = changes(pairs) | changes(ys - xs), np.diff(xs, prepend=0)
+    runs = Ragged(np.arange(len(xs)), np.append(np.flatnonzero(fresh | (gaps > max_gap)), len(xs)))
+    begins_series = fresh | (gaps > 1)
+    return runs.where(begins_series | np.roll(begins_series, -1))
+
+
+def chained_runs(
+    runs: Ragged, pairs: np.ndarray, xs: np.ndarray, ys: np.ndarray, seed_words: int, gap_cost: float, max_gap: int
+) -> Ragged:
+    """The matches of each of every pair's :func:`best_chains`. Most pairs have one run, which is their chain."""
+    firsts, lasts = runs.values[runs.offsets[:-1]], runs.values[runs.offsets[1:] - 1]
+    begins = changes(pairs[firsts])
+    alone = begins & np.roll(begins, -1)
+    members = np.flatnonzero(alone).tolist()
+    bounds = list(range(len(members) + 1))
+
+    order = np.lexsort((ys[firsts], xs[firsts], pairs[firsts]))[~alone]
+    firsts, lasts = firsts[order], lasts[order]
+    described = np.column_stack([order, xs[firsts], ys[firsts], xs[lasts] - xs[firsts]]).tolist()
+    for start, stop in pairwise([*np.flatnonzero(changes(pairs[firsts])).tolist(), len(order)]):
+        numbers = {(x, y): number for number, x, y, _ in described[start:stop]}
+        own = [Run(x, y, [0, span]) for _, x, y, span in described[start:stop]]
+        for chain in best_chains(own, seed_words, gap_cost, max_gap):
+            members += [numbers[run.x, run.y] for run in chain]
+            bounds.append(len(members))
+    return runs.take(np.array(members, np.int64)).joined(bounds)
 
 
 def best_chains(runs: Sequence[Run], seed_words: int, gap_cost: float, max_gap: int) -> Iterator[list[Run]]:

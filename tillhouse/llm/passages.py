@@ -22,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged, Words, positions_within, window_hashes
-from tillhouse.llm.chaining import align_chain, best_chains, diagonal_runs, may_align
+from tillhouse.llm.arrays import Ragged, Words, changes, positions_within, window_hashes
+from tillhouse.llm.chaining import align_chain, chained_runs, diagonal_runs, may_align
 from tillhouse.llm.lookups import by_keys, sieve
-from tillhouse.llm.seeds import first_occurrences, matched_with_first, matched_with_previous, seed_matches
-from tillhouse.llm.tasks import as_columns, map_batches, supply_package
+from tillhouse.llm.seeds import first_occurrences, matched_with_holders, seed_matches
+from tillhouse.llm.tasks import as_columns, map_batches, map_many_groups, supply_package
 from tillhouse.llm.texts import WORD_PATTERN, whole_text
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import skew_join
@@ -164,7 +164,8 @@ def _faint_chains(matches: DataFrame, search: PassageSearch) -> DataFrame:
     matches = materialize(_clustered(matches, search))
     seeds = matches.select("doc_id", "position", "seed")
     seeds = materialize(seeds.union(_distant_pairs(seeds, search)))
-    partners = stack([matches, matched_with_first(seeds), matched_with_previous(seeds)])
+    partners = stack([matches, matched_with_holders(seeds)])
+    release(seeds)
     return _chained(partners, search, least_matches=1)
 
 
@@ -186,26 +187,28 @@ def _passages_along(matches: DataFrame, words: DataFrame, search: PassageSearch)
 def _chained(matches: DataFrame, search: PassageSearch, least_matches: int) -> DataFrame:
     """One row per chain: a range of words around it in both documents, and its anchors within those ranges."""
 
-    def chains(pair: dict):
-        runs = diagonal_runs(dict.fromkeys(zip(pair["xs"], pair["ys"])), search.window)
-        for chain in best_chains(runs, search.seed_words, search.gap_cost, search.max_gap):
-            first, last = chain[0], chain[-1]
-            x, y = max(0, first.x - search.max_gap), max(0, first.y - search.max_gap)
-            beyond = last.span + search.seed_words + search.max_gap
-            anchors = [(run.x - x + step, run.y - y + step) for run in chain for step in run.edges]
-            yield pair["doc_id"], x, last.x + beyond, pair["source_doc_id"], y, last.y + beyond, *zip(*anchors)
-
-    def convert(batch: pa.RecordBatch):
-        return as_columns((chain for pair in batch.to_pylist() for chain in chains(pair)), 8)
-
-    # A pair has at most three matches per seed of the later document.
-    ordered = F.sort_array(F.collect_list(F.struct("position", "source_position")))
-    keys = "doc_id", "source_doc_id"
-    pairs = matches.where("doc_id != source_doc_id").repartition(*keys).groupBy(*keys).agg(ordered.alias("matches"))
-    pairs = pairs.where(F.size("matches") >= least_matches)
-    pairs = pairs.selectExpr(*keys, "matches.position AS xs", "matches.source_position AS ys")
+    def convert(batch: pa.Table):
+        ids, sources, xs, ys = (column.to_numpy() for column in batch.columns)
+        order = np.lexsort((xs, ys - xs, sources, ids))
+        pairs = np.cumsum(changes(ids[order]) | changes(sources[order]))
+        distinct = changes(pairs) | changes(xs[order]) | changes(ys[order])
+        wanted = distinct & (np.bincount(pairs)[pairs] >= least_matches)
+        order, pairs = order[wanted], pairs[wanted]
+        ids, sources, xs, ys = ids[order], sources[order], xs[order], ys[order]
+
+        runs = diagonal_runs(pairs, xs, ys, search.window)
+        chains = chained_runs(runs, pairs, xs, ys, search.seed_words, search.gap_cost, search.max_gap)
+        first, last = chains.values[chains.offsets[:-1]], chains.values[chains.offsets[1:] - 1]
+        x, y = (np.maximum(side[first] - search.max_gap, 0) for side in (xs, ys))
+        beyond, owners = search.seed_words + search.max_gap, chains.owners()
+        anchors = xs[chains.values] - x[owners], ys[chains.values] - y[owners]
+        lists = (Ragged(side, chains.offsets).to_lists() for side in anchors)
+        return ids[first], x, xs[last] + beyond, sources[first], y, ys[last] + beyond, *lists
+
+    # A document has at most three matches per seed.
+    apart = matches.where("doc_id != source_doc_id").select("doc_id", "source_doc_id", "position", "source_position")
     schema = "doc_id long, x int, x_end int, source_doc_id long, y int, y_end int, xs array<int>, ys array<int>"
-    return map_batches(pairs, convert, schema)
+    return map_many_groups(apart, "doc_id", convert, schema)
 
 
 def _promising(chains: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:

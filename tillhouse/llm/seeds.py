@@ -4,16 +4,18 @@ There are as many k-mers as words and most occur once, so they travel packed, on
 hashes, and only those that several documents hold become rows.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged, Words, combined, mixed, positions_within, run_heads, window_hashes
-from tillhouse.llm.tasks import map_batches, map_groups
+from tillhouse.llm.arrays import Ragged, Words, changes, combined, mixed, positions_within, run_heads, window_hashes
+from tillhouse.llm.tasks import map_batches, map_groups, supply_package
 from tillhouse.llm.texts import whole_text
 from tillhouse.operators.joins import skew_join
-from tillhouse.operators.ordered import with_preceding
 from tillhouse.storage.scratch import materialize, supersede
 
 _TEXT_BYTES_PER_BUCKET = 4 << 20
@@ -22,10 +24,12 @@ _NOT_FIRST = "doc_id != source_doc_id OR position != source_position"
 _SHARED = (
     "doc_id long, position int, seed long, source_doc_id long, source_position int, crowded boolean, looping boolean"
 )
+_PLACE = "struct<source_doc_id long, source_position int>"
+_LINKED = f"doc_id long, position int, first {_PLACE}, previous {_PLACE}, edge_seed long, slice int, closing boolean"
 
 
 def seed_matches(texts: DataFrame, seed_words: int, loop_words: int) -> DataFrame:
-    """A scratch table of what :func:`matched_with_first` makes of all k-mers that several documents hold.
+    """A scratch table of the k-mers that several documents hold: each later occurrence, with the first as source.
 
     Where text loops, a k-mer comes again within ``loop_words``. Mixing in its distance from the first of these makes
     each turn a seed of its own, so two looping texts match along one diagonal. A turn beyond those of all earlier
@@ -46,23 +50,65 @@ def seed_matches(texts: DataFrame, seed_words: int, loop_words: int) -> DataFram
     return supersede(shared, shared.where("NOT crowded").unionByName(crowded).drop("crowded", "looping"))
 
 
-def matched_with_first(seeds: DataFrame) -> DataFrame:
-    """All occurrences but the first of their seed, each with that one's ``source_doc_id`` and ``source_position``."""
-    return _with_first(seeds).where(_NOT_FIRST)
-
-
 def first_occurrences(seeds: DataFrame) -> DataFrame:
     """Each ``seed`` with the ``source_doc_id`` and ``source_position`` at which it first stands."""
     return seeds.groupBy("seed").agg(F.min(_as_source()).alias("first")).select("seed", "first.*")
 
 
-def matched_with_previous(seeds: DataFrame) -> DataFrame:
-    """Occurrences with the first place of their seed in the nearest earlier document that holds it, if one does."""
-    places = F.min("position").alias("position"), F.collect_list("position").alias("positions")
-    holders = seeds.groupBy("seed", "doc_id").agg(*places)
-    linked = with_preceding(holders, "max", {"previous": _as_source()}, by=["seed"], order=["doc_id"])
-    position = F.explode("positions").alias("position")
-    return linked.where("previous IS NOT NULL").select("doc_id", position, "seed", "previous.*")
+def matched_with_holders(seeds: DataFrame) -> DataFrame:
+    """Occurrences with the first place of their seed in the first and in the nearest earlier document that hold it.
+
+    One sort finds both. It spreads a frequent seed over several slices, each of which is told how those before it end.
+    """
+    supply_package(seeds.sparkSession)
+    ordered = seeds.repartitionByRange("seed", "doc_id").sortWithinPartitions("seed", "doc_id", "position")
+    linked = materialize(ordered.mapInArrow(_linked_in_slice, _LINKED))
+    ends = linked.where("closing").withColumnRenamed("slice", "ended")
+    keys = ["edge_seed", "slice"]
+    continued = linked.select(keys).dropna().distinct().join(ends, "edge_seed").where("ended < slice")
+    carried = continued.groupBy(keys).agg(F.min("first").alias("earliest"), F.max(_as_source()).alias("latest"))
+
+    first = F.coalesce("earliest", "first")
+    previous = F.when(F.col("previous.source_doc_id") < F.col("doc_id"), F.col("previous")).otherwise(F.col("latest"))
+    sources = F.inline(F.array(first, F.when(previous != first, previous)))
+    places = linked.where("NOT closing").join(F.broadcast(carried), keys, "left")
+    return places.select("doc_id", "position", sources).where("source_doc_id < doc_id")
+
+
+def _linked_in_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``_LINKED`` for sorted seeds: those with an earlier holder, and all of the slice's first seed.
+
+    A ``closing`` row adds the last holder of the last seed. Only it and the rows of the first have an ``edge_seed``.
+    """
+
+    def linked(rows: np.ndarray, closing: bool) -> pa.RecordBatch:
+        def place(at: np.ndarray) -> pa.Array:
+            return pa.StructArray.from_arrays([ids[at], positions[at]], ["source_doc_id", "source_position"])
+
+        columns = {
+            "doc_id": ids[rows],
+            "position": positions[rows],
+            "first": place(firsts[rows]),
+            "previous": place(previous[rows]),
+            "edge_seed": pa.array(seeds[rows], mask=None if closing else seeds[rows] != opening),
+            "slice": np.full(len(rows), TaskContext.get().partitionId(), np.int32),
+            "closing": np.full(len(rows), closing),
+        }
+        return pa.record_batch(columns)
+
+    held = None
+    for batch in batches:
+        if held is None:
+            held, opening = pa.table(batch[:0]), batch["seed"][0].as_py()
+        table = pa.concat_tables([held, pa.table(batch)])
+        ids, positions, seeds = (table[name].to_numpy() for name in ("doc_id", "position", "seed"))
+        firsts, holders = run_heads(changes(seeds)), run_heads(changes(seeds) | changes(ids))
+        previous = holders[np.maximum(holders - 1, firsts)]
+        wanted = np.flatnonzero((holders > firsts) | (seeds == opening))
+        yield linked(wanted[wanted >= len(held)], closing=False)
+        held = table.take([firsts[-1], previous[-1], holders[-1]])
+    if held is not None:
+        yield linked(holders[-1:], closing=True)
 
 
 def _with_first(seeds: DataFrame) -> DataFrame:
@@ -82,9 +128,9 @@ def _routed(ids: np.ndarray, hashes: Ragged, loop_words: int) -> tuple[np.ndarra
     kmers, owners = np.zeros(len(hashes.values), _KMER), hashes.owners()
     kmers["hash"], kmers["doc_id"], kmers["position"] = hashes.values, ids[owners], positions_within(hashes.lengths)
     order = np.argsort(hashes.values, kind="stable")
-    fresh, positions = _changes(hashes.values[order]), kmers["position"][order]
-    begins_loop = fresh | _changes(owners[order]) | (np.diff(positions, prepend=0) >= loop_words)
-    crowded = _in_any(fresh, ~fresh & _changes(kmers["doc_id"][order]))
+    fresh, positions = changes(hashes.values[order]), kmers["position"][order]
+    begins_loop = fresh | changes(owners[order]) | (np.diff(positions, prepend=0) >= loop_words)
+    crowded = _in_any(fresh, ~fresh & changes(kmers["doc_id"][order]))
     kmers["turn"][order], kmers["crowded"][order] = positions - positions[run_heads(begins_loop)], crowded
     routes, spread = hashes.values.copy(), order[crowded & ~fresh]
     routes[spread] = mixed(kmers["doc_id"][spread].view(np.uint64))
@@ -94,7 +140,7 @@ def _routed(ids: np.ndarray, hashes: Ragged, loop_words: int) -> tuple[np.ndarra
 def _packed(kmers: np.ndarray, buckets: np.ndarray) -> tuple[list, list]:
     """Each bucket and its k-mers, with all first bytes before all second bytes and so on, which compresses better."""
     order = np.argsort(buckets, kind="stable")
-    starts = np.flatnonzero(_changes(buckets[order]))
+    starts = np.flatnonzero(changes(buckets[order]))
     content = kmers.view(np.uint8).reshape(-1, _KMER.itemsize).take(order, axis=0)
     return buckets[order[starts]].tolist(), [part.T.tobytes() for part in np.split(content, starts)[1:]]
 
@@ -104,9 +150,9 @@ def _shared_in_bucket(bucket: pa.Table) -> tuple:
     parts = [np.frombuffer(part, np.uint8).reshape(_KMER.itemsize, -1).T for part in bucket["kmers"].to_pylist()]
     kmers = np.ascontiguousarray(np.concatenate(parts)).view(_KMER).ravel()
     order = np.argsort(kmers["hash"])
-    fresh = _changes(kmers["hash"][order])
+    fresh = changes(kmers["hash"][order])
     kmers["crowded"][order] = crowded = _in_any(fresh, kmers["crowded"][order])
-    kmers = kmers.take(order[crowded | _in_any(fresh, ~fresh & _changes(kmers["doc_id"][order]))])
+    kmers = kmers.take(order[crowded | _in_any(fresh, ~fresh & changes(kmers["doc_id"][order]))])
     kmers = kmers.take(np.lexsort((kmers["position"], kmers["doc_id"])))
 
     ids, positions, seeds = kmers["doc_id"], kmers["position"], combined(kmers["turn"], kmers["hash"]).view(np.int64)
@@ -117,13 +163,6 @@ def _shared_in_bucket(bucket: pa.Table) -> tuple:
     return tuple(column[wanted] for column in (ids, positions, seeds, source_ids, source_positions, crowded, looping))
 
 
-def _changes(values: np.ndarray) -> np.ndarray:
-    """Which values are the first or differ from the one before."""
-    changes = np.ones(len(values), bool)
-    changes[1:] = values[1:] != values[:-1]
-    return changes
-
-
 def _in_any(begins: np.ndarray, marks: np.ndarray) -> np.ndarray:
     """For each place, whether any place of its run is marked."""
     return np.logical_or.reduceat(marks, np.flatnonzero(begins))[np.cumsum(begins) - 1]

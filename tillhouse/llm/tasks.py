@@ -90,11 +90,35 @@ def map_groups(rows: DataFrame, keys: Sequence[str], convert: Callable[[pa.Table
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(list(convert(group)), schema=layout), schema)
 
 
+def map_many_groups(rows: DataFrame, key: str, convert: Callable[[pa.Table], Sequence], schema: str) -> DataFrame:
+    """Like :func:`map_groups` for small groups by a number that is never null: each call gets many, all whole."""
+    layout = _prepare(rows, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in _whole_groups(batches, key):
+            yield pa.record_batch(list(convert(groups)), schema=layout)
+        release_memory()
+
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+
+
 def as_columns(rows: Iterable[Sequence], width: int) -> list[list]:
     """Rows of ``width`` values as that many columns."""
     return [list(column) for column in zip(*rows)] or [[]] * width
 
 
+def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        if last_group := int(np.searchsorted(keys, keys[-1])):
+            yield pa.Table.from_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
     supply_package(rows.sparkSession)
     large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
