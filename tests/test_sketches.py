@@ -1,12 +1,14 @@
 """Estimates stay within their stated error of the exact answer."""
 
+import re
 from datetime import timedelta
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_folder, fetch, tuples
+from tests.support import data_folder, executed_plan, fetch, tuples
 from tillhouse.analytics import queries, sketches
 from tillhouse.defaults import AS_OF
 
@@ -151,3 +153,10 @@ def test_a_crowd_is_estimated_as_well_as_a_handful(crowd):
     ]
     active = tuples(sketches.active_customers(crowd, AS_OF, days=20, window_days=6), "order_rows", "approx_customers")
     assert active == [(28_000, pytest.approx(22_000, rel=0.03))] * 20
+
+
+def test_all_stores_are_paired_without_broadcasting_their_sketches(spark):
+    sales = spark.range(40 * 50).selectExpr("id div 50 AS store_id", "id div 50 + id % 50 AS customer_id")
+    overlap = sketches.store_overlap(sales)
+    assert tuples(overlap) == [(a, b, 50 + b - a, 50 - b + a) for a, b in combinations(range(40), 2)]
+    assert not re.search(r"Broadcast\w+Join .*Inner", executed_plan(overlap))

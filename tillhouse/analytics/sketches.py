@@ -25,6 +25,9 @@ QUANTILE_ACCURACY = 2000
 # Every reading task sends a sketch per store. This many tasks share the merging of one store's sketches.
 _MERGE_LANES = 128
 
+# Stores are paired block by block, so a sketch is sent once for this many of its pairs.
+_STORES_PER_BLOCK = 16
+
 
 def buyer_sketches(sales: DataFrame) -> DataFrame:
     """The number of order rows and a HyperLogLog sketch of the ``buyers`` for each store and month."""
@@ -161,9 +164,14 @@ def store_overlap(sales: DataFrame) -> DataFrame:
         .agg(F.theta_union_agg("customers", THETA_BITS).alias("customers"))
     )
     stores = with_rank(sketches, "place", order=["store_id"])
-    earlier_places = F.explode(F.sequence(F.lit(1), F.col("place") - 1))
-    seconds = over_all_cores(stores.where(F.col("place") > 1), "place").withColumn("place", earlier_places)
-    pairs = stores.toDF("store_a", "of_a", "place").join(seconds.toDF("store_b", "of_b", "place"), "place")
+    stores = stores.select("store_id", "customers", F.expr(f"(place - 1) div {_STORES_PER_BLOCK}"))
+    last_block = F.lit((stores.count() - 1) // _STORES_PER_BLOCK)
+    firsts = stores.toDF("store_a", "of_a", "row").withColumn("column", F.explode(F.sequence("row", last_block)))
+    seconds = stores.toDF("store_b", "of_b", "column").withColumn("row", F.explode(F.sequence(F.lit(0), "column")))
+    tile = ["row", "column"]
+    # The planner sees neither the size of a sketch nor its copies, and would broadcast them all without the hint.
+    tiles = over_all_cores(firsts, *tile).hint("merge").join(over_all_cores(seconds, *tile), tile)
+    pairs = tiles.where(F.col("store_a") < F.col("store_b"))
     estimated = pairs.select(
         "store_a",
         "store_b",
