@@ -1,5 +1,6 @@
 """Learned estimates: the right rows, no knowledge of the future, and better than naive rules on held-out data."""
 
+import re
 from collections.abc import Callable
 from functools import cache
 from pathlib import Path
@@ -9,8 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_statement, connect, data_folder, fetch, tuples
+from tests.support import assert_matches_statement, connect, data_folder, executed_plan, fetch, frame, tuples
 from tillhouse.learning import queries
+from tillhouse.learning.offers import recommend
+from tillhouse.operators import frames
 from tillhouse.storage.scratch import materialize
 
 PURCHASES = """
@@ -253,3 +256,14 @@ def test_offers_ignore_what_was_bought_after_the_cutoff(answer, sample, tmp_path
     earlier = without_later_rows(sample, "2025-01-01", tmp_path)
     offers = queries.product_recommendations
     assert tuples(answer(offers, earlier)) == tuples(answer(offers, sample))
+
+
+def test_offers_are_scored_in_as_many_tasks_as_their_candidates_need(spark, monkeypatch):
+    monkeypatch.setattr(frames, "_ROWS_PER_TASK", 10, raising=False)
+    lines = frame(spark, "order_id long, product_id long, quantity int", [(key, key % 3, 1) for key in range(30)])
+    placed = [(key, key, 1, "2024-01-01") for key in range(30)]
+    orders = frame(spark, "order_id long, customer_id long, store_id long, order_timestamp timestamp_ntz", placed)
+    offers = recommend(lines, orders, queries.HALF_YEAR_AGO, offers=2)
+    expected = [(key, *offer) for key in range(30) for offer in enumerate(sorted({0, 1, 2} - {key % 3}), start=1)]
+    assert tuples(offers) == expected
+    assert re.search(r"hashpartitioning\(customer_id.*, 18\)", executed_plan(offers))

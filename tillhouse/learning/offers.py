@@ -2,15 +2,15 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import order_baskets
 from tillhouse.functions.money import or_zero
 from tillhouse.models.sales import sold_lines
 from tillhouse.operators.baskets import Baskets
-from tillhouse.operators.frames import numbered_copies, stack
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.frames import in_bounded_tasks, numbered_copies, stack
+from tillhouse.operators.joins import in_hot_group, skew_join
 from tillhouse.operators.ordered import with_rank
 from tillhouse.storage.scratch import materialize
 
@@ -34,35 +34,48 @@ def recommend(lines: DataFrame, orders: DataFrame, cutoff: date, offers: int = 1
     """
     sold = sold_lines(lines.where(F.col("quantity") > 0), orders, last=cutoff - timedelta(days=1))
     purchases = materialize(sold.select("customer_id", "order_id", "product_id", "quantity").dropna())
-    owned = materialize(purchases.select("customer_id", "product_id").distinct())
+    pair = ["customer_id", "product_id"]
+    owned = materialize(purchases.select(pair).distinct())
     shoppers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("products")))
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     popular = materialize(with_rank(buyers, "place", order=[F.desc("buyers"), "product_id"]))
 
-    by_rule = skew_join(owned, _rules(order_baskets(purchases)), "product_id").select(
-        "customer_id", F.col("suggests").alias("product_id"), "uplift"
+    suggested = popular.select(F.col("product_id").alias("suggests"), "buyers")
+    rules = materialize(skew_join(_rules(order_baskets(purchases)), suggested, "suggests"))
+    by_rule = skew_join(owned, rules, "product_id").select(
+        "customer_id", F.col("suggests").alias("product_id"), "buyers", "uplift"
     )
     # This many places of the popularity list are sure to hold enough products that the customer has not bought.
     leading_places = numbered_copies(shoppers, F.col("products") + offers, "place")
-    by_popularity = skew_join(leading_places, popular, "place").select("customer_id", "product_id")
+    places = _total(shoppers, F.col("products") + offers)
+    by_popularity = skew_join(leading_places, popular, "place").select(*pair, "buyers")
+
+    # Hardly any reasons share a candidate where they arise, so they are added up only after the shuffle. That keeps
+    # a customer's candidates in one task, unless they are very many.
+    reasons = stack([by_rule, by_popularity, owned.withColumn("owned", F.lit(True))])
+    reasons = reasons.withColumn("lane", F.when(in_hot_group(owned, "customer_id"), F.col("product_id")))
+    applied_rules = _total(skew_join(rules.select("product_id"), popular, "product_id"), F.col("buyers"))
     candidates = (
-        stack([by_rule, by_popularity, owned.withColumn("owned", F.lit(True))])
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("uplift").alias("uplift"), F.max("owned").alias("owned"))
+        in_bounded_tasks(reasons, applied_rules + 2 * places, "customer_id", "lane")
+        .groupBy(*pair, "lane")
+        .agg(F.max("buyers").alias("buyers"), F.sum("uplift").alias("uplift"), F.max("owned").alias("owned"))
         .where(F.isnull("owned"))
     )
-    score = F.col("buyers") / shoppers.agg(F.count("*")).scalar() + _RULE_WEIGHT * or_zero("uplift")
+    score = F.col("buyers") / shoppers.count() + _RULE_WEIGHT * or_zero("uplift")
     # Spark applies the limit on this rank before the shuffle too, so the walk-in account is no hot group.
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
     return (
-        skew_join(candidates, popular, "product_id")
-        .withColumn("score", score)
+        candidates.withColumn("score", score)
         .withColumn("offer_rank", place)
         .where(F.col("offer_rank") <= offers)
         .select("customer_id", F.col("offer_rank").cast("long"), "product_id")
     )
 
 
+def _total(rows: DataFrame, count: Column) -> int:
+    return rows.agg(F.sum(count)).first()[0] or 0
+
+
 def _rules(baskets: Baskets) -> DataFrame:
     """How much likelier a basket with ``product_id`` is than any basket to hold what it ``suggests``.
 

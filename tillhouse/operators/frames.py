@@ -11,6 +11,9 @@ Names = str | Sequence[str]
 # The most rows that one row turns into within a single task.
 _COPIES_PER_ROW = 10_000
 
+# A hash table or sort of this many narrow rows takes about 100 MB.
+_ROWS_PER_TASK = 1_000_000
+
 
 def as_list(names: Names) -> list[str]:
     """One column name or several, as a list."""
@@ -42,6 +45,15 @@ def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def in_bounded_tasks(rows: DataFrame, work: int, *keys: str, per_task: int | None = None) -> DataFrame:
+    """Spread rows by their keys over as many tasks as it takes to hold ``work`` rows, and at least over all cores.
+
+    Adaptive execution goes by compressed bytes, which say little about narrow rows or those about to be multiplied.
+    """
+    tasks = -(-work // (per_task or _ROWS_PER_TASK))
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def numbered_copies(rows: DataFrame, count: Column, name: str) -> DataFrame:
     """Each row ``count`` times, at least once, numbered from 1 in column ``name``. Many tasks share a large count."""
     last, start = F.greatest(count, F.lit(1)), F.col("_start")

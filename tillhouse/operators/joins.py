@@ -32,6 +32,13 @@ def hot_values(table: DataFrame, key: str, most: int = 100) -> HotValues:
     return {value: min(math.ceil(count / _SAMPLE_FRACTION / _ROWS_PER_SALT), _MOST_SALTS) for value, count in hottest}
 
 
+def in_hot_group(table: DataFrame, keys: Names, most: int = 1_000) -> Column:
+    """Whether a row's keys are among the :func:`hot_values` of a stored ``table``. It is never null."""
+    group = F.xxhash64(F.lit(0), *as_list(keys))
+    hot = hot_values(table.select(group.alias("group")), "group", most)
+    return group.isin(list(hot)) if hot else F.lit(False)
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
