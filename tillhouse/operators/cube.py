@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import in_bounded_tasks
+
 
 def cube_distinct(rows: DataFrame, dimensions: Sequence[str], column: str, name: str) -> DataFrame:
     """Rows whose ``name`` adds up, per ``grouping_level`` and cell, to the distinct non-null values of ``column``.
@@ -13,8 +15,11 @@ def cube_distinct(rows: DataFrame, dimensions: Sequence[str], column: str, name:
     per level. Here the cells of each value are brought together once. A value with a single cell, as most orders
     are, is simply counted there and the counts rolled up; the others are spread over the levels and deduplicated
     where they already lie, with no further shuffle. A hot value has at most one row per cell.
+
+    ``rows`` is counted first, so that a task gets no more values than it can hold at every level.
     """
     cells = rows.dropna(subset=column).select(column, *dimensions).distinct()
+    cells = in_bounded_tasks(cells, rows.count() * 2 ** len(dimensions), column)
     counted = cells.withColumn("_cells", F.count("*").over(Window.partitionBy(column)))
     cell = ["grouping_level", *dimensions]
 
