@@ -8,8 +8,10 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import raw, stopped_before_publishing, tuples, write_tables
+from tests.support import executed_plan, raw, stopped_before_publishing, tuples, write_tables
 from tillhouse import FolderSource, Warehouse
+from tillhouse.models.staging import FACT_SALES
+from tillhouse.operators import joins
 from tillhouse.plans import sales_lines
 from tillhouse.plans.conform import load_conformed_star
 from tillhouse.plans.erasure import erase_inactive_customers
@@ -59,6 +61,22 @@ def test_order_amounts_are_shared_out_to_the_cent_or_not_published(spark, wareho
     assert spark.table("dwh.fact_sales_lines").count() == len(shares)
 
 
+def test_lines_are_shuffled_once_and_large_orders_get_the_same_shares_in_slices(scattered, monkeypatch):
+    orders = raw(scattered, ORDERS, *({"order_id": key, "total_order_amount": "10.01"} for key in range(4)))
+    line = {"quantity": 1, "discount_amount": 0}
+    owners = enumerate([0] * 30 + [1, 1, 2] + [9, None] * 6)
+    rows = (line | {"order_item_id": key, "order_id": order, "unit_price": key % 4} for key, order in owners)
+    inputs = raw(scattered, ORDER_ITEMS, *rows), FACT_SALES.stage(orders)
+    whole = sales_lines.allocate(*inputs)
+    assert executed_plan(whole).count("Exchange hashpartitioning") == 2
+
+    monkeypatch.setattr(joins, "_SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "_HOT_ROWS", 5)
+    in_slices = sales_lines.allocate(*inputs)
+    assert "_slice" in executed_plan(in_slices)
+    assert tuples(in_slices) == tuples(whole) and len(tuples(whole)) == 34
+
+
 def stored_text(warehouse):
     files = Path(urlparse(warehouse.location).path).rglob("part-*.parquet")
     return str([pq.ParquetFile(file).read().to_pylist() for file in files])

@@ -4,7 +4,7 @@ An order's amount often differs from the sum of its lines by a fee or by roundin
 and finance reports add up to the same total.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import AUDIT_SCHEMA
@@ -12,7 +12,7 @@ from tillhouse.functions.money import MONEY, cents, line_net, or_zero, prorated
 from tillhouse.models.sales import orphaned_lines
 from tillhouse.models.staging import FACT_SALES
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import in_hot_group, skew_join
 from tillhouse.operators.ordered import with_preceding
 from tillhouse.quality.data_tests import FailedCheckError, reconcile_sales_total
 from tillhouse.session import side_by_side
@@ -28,23 +28,45 @@ def allocate(lines: DataFrame, sales: DataFrame) -> DataFrame:
     """One row per line of a known order with its ``allocated_amount``, and one for each order without lines.
 
     Lines weigh by their absolute net value, or equally if none has any. The running total is rounded instead of each
-    share, so the shares add up to the order's amount exactly. Both inputs are current rows.
+    share, so the shares add up to the order's amount exactly. Both inputs are current rows, and should be stored.
     """
     weighted = lines.withColumns({"net_amount": line_net().cast(MONEY), "weight": or_zero(cents(F.abs(line_net())))})
-    totals = weighted.groupBy("order_id").agg(F.sum("weight").alias("order_weight"), F.count("*").alias("order_lines"))
-    orders = sales.drop("source_system").join(totals, "order_id", "left")
-    before = {"weight_before": F.col("weight"), "lines_before": F.lit(1)}
     needed = weighted.select("order_id", "order_item_id", "product_id", "quantity", "net_amount", "weight")
-    running = with_preceding(needed, "sum", before, by=["order_id"], order=["order_item_id"])
+    needed, orders = needed.dropna(subset="order_id"), sales.drop("source_system")
+    large = in_hot_group(needed, "order_id")
+    running = [
+        _weighed_whole(needed.where(~large), orders.where(~large)),
+        _weighed_in_slices(needed.where(large), orders.where(large)),
+    ]
 
     amount, by_value = F.col("total_order_amount"), F.col("order_weight") > 0
     start = F.when(by_value, F.col("weight_before")).otherwise(F.col("lines_before"))
     end = start + F.when(by_value, F.col("weight")).otherwise(1)
     whole = F.when(by_value, F.col("order_weight")).otherwise(F.col("order_lines"))
     own = prorated(amount, end, whole) - prorated(amount, start, whole)
-    shared = skew_join(running, orders, "order_id").withColumn("allocated_amount", own.cast(MONEY))
-    unlined = orders.where(F.isnull("order_lines")).withColumn("allocated_amount", amount.cast(MONEY))
-    return stack([shared, unlined]).select(_COLUMNS.split())
+    return stack(running).withColumn("allocated_amount", own.cast(MONEY)).select(_COLUMNS.split())
+
+
+def _weighed_whole(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders with their lines, if any, and the weight and number of all and of the earlier ones, in one shuffle."""
+    along = Window.partitionBy("order_id").orderBy("order_item_id")
+    whole, before = (along.rowsBetween(Window.unboundedPreceding, end) for end in (Window.unboundedFollowing, -1))
+    return orders.join(lines, "order_id", "left").withColumns(
+        {
+            "order_weight": F.sum("weight").over(whole),
+            "order_lines": F.count("*").over(whole),
+            "weight_before": or_zero(F.sum("weight").over(before)),
+            "lines_before": F.count("*").over(before),
+        }
+    )
+
+
+def _weighed_in_slices(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The same for orders with too many lines for one task."""
+    totals = lines.groupBy("order_id").agg(F.sum("weight").alias("order_weight"), F.count("*").alias("order_lines"))
+    before = {"weight_before": F.col("weight"), "lines_before": F.lit(1)}
+    running = with_preceding(lines, "sum", before, by=["order_id"], order=["order_item_id"])
+    return skew_join(running, orders.join(totals, "order_id"), "order_id")
 
 
 @scratch_scope()
@@ -60,6 +82,9 @@ def build_sales_lines(source: RawSource, warehouse: Warehouse) -> DataFrame:
     stored = fact.read(version=staged).select(F.col("allocated_amount").alias("total_order_amount"))
     if totals := reconcile_sales_total(stored, sales, strict=True).offenders.first():
         raise FailedCheckError(f"{fact.name} adds up to {totals.fact_amount}, but the orders to {totals.raw_amount}")
-    warehouse.table("fact_sales_lines_rejects", AUDIT_SCHEMA).replace(orphaned_lines(lines, sales))
+    # Few order ids are unknown as a rule. Once they are stored, Spark sees that and leaves the lines where they are.
+    reasons = materialize(orphaned_lines(lines.select("order_id").distinct(), sales))
+    rejects = skew_join(lines, reasons, "order_id", null_safe=True)
+    warehouse.table("fact_sales_lines_rejects", AUDIT_SCHEMA).replace(rejects)
     fact.publish(staged)
     return fact.read()
