@@ -1,6 +1,7 @@
 """Basket counting, components and PageRank against brute force, whichever baskets count as wide."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -8,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_folder, fetch, frame, tuples
+from tests.support import data_folder, executed_plan, fetch, frame, tuples
 from tillhouse.analytics.queries import product_copurchase_rank
+from tillhouse.operators import centrality
 from tillhouse.operators.baskets import Baskets, frequent_sets
 from tillhouse.operators.centrality import BasketGraph, pagerank
 from tillhouse.operators.components import connected_components
@@ -53,6 +55,19 @@ def test_pagerank_solves_its_equations(spark, narrow_limit):
     assert_is_pagerank(tuples(pagerank(graph)), BASKETS)
 
 
+def test_values_flow_along_the_split_lists_of_hubs_without_moving_the_links(scattered, monkeypatch):
+    monkeypatch.setattr(centrality, "_LINKS_PER_LIST", 4)
+    graph = BasketGraph(Baskets.of(members_of(scattered, BASKETS)))
+    expected = Counter()
+    for basket in BASKETS:
+        expected += {item: sum(other + 1 for other in basket if other != item) for item in basket}
+    with graph.links_in_place():
+        inflows = graph.inflows(scattered.range(50).selectExpr("id AS item", "id + 1 AS value"))
+        above_links, cached, _ = executed_plan(inflows).partition("InMemoryTableScan")
+        assert cached and not re.search("Exchange|Sort", above_links)
+        assert tuples(inflows.groupBy("item").sum("inflow")) == sorted(expected.items())
+
+
 def test_copurchase_rank_of_the_sample_tables(spark):
     folder = data_folder("sf0.001")
     bought = fetch(folder, "SELECT DISTINCT order_id, product_id FROM order_items WHERE quantity > 0").dropna()

@@ -1,13 +1,24 @@
 """Weighted PageRank on the graph in which two items are linked once for every basket that holds both."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cached_property
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets, join_in_blocks
-from tillhouse.operators.frames import both_ways, stack
+from tillhouse.operators.frames import both_ways, in_bounded_tasks, stack
 from tillhouse.operators.joins import skew_join
 from tillhouse.storage.scratch import materialize, supersede
 
+# An item with more links than this is a hub, and has several lists of about that length.
+_LINKS_PER_LIST = 1_000
+
+# A task streams through its links and holds only one sum for each item that they reach.
+_LINKS_PER_TASK = 20_000_000
+
 
 class BasketGraph:
     """Narrow baskets become weighted edges. A wide basket stays a list of members that all pass to each other."""
@@ -24,16 +35,47 @@ class BasketGraph:
         totals = [F.sum(name).alias(name) for name in ("neighbours", "strength")]
         return stack(parts).groupBy("item").agg(*totals)
 
+    @contextmanager
+    def links_in_place(self) -> Iterator[None]:
+        """Keep the links on the executors' disks, so that calls of :meth:`inflows` shuffle only values and sums."""
+        lists = self._lists.persist(StorageLevel.DISK_ONLY)
+        try:
+            lists.count()
+            yield
+        finally:
+            lists.unpersist()
+
     def inflows(self, values: DataFrame) -> DataFrame:
         """Rows of ``item`` and ``inflow`` that add up, per item, to the weighted sum of its neighbours' ``value``."""
-        sent = skew_join(self._edges.select(both_ways("item", "target"), "baskets"), values, "item")
-        parts = [sent.select(F.col("target").alias("item"), (F.col("baskets") * F.col("value")).alias("inflow"))]
+        offered = self._with_parts(values).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        met = self._lists.join(offered.hint("shuffle_hash"), ["item", "part"])
+        sent = met.select("value", "weights", F.posexplode("targets").alias("place", "item"))
+        parts = [sent.select("item", (F.get("weights", "place") * F.col("value")).alias("inflow"))]
         if self._wide is not None:
             members = skew_join(self._wide, values, "item")
             pooled = skew_join(members, members.groupBy("basket").agg(F.sum("value").alias("pool")), "basket")
             parts.append(pooled.select("item", (F.col("pool") - F.col("value")).alias("inflow")))
         return stack(parts)
 
+    @cached_property
+    def _hubs(self) -> DataFrame:
+        parts = F.ceil(F.count("*") / _LINKS_PER_LIST).alias("parts")
+        return materialize(self._edges.select(_either_end()).groupBy("item").agg(parts).where(F.col("parts") > 1))
+
+    @cached_property
+    def _lists(self) -> DataFrame:
+        """The ``targets`` and ``weights`` of the links of each ``item``, one row for each ``part`` of them."""
+        count, key = 2 * self._edges.count(), ["item", "part"]
+        links = self._with_parts(self._edges.select(both_ways("item", "target"), "baskets"))
+        links = links.select("item", F.pmod(F.xxhash64("target"), "parts").alias("part"), "target", "baskets")
+        listed = F.collect_list(F.struct("target", "baskets")).alias("links")
+        lists = in_bounded_tasks(links, count, *key).groupBy(key).agg(listed)
+        stored = materialize(lists.selectExpr(*key, "links.target AS targets", "links.baskets AS weights"))
+        return in_bounded_tasks(stored, count, *key, per_task=_LINKS_PER_TASK)
+
+    def _with_parts(self, rows: DataFrame) -> DataFrame:
+        return skew_join(rows, self._hubs, "item", "left").fillna(1, "parts")
+
     def _wide_neighbours(self) -> DataFrame:
         """Rows that add up, per ``item``, to the ``neighbours`` that it has through wide baskets alone.
 
@@ -95,32 +137,33 @@ def pagerank(graph: BasketGraph, damping: float = 0.85, tolerance: float = 1e-8,
             "direction_image": F.lit(0.0),
         }
     )
-    kept = [F.max(name).alias(name) for name in state.columns if name != "item"]
     measures = [
         F.sum(residual * scaled).alias("norm"),
         F.sum(image * scaled).alias("curve"),
         F.max(F.abs(residual)).alias("worst"),
     ]
     last_norm = step = None
-    for _ in range(max_steps):
-        inflows = graph.inflows(state.select("item", scaled.alias("value")))
-        sums = Observation()
-        summed = stack([state, inflows]).groupBy("item").agg(*kept, F.sum("inflow").alias("inflow"))
-        stored = state = supersede(stored, summed.observe(sums, *measures))
-        norm, curve, worst = sums.get["norm"], sums.get["curve"], sums.get["worst"]
-        if worst <= tolerance * teleport:
-            return state.select(*nodes.columns, (F.col("x") * strength).alias("score"))
-
-        momentum = norm / last_norm if last_norm else 0.0
-        step = norm / (curve - momentum * norm / step) if last_norm else norm / curve
-        last_norm = norm
-        direction = scaled + momentum * F.col("direction")
-        direction_image = image + momentum * F.col("direction_image")
-        state = state.select(
-            *nodes.columns,
-            (F.col("x") + step * direction).alias("x"),
-            (residual - step * direction_image).alias("residual"),
-            direction.alias("direction"),
-            direction_image.alias("direction_image"),
-        )
+    with graph.links_in_place():
+        for _ in range(max_steps):
+            inflows = graph.inflows(state.select("item", scaled.alias("value")))
+            sums = Observation()
+            totals = inflows.groupBy("item").agg(F.sum("inflow").alias("inflow"))
+            summed = state.join(totals.hint("shuffle_hash"), "item")
+            stored = state = supersede(stored, summed.observe(sums, *measures))
+            norm, curve, worst = sums.get["norm"], sums.get["curve"], sums.get["worst"]
+            if worst <= tolerance * teleport:
+                return state.select(*nodes.columns, (F.col("x") * strength).alias("score"))
+
+            momentum = norm / last_norm if last_norm else 0.0
+            step = norm / (curve - momentum * norm / step) if last_norm else norm / curve
+            last_norm = norm
+            direction = scaled + momentum * F.col("direction")
+            direction_image = image + momentum * F.col("direction_image")
+            state = state.select(
+                *nodes.columns,
+                (F.col("x") + step * direction).alias("x"),
+                (residual - step * direction_image).alias("residual"),
+                direction.alias("direction"),
+                direction_image.alias("direction_image"),
+            )
     raise ArithmeticError(f"PageRank did not reach a relative error of {tolerance} in {max_steps} steps")
