@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
+from tillhouse.operators import joins, ordered
 from tillhouse.operators.ordered import SLICE, asof_join, sliced, with_preceding, with_rank
 from tillhouse.operators.scoring import Measure, with_scores
 
@@ -83,3 +84,22 @@ def test_best_high_counts_down_from_the_number_of_buckets(spark):
     rows = frame(spark, "id long, spend long", [(1, 30), (2, 20), (3, 10)])
     scored = with_scores(rows, "id", {"score": Measure("spend")}, best_high=True)
     assert tuples(scored, "id", "score") == [(1, 5), (2, 4), (3, 3)]
+
+
+def test_asof_join_cuts_only_hot_groups_into_slices(scattered, monkeypatch):
+    monkeypatch.setattr(joins, "_SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "_HOT_ROWS", 50)
+    cut = []
+    monkeypatch.setattr(ordered, "sliced", lambda rows, order: cut.extend(tuples(rows, "shelf")) or sliced(rows, order))
+    sales = [(key, key % 3 if key < 30 else 0, key) for key in range(100)]
+    counts = [(shelf + at, shelf, at) for shelf in range(3) for at in (0, 20)]
+    found = asof_join(
+        frame(scattered, "sale int, shelf long, sold_at long", sales),
+        frame(scattered, "count long, shelf long, counted_at int", counts),
+        by=["shelf"],
+        row_order=("sold_at", "sale"),
+        event_order=("counted_at", "count"),
+    )
+    assert tuples(found) == [(key, shelf, at, 20 * (at >= 20), shelf + 20 * (at >= 20)) for key, shelf, at in sales]
+    assert [kind for _, kind in found.dtypes] == ["int", "bigint", "bigint", "int", "bigint"]
+    assert set(cut) == {(0,)}

@@ -43,9 +43,11 @@ def lost_sales(readings: DataFrame, lines: DataFrame, orders: DataFrame, product
     fetch there, make ``lost_revenue``.
     """
     readings = materialize(complete_readings(readings, as_of))
-    sold = materialize(_with_category(_shelf_months(lines, orders, readings, as_of), products))
+    sold = materialize(_shelf_sales(lines, orders, readings, as_of))
+    by_aisle = _with_category(sold, products).groupBy("store_id", *_SEASON)
+    aisle_sales = materialize(by_aisle.agg(*_sums("units", "sold_anyway")))
     first_read = materialize(_with_category(_first_readings(readings), products))
-    season = materialize(_season(stack([sold, first_read]), as_of))
+    season = materialize(_season(stack([aisle_sales, first_read]), as_of))
 
     pieces = _days_out_by_month(stockout_spells(readings, as_of), as_of)
     outages = _with_season(_with_category(pieces, products), season)
@@ -56,26 +58,30 @@ def lost_sales(readings: DataFrame, lines: DataFrame, orders: DataFrame, product
     missed = outages.join(_shelf_habits(sold, outages, watched), SHELF).withColumns(
         {"expected": expected, "variance": expected * F.col("dispersion"), "worth": expected * F.col("price")}
     )
-    aisle_months = stack([sold, missed]).groupBy("store_id", *_SEASON).agg(*_sums(*_FIGURES))
+    aisle_months = stack([aisle_sales, missed]).groupBy("store_id", *_SEASON).agg(*_sums(*_FIGURES))
     return _per_store(_with_shortfall(_aisles(_with_season(aisle_months, season))))
 
 
-def _shelf_months(lines: DataFrame, orders: DataFrame, readings: DataFrame, last: date) -> DataFrame:
-    """What each shelf sold per month, and how much of it while its last reading showed stock or none."""
+def _shelf_sales(lines: DataFrame, orders: DataFrame, readings: DataFrame, last: date) -> DataFrame:
+    """Each sale with its shelf and month, and its units by whether the last reading showed stock or none.
+
+    The sales of a shelf come out side by side, so they are compact when stored and add up where they lie.
+    """
     quantity, level = F.col("quantity"), F.col("stock_level")
     priced = lines.select("order_item_id", "order_id", "product_id", quantity, line_net().alias("net"))
     return (
         with_stock_at_sale(priced.where(quantity > 0), orders, readings)
         .dropna(subset=SHELF)
         .where(day_of("order_timestamp") <= last)
-        .groupBy(*SHELF, month_of("order_timestamp").alias("month"))
-        .agg(
-            F.sum(quantity).alias("units"),
-            F.sum(F.pow(quantity, 2)).alias("squared_units"),
-            F.sum(F.when(level > 0, quantity)).alias("units_in_stock"),
-            F.sum(F.when(level <= 0, quantity)).alias("sold_anyway"),
-            F.sum(F.when(F.isnotnull("net"), quantity)).alias("priced_units"),
-            F.sum("net").alias("revenue"),
+        .select(
+            *SHELF,
+            month_of("order_timestamp").alias("month"),
+            quantity.alias("units"),
+            F.pow(quantity, 2).alias("squared_units"),
+            F.when(level > 0, quantity).alias("units_in_stock"),
+            F.when(level <= 0, quantity).alias("sold_anyway"),
+            F.when(F.isnotnull("net"), quantity).alias("priced_units"),
+            F.col("net").alias("revenue"),
         )
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import in_hot_group
 from tillhouse.storage.scratch import materialize
 
 SLICE = "_slice"
@@ -114,22 +115,28 @@ def asof_join(
 
     ``row_order`` and ``event_order`` each name a time and an id; of simultaneous events the greatest id wins. Null
     keys and times match nothing. Both sides are merged into one timeline, so rows are never paired with events and
-    the work stays proportional to the input however many of both a group has.
+    the work stays proportional to the input however many of both a group has. Only hot groups are cut into slices;
+    all others are shuffled once.
     """
-    carried = [*event_order, *(name for name in events.columns if name not in (*by, *event_order))]
+    values = [name for name in events.columns if name not in (*by, *event_order)]
 
-    def placed(order: tuple[str, str], turn: int) -> list[Column]:
-        return [F.col(order[0]).alias("_time"), F.lit(turn).alias("_turn"), F.col(order[1]).alias("_id")]
+    def placed(side: DataFrame, order: tuple[str, str], turn: int) -> DataFrame:
+        others = (name for name in side.columns if name in by or name not in order)
+        time, number = map(F.col, order)
+        return side.select(*others, time.alias("_time"), F.lit(turn).alias("_turn"), number.alias("_id"))
+
+    def restored(side: DataFrame, order: tuple[str, str]) -> dict[str, Column]:
+        names = zip(order, ("_time", "_id"), strict=True)
+        return {name: F.col(shared).cast(side.schema[name].dataType).alias(name) for name, shared in names}
 
     usable = events.dropna(subset=[*by, event_order[0]])
-    timeline = stack(
-        [
-            usable.select(*by, *placed(event_order, 0), F.struct(*carried).alias("_event")),
-            rows.select("*", *placed(row_order, 1)),
-        ]
-    )
-    filled = with_preceding(timeline, "max", {"_latest": F.col("_event")}, by=by, order=["_time", "_turn", "_id"])
-    return filled.where(F.col("_turn") == 1).select(*rows.columns, "_latest.*")
+    timeline = materialize(stack([placed(usable, event_order, 0), placed(rows, row_order, 1)]))
+    event = F.when(F.col("_turn") == 0, F.struct(*restored(events, event_order).values(), *values))
+    hot, order = in_hot_group(timeline, by), ["_time", "_turn", "_id"]
+    latest = F.max(event).over(_before(Window.partitionBy(*by).orderBy(*order)))
+    in_slices = with_preceding(timeline.where(hot), "max", {"_latest": event}, by=by, order=order)
+    filled = timeline.where(~hot).withColumn("_latest", latest).union(in_slices)
+    return filled.where(F.col("_turn") == 1).withColumns(restored(rows, row_order)).select(*rows.columns, "_latest.*")
 
 
 def _before(window: WindowSpec) -> WindowSpec:
