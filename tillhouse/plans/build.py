@@ -161,9 +161,12 @@ class _Build:
                 recent_sales = self._star(FACT_SALES, quarters_from(settings.policy.pace_start(self._as_of)))
                 inputs = [self._star(DIM_ORDER_ITEMS), recent_sales, self._star(DIM_PRODUCTS)]
                 return inventory.inventory_health(self._source.read(INVENTORY), *inputs, self._as_of, settings.policy)
+            case _ if name == DIM_TIME:
+                return self._warehouse.publish_view(f"stg_{name}", calendar_sql(self._as_of), STAGING_SCHEMA)
             case _:
-                query = calendar_sql(self._as_of) if name == DIM_TIME else _STAR[name].view_sql(self._source)
-                return self._warehouse.publish_view(f"stg_{name}", query, STAGING_SCHEMA)
+                with self._source.name_held(_STAR[name].raw):
+                    query = _STAR[name].view_sql(self._source)
+                    return self._warehouse.publish_view(f"stg_{name}", query, STAGING_SCHEMA)
 
     def _star(self, table: StarTable, partitions: Collection[str] | None = None) -> DataFrame:
         if table.name in self._attempt.tables:

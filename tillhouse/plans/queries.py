@@ -194,7 +194,7 @@ def staging_view_freshness(spark: SparkSession, source_dir: str, built_at: datet
     build_warehouse(RawLayerSource(warehouse), warehouse, built_at.date(), only=[FACT_SALES.name])
     raw.append(loaded_between(orders, built_at, None))
     return stack(
-        spark.table(f"{schema}.{name}").agg(
+        spark.table(f"{warehouse.schema(schema)}.{name}").agg(
             F.lit(name).alias("relation_name"),
             F.count("*").alias("row_count"),
             F.count_distinct("order_id").alias("order_count"),

@@ -6,6 +6,7 @@ Loads only append. A later load may resend an id, and a load may repeat a row, b
 
 import copy
 from abc import ABC, abstractmethod
+from contextlib import AbstractContextManager, nullcontext
 from contextvars import copy_context
 from datetime import datetime
 from typing import Self
@@ -18,7 +19,7 @@ from tillhouse.functions.dates import wall_clock
 from tillhouse.operators.versions import newest
 from tillhouse.session import side_by_side
 from tillhouse.sources.schemas import LOADED_AT, InputTable
-from tillhouse.storage.catalog import parquet_relation
+from tillhouse.storage.catalog import name_lock, parquet_relation
 from tillhouse.storage.files import Folder
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
@@ -75,6 +76,10 @@ class RawSource(ABC):
             return query
         return f"{query} WHERE {LOADED_AT} < TIMESTAMP_NTZ '{self.loaded_before.isoformat()}'"
 
+    def name_held(self, table: InputTable) -> AbstractContextManager:
+        """While this is held, no other thread can point the name in :meth:`select_sql` at other rows."""
+        return nullcontext()
+
     def _newest(self, table: InputTable) -> DataFrame:
         return newest(self.read(table), table.key, LOADED_AT)
 
@@ -128,6 +133,10 @@ class RawLayerSource(RawSource):
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
+    def name_held(self, table: InputTable) -> AbstractContextManager:
+        """The lock on the table's catalog name, which all warehouses of a session share."""
+        return name_lock(self.warehouse.table(table.name, RAW_SCHEMA).name)
+
     def _scan(self, table: InputTable) -> DataFrame:
         return self.warehouse.table(table.name, RAW_SCHEMA).read()
 
